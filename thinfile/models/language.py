@@ -54,6 +54,11 @@ class LanguageDetector:
             detected = predicted.select(*messages.columns, tag.alias("detected_code"))
         return detected.withColumn("user_language", supported_language(F.col("detected_code")))
 
+    def fill_missing_tags(self, messages: DataFrame) -> DataFrame:
+        """The messages, with the detected language wherever `language_code` is null."""
+        tag = F.coalesce("language_code", "detected_code")
+        return self.with_language(messages).withColumn("language_code", tag).select(messages.columns)
+
 
 def detect_language(utterances: DataFrame) -> DataFrame:
     """Train on four fifths of the messages, and detect the language of all. `held_out` marks the fifth."""

@@ -66,7 +66,7 @@ REPLIES = {
     "score_check": "Your score and its five parts are on your profile page.",
     "score_explanation": "Late bills, uneven income and few lessons pull a score down.",
     "score_improvement": "Pay bills on time, save every month and finish lessons to raise your score.",
-    LESSON: "We have a lesson on {topic}. Passing its quiz counts towards your score.",
+    LESSON: "We have a lesson for you (topic: {topic}). Passing its quiz counts towards your score.",
     "help": "You can ask about your score, how to raise it, or for a lesson.",
     FALLBACK: "Sorry, that was not clear. Please ask about your score or a lesson.",
     NO_INPUT: "Your message was empty. Please try again.",
@@ -128,13 +128,13 @@ def with_reply(routed: DataFrame, replies: Mapping[str, str] = REPLIES) -> DataF
     kinds = [(intent == "", NO_INPUT), (is_lesson, LESSON), (intent.isin(*replies), intent)]
     topic = F.when(is_lesson, F.substr(intent, F.lit(len(LESSON_PREFIX) + 1)))
     return routed.withColumns({"reply_kind": first_match(kinds, FALLBACK), "topic": topic}).withColumn(
-        "reply", fill_topic(lookup(F.col("reply_kind"), replies))
+        "reply", fill_topic(lookup(F.col("reply_kind"), replies), F.col("topic"))
     )
 
 
-def fill_topic(template: Column) -> Column:
-    """A reply template with the row's `topic` put in."""
-    return F.replace(template, F.lit(TOPIC_PLACEHOLDER), F.coalesce("topic", F.lit("")))
+def fill_topic(template: Column, topic: Column) -> Column:
+    """A reply template with the topic, if there is one, put in."""
+    return F.replace(template, F.lit(TOPIC_PLACEHOLDER), F.coalesce(topic, F.lit("")))
 
 
 def route_utterances(

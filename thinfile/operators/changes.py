@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import lookup
+from thinfile.operators.frames import broadcast_if_small
 
 INSERT = "insert"
 DELETE = "delete"
@@ -83,10 +84,12 @@ def matched_updates(
     updated = [name for name in updates.columns if name not in key]
     if unknown := {*updated, *(derive or {})} - set(values):
         raise ValueError(f"The target has no columns {sorted(unknown)}")
-    repeated = updates.groupBy(*key).count().where(F.col("count") > 1).select(*key).first()
+    a_repeated_key = F.min(F.when(F.col("count") > 1, F.struct(*key)))
+    key_count, repeated = updates.groupBy(*key).count().agg(F.count("*"), a_repeated_key).first()
     if repeated is not None:
         raise ValueError(f"The updates hold {repeated.asDict()} more than once")
-    merged = target.withColumn("old", F.struct(*values)).drop(*updated).join(updates, list(key))
+    kept = target.withColumn("old", F.struct(*values)).drop(*updated)
+    merged = kept.join(broadcast_if_small(updates, key_count), list(key))
     return _change_rows(merged.withColumns(dict(derive or {})).withColumn("new", F.struct(*values)), key)
 
 

@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of megabytes, for rows of an id and a few numbers.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow, counted rows for broadcast if they are few. More are left to a shuffled join."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""

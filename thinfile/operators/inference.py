@@ -1,0 +1,62 @@
+"""Run a model that the caller supplies, such as a translator or a text generator, over a whole table."""
+
+import logging
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from thinfile.session import checkpoint
+
+# A model gets a pandas frame of requests and returns one result per row, None where it has none.
+Model = Callable[[pd.DataFrame], Sequence]
+
+# A loader runs once in each task, on the executor, so that no model is ever sent with the job.
+ModelLoader = Callable[[], Model]
+
+REQUESTS_PER_CALL = 32
+
+
+def model_result(loader: ModelLoader, request: Column, result_type: str = "string") -> Column:
+    """The model's result for the struct `request`.
+
+    A call that raises is repeated request by request, and a request that still fails is logged and gets
+    null, so one bad row costs neither the job nor its neighbours. A loader that raises fails the job.
+    """
+
+    @F.pandas_udf(result_type)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        model = loader()
+
+        def call(requests: pd.DataFrame) -> list:
+            try:
+                return list(model(requests))
+            except Exception:
+                if len(requests) > 1:
+                    return [result for row in range(len(requests)) for result in call(requests[row : row + 1])]
+                logging.getLogger("thinfile.inference").exception("The model failed on a request")
+                return [None]
+
+        for batch in batches:
+            calls = (batch[start : start + REQUESTS_PER_CALL] for start in range(0, len(batch), REQUESTS_PER_CALL))
+            yield pd.Series([result for requests in calls for result in call(requests)], dtype=object)
+
+    return run.asNondeterministic()(request)
+
+
+def with_model_result(
+    rows: DataFrame, loader: ModelLoader | None, request: Column, name: str, result_type: str = "string"
+) -> DataFrame:
+    """Add the model's result as `name`; null without a loader, and where the struct `request` is null.
+
+    Each different request reaches the model once. The requests are spread over all cores, because their
+    cost has little to do with their size, and the results are checkpointed so that none is paid for twice.
+    """
+    if loader is None:
+        return rows.withColumn(name, F.lit(None).cast(result_type))
+    asking = checkpoint(rows.withColumn("request", request))
+    requests = asking.select("request").where(F.col("request").isNotNull()).distinct()
+    spread = requests.repartition(rows.sparkSession.sparkContext.defaultParallelism, "request")
+    results = checkpoint(spread.withColumn(name, model_result(loader, F.col("request"), result_type)))
+    return asking.join(results, "request", "left").select(*rows.columns, name)

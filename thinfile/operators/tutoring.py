@@ -53,25 +53,24 @@ def described_hits(searched: DataFrame, passages: DataFrame) -> DataFrame:
     return hits.select("utterance_id", "hit_rank", *described.columns, "similarity_score")
 
 
-def _with_hit_texts(questions: DataFrame, passages: DataFrame, k: int) -> DataFrame:
-    """Search, and add `texts`, the hits' texts in rank order.
+def with_found_passages(questions: DataFrame, passages: DataFrame, k: int, *also: str) -> DataFrame:
+    """Search, and add `found`: the `chunk_id`, `text` and `also` columns of the hits, in rank order.
 
     One lookup per rank keeps each question in a single row, so the texts never have to be regrouped.
     """
-    rows = with_hits(questions, passages, k)
-    for rank in range(k):
-        texts = passages.select("chunk_id", F.col("text").alias(f"text_{rank}"))
-        rows = rows.withColumn("chunk_id", F.get("hits", rank)["chunk_id"]).join(texts, "chunk_id", "left")
-    texts = F.array_compact(F.array(*(f"text_{rank}" for rank in range(k))))
-    return rows.select(*questions.columns, "hits", texts.alias("texts"))
+    rows, ranks = with_hits(questions, passages, k), [f"hit_{rank}" for rank in range(k)]
+    for rank, name in enumerate(ranks):
+        contents = passages.select("chunk_id", F.struct("chunk_id", "text", *also).alias(name))
+        rows = rows.withColumn("chunk_id", F.get("hits", rank)["chunk_id"]).join(contents, "chunk_id", "left")
+    return rows.select(*questions.columns, F.array_compact(F.array(*ranks)).alias("found"))
 
 
-def _prompt_columns() -> dict[str, Column]:
-    """A question's wording, level, context and prompt, from its message and `texts`."""
+def prompt_columns() -> dict[str, Column]:
+    """A question's wording, level, context and prompt, from its message and the passages `found`."""
     question = F.coalesce(english_text(), F.lit(""))
     declared = F.col("literacy_level")
     level = F.when(declared.isin(*LEVEL_GUIDANCE), declared).otherwise(DEFAULT_LEVEL)
-    context = F.array_join("texts", "\n\n")
+    context = F.array_join("found.text", "\n\n")
     guidance = lookup(level, LEVEL_GUIDANCE)
     parts = (PROMPT_OPENING, guidance, PROMPT_PASSAGES, context, PROMPT_QUESTION, question, PROMPT_CLOSING)
     return {"question": question, "level": level, "context": context, "prompt": F.concat(*map(F.lit, parts))}
@@ -79,11 +78,11 @@ def _prompt_columns() -> dict[str, Column]:
 
 def _extract_columns() -> dict[str, Column]:
     """The best passage, the last full sentence of the last one as a tip, and the answer made of the two."""
-    passage = F.get("texts", 0)
-    tip = strip(F.try_element_at(F.split(F.try_element_at("texts", F.lit(-1)), r"\."), F.lit(-2)))
+    passage = F.get("found.text", 0)
+    tip = strip(F.try_element_at(F.split(F.try_element_at("found.text", F.lit(-1)), r"\."), F.lit(-2)))
     advice = F.coalesce(F.concat(F.lit(ANSWER_TIP), F.nullif(tip, F.lit("")), F.lit(".")), F.lit(""))
     answer = F.coalesce(F.concat(F.lit(ANSWER_OPENING), passage, advice), F.lit(NO_ANSWER))
-    return {"passage": passage, "tip": tip, "answer": answer}
+    return {"chunk_ids": F.col("found.chunk_id"), "passage": passage, "tip": tip, "answer": answer}
 
 
 def build_prompts(
@@ -91,8 +90,8 @@ def build_prompts(
 ) -> DataFrame:
     """A prompt for each question that has hits: guidance for its level, the passages, then the question."""
     questions, passages = searchable_questions(utterances, dimension), searchable_passages(chunks, dimension)
-    columns = _prompt_columns()
-    grounded = _with_hit_texts(questions, passages, k).where(F.size("hits") > 0)
+    columns = prompt_columns()
+    grounded = with_found_passages(questions, passages, k).where(F.size("found") > 0)
     return grounded.withColumns(columns).select("utterance_id", *columns)
 
 
@@ -104,14 +103,12 @@ def extractive_answers(
     A question whose embedding is unusable has no hits, and is told that there is no answer.
     """
     questions, passages = searchable_questions(utterances, dimension), searchable_passages(chunks, dimension)
-    found = _with_hit_texts(questions, passages, k).select(
-        "utterance_id", F.col("hits.chunk_id").alias("chunk_ids"), "texts"
-    )
-    embedding, nothing = F.col("embedding"), F.array().cast("array<string>")
+    searched = with_found_passages(questions, passages, k).select("utterance_id", "found")
+    embedding = F.col("embedding")
     unsearchable = (
         utterances.where(embedding.isNotNull() & ~is_usable(embedding, dimension))
         .select("utterance_id")
         .distinct()
-        .withColumns({"chunk_ids": nothing, "texts": nothing})
+        .withColumn("found", F.array().cast(searched.schema["found"].dataType))
     )
-    return found.unionByName(unsearchable).withColumns(_extract_columns()).drop("texts")
+    return searched.unionByName(unsearchable).withColumns(_extract_columns()).drop("found")

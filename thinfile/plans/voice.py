@@ -1,0 +1,25 @@
+"""Work off a backlog of voice recordings, from speech to spoken reply."""
+
+from pyspark.sql import DataFrame
+
+from thinfile.models.language import LanguageDetector
+from thinfile.operators import assistant, translation
+from thinfile.operators.inference import ModelLoader
+
+
+def answer_recordings(
+    recordings: DataFrame,
+    utterances: DataFrame,
+    transcriber: ModelLoader,
+    speaker: ModelLoader,
+    translator: ModelLoader | None = None,
+) -> DataFrame:
+    """Transcribe, translate and route each recording, and speak the reply in the caller's language.
+
+    Earlier `utterances` teach the language detector and fill the translation memory. A recording that
+    cannot be transcribed is answered as an empty message.
+    """
+    history = assistant.distinct_messages(utterances)
+    messages = LanguageDetector.fit(history).fill_missing_tags(translation.transcribe(recordings, transcriber))
+    replies = translation.translate_and_reply(messages, translation.translation_memory(history), translator)
+    return translation.with_speech(replies, speaker)

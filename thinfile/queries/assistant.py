@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models import language
-from thinfile.operators import assistant
+from thinfile.operators import assistant, translation
+from thinfile.operators.inference import ModelLoader
 from thinfile.sources.folder import read_table
 
 
@@ -20,3 +21,10 @@ def route_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's language, by a classifier that is trained on the tagged messages."""
     return language.detect_language(read_table(spark, data_dir, "utterances"))
+
+
+def translate_utterances(spark: SparkSession, data_dir: str, translator: ModelLoader | None = None) -> DataFrame:
+    """Each message in English and its reply in the sender's language. Untagged languages are detected."""
+    messages = assistant.distinct_messages(read_table(spark, data_dir, "utterances"))
+    tagged = language.LanguageDetector.fit(messages).fill_missing_tags(messages)
+    return translation.translate_and_reply(tagged, translation.translation_memory(messages), translator)

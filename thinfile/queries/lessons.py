@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.vectors import is_usable
-from thinfile.models import cells, embedding
+from thinfile.models import answers, cells, embedding
 from thinfile.operators import assistant, catalogue, quizzes, search, tutoring
+from thinfile.operators.inference import ModelLoader
 from thinfile.plans import lessons
 from thinfile.sources.folder import read_table
 from thinfile.sources.warehouse import Warehouse
@@ -79,6 +80,11 @@ def answer_lesson_questions(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
+def generate_lesson_answers(spark: SparkSession, data_dir: str, generator: ModelLoader | None = None) -> DataFrame:
+    """A short answer with one tip for each lesson question, by `generator` or else from lesson sentences."""
+    return answers.generate_answers(_utterances(spark, data_dir), _chunks(spark, data_dir), generator)
+
+
 def grade_quizzes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submitted quiz sheet, graded."""
     return quizzes.grade_quizzes(read_table(spark, data_dir, "quiz_sheets"), _modules(spark, data_dir))

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop a checkpoint once nothing refers to it, as a stream makes one per batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _shared_folder_lock = threading.Lock()

@@ -60,6 +60,11 @@ def read_uploads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in UPLOADS}
 
 
+def read_recordings(spark: SparkSession, path: str) -> DataFrame:
+    """One row per audio file in `path`: its location as `utterance_id`, and its bytes as `audio`."""
+    return spark.read.format("binaryFile").load(path).selectExpr("path AS utterance_id", "content AS audio")
+
+
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Rows of the input table `name` as a stream, from the Parquet files that arrive in `path`."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -9,10 +9,10 @@ from thinfile.operators.cleaning import clean_literacy
 from thinfile.operators.features.literacy import per_learner, study_measures
 from thinfile.operators.rescoring import awareness_score
 from thinfile.plans import score_tables, tables
-from thinfile.session import together
+from thinfile.session import checkpoint, together
 from thinfile.sources.warehouse import Warehouse
 from thinfile.streaming.followers import catch_up_portfolio, update_recommendations
-from thinfile.streaming.runner import computed_once, start_updates
+from thinfile.streaming.runner import start_updates
 
 
 def stream_rescore(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -29,8 +29,8 @@ def stream_rescore(sessions: DataFrame, warehouse: Warehouse, interval: str | No
         "user_id", awareness_score(), audit_time().alias("rescored_at")
     )
 
-    @computed_once
     def merge(batch: DataFrame) -> None:
+        batch = checkpoint(batch)
         together(
             warehouse.spark,
             lambda: score_tables.merge_into_components(warehouse, batch),

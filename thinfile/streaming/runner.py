@@ -15,7 +15,11 @@ def start_updates(
     apply_batch: Callable[[DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's updated rows to `apply_batch`, keeping the progress in the warehouse under `name`."""
+    """Hand each batch's updated rows to `apply_batch`, keeping the progress in the warehouse under `name`.
+
+    Spark saves the state as the batch is read, so `apply_batch` must read all of it exactly once. One that
+    does more than write the rows starts with a checkpoint.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         updates.writeStream.outputMode("update")
@@ -24,20 +28,3 @@ def start_updates(
         .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
         .start()
     )
-
-
-def computed_once(apply_batch: Callable[[DataFrame], object]) -> Callable[[DataFrame], None]:
-    """Wrap a step that reads its batch several times or only in part.
-
-    Spark saves a partition's state when that partition is read to its end, which must happen exactly once.
-    """
-
-    def apply_cached(batch: DataFrame) -> None:
-        batch.persist()
-        try:
-            batch.count()
-            apply_batch(batch)
-        finally:
-            batch.unpersist()
-
-    return apply_cached

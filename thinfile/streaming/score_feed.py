@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.operators.changes import change_feed, is_new_image, last_changes
+from thinfile.operators.frames import broadcast_if_small
 from thinfile.operators.history import SCORE_VALUES
 from thinfile.operators.rescoring import AWARENESS
+from thinfile.session import checkpoint
 from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
 from thinfile.streaming.followers import catch_up_portfolio, update_recommendations
-from thinfile.streaming.runner import computed_once, start_updates
+from thinfile.streaming.runner import start_updates
 
 
 def _last_values(feed: DataFrame, *columns: str) -> DataFrame:
@@ -49,11 +51,12 @@ def stream_score_portfolio(feed: DataFrame, warehouse: Warehouse, interval: str
     counted = warehouse.versioned("portfolio_members")
     values = ("segment", "credit_score", "data_completeness")
 
-    @computed_once
     def recount(batch: DataFrame) -> None:
+        batch = checkpoint(batch)
         current = batch.where(is_new_image()).select("user_id", *values)
         if counted.exists():
-            counted.commit(change_feed(counted.read().join(batch, "user_id", "left_semi"), current))
+            touched = broadcast_if_small(batch.select("user_id"), batch.count())
+            counted.commit(change_feed(counted.read().join(touched, "user_id", "left_semi"), current))
         else:
             counted.overwrite(current)
         catch_up_portfolio(warehouse, counted)
