@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 _SPARK_TYPES = {
@@ -68,3 +69,9 @@ def by_key(rows: DataFrame, key: str = "user_id") -> dict:
 def column(rows: DataFrame, name: str, order: str) -> list:
     """The values of one column, sorted by another."""
     return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+
+
+def pairwise_auc(labels, values) -> float:
+    """The AUC by its definition, over all pairs of a label 1 and a label 0."""
+    labels, values = np.asarray(labels), np.asarray(values, dtype=float)
+    return float((np.sign(values[labels == 1][:, None] - values[labels == 0]).mean() + 1) / 2)

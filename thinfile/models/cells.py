@@ -2,6 +2,7 @@
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,13 @@ from thinfile.session import checkpoint
 def fit_centroids(vectors: DataFrame, key: str, cells: int = 4, seed: int = SEED) -> np.ndarray:
     """Unit centroids, one per row, from k-means by cosine over all the usable vectors in `embedding`.
 
-    There are fewer than `cells` if there are fewer different vectors.
+    There are fewer than `cells` if there are fewer different directions.
     """
     if vectors.isEmpty():
         return np.empty((0, 0))
     training = arrange_for_fitting(vectors.select(key, "embedding"), key)
-    points = training.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+    unscaled = training.select(array_to_vector(F.col("embedding").cast("array<double>")).alias("unscaled"))
+    points = Normalizer(inputCol="unscaled", outputCol="features").transform(unscaled)
     centres = np.array(KMeans(k=cells, seed=seed, distanceMeasure="cosine").fit(points).clusterCenters())
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 

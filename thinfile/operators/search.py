@@ -151,16 +151,19 @@ def _search_shards(
 
     # Blocks are smaller than shards because a tile's work is the product of the two.
     blocks = parts(visits, "blocks", math.ceil(rows_per_matrix / 8))
-    tiling = parts(passages, "shards", rows_per_matrix).join(blocks, "cell_id")
+    tiling = checkpoint(parts(passages, "shards", rows_per_matrix).join(blocks, "cell_id"))
+    tile = ["cell_id", "shard", "block"]
     tiled_visits = (
         visits.join(tiling, "cell_id")
         .withColumn("block", own_part("utterance_id", "blocks"))
         .withColumn("shard", every_part("shards"))
+        .select(*tile, "utterance_id", "embedding")
     )
     tiled_passages = (
         passages.join(tiling, "cell_id")
         .withColumn("shard", own_part("chunk_id", "shards"))
         .withColumn("block", every_part("blocks"))
+        .select(*tile, "chunk_id", "embedding")
     )
 
     def search_tile(visitors: pa.Table, shard: pa.Table) -> pa.Table:
@@ -169,7 +172,6 @@ def _search_shards(
         hits = _PassageMatrix.of(shard).search(visitors["embedding"].combine_chunks(), k)
         return pa.table({"utterance_id": visitors["utterance_id"], "hits": hits})
 
-    tile = ["cell_id", "shard", "block"]
     best_first = Window.partitionBy("utterance_id").orderBy(F.desc("similarity_score"), "chunk_id")
     hit = F.struct("chunk_id", "similarity_score").alias("hit")
     merged = (
