@@ -12,6 +12,7 @@ from thinfile.policy import COMPONENTS, SEGMENTS
 USERS = [f"U{number:02d}" for number in range(40)] + ["", "ü", "\U0001f600"]
 SEGMENT_VALUES = [*SEGMENTS, "", "Gig_Worker", " shg_woman"]
 TEXTS = ["", " ", "Shop", "shop", "shop ", 'say "hi", ok', "back\\", "café", "café", "दुकान", "a\nb"]
+COMPONENT_PERCENTAGES = [0, 19, 20, 39, 40, 70, 71, 100]
 MODULES = ["LIT_001", "LIT_002", "LIT_003", "LIT_004", "LIT_005"]
 TIMES = [
     datetime(2024, 12, 31, 23, 59, 59, 999999),
@@ -58,7 +59,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         return {
             "user_id": user,
             "credit_score": rng.choice([0, 299, 300, 499, 500, 549, 550, 649, 650, 749, 750, 900]),
-            **{part.column: part.max_score * rng.choice([0, 19, 20, 39, 40, 70, 71, 100]) // 100 for part in COMPONENTS},
+            **{part.column: part.max_score * rng.choice(COMPONENT_PERCENTAGES) // 100 for part in COMPONENTS},
             "data_completeness": rng.choice([0.0, 0.4, 0.6, 0.8, 1.0]),
             **row(segment=SEGMENT_VALUES),
         }

@@ -1,6 +1,7 @@
 """Compare DataFrames with each other and with SQL that DuckDB runs."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,18 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     assert_same_rows(result, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. Unlike `explain`, this prints nothing, so threads can use it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """The plan has no product of two inputs, no row-by-row Python, and no window over a whole table."""
+    plan = physical_plan(rows)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) NULLS)", plan), plan
+
+
 def by_key(rows: DataFrame, key: str = "user_id") -> dict:
     """The rows under their keys, which must be unique."""
     collected = rows.collect()

@@ -9,7 +9,7 @@ from tests.comparing import by_key, column
 from thinfile.models import language
 from thinfile.operators import assistant, translation
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
-from thinfile.plans import voice
+from thinfile.plans import conversations
 from thinfile.sources.folder import read_recordings
 
 
@@ -62,7 +62,9 @@ def test_routing(spark):
 def test_languages_that_share_a_script_are_told_apart_despite_wrong_tags(spark):
     rng = random.Random(4)
     syllables = {"hi": "का कि मे नो सु", "mr": "कु के मा नि सो", "ur": "سر دی لی مو", "en": "an th re in"}
-    vocabulary = {code: ["".join(rng.choices(parts.split(), k=3)) for _ in range(40)] for code, parts in syllables.items()}
+    vocabulary = {
+        code: ["".join(rng.choices(parts.split(), k=3)) for _ in range(40)] for code, parts in syllables.items()
+    }
     truth = rng.choices(list(syllables), weights=[8, 2, 1, 5], k=600)
     rows = [
         {
@@ -142,8 +144,11 @@ def test_recordings_are_answered_in_speech(spark, tmp_path):
 
     for name, audio in {"1": "मेरा स्कोर".encode(), "2": b"help please", "3": b"\xff\xfe"}.items():
         (tmp_path / f"{name}.wav").write_bytes(audio)
-    history = messages(spark, text=["मेरा स्कोर", "please help"], english_text=["my score", None], language_code=["hi", "en"])
-    replies = voice.answer_recordings(read_recordings(spark, str(tmp_path)), history, load_transcriber, load_speaker)
+    history = messages(
+        spark, text=["मेरा स्कोर", "please help"], english_text=["my score", None], language_code=["hi", "en"]
+    )
+    recordings = read_recordings(spark, str(tmp_path))
+    replies = conversations.answer_recordings(recordings, history, load_transcriber, load_speaker)
     assert [audio.decode() for audio in column(replies, "reply_audio", order="utterance_id")] == [
         f"hi:{LOCAL_REPLIES['hi']['score_check']}",
         f"en:{assistant.REPLIES['help']}",

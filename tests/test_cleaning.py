@@ -1,8 +1,12 @@
 from datetime import date, datetime
 
+import pytest
+
+from tests.awkward import awkward_tables
 from tests.building import table, varying
-from tests.comparing import column
+from tests.comparing import assert_same_rows, column
 from thinfile.operators import cleaning
+from thinfile.operators.frames import hot_key_test
 
 
 def values(rows, name):
@@ -19,7 +23,7 @@ def test_profiles_are_kept_once_and_only_for_want_of_id_or_income_dropped(spark)
         {"user_id": None},
     ]
     cleaned = cleaning.clean_profiles(table(spark, "user_profiles", rows))
-    assert sorted(map(tuple, cleaned.select("user_id", "kyc_completeness").collect())) == [("odd", 0.5), ("twice", None)]
+    assert_same_rows(cleaned.select("user_id", "kyc_completeness"), [("odd", 0.5), ("twice", None)])
 
 
 def test_amount_buckets_start_at_their_limits(spark):
@@ -45,7 +49,8 @@ def test_times_are_read_as_written_whatever_the_session_zone(spark):
 def test_bills_are_classified_by_the_reported_offset(spark):
     paid = [{"days_before_after_due": days} for days in (-3.0, 0.0, 7.0, 8.0, None)]
     cleaned = cleaning.classify_bills(table(spark, "bill_payments", [*paid, {"payment_date": None}]))
-    assert values(cleaned, "payment_category") == ["early", "on_time", "slightly_late", "very_late", "very_late", "unpaid"]
+    categories = values(cleaned, "payment_category")
+    assert categories == ["early", "on_time", "slightly_late", "very_late", "very_late", "unpaid"]
 
 
 def test_days_late_come_from_the_dates(spark):
@@ -70,6 +75,17 @@ def test_the_running_count_folds_years_unless_asked_not_to(spark):
     assert column(cleaning.clean_bills(bills, year_aware=True), "on_time_cumsum", order="year") == [1, 2]
 
 
+@pytest.mark.parametrize("year_aware", [False, True])
+def test_hot_accounts_get_the_same_running_count_by_their_own_plan(spark, year_aware):
+    bills = cleaning.classify_bills(table(spark, "bill_payments", awkward_tables()["bill_payments"]))
+    is_hot = hot_key_test(bills, ["user_id", "bill_type"], hot_rows=5)
+    assert not bills.where(~is_hot).isEmpty()
+    assert not bills.where(is_hot).where("user_id IS NULL").isEmpty()
+    assert_same_rows(
+        cleaning.on_time_running_count(bills, year_aware, hot_rows=5), cleaning.on_time_running_count(bills, year_aware)
+    )
+
+
 def test_property_values_and_ages(spark):
     records = varying(
         spark,

@@ -27,7 +27,9 @@ def samples():
 def predictions(spark, samples):
     labels, probabilities = samples
     rows = [
-        (model, *pair) for model, values in probabilities.items() for pair in zip(labels.tolist(), values.tolist(), strict=True)
+        (model, *pair)
+        for model, values in probabilities.items()
+        for pair in zip(labels.tolist(), values.tolist(), strict=True)
     ]
     uncounted = [("spread", None, 0.1), ("spread", 1, None), ("unlabelled", None, 0.3)]
     return small_frame(spark, [*rows, *uncounted, ("one class", 1, 0.9)], SCHEMA).repartition(5)

@@ -17,7 +17,8 @@ def credit(user, month, amount, year=2025):
 
 
 def test_the_utility_count_allows_gaps_and_the_streak_does_not(spark):
-    rows = cleaning.classify_bills(varying(spark, "bill_payments", month=[1, 2, 3, 4], is_on_time=[True, True, False, True]))
+    late_in_march = varying(spark, "bill_payments", month=[1, 2, 3, 4], is_on_time=[True, True, False, True])
+    rows = cleaning.classify_bills(late_in_march)
     assert bills.bill_habits(rows).first()["utility_payment_streak"] == 3
     assert tuple(bills.bill_payment_record(rows).first()) == ("u", 4, 3, 4, 2)
 

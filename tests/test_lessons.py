@@ -43,7 +43,8 @@ def test_options_parse_back_from_the_quiz_bank(spark):
 
 
 def test_sheets_are_graded_by_position_and_scores_are_cut_down(spark):
-    modules = table(spark, "lesson_modules", [{"quiz": [{"answer": answer} for answer in (0, 1, 2)]}, {"module_id": "N"}])
+    quiz = [{"answer": answer} for answer in (0, 1, 2)]
+    modules = table(spark, "lesson_modules", [{"quiz": quiz}, {"module_id": "N"}])
     sheets = varying(
         spark,
         "quiz_sheets",
@@ -51,9 +52,10 @@ def test_sheets_are_graded_by_position_and_scores_are_cut_down(spark):
         module_id=["M", "M", "M", "M", "N", "m"],
         answers=[[0, 1, None], [0, 1, None], [1, 2, 0, 0], None, [0], [0, 1, 2]],
     )
+    failed = [(sheet, "graded", 0, False) for sheet in (2, 3, 4)]
     assert_same_rows(
         quizzes.grade_quizzes(sheets, modules).select("sheet_id", "status", "quiz_score", "completion_flag"),
-        [(1, "graded", 66, True), *((sheet, "graded", 0, False) for sheet in (2, 3, 4)), (5, "unknown_module", None, None)],
+        [(1, "graded", 66, True), *failed, (5, "unknown_module", None, None)],
     )
     assert_same_rows(
         quizzes.module_progress(sheets, modules), [("u", "M", "completed", 1, 0.5), ("u", "N", "available", 1, 0.5)]
@@ -65,7 +67,8 @@ def test_prompts_hold_guidance_context_and_question_unchanged(questions, chunks)
     assert {number: row["level"] for number, row in prompts.items()} == {1: "low", 2: "medium"}
     assert prompts[1]["context"] == "\n\n".join(TEXTS)
     for row in prompts.values():
-        places = [row["prompt"].index(part) for part in (tutoring.LEVEL_GUIDANCE[row["level"]], row["context"], row["question"])]
+        parts = (tutoring.LEVEL_GUIDANCE[row["level"]], row["context"], row["question"])
+        places = [row["prompt"].index(part) for part in parts]
         assert places == sorted(places)
 
 
@@ -106,7 +109,7 @@ def test_embeddings_have_length_one_and_read_the_whole_text(spark, chunks):
     padding = "the " * 5000
     texts = [f"  {TEXTS[1].upper()}\n", "मेरी बचत", "7", f"{padding}loan", f"{padding}budget", "?! \U0001f64f", "", None]
     messages = varying(spark, "utterances", utterance_id=list(range(len(texts))), text=texts)
-    vectors = {name: row["vector"] for name, row in by_key(embedding.embed_texts(chunks, messages), "source_id").items()}
+    vectors = dict(embedding.embed_texts(chunks, messages).select("source_id", "vector").collect())
     assert {name for name, vector in vectors.items() if vector is None} == {"M_chunk_03", "5", "6", "7"}
     for vector in filter(None, vectors.values()):
         assert (len(vector), np.linalg.norm(vector)) == pytest.approx((384, 1))

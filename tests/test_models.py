@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tests.building import varying
 from tests.comparing import assert_same_rows, by_key, column, pairwise_auc
 from thinfile import policy
-from thinfile.models import attribution, clusters, components, meta
+from thinfile.models import actions, attribution, clusters, components, meta
 from thinfile.models.scorer import RELEASE, Scorer
 from thinfile.models.training_data import is_held_out, is_training, with_label_and_split
 from thinfile.operators.evaluation import compare_saved_models
+from thinfile.operators.scoring import segment_weighted_score
 from thinfile.plans import training
 from thinfile.session import checkpoint
 from thinfile.sources.warehouse import Warehouse
@@ -100,15 +101,13 @@ def test_a_component_model_is_the_optimum_on_the_training_borrowers(component_sc
 
     chance = 1 / (1 + np.exp(-inputs @ best[:-1] - best[-1]))
     assert np.abs(borrowers[component.column] - chance * component.max_score).max() < 0.51
-    assert registry.card(component.name).metrics == pytest.approx(
-        {"auc": pairwise_auc(labels[tests], chance[tests]), "accuracy": np.mean((chance[tests] > 0.5) == labels[tests])},
-        abs=2e-4,
-    )
+    auc, accuracy = pairwise_auc(labels[tests], chance[tests]), np.mean((chance[tests] > 0.5) == labels[tests])
+    assert registry.card(component.name).metrics == pytest.approx({"auc": auc, "accuracy": accuracy}, abs=2e-4)
 
 
 def test_neither_held_out_labels_nor_row_order_change_a_model(features, scorer):
-    flipped = features.withColumn("default_flag", F.col("default_flag") != is_held_out()).repartition(3, "savings_ratio")
-    labelled = with_label_and_split(flipped)
+    flipped = features.withColumn("default_flag", F.col("default_flag") != is_held_out())
+    labelled = with_label_and_split(flipped.repartition(3, "savings_ratio"))
     first_stage = components.fit_component_models(labelled)
     scores = components.with_component_scores(labelled, first_stage)
     (second_stage,) = meta.fit_meta_models(scores, [meta.WITH_LITERACY], FEW_TREES)
@@ -121,8 +120,8 @@ def test_fitting_without_outcomes_says_so(features):
 
 
 def test_every_borrower_is_scored_and_the_score_ranks_those_held_out(features, scorer):
-    scores = scorer.score(features).join(with_label_and_split(features).select("user_id", "label", "held_out"), "user_id")
-    borrowers = scores.toArrow().to_pandas()
+    outcomes = with_label_and_split(features).select("user_id", "label", "held_out")
+    borrowers = scorer.score(features).join(outcomes, "user_id").toArrow().to_pandas()
     assert len(borrowers) == BORROWERS
     assert borrowers["credit_score"].between(0, 900).all()
     held_out = borrowers[borrowers["held_out"]]
@@ -140,15 +139,33 @@ def test_reloaded_models_give_the_same_scores_to_any_batch(features, scorer, reg
 
 def test_training_records_every_model_and_one_release(scorer, registry):
     basic, full = registry.card("meta", 1), registry.card("meta", 2)
-    assert set(full.parameters["inputs"]) - set(basic.parameters["inputs"]) == {policy.AWARENESS.column, "data_completeness"}
+    added = set(full.parameters["inputs"]) - set(basic.parameters["inputs"])
+    assert added == {policy.AWARENESS.column, "data_completeness"}
     assert full.metrics["auc_gain"] == pytest.approx(full.metrics["auc"] - basic.metrics["auc"])
     assert {f"attribution_{name}" for name in scorer.meta.inputs} < set(full.metrics)
     assert sum(registry.card(training.CLUSTERS).metrics.values()) == BORROWERS
     assert registry.card(RELEASE).parameters["meta"] == 2
     summary = compare_saved_models(registry.cards(), ["auc"]).where("experiment = 'meta'")
-    assert_same_rows(
-        summary, [("meta", "meta", 1, basic.metrics["auc"], 2, False), ("meta", "meta", 2, full.metrics["auc"], 2, True)]
-    )
+    expected = [("meta", "meta", 1, basic.metrics["auc"], 2, False), ("meta", "meta", 2, full.metrics["auc"], 2, True)]
+    assert_same_rows(summary, expected)
+
+
+def test_an_actions_points_are_what_taking_it_adds_to_the_weighted_score(features, scorer):
+    def weighted(borrowers):
+        return by_key(segment_weighted_score(components.with_component_scores(borrowers, scorer.components)))
+
+    before, after = weighted(features), weighted(features.withColumn("pan_verified_flag", F.lit(True)))
+    advice = actions.improvement_actions(features, scorer.components).toArrow().to_pandas()
+    linking = advice[advice["action"] == "link_tax_id"]
+    assert len(linking) > 100
+    for user, points in zip(linking["user_id"], linking["points"], strict=True):
+        assert not before[user]["pan_verified_flag"]
+        # Component scores are whole numbers, and one asset point is worth up to 1.8 points of the score.
+        assert points == pytest.approx(after[user]["weighted_score"] - before[user]["weighted_score"], abs=2.3)
+    ranked = advice.sort_values("action_rank").groupby("user_id")["points"]
+    assert ranked.size().max() == 3
+    assert ranked.is_monotonic_decreasing.all()
+    assert advice["points"].min() >= 1
 
 
 def test_clusters_recover_planted_groups_whatever_the_scales_and_row_order(spark):
@@ -191,7 +208,8 @@ def test_attributions_equal_shapley_values_over_all_coalitions(spark, explained,
         left, right = nodes[tree, node["leftChild"]], nodes[tree, node["rightChild"]]
         position, test, categories = node["split"]
         if position not in known:
-            return sum(child["rawCount"] * expectation(tree, child, known) for child in (left, right)) / node["rawCount"]
+            total = sum(child["rawCount"] * expectation(tree, child, known) for child in (left, right))
+            return total / node["rawCount"]
         goes_left = known[position] in test if categories >= 0 else known[position] <= test[0]
         return expectation(tree, left if goes_left else right, known)
 

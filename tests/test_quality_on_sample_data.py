@@ -50,7 +50,8 @@ def test_component_scores_are_calibrated_and_rank_held_out_borrowers(result):
     scores = result("component_scores")
     training = trained_on(scores)
     for component in policy.COMPONENTS:
-        assert training[component.column].mean() / component.max_score == pytest.approx(training["label"].mean(), abs=0.02)
+        mean_chance = training[component.column].mean() / component.max_score
+        assert mean_chance == pytest.approx(training["label"].mean(), abs=0.02)
         assert held_out_auc(scores, scores[component.column]) > 0.52
     assert held_out_auc(scores, scores[list(policy.COMPONENT_COLUMNS)].sum(axis=1)) >= 0.68
 

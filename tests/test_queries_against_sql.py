@@ -1,4 +1,4 @@
-"""Every query that has a statement in SQL returns what that statement does."""
+"""Every query that has a statement in SQL returns what that statement does, by a plan that scales."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
@@ -7,7 +7,7 @@ import pytest
 
 from tests.awkward import awkward_tables
 from tests.building import write_tables
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_scalable_plan
 from thinfile.cli import QUERIES
 from thinfile.sources.schemas import SCHEMAS
 
@@ -28,7 +28,9 @@ def comparisons(request, spark, data_root, tmp_path_factory):
     }
 
     def compare(data: str, name: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[data]), folders[data], STATEMENTS[name])
+        result = QUERIES[name](spark, folders[data])
+        assert_scalable_plan(result)
+        assert_matches_sql(result, folders[data], STATEMENTS[name])
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

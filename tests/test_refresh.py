@@ -42,7 +42,8 @@ def test_later_refreshes_touch_only_those_whose_lessons_changed(spark, scored):
     assert {user: row["refreshed"] for user, row in first.items()} == {"a": True, "b": True, "idle": False}
     assert first["idle"]["credit_score"] == 600
 
-    second = by_key(refresh.refresh_scores(scored, metrics(spark, [*sessions, {"user_id": "a", **DILIGENT}]), SECOND_RUN))
+    sessions.append({"user_id": "a", **DILIGENT})
+    second = by_key(refresh.refresh_scores(scored, metrics(spark, sessions), SECOND_RUN))
     assert second["b"] == first["b"]
     assert second["a"]["credit_score"] > first["a"]["credit_score"]
     assert (second["a"]["score_timestamp"], second["a"]["confidence"]) == (SECOND_RUN, "High")
@@ -63,10 +64,8 @@ def test_a_refresh_that_stops_between_its_merges_is_completed_by_the_next(spark,
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(score_tables, "merge_into_scores", stop)
         refresh.refresh_scores(scored, studied)
-    scores = refresh.refresh_scores(scored, studied)
-    assert_same_rows(
-        scores.select("user_id", rescoring.AWARENESS, "credit_score"), [("a", 125, 496), ("b", 20, 600), ("idle", 20, 600)]
-    )
+    scores = refresh.refresh_scores(scored, studied).select("user_id", rescoring.AWARENESS, "credit_score")
+    assert_same_rows(scores, [("a", 125, 496), ("b", 20, 600), ("idle", 20, 600)])
     assert by_key(scored.versioned(tables.COMPONENTS).read())["a"][rescoring.AWARENESS] == 125
 
 

@@ -86,11 +86,11 @@ def test_too_few_passages_give_fewer_hits_and_no_padding(spark):
 
 def test_each_vector_is_filed_with_its_nearest_centroid(spark, centroids):
     products = unit(PASSAGES) @ centroids.T
-    nearest = products.argmax(axis=1)
+    nearest = products.argmax(axis=1).tolist()
     assert np.linalg.norm(centroids, axis=1) == pytest.approx([1] * 4)
     assert_same_rows(
         cells.file_vectors(passage_frame(spark), "chunk_id", centroids),
-        [(f"c{n:02d}", int(cell), float(products[n, cell]), int((nearest == cell).sum())) for n, cell in enumerate(nearest)],
+        [(f"c{n:02d}", cell, float(products[n, cell]), nearest.count(cell)) for n, cell in enumerate(nearest)],
     )
 
 

@@ -50,7 +50,13 @@ def test_every_version_stays_readable_across_snapshots(spark, tmp_path):
     table.upsert(rows(spark, b=3, c=4))
     table.overwrite(rows(spark, c=4, d=5))
     table.upsert(rows(spark, a=6))
-    states = [{"a": 1, "b": 2}, {"a": None, "b": 2}, {"a": None, "b": 3, "c": 4}, {"c": 4, "d": 5}, {"a": 6, "c": 4, "d": 5}]
+    states = [
+        {"a": 1, "b": 2},
+        {"a": None, "b": 2},
+        {"a": None, "b": 3, "c": 4},
+        {"c": 4, "d": 5},
+        {"a": 6, "c": 4, "d": 5},
+    ]
     reopened = VersionedTable(spark, str(tmp_path), ["user_id"])
     for version, state in enumerate(states):
         assert_same_rows(reopened.read(version), list(state.items()))

@@ -72,7 +72,8 @@ def check_intent_counts(spark, folder):
 
 def check_score_table(spark, folder):
     warehouse = run_with_a_crash(spark, folder, "score_changes", score_feed.stream_score_table)
-    expected = changes.state_as_of(whole(spark, "score_changes")).select("user_id", *history.SCORE_VALUES, "commit_version")
+    scores = changes.state_as_of(whole(spark, "score_changes"))
+    expected = scores.select("user_id", *history.SCORE_VALUES, "commit_version")
     assert_same_rows(score_feed.score_copy(warehouse).read(), expected)
 
 

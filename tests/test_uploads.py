@@ -37,7 +37,8 @@ def test_an_absent_or_unreadable_upload_hides_nothing_about_the_others(spark, tm
         "device_logs": "missing",
         "literacy_engagement": "ok",
     }
-    assert {row["check_name"]: row["violations"] for row in rows if row["violations"]} == {"unique_key": 1, "valid_age": 2}
+    violations = {row["check_name"]: row["violations"] for row in rows if row["violations"]}
+    assert violations == {"unique_key": 1, "valid_age": 2}
     assert all(row["violations"] is None for row in rows if row["dataset_status"] == "missing")
 
 

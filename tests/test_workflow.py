@@ -33,7 +33,7 @@ def step_by_step(spark, uploads, tmp_path_factory):
     return Warehouse(spark, location)
 
 
-def test_a_restarted_workflow_resumes_and_ends_like_an_unbroken_run(spark, uploads, warehouse, step_by_step, monkeypatch):
+def test_a_resumed_workflow_ends_like_an_unbroken_run(spark, uploads, warehouse, step_by_step, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "refresh_scores", stop)
         training.run_scoring_workflow(spark, uploads, warehouse.location, FEW_TREES)

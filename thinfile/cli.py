@@ -45,6 +45,7 @@ _ARGUMENTS = {
     "--single-line": {"action": "store_true", "help": "no value holds a line break, so files can be split"},
     "--year-aware": {"action": "store_true", "help": "keep the same month of different years apart"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "trees of the meta-model"},
+    "--complete-only": {"action": "store_true", "help": "leave out borrowers who lack a model input"},
     "--release": {"type": int, "help": "release of the models; the latest by default"},
     "--start-over": {"action": "store_true", "help": "do not resume an unfinished run"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -84,7 +85,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """train and save the models, and score every borrower"""
-    training.train_and_score(Warehouse(spark, args.warehouse), Boosting(trees=args.trees))
+    training.train_and_score(Warehouse(spark, args.warehouse), Boosting(trees=args.trees), args.complete_only)
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,7 +144,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | No
     "ingest": (_ingest, ("--input", "--warehouse", "--infer-types", "--single-line")),
     "layers": (_layers, ("--input", "--warehouse")),
     "features": (_features, ("--warehouse", "--year-aware")),
-    "train": (_train, ("--warehouse", "--trees")),
+    "train": (_train, ("--warehouse", "--trees", "--complete-only")),
     "score": (_score, ("--warehouse", "--release")),
     "refresh": (_refresh, ("--warehouse",)),
     "workflow": (_workflow, ("--input", "--warehouse", "--trees", "--start-over")),

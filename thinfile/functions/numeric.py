@@ -5,13 +5,20 @@ from pyspark.sql import functions as F
 
 PAISE_PER_RUPEE = 100
 
-# Digits beyond the last kept place that still decide a rounding. Anything smaller is floating-point noise.
-_GUARD_DIGITS = 8
+# How far floating-point noise may have pushed a value below a tie: in last kept places, and relatively.
+_ABSOLUTE_NOISE = 5e-9
+_RELATIVE_NOISE = 1e-15
 
 
 def round_half_up(value: Column, places: int = 0) -> Column:
-    """Round the decimal number that `value` stands for, so 900 * 0.015 gives 14 and not 13."""
-    return F.round(F.round(value, places + _GUARD_DIGITS), places)
+    """Round the decimal number that `value` stands for, so that 900 * 0.565 gives 509 and not 508.
+
+    Ties go away from zero. Unlike `round`, this is plain arithmetic and makes no BigDecimal per row.
+    """
+    scale = 10.0**places
+    nudged = value * (scale * (1 + _RELATIVE_NOISE)) + F.signum(value) * _ABSOLUTE_NOISE
+    # Adding zero turns -0.0 into 0.0.
+    return F.rint(nudged) / scale + 0.0
 
 
 def round_to_int(value: Column) -> Column:
@@ -31,6 +38,11 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that log-odds stand for."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def count_true(flag: Column | str) -> Column:
     """Aggregate: the number of true flags. Unlike `count_if`, it is null when no flag is known."""
     return F.sum((F.col(flag) if isinstance(flag, str) else flag).cast("int"))

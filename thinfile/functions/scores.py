@@ -35,10 +35,19 @@ def weighted_total(weights: Sequence[float]) -> Column:
     )
 
 
+def segment_factor(component: policy.Component) -> Column:
+    """What one point of a component is worth in the row's `segment`, or in the default one if unknown."""
+    position = policy.COMPONENTS.index(component)
+    factors = {
+        segment: policy.MAX_SCORE * weights[position] / component.max_score
+        for segment, weights in policy.SEGMENT_WEIGHTS.items()
+    }
+    return lookup(F.col("segment"), factors, factors[policy.DEFAULT_SEGMENT])
+
+
 def segment_weighted_total() -> Column:
-    """`weighted_total` under the weights of the row's `segment`, or of the default segment if unknown."""
-    totals = {segment: weighted_total(weights) for segment, weights in policy.SEGMENT_WEIGHTS.items()}
-    return lookup(F.col("segment"), totals, totals[policy.DEFAULT_SEGMENT])
+    """`weighted_total` under the weights of the row's `segment`."""
+    return sum(F.col(component.column) * segment_factor(component) for component in policy.COMPONENTS)
 
 
 def probability_score(probability: Column, max_score: int = policy.MAX_SCORE) -> Column:

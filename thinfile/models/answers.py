@@ -97,7 +97,8 @@ def generate_answers(
         .withColumns(tutoring.prompt_columns())
         .withColumn("question_words", words(F.col("question")))
         .withColumn("ranked", _ranked_sentences())
-        .select("utterance_id", "question", F.col("found.chunk_id").alias("chunk_ids"), "prompt", composed.alias("draft"))
+        .withColumns({"chunk_ids": F.col("found.chunk_id"), "draft": composed})
+        .select("utterance_id", "question", "chunk_ids", "prompt", "draft")
     )
     request = F.when(F.size("chunk_ids") > 0, F.struct("prompt"))
     return with_model_result(drafts, generator, request, "generated").select(

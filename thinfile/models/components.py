@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.functions.numeric import sigmoid
 from thinfile.functions.rows import one_row_each
 from thinfile.functions.scores import probability_score
 from thinfile.models.training_data import arrange_for_fitting, is_training
@@ -16,7 +17,7 @@ from thinfile.session import side_by_side
 
 ComponentModels = Mapping[Component, LogisticRegressionModel]
 
-REGRESSION_SETTINGS = {"maxIter": 100, "regParam": 0.01, "tol": 1e-9}
+REGRESSION_SETTINGS = {"maxIter": 100, "regParam": 0.01}
 MODEL_INPUTS = tuple(feature for component in COMPONENTS for feature in component.features)
 
 
@@ -47,18 +48,17 @@ def fit_component_models(labelled: DataFrame) -> ComponentModels:
     return dict(zip(COMPONENTS, side_by_side(labelled.sparkSession, fit, COMPONENTS), strict=True))
 
 
-def repayment_chance(component: Component, model: LogisticRegressionModel) -> Column:
+def repayment_log_odds(component: Component, model: LogisticRegressionModel) -> Column:
     """A model's prediction as plain arithmetic, so that scoring needs no vectors and stays in one stage."""
     terms = zip(component.features, model.coefficients.toArray().tolist(), strict=True)
-    log_odds = sum((_model_input(feature) * weight for feature, weight in terms), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    return sum((_model_input(feature) * weight for feature, weight in terms), F.lit(model.intercept))
 
 
 def with_component_scores(features: DataFrame, models: ComponentModels) -> DataFrame:
     """Add the five component scores: each model's chance of repayment, out of the component's maximum."""
     return features.withColumns(
         {
-            component.column: probability_score(repayment_chance(component, model), component.max_score)
+            component.column: probability_score(sigmoid(repayment_log_odds(component, model)), component.max_score)
             for component, model in models.items()
         }
     )
@@ -67,7 +67,7 @@ def with_component_scores(features: DataFrame, models: ComponentModels) -> DataF
 def component_quality(labelled: DataFrame, models: ComponentModels) -> DataFrame:
     """Each component model's AUC and accuracy on the held-out borrowers."""
     chances = one_row_each(
-        {"component": component.name, "probability": repayment_chance(component, model)}
+        {"component": component.name, "probability": sigmoid(repayment_log_odds(component, model))}
         for component, model in models.items()
     )
     return classification_metrics(labelled.where("held_out").select("label", chances), ["component"])

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from thinfile.functions.text import character_ngrams, has_letter, words
 from thinfile.models.training_data import is_held_out
 from thinfile.operators.assistant import distinct_messages, supported_language
+from thinfile.session import checkpoint
 
-# Single characters tell scripts apart. Longer runs and whole words separate languages that share a script.
-NGRAM_SIZES = (1, 2, 3)
 HASH_BUCKETS = 2**16
 
 # Most buckets are empty for any one language, so a full count for each would drown what a rare one has seen.
 SMOOTHING = 0.01
 
 
-def _with_ngram_counts(messages: DataFrame) -> DataFrame:
+def _with_term_vector(messages: DataFrame) -> DataFrame:
+    """Pairs of characters tell scripts apart, and whole words separate languages that share a script."""
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    terms = F.concat("words", *(character_ngrams(spaced, size) for size in NGRAM_SIZES))
+    terms = F.concat("words", character_ngrams(spaced, 2))
     tokenised = messages.withColumn("words", words(F.col("text"))).withColumn("terms", terms)
     # Each term counts once per message, so that one very long message cannot speak for its whole language.
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(tokenised)
@@ -29,7 +29,7 @@ def _with_ngram_counts(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """Naive Bayes over hashed character n-grams, and the tag that each of its classes stands for."""
+    """Naive Bayes over hashed words and character pairs, and the tag that each of its classes stands for."""
 
     tags: list[str]
     classifier: NaiveBayesModel | None
@@ -41,7 +41,7 @@ class LanguageDetector:
         numbering = StringIndexer(inputCol="language_code", outputCol="label").fit(tagged)
         if not numbering.labels:
             return cls([], None)
-        examples = _with_ngram_counts(numbering.transform(tagged.select("text", "language_code")))
+        examples = _with_term_vector(numbering.transform(tagged.select("text", "language_code")))
         return cls(list(numbering.labels), NaiveBayes(smoothing=SMOOTHING).fit(examples))
 
     def with_language(self, messages: DataFrame) -> DataFrame:
@@ -50,20 +50,20 @@ class LanguageDetector:
             detected = messages.withColumn("detected_code", F.lit(None).cast("string"))
         else:
             tag = F.when(has_letter(F.col("text")), F.get(F.lit(self.tags), F.col("prediction").cast("int")))
-            predicted = self.classifier.transform(_with_ngram_counts(messages))
+            predicted = self.classifier.transform(_with_term_vector(messages))
             detected = predicted.select(*messages.columns, tag.alias("detected_code"))
         return detected.withColumn("user_language", supported_language(F.col("detected_code")))
 
     def fill_missing_tags(self, messages: DataFrame) -> DataFrame:
         """The messages, with the detected language wherever `language_code` is null."""
-        tag = F.coalesce("language_code", "detected_code")
-        return self.with_language(messages).withColumn("language_code", tag).select(messages.columns)
+        is_tagged = F.col("language_code").isNotNull()
+        detected = self.with_language(messages.where(~is_tagged)).withColumn("language_code", F.col("detected_code"))
+        return messages.where(is_tagged).unionByName(checkpoint(detected.select(messages.columns)))
 
 
 def detect_language(utterances: DataFrame) -> DataFrame:
     """Train on four fifths of the messages, and detect the language of all. `held_out` marks the fifth."""
-    messages = distinct_messages(utterances).select(
-        "utterance_id", "text", "language_code", is_held_out("utterance_id")
-    )
+    columns = ("utterance_id", "text", "language_code", is_held_out("utterance_id"))
+    messages = checkpoint(distinct_messages(utterances).select(*columns))
     detector = LanguageDetector.fit(messages.where(~F.col("held_out")))
     return detector.with_language(messages).select("utterance_id", "held_out", "detected_code", "user_language")

@@ -18,8 +18,8 @@ from thinfile.session import side_by_side
 WITH_LITERACY = (*policy.COMPONENT_COLUMNS, "segment", "data_completeness")
 WITHOUT_LITERACY = tuple(name for name in WITH_LITERACY if name not in (policy.AWARENESS.column, "data_completeness"))
 
+# MLlib's usual number of split candidates per input. A category input needs at least one per category.
 _BINS = 32
-_TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -65,15 +65,10 @@ def fit_meta_models(
     columns = dict.fromkeys(["user_id", "label", "segment", *(name for inputs in variants for name in inputs)])
     training = arrange_for_fitting(labelled.where(is_training()).select(*columns))
     segments = fit_segment_index(training)
+    bins = max(_BINS, len(segments.labels) + 1)
 
     def fit(inputs: Sequence[str]) -> MetaModel:
-        booster = GBTClassifier(
-            maxIter=boosting.trees,
-            maxDepth=boosting.depth,
-            seed=boosting.seed,
-            maxBins=max(_BINS, len(segments.labels) + 1),
-            checkpointInterval=_TREES_PER_CHECKPOINT,
-        )
+        booster = GBTClassifier(maxIter=boosting.trees, maxDepth=boosting.depth, seed=boosting.seed, maxBins=bins)
         return MetaModel(tuple(inputs), segments, booster.fit(_with_input_vector(training, inputs, segments)))
 
     return side_by_side(labelled.sparkSession, fit, variants)

@@ -43,7 +43,6 @@ def arrange_for_fitting(rows: DataFrame, key: str = "user_id") -> DataFrame:
     MLlib seeds its sampling per partition, so without this the same data and seed could give different
     models. The checkpoint also keeps the query that made the rows out of every pass.
     """
-    rows = checkpoint(rows)
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model on")

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_below, label_from, label_up_to, lookup
+from thinfile.functions.numeric import count_true, round_half_up
+from thinfile.operators.frames import HOT_ROWS, broadcast_if_small, hot_key_test
 from thinfile.operators.quality import is_kept
+from thinfile.session import checkpoint
 
 # Upper limits of the buckets, in rupees.
 INCOME_BUCKETS = {"low": 10_000, "medium": 25_000, "high": 50_000}
@@ -82,22 +85,25 @@ def classify_bills(bills: DataFrame) -> DataFrame:
     )
 
 
-def on_time_running_count(bills: DataFrame, year_aware: bool = False) -> DataFrame:
+def on_time_running_count(bills: DataFrame, year_aware: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add `on_time_cumsum`: the borrower's on-time bills of this type up to and including this month.
 
-    Years fold together unless `year_aware`. The window runs over monthly counts and not over bills, and
-    the counts are joined back, so an account with very many bills is never sorted by one task.
+    Years fold together unless `year_aware`. An ordinary account's bills go through a window. For one with
+    about `hot_rows` bills or more, only monthly counts do, and its bills look them up where they are read.
     """
-    period = ["year", "month"] if year_aware else ["month"]
+    account, period = ["user_id", "bill_type"], ["year", "month"] if year_aware else ["month"]
+    so_far = Window.partitionBy(*account).orderBy(*period)
+    on_time = count_true("is_on_time")
+    is_hot = hot_key_test(bills, account, hot_rows)
+    if is_hot is None:
+        return bills.withColumn("on_time_cumsum", on_time.over(so_far))
+    ordinary, hot = bills.where(~is_hot).withColumn("on_time_cumsum", on_time.over(so_far)), bills.where(is_hot)
     # Structs compare null fields as equal, so bills without a user, type or month find their count too.
-    key = F.struct("user_id", "bill_type", *period).alias("account_month")
-    so_far = Window.partitionBy("user_id", "bill_type").orderBy(*period)
-    counts = (
-        bills.groupBy("user_id", "bill_type", *period)
-        .agg(F.sum(F.col("is_on_time").cast("int")).alias("on_time"))
-        .select(key, F.sum("on_time").over(so_far).alias("on_time_cumsum"))
-    )
-    return bills.select("*", key).join(counts, "account_month", "left").drop("account_month")
+    key = F.struct(*account, *period).alias("account_month")
+    months = hot.groupBy(*account, *period).agg(on_time.alias("on_time"))
+    counts = checkpoint(months.select(key, F.sum("on_time").over(so_far).alias("on_time_cumsum")))
+    looked_up = hot.select("*", key).join(broadcast_if_small(counts, counts.count()), "account_month")
+    return ordinary.unionByName(looked_up.drop("account_month"))
 
 
 def clean_bills(bills: DataFrame, year_aware: bool = False) -> DataFrame:
@@ -131,7 +137,7 @@ def clean_literacy(sessions: DataFrame) -> DataFrame:
         {
             "session_date": F.col("session_timestamp").cast("date"),
             "score_category": label_from(F.col("quiz_score"), QUIZ_CATEGORIES, "needs_improvement"),
-            "time_spent_minutes": F.round(F.col("time_spent_seconds") / 60, 1),
+            "time_spent_minutes": round_half_up(F.col("time_spent_seconds") / 60, 1),
         }
     )
 

@@ -1,14 +1,19 @@
 """General ways to combine and split DataFrames."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Some tens of megabytes, for rows of an id and a few numbers.
 BROADCAST_ROWS = 500_000
 
+# A key with this many rows is worth a plan of its own. Beyond the largest thousand, none has over 0.1%.
+HOT_ROWS = 25_000
+_MOST_HOT_KEYS = 1000
+_SIGHTINGS_OF_A_HOT_KEY = 50
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow, counted rows for broadcast if they are few. More are left to a shuffled join."""
@@ -20,6 +25,30 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def hot_key_test(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> Column | None:
+    """A condition that holds for the keys with about `hot_rows` rows or more; None if there are none.
+
+    Sizes are only estimated. That is harmless, as the condition chooses between plans that are both exact.
+    """
+    key_hash = F.xxhash64(*key)
+    fraction = min(_SIGHTINGS_OF_A_HOT_KEY / hot_rows, 1.0)
+    sizes = rows.sample(fraction, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    largest = sizes.where(F.col("count") >= fraction * hot_rows).orderBy(F.desc("count")).take(_MOST_HOT_KEYS)
+    return key_hash.isin([row["key_hash"] for row in largest]) if largest else None
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Left-join `rows` to a `table` of any size that has one row per key.
+
+    The rows of hot keys are not shuffled. Their entries, a thousand at most, are broadcast to them.
+    """
+    is_hot = hot_key_test(rows, [key], hot_rows)
+    if is_hot is None:
+        return rows.join(table, key, "left")
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
+    return hot.unionByName(rows.where(~is_hot).join(table, key, "left"))
+
+
 def with_slice(rows: DataFrame, *order: str) -> DataFrame:
     """Add `slice`, a number that cuts `order` into consecutive stretches of about equal size.
 

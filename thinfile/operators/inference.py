@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.operators.frames import look_up
 from thinfile.session import checkpoint
 
 # A model gets a pandas frame of requests and returns one result per row, None where it has none.
@@ -59,4 +60,4 @@ def with_model_result(
     requests = asking.select("request").where(F.col("request").isNotNull()).distinct()
     spread = requests.repartition(rows.sparkSession.sparkContext.defaultParallelism, "request")
     results = checkpoint(spread.withColumn(name, model_result(loader, F.col("request"), result_type)))
-    return asking.join(results, "request", "left").select(*rows.columns, name)
+    return look_up(asking, results, "request").select(*rows.columns, name)

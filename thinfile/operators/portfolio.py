@@ -1,6 +1,6 @@
 """Summaries of the borrower register and of the score table, as a lender sees them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile import policy
@@ -58,7 +58,7 @@ def portfolio_from_histogram(histogram: DataFrame) -> DataFrame:
     """
     score, users = F.col("credit_score"), F.col("users")
 
-    def users_where(condition):
+    def users_where(condition: Column) -> Column:
         return F.sum(F.when(condition, users).otherwise(0))
 
     return (
@@ -80,17 +80,19 @@ def portfolio_from_histogram(histogram: DataFrame) -> DataFrame:
 
 def segment_band_crosstab(scores: DataFrame) -> DataFrame:
     """The number of borrowers in each segment and band that occur together."""
-    return scores.groupBy("segment", score_band()).agg(F.count("*").alias("user_count"))
+    counts = scores.groupBy("segment", score_band()).agg(F.count("*").alias("user_count"))
+    return counts.orderBy("segment", "score_band")
 
 
 def band_distribution(scores: DataFrame) -> DataFrame:
-    """The number of borrowers in each band, with their mean, lowest and highest score."""
-    return scores.groupBy(score_band()).agg(
+    """The number of borrowers in each band, with their mean, lowest and highest score; lowest band first."""
+    bands = scores.groupBy(score_band()).agg(
         F.count("*").alias("users"),
         round_half_up(F.avg("credit_score"), 1).alias("avg_score"),
         F.min("credit_score").alias("min_score"),
         F.max("credit_score").alias("max_score"),
     )
+    return bands.orderBy("avg_score")
 
 
 def confidence_distribution(borrowers: DataFrame) -> DataFrame:

@@ -27,13 +27,14 @@ def _default_pct(defaulted: Column) -> Column:
 
 
 def band_default_rate(outcomes: DataFrame) -> DataFrame:
-    """Each band's default rate, beside the chance of default that was estimated at sign-up."""
-    return outcomes.groupBy(score_band()).agg(
+    """Each band's default rate, lowest first, beside the chance of default estimated at sign-up."""
+    bands = outcomes.groupBy(score_band()).agg(
         F.count("*").alias("total"),
         count_true("default_flag").alias("defaults"),
         round_half_up(F.avg(F.col("default_flag").cast("int")), 4).alias("default_rate"),
         round_half_up(F.avg("default_probability"), 4).alias("avg_default_probability"),
     )
+    return bands.orderBy("default_rate")
 
 
 def component_separation(outcomes: DataFrame) -> DataFrame:
@@ -125,9 +126,10 @@ def score_listing(outcomes: DataFrame, page_size: int = 20, after: str | None =
 def literacy_default_effect(profiles: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per segment, the default rate by number of lessons completed, beside that of the whole segment."""
     completions = sessions.where("completion_flag").groupBy("user_id").agg(F.count("*").alias("completed"))
+    lessons = F.least(F.zeroifnull("completed"), F.lit(FULL_COURSE)).cast("int")
     groups = (
         profiles.join(completions, "user_id", "left")
-        .groupBy("segment", F.least(F.zeroifnull("completed"), F.lit(FULL_COURSE)).cast("int").alias("lessons_completed"))
+        .groupBy("segment", lessons.alias("lessons_completed"))
         .agg(
             F.count("*").alias("user_count"),
             F.count_if("default_flag").alias("default_count"),

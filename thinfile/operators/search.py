@@ -9,7 +9,6 @@ then visits the shards of the cells that it searches, and the best hits of all v
 import math
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +25,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most numbers in any one matrix that a task holds or the job broadcasts: 32 MB of doubles.
 MATRIX_LIMIT = 4_000_000
 
+# The two kinds of result, as Spark and as Arrow know them.
 _HITS = "array<struct<chunk_id: string, similarity_score: double>>"
+_HIT = pa.struct({"chunk_id": pa.string(), "similarity_score": pa.float64()})
 _CELLS = "array<struct<cell_id: int, similarity: double>>"
+_CELL = pa.struct({"cell_id": pa.int32(), "similarity": pa.float64()})
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """One or more vectors of equal length as the rows of a matrix, each scaled to length 1."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors of equal length as the rows of a matrix, each scaled to length 1."""
+    numbers = pc.list_flatten(vectors).to_numpy().astype(np.float64)
+    matrix = numbers.reshape(len(vectors), len(numbers) // max(len(vectors), 1))
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _best_columns(scores: np.ndarray, labels: pa.Array, count: int, names: list[str]) -> pa.ListArray:
+def _best_columns(scores: np.ndarray, labels: pa.Array, count: int, entry: pa.StructType) -> pa.ListArray:
     """Per row, the (label, score) of its `count` best finite scores. Ties go to the earlier column."""
     rows = np.arange(len(scores))
     positions = np.empty((len(scores), min(count, scores.shape[1])), dtype=np.int64)
@@ -46,35 +49,31 @@ def _best_columns(scores: np.ndarray, labels: pa.Array, count: int, names: list[
         values[:, rank] = scores[rows, best]
         scores[rows, best] = -np.inf
     found = np.isfinite(values)
-    entries = pa.StructArray.from_arrays([labels.take(positions[found]), pa.array(values[found])], names)
+    entries = pa.StructArray.from_arrays([labels.take(positions[found]), pa.array(values[found])], fields=list(entry))
     return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()).astype(np.int32), entries)
 
 
-@dataclass(frozen=True)
 class _PassageMatrix:
     """Passages in order of id. Copies share one row of `vectors`, so that their scores tie exactly."""
 
-    ids: pa.Array
-    cells: np.ndarray
-    vectors: np.ndarray
-    vector_of: np.ndarray
-
-    @classmethod
-    def of(cls, passages: pa.Table) -> "_PassageMatrix":
+    def __init__(self, passages: pa.Table):
         passages = passages.sort_by("chunk_id")
-        vectors, vector_of = np.unique(unit_rows(passages["embedding"]), axis=0, return_inverse=True)
-        return cls(passages["chunk_id"].combine_chunks(), passages["cell_id"].to_numpy(), vectors, vector_of.ravel())
+        self.ids = passages["chunk_id"].combine_chunks().cast(pa.string())
+        self.cells = passages["cell_id"].to_numpy()
+        self.vectors, self.vector_of = np.unique(_unit_rows(passages["embedding"]), axis=0, return_inverse=True)
 
     def search(self, questions: pa.Array, k: int, searched_cells: pa.Array | None = None) -> pa.Array:
         """The `k` best hits of each question, among the passages of its `searched_cells` if those are given."""
+        if not len(self.ids) or not len(questions):
+            return pa.array([[]] * len(questions), pa.list_(_HIT))
         step = max(MATRIX_LIMIT // len(self.ids), 1)
         hits = []
         for start in range(0, len(questions), step):
-            scores = (unit_rows(questions[start : start + step]) @ self.vectors.T).take(self.vector_of, axis=1)
+            scores = (_unit_rows(questions[start : start + step]) @ self.vectors.T).take(self.vector_of.ravel(), 1)
             if searched_cells is not None:
                 wanted = pc.list_flatten(searched_cells[start : start + step]).to_numpy().reshape(len(scores), -1)
                 scores[~np.logical_or.reduce([cell[:, None] == self.cells for cell in wanted.T])] = -np.inf
-            hits.append(_best_columns(scores, self.ids, k, ["chunk_id", "similarity_score"]))
+            hits.append(_best_columns(scores, self.ids, k, _HIT))
         return pa.concat_arrays(hits)
 
 
@@ -84,7 +83,7 @@ def nearest_cells(vector: Column | str, centroids: np.ndarray, count: int = 1) -
     @F.arrow_udf(_CELLS)
     def rank_cells(vectors: pa.Array) -> pa.Array:
         numbers = pa.array(range(len(centroids)), pa.int32())
-        return _best_columns(unit_rows(vectors) @ centroids.T, numbers, count, ["cell_id", "similarity"])
+        return _best_columns(_unit_rows(vectors) @ centroids.T, numbers, count, _CELL)
 
     return rank_cells(vector)
 
@@ -103,10 +102,8 @@ def with_hits(
     Ties go to the lowest `chunk_id`. The search is exact unless `centroids` are given: then each passage
     is filed in its nearest cell, and a question searches only its `probes` nearest cells.
     """
-    passage_count, dimension = passages.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    if passage_count == 0:
-        return questions.withColumn("hits", F.array().cast(_HITS))
-    if centroids is None:
+    passage_count, dimension = passages.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+    if centroids is None or passage_count == 0:
         cell_id, searched = F.lit(0), F.array(F.lit(0))
     else:
         cell_id = nearest_cells("embedding", centroids)[0]["cell_id"]
@@ -122,7 +119,7 @@ def _search_broadcast(questions: DataFrame, searched: Column, passages: DataFram
 
     @F.arrow_udf(_HITS)
     def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        collection = _PassageMatrix.of(matrix.value)
+        collection = _PassageMatrix(matrix.value)
         for vectors, cells in batches:
             yield collection.search(vectors, k, cells)
 
@@ -167,9 +164,7 @@ def _search_shards(
     )
 
     def search_tile(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(visitors) or not len(shard):
-            return pa.table({})
-        hits = _PassageMatrix.of(shard).search(visitors["embedding"].combine_chunks(), k)
+        hits = _PassageMatrix(shard).search(visitors["embedding"].combine_chunks(), k)
         return pa.table({"utterance_id": visitors["utterance_id"], "hits": hits})
 
     best_first = Window.partitionBy("utterance_id").orderBy(F.desc("similarity_score"), "chunk_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.buckets import first_match, lookup
 from thinfile.functions.text import has_letter, words
 from thinfile.operators.assistant import ENGLISH, fill_topic, with_reply, with_routing
+from thinfile.operators.frames import look_up
 from thinfile.operators.inference import ModelLoader, model_result, with_model_result
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
 from thinfile.session import checkpoint
@@ -42,7 +43,7 @@ def with_english(messages: DataFrame, memory: DataFrame, translator: ModelLoader
     foreign = has_letter(text) & ~language.eqNullSafe(ENGLISH)
     pending = foreign & F.col("english_text").isNull()
     # Only pending messages meet the memory, so the rest are not shuffled.
-    recalled = messages.where(pending).withColumn("wording", _wording()).join(memory, "wording", "left")
+    recalled = look_up(messages.where(pending).withColumn("wording", _wording()), memory, "wording")
     request = F.when(F.col("remembered").isNull(), F.struct(text, language.alias("source_language")))
     attempted = with_model_result(recalled, translator, request, "translated")
     sources = {

@@ -96,9 +96,16 @@ def train_models(registry: ModelRegistry, features: DataFrame, boosting: Boostin
     return scorer
 
 
-def train_and_score(warehouse: Warehouse, boosting: Boosting = DEFAULT_BOOSTING) -> DataFrame:
-    """Train on the stored feature table, score all its borrowers, and return the stored score table."""
+def train_and_score(
+    warehouse: Warehouse, boosting: Boosting = DEFAULT_BOOSTING, complete_only: bool = False
+) -> DataFrame:
+    """Train on the stored feature table, score all its borrowers, and return the stored score table.
+
+    With `complete_only`, borrowers who lack a model input are neither trained on nor scored.
+    """
     features = warehouse.read(tables.FEATURES)
+    if complete_only:
+        features = components.with_complete_inputs(features)
     scorer = train_models(warehouse.models, features, boosting)
     return score_tables.store_scores(warehouse, scorer.score(features))
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models import language
-from thinfile.operators import assistant, translation
+from thinfile.operators import assistant
 from thinfile.operators.inference import ModelLoader
+from thinfile.plans import conversations
 from thinfile.sources.folder import read_table
 
 
@@ -25,6 +26,4 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def translate_utterances(spark: SparkSession, data_dir: str, translator: ModelLoader | None = None) -> DataFrame:
     """Each message in English and its reply in the sender's language. Untagged languages are detected."""
-    messages = assistant.distinct_messages(read_table(spark, data_dir, "utterances"))
-    tagged = language.LanguageDetector.fit(messages).fill_missing_tags(messages)
-    return translation.translate_and_reply(tagged, translation.translation_memory(messages), translator)
+    return conversations.answer_messages(read_table(spark, data_dir, "utterances"), translator)

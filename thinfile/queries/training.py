@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile import policy
-from thinfile.models import attribution, clusters, components, meta
+from thinfile.models import actions, attribution, clusters, components, meta
 from thinfile.models.meta import DEFAULT_BOOSTING, Boosting
 from thinfile.models.scorer import RELEASE
 from thinfile.models.training_data import is_held_out, with_label_and_split
@@ -52,7 +52,7 @@ def cluster_profile(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = with_label_and_split(feature_store(cleaned_uploads(spark, data_dir)))
-    return checkpoint(labelled.select("user_id", "label", "held_out", *components.MODEL_INPUTS))
+    return checkpoint(labelled.select("user_id", "segment", "label", "held_out", *components.MODEL_INPUTS))
 
 
 def component_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -74,6 +74,12 @@ def component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("user_id", "label", "held_out", *policy.COMPONENT_COLUMNS)
 
 
+def improvement_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three things that would raise each borrower's score most, under freshly fitted component models."""
+    labelled = _labelled_features(spark, data_dir)
+    return actions.improvement_actions(labelled, components.fit_component_models(labelled))
+
+
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = cleaned(spark, data_dir, "user_profiles").select("user_id", "default_flag")
     return with_label_and_split(read_table(spark, data_dir, "issued_scores").join(outcomes, "user_id", "left"))

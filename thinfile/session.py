@@ -19,15 +19,22 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Let Spark drop a checkpoint once nothing uses it any more, as a stream makes one per batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# These apply only where the cluster's own configuration says nothing.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let Spark drop a checkpoint once nothing refers to it, as a stream makes one per batch.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The streams keep state per borrower, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _shared_folder_lock = threading.Lock()
@@ -35,8 +42,13 @@ _shared_folder_lock = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("thinfile").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("thinfile").config(map={**_START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
     folder = tempfile.mkdtemp(prefix="thinfile-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

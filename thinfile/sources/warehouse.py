@@ -30,7 +30,6 @@ class Warehouse:
         self.location = files.absolute(spark, location or scratch_folder(spark))
         self.database = database or f"thinfile_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.table_format = table_format
-        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
@@ -46,7 +45,7 @@ class Warehouse:
         `stamp` names a column to add, holding the time of the write.
         """
         stamped = rows.withColumn(stamp, audit_time()) if stamp else rows
-        table = f"{self.database}.{name}"
+        table = self._catalog_name(name)
         stamped.write.saveAsTable(table, self.table_format, mode="overwrite", path=self.path(name))
         return self._current(table)
 
@@ -54,11 +53,15 @@ class Warehouse:
         """The stored table of that name."""
         if not self.exists(name):
             raise FileNotFoundError(f"{self.location} has no table {name}")
-        table = f"{self.database}.{name}"
+        table = self._catalog_name(name)
         if not self.spark.catalog.tableExists(table):
             self.spark.catalog.createTable(table, self.path(name), self.table_format)
         return self._current(table)
 
+    def _catalog_name(self, name: str) -> str:
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
+        return f"{self.database}.{name}"
+
     def _current(self, table: str) -> DataFrame:
         # Another session, such as that of a stream, may have replaced the files since this one listed them.
         self.spark.catalog.refreshTable(table)

@@ -33,9 +33,9 @@ def stream_engagement_metrics(sessions: DataFrame, warehouse: Warehouse, interva
     return start_updates(metrics, warehouse, "engagement_metrics", engagement_table(warehouse).upsert, interval)
 
 
-def stream_monthly_cashflow(transactions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def stream_monthly_cashflow(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each borrower's cash flow per calendar month current. A payment without a time has no month."""
-    dated = cleaning.clean_transactions(transactions).where(F.col("timestamp").isNotNull())
+    dated = cleaning.clean_transactions(payments).where(F.col("timestamp").isNotNull())
     months = monthly_cashflow(dated, year_aware=True)
     return start_updates(months, warehouse, "monthly_cashflow", cashflow_table(warehouse).upsert, interval)
 

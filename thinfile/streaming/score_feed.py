@@ -7,7 +7,6 @@ neither overwrite a newer score nor bring back a borrower who was deleted.
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.operators.changes import change_feed, is_new_image, last_changes
