@@ -1,5 +1,7 @@
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from tests.awkward import awkward_tables
 from tests.building import NOON, cleaned_tables, table, varying
 from tests.comparing import assert_same_rows, by_key
@@ -99,7 +101,8 @@ def test_retakes_count_again_and_a_falling_score_is_a_trajectory_too(spark):
     assert features["credit_topic_mastery"] is None
 
 
-def test_a_streak_is_right_when_one_learners_day_spans_many_slices(spark):
+@pytest.mark.parametrize("hot_rows", [10_000, 20], ids=["one window", "slices"])
+def test_a_streak_runs_through_busy_days_and_short_gaps(spark, hot_rows):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     days = [0] * 300 + [2] * 100 + [5] * 50
@@ -107,8 +110,10 @@ def test_a_streak_is_right_when_one_learners_day_spans_many_slices(spark):
         {"engagement_id": f"{number:03d}", "session_timestamp": NOON + timedelta(days=day)}
         for number, day in enumerate(days)
     ]
-    streaks = literacy.learning_streak(cleaning.clean_literacy(table(session, "literacy_engagement", rows + rows[:9])))
-    ordered = sorted(streaks.collect(), key=lambda row: row["engagement_id"])
+    sessions = cleaning.clean_literacy(table(session, "literacy_engagement", [*rows, *rows[:9], {"user_id": "other"}]))
+    streaks = literacy.learning_streak(sessions, hot_rows=hot_rows)
+    *ordered, other = sorted(streaks.collect(), key=lambda row: row["engagement_id"])
+    assert (other["user_id"], other["gap_days"], other["streak"]) == ("other", None, 1)
     assert [row["streak"] for row in ordered] == [*range(1, 401), *range(1, 51)]
     assert [row["gap_days"] for row in ordered] == [None, *[0] * 299, 2, *[0] * 99, 3, *[0] * 49]
 

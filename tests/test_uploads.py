@@ -1,10 +1,12 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_tables
-from tests.building import table, varying, write_tables
+from tests.building import arrow_table, table, varying, write_tables
 from tests.comparing import assert_same_rows
 from thinfile.operators import quality
 from thinfile.plans import layers, tables
@@ -42,6 +44,18 @@ def test_an_absent_or_unreadable_upload_hides_nothing_about_the_others(spark, tm
     assert all(row["violations"] is None for row in rows if row["dataset_status"] == "missing")
 
 
+def test_an_upload_without_its_columns_or_types_does_not_pass_as_empty(spark, tmp_path):
+    (tmp_path / "user_profiles.parquet").mkdir()
+    (tmp_path / "upi_transactions.parquet").touch()
+    (tmp_path / "bill_payments.csv").touch()
+    pq.write_table(arrow_table("land_records", [{}]).drop_columns("user_id"), tmp_path / "land_records.parquet")
+    pq.write_table(arrow_table("device_logs", [{}]).set_column(0, "log_id", [[1]]), tmp_path / "device_logs.parquet")
+    sessions = arrow_table("literacy_engagement", [{}]).to_pandas().assign(quiz_score=70.5)
+    sessions.to_csv(tmp_path / "literacy_engagement.csv", index=False)
+    report = validate_uploads(spark, str(tmp_path)).report
+    assert dict(report.select("dataset", "dataset_status").collect()) == dict.fromkeys(UPLOADS, "missing")
+
+
 def test_csv_keeps_every_character_and_microsecond(spark, tmp_path):
     names = ["a,b", '"q"', "back\\", '\\"', " x ", "a\r\nb", "\n", "#c", "null", "दुकान \U0001f64f", "x" * 20_000, None]
     times = [datetime(2025, 3, 9, 2, 30, 1, 123456)] * len(names)
@@ -56,6 +70,16 @@ def test_a_csv_value_of_the_wrong_type_is_an_error_and_not_a_null(spark, tmp_pat
         read_csv(spark, str(tmp_path / "rows.csv"), "id string, amount double").collect()
 
 
+def test_csv_integers_may_end_in_point_zero_but_are_never_cut(spark, tmp_path):
+    (tmp_path / "whole.csv").write_text("id,age\na,29.0\nb,\nc,-3\n")
+    rows = read_csv(spark, str(tmp_path / "whole.csv"), "id string, age int")
+    assert rows.dtypes[1] == ("age", "int")
+    assert_same_rows(rows, [("a", 29), ("b", None), ("c", -3)])
+    (tmp_path / "fraction.csv").write_text("id,age\na,29.5\n")
+    with pytest.raises(PySparkException, match="age is 29.5"):
+        read_csv(spark, str(tmp_path / "fraction.csv"), "id string, age int").collect()
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b"id,days,paid\r\na,-3.0,True\r\n")
     rows = read_csv(spark, str(tmp_path / "rows.csv"))

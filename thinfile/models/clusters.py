@@ -44,4 +44,5 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
         .withColumns(
             {"cluster_size": F.sum("user_count").over(cluster), "segment_rank": F.row_number().over(commonest_first)}
         )
+        .orderBy("cluster_id", "segment_rank")
     )

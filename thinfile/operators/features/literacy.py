@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_up_to, lookup
 from thinfile.functions.numeric import count_true, round_half_up
-from thinfile.operators.frames import with_slice
+from thinfile.operators.frames import HOT_ROWS, hot_key_test, with_slice
 from thinfile.session import checkpoint
 
 CREDIT_TOPICS = ("credit", "loans", "interest_rates")
@@ -16,6 +16,8 @@ PERFORMANCE_POINTS = {"excellent": 1.0, "good": 0.7, "fair": 0.4, "needs_improve
 # The widest range of quiz scores for each trajectory value; a wider range gets 1.
 TRAJECTORY_RANGES = {0.0: 10, 0.5: 20}
 
+_STREAK_ORDER = ("user_id", "session_date", "engagement_id")
+
 
 def study_measures() -> dict[str, Column]:
     """The aggregates over one learner's sessions that an awareness score is made of."""
@@ -74,36 +76,42 @@ def engagement_metrics(sessions: DataFrame) -> DataFrame:
     )
 
 
-def learning_streak(sessions: DataFrame, max_gap_days: int = 2) -> DataFrame:
+def learning_streak(sessions: DataFrame, max_gap_days: int = 2, hot_rows: int = HOT_ROWS) -> DataFrame:
     """For each distinct session, the days since the learner's previous one and the length of the streak.
 
     Sessions are ordered by date, then id. A pause longer than `max_gap_days` starts a new streak.
-
-    The sessions are cut into blocks of one learner, one day and one slice of that order. Streaks are found
-    among the blocks, and sessions are only numbered within their block, so no task gets a whole learner.
     """
-    order = ["user_id", "session_date", "engagement_id"]
-    block = ["user_id", "session_date", "slice"]
-    sliced = checkpoint(with_slice(sessions.select(*order).dropna().distinct(), *order))
-
-    by_time = Window.partitionBy("user_id").orderBy("session_date", "slice")
-    within_streak = Window.partitionBy("user_id", "streak_id").orderBy("session_date", "slice")
-    blocks = (
-        sliced.groupBy(*block)
-        .agg(F.count("*").alias("size"))
-        .withColumn("block_gap", F.datediff("session_date", F.lag("session_date").over(by_time)))
-        .withColumn("streak_id", F.count_if(F.col("block_gap") > max_gap_days).over(by_time))
-        .select(*block, "block_gap", (F.sum("size").over(within_streak) - F.col("size")).alias("carried"))
-    )
-    position = F.row_number().over(Window.partitionBy(*block).orderBy("engagement_id"))
+    dated = sessions.select(*_STREAK_ORDER).dropna()
+    is_hot = hot_key_test(dated, ["user_id"], hot_rows)
+    ordinary = (dated if is_hot is None else dated.where(~is_hot)).distinct()
+    streaks = _open_streaks(ordinary.withColumn("size", F.lit(1)), "engagement_id", max_gap_days)
+    if is_hot is not None:
+        streaks = streaks.unionByName(_sliced_streaks(dated.where(is_hot).distinct(), max_gap_days))
+    return streaks.select("user_id", "engagement_id", "session_date", "gap_days", F.col("streak").cast("int"))
+
+
+def _open_streaks(blocks: DataFrame, order_in_day: str, max_gap_days: int) -> DataFrame:
+    """For blocks of `size` sessions on one day, the `gap_days` and `streak` of each block's first session."""
+    by_time = Window.partitionBy("user_id").orderBy("session_date", order_in_day)
+    earlier = F.col("earlier")
+    before_streak = F.zeroifnull(F.max(F.when(F.col("gap_days") > max_gap_days, earlier)).over(by_time))
     return (
-        sliced.withColumn("position", position)
-        .join(blocks, block)
-        .select(
-            "user_id",
-            "engagement_id",
-            "session_date",
-            F.when(F.col("position") == 1, F.col("block_gap")).otherwise(0).alias("gap_days"),
-            (F.col("carried") + F.col("position")).cast("int").alias("streak"),
-        )
+        blocks.withColumn("gap_days", F.datediff("session_date", F.lag("session_date").over(by_time)))
+        .withColumn("earlier", F.sum("size").over(by_time) - F.col("size"))
+        .withColumn("streak", earlier - before_streak + 1)
+        .drop("size", "earlier")
     )
+
+
+def _sliced_streaks(sessions: DataFrame, max_gap_days: int) -> DataFrame:
+    """The streaks of learners with too many sessions for one task.
+
+    The sessions are cut into blocks of one learner, day and slice. Streaks are found among the blocks, and
+    each session only counts on from the first of its block.
+    """
+    block = ["user_id", "session_date", "slice"]
+    sliced = checkpoint(with_slice(sessions, *_STREAK_ORDER))
+    openings = _open_streaks(sliced.groupBy(*block).agg(F.count("*").alias("size")), "slice", max_gap_days)
+    ahead = F.row_number().over(Window.partitionBy(*block).orderBy("engagement_id")) - 1
+    counted_on = {"gap_days": F.when(ahead == 0, F.col("gap_days")).otherwise(0), "streak": F.col("streak") + ahead}
+    return sliced.join(openings, block).withColumns(counted_on).drop("slice")

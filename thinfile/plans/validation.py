@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.operators.quality import gate_rules, gate_violations
 from thinfile.session import side_by_side, small_frame
-from thinfile.sources.folder import read_table
+from thinfile.sources.folder import NOT_AN_INTEGER, missing_columns, read_table
 from thinfile.sources.schemas import UPLOADS
 
 logger = logging.getLogger(__name__)
@@ -17,8 +17,8 @@ logger = logging.getLogger(__name__)
 OK, FAIL, MISSING = "ok", "fail", "missing"
 _REPORT_SCHEMA = "dataset string, check_name string, violations bigint, dataset_status string, all_valid boolean"
 
-# Spark's error condition for a file that it cannot open or decode.
-_UNREADABLE = "FAILED_READ_FILE"
+# What an error says if a file cannot be opened or decoded.
+_UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA", NOT_AN_INTEGER)
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,18 @@ def validate_uploads(spark: SparkSession, folder: str) -> Validation:
 
     def count_violations(dataset: str) -> dict[str, int] | None:
         try:
-            return gate_violations(dataset, read_table(spark, folder, dataset)).first().asDict()
+            rows, lacking = read_table(spark, folder, dataset), missing_columns(spark, folder, dataset)
+            if not lacking:
+                return gate_violations(dataset, rows).first().asDict()
+            logger.warning("The upload %s lacks the columns %s", dataset, ", ".join(lacking))
         except FileNotFoundError:
             logger.warning("The upload %s is absent from %s", dataset, folder)
         except (Py4JJavaError, PySparkException) as error:
-            if _UNREADABLE not in str(error):
+            message = str(error)
+            if not any(sign in message for sign in _UNREADABLE):
                 raise
-            logger.warning("The upload %s cannot be read", dataset, exc_info=True)
+            root_cause = message.rpartition("Caused by: ")[2].splitlines()[0]
+            logger.warning("The upload %s cannot be read: %s", dataset, root_cause)
         return None
 
     results = dict(zip(UPLOADS, side_by_side(spark, count_violations, UPLOADS), strict=True))

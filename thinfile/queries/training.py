@@ -82,7 +82,8 @@ def improvement_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = cleaned(spark, data_dir, "user_profiles").select("user_id", "default_flag")
-    return with_label_and_split(read_table(spark, data_dir, "issued_scores").join(outcomes, "user_id", "left"))
+    scores = read_table(spark, data_dir, "issued_scores").select("user_id", *meta.WITH_LITERACY)
+    return checkpoint(with_label_and_split(scores.join(outcomes, "user_id", "left")))
 
 
 def meta_model_predictions(

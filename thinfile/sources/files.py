@@ -27,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def finished_versions(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> list[int]:
+def finished_versions(spark: SparkSession, folder: str, marker: str) -> list[int]:
     """The numbers n, ascending, for which `folder/v<n>/<marker>` exists."""
     file_system, pattern = _resolve(spark, f"{folder}/v[0-9]*/{marker}")
     matches = file_system.globStatus(pattern) or []

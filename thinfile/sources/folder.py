@@ -1,6 +1,8 @@
 """Read input tables from a folder that holds one `<name>.parquet` or `<name>.csv` per table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from thinfile.sources import files
 from thinfile.sources.schemas import SCHEMAS, UPLOADS
@@ -13,6 +15,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+NOT_AN_INTEGER = "A CSV value is no integer"
+
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
     """Read CSV files with a header, inferring the types if no schema is given.
@@ -21,15 +25,20 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None, multilin
     of turning into null. Spark cannot split a file whose values may hold line breaks, so a large upload
     should come as many files, or be read with `multiline=False`.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        mode="FAILFAST",
-        multiLine=multiline,
-        **CSV_DIALECT,
-    )
+    reader = spark.read.options(enforceSchema=False, mode="FAILFAST", multiLine=multiline, **CSV_DIALECT)
+    if schema is None:
+        return reader.csv(path, inferSchema=True)
+    # Tools such as pandas write 29 as 29.0 in a column that has nulls, which Spark would reject as an int.
+    declared = StructType.fromDDL(schema)
+    integers = [field.name for field in declared if field.dataType == IntegerType()]
+    widened = [StructField(field.name, DoubleType()) if field.name in integers else field for field in declared]
+    return reader.csv(path, StructType(widened)).withColumns({name: _whole_number(name) for name in integers})
+
+
+def _whole_number(name: str) -> Column:
+    value = F.col(name)
+    complaint = F.raise_error(F.concat(F.lit(f"{NOT_AN_INTEGER}: {name} is "), value.cast("string")))
+    return F.when(value.eqNullSafe(value.try_cast("int")), value.try_cast("int")).otherwise(complaint)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,14 +46,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **CSV_DIALECT).csv(path)
 
 
+def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
+    paths = (f"{folder}/{name}.parquet", f"{folder}/{name}.csv")
+    return next((path for path in paths if files.exists(spark, path)), None)
+
+
 def find_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame | None:
     """The table `name`, or None if the folder lacks it. Without a schema, the files decide the columns."""
-    parquet_path, csv_path = f"{folder}/{name}.parquet", f"{folder}/{name}.csv"
-    if files.exists(spark, parquet_path):
-        return (spark.read.schema(schema) if schema else spark.read).parquet(parquet_path)
-    if files.exists(spark, csv_path):
-        return read_csv(spark, csv_path, schema)
-    return None
+    path = _locate(spark, folder, name)
+    if path is None:
+        return None
+    if path.endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,6 +69,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def missing_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The declared columns that the table's files lack. Parquet would read them as null without a word."""
+    path = _locate(spark, folder, name)
+    if path is None:
+        stored = []
+    else:
+        stored = (spark.read.csv(path, **CSV_DIALECT) if path.endswith(".csv") else spark.read.parquet(path)).columns
+    return [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in stored]
+
+
 def read_uploads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The six uploaded datasets by name."""
     return {name: read_table(spark, folder, name) for name in UPLOADS}

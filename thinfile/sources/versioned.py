@@ -5,6 +5,7 @@ rewritten. So earlier versions stay readable, and a job that stops half-way leav
 A table has one writer at a time.
 """
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,16 +18,20 @@ from thinfile.sources import files
 
 
 class VersionFolders:
-    """Parquet folders `v0`, `v1`, ... of one schema. Only those written to the end count."""
+    """Parquet folders `v0`, `v1`, ... of one schema. They are never listed, as a stream makes very many."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._schema: StructType | None = None
         self.path = path
 
-    def versions(self) -> list[int]:
-        """The finished versions, ascending."""
-        return files.finished_versions(self._spark, self.path)
+    def has(self, version: int) -> bool:
+        """Whether a version was written to the end."""
+        return files.exists(self._spark, f"{self.path}/v{version}/{files.SUCCESS_MARKER}")
+
+    def newest_up_to(self, version: int) -> int | None:
+        """The newest finished version that is not after `version`."""
+        return next(filter(self.has, range(version, -1, -1)), None)
 
     def write(self, version: int, rows: DataFrame) -> None:
         """Write a version, replacing whatever an interrupted attempt left of it."""
@@ -36,16 +41,15 @@ class VersionFolders:
     def read(self, versions: Sequence[int]) -> DataFrame:
         """The rows of all the given versions."""
         if self._schema is None:
-            self._schema = self._spark.read.parquet(f"{self.path}/v{self.versions()[-1]}").schema
-        paths = [f"{self.path}/v{version}" for version in versions]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+            self._schema = self._spark.read.parquet(f"{self.path}/v{max(versions, default=0)}").schema
+        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/v{version}" for version in versions))
 
 
 class VersionedTable:
     """A table with one row per `key`. Key columns must not be null.
 
     Every `snapshot_every` versions the whole table is saved too, so a read never replays more than that
-    many versions.
+    many versions. The first version fixes the columns.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 20):
@@ -57,11 +61,16 @@ class VersionedTable:
 
     def latest_version(self) -> int | None:
         """The newest version, or None if nothing was ever committed."""
-        return max(self._changes.versions(), default=None)
+        # Versions have no gaps, so the first unused number is found by doubling and bisecting.
+        beyond = 1
+        while self._changes.has(beyond):
+            beyond *= 2
+        count = bisect_left(range(beyond), True, key=lambda version: not self._changes.has(version))
+        return count - 1 if count else None
 
     def exists(self) -> bool:
         """Whether the table has a version."""
-        return self.latest_version() is not None
+        return self._changes.has(0)
 
     def changes(self, since: int = 0, until: int | None = None) -> DataFrame:
         """The change rows of the versions from `since` to `until`, the latest by default."""
@@ -70,7 +79,7 @@ class VersionedTable:
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at `version`, the latest by default."""
         version = self._resolve(version)
-        start = max((saved for saved in self._snapshots.versions() if saved <= version), default=0)
+        start = self._last_snapshot(version)
         base = self._snapshots.read([start]) if start else self._changes.read([0]).where(feed.is_new_image())
         rows = base.drop(*feed.FEED_COLUMNS)
         if start == version:
@@ -86,7 +95,7 @@ class VersionedTable:
         version = 0 if latest is None else latest + 1
         stamps = {"commit_version": F.lit(version).cast("bigint"), "commit_timestamp": audit_time()}
         self._changes.write(version, changes.withColumns(stamps))
-        if version - max(self._snapshots.versions(), default=0) >= self._snapshot_every:
+        if version - self._last_snapshot(version) >= self._snapshot_every:
             self._snapshots.write(version, self.read(version))
         return version
 
@@ -95,7 +104,7 @@ class VersionedTable:
         if not self.exists():
             return self.commit(rows.withColumn("change_type", F.lit(feed.INSERT)))
         version = self.commit(feed.change_feed(self.read(), rows, self.key))
-        if version not in self._snapshots.versions():
+        if not self._snapshots.has(version):
             self._snapshots.write(version, self.read(version))
         return version
 
@@ -110,6 +119,10 @@ class VersionedTable:
         """Add or replace whole rows without reading the table, so no preimages are recorded."""
         return self.commit(rows.withColumn("change_type", F.lit(feed.POSTIMAGE)))
 
+    def _last_snapshot(self, version: int) -> int:
+        """The version from which to replay. The changes of version 0 are a whole table too."""
+        return self._snapshots.newest_up_to(version) or 0
+
     def _resolve(self, version: int | None) -> int:
         latest = self.latest_version()
         if latest is None:

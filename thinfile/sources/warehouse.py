@@ -30,6 +30,7 @@ class Warehouse:
         self.location = files.absolute(spark, location or scratch_folder(spark))
         self.database = database or f"thinfile_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.table_format = table_format
+        self._versioned: dict[str, VersionedTable] = {}
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
@@ -69,7 +70,7 @@ class Warehouse:
 
     def versioned(self, name: str, key: Sequence[str] = ("user_id",)) -> VersionedTable:
         """A table that is changed row by row and keeps its earlier versions."""
-        return VersionedTable(self.spark, self.path(name), key)
+        return self._versioned.setdefault(name, VersionedTable(self.spark, self.path(name), key))
 
     @property
     def models(self) -> ModelRegistry:

@@ -27,12 +27,13 @@ def catch_up_portfolio(
     changes first, and so sees each at least once.
     """
     histograms = VersionFolders(warehouse.spark, f"{scores.path}/histograms")
-    counted, latest = max(histograms.versions(), default=-1), scores.latest_version()
+    latest = scores.latest_version()
+    counted = histograms.newest_up_to(latest)
     if counted != latest:
-        changes = scores.changes(counted + 1, latest)
+        changes = scores.changes(0 if counted is None else counted + 1, latest)
         if on_changes is not None:
             on_changes(changes)
-        earlier = histograms.read([counted]) if counted >= 0 else None
+        earlier = None if counted is None else histograms.read([counted])
         histograms.write(latest, portfolio.score_histogram(changes, earlier))
     summary = portfolio.portfolio_from_histogram(histograms.read([latest]))
     warehouse.publish(tables.PORTFOLIO, summary, "batch_timestamp")
