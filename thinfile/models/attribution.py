@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import round_half_up
 from thinfile.models.meta import MetaModel
+from thinfile.operators.frames import spread_over_cores
 from thinfile.session import scratch_folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -124,8 +124,7 @@ def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> Leaves:
 def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:
     """Per borrower: the model's `probability`, its `base_value`, and `factors` of (feature, attribution).
 
-    The base value and the attributions add up to the log-odds of the probability. Only the leaves travel
-    to the tasks, and the borrowers are not shuffled.
+    The base value and the attributions add up to the log-odds of the probability.
     """
     leaves = read_leaves(scores.sparkSession, model.trees)
 
@@ -136,9 +135,10 @@ def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:
             values = leaves.explain(batch.flatten().to_numpy().reshape(len(batch), -1), tables)
             yield pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 
+    borrowers = spread_over_cores(scores.select("user_id", *model.inputs), "user_id")
     return (
-        model.with_probability(scores, "probability", "features")
-        .withColumns({"feature": F.lit(list(model.inputs)), "attribution": shapley_values(vector_to_array("features"))})
+        model.predict(borrowers)
+        .withColumns({"feature": F.lit(list(model.inputs)), "attribution": shapley_values("model_inputs")})
         .select(
             "user_id",
             F.arrays_zip("feature", "attribution").alias("factors"),

@@ -52,10 +52,17 @@ class MetaModel:
     segments: StringIndexerModel
     trees: GBTClassificationModel
 
-    def with_probability(self, scores: DataFrame, name: str = "meta_probability", *keep: str) -> DataFrame:
-        """Add the chance of no default as `name`. Pass "features" in `keep` to get the input vector too."""
-        predicted = self.trees.transform(_with_input_vector(scores, self.inputs, self.segments))
-        return predicted.select(*scores.columns, *keep, vector_to_array("probability")[1].alias(name))
+    def predict(self, scores: DataFrame) -> DataFrame:
+        """Add `model_inputs`, the numbers that the trees read, and `probability`, their chance of no default."""
+        return self.trees.transform(_with_input_vector(scores, self.inputs, self.segments)).select(
+            *scores.columns,
+            vector_to_array("features").alias("model_inputs"),
+            vector_to_array("probability")[1].alias("probability"),
+        )
+
+    def with_probability(self, scores: DataFrame, name: str = "meta_probability") -> DataFrame:
+        """Add only the chance of no default, as `name`."""
+        return self.predict(scores).drop("model_inputs").withColumnRenamed("probability", name)
 
 
 def fit_meta_models(

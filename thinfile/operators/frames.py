@@ -49,6 +49,11 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROW
     return hot.unionByName(rows.where(~is_hot).join(table, key, "left"))
 
 
+def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores, ahead of work that costs far more than their size would suggest to Spark."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def with_slice(rows: DataFrame, *order: str) -> DataFrame:
     """Add `slice`, a number that cuts `order` into consecutive stretches of about equal size.
 

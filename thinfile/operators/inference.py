@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.operators.frames import look_up
+from thinfile.operators.frames import look_up, spread_over_cores
 from thinfile.session import checkpoint
 
 # A model gets a pandas frame of requests and returns one result per row, None where it has none.
@@ -51,13 +51,12 @@ def with_model_result(
 ) -> DataFrame:
     """Add the model's result as `name`; null without a loader, and where the struct `request` is null.
 
-    Each different request reaches the model once. The requests are spread over all cores, because their
-    cost has little to do with their size, and the results are checkpointed so that none is paid for twice.
+    Each different request reaches the model once, and the results are checkpointed so that none is paid for twice.
     """
     if loader is None:
         return rows.withColumn(name, F.lit(None).cast(result_type))
     asking = checkpoint(rows.withColumn("request", request))
     requests = asking.select("request").where(F.col("request").isNotNull()).distinct()
-    spread = requests.repartition(rows.sparkSession.sparkContext.defaultParallelism, "request")
-    results = checkpoint(spread.withColumn(name, model_result(loader, F.col("request"), result_type)))
+    result = model_result(loader, F.col("request"), result_type)
+    results = checkpoint(spread_over_cores(requests, "request").withColumn(name, result))
     return look_up(asking, results, "request").select(*rows.columns, name)

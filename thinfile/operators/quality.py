@@ -1,11 +1,11 @@
 """Data-quality rules for the six uploads, and reports on what tables hold."""
 
+import itertools
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
 
 from thinfile.functions.rows import one_row_each
 from thinfile.operators.frames import union_all
@@ -132,6 +132,50 @@ def table_stats(spark: SparkSession, tables: Mapping[str, DataFrame | None]) ->
     return union_all([small_frame(spark, absent, schema), *present])
 
 
+def _value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How often each value occurs in each column. Columns are numbered through all the tables in turn.
+
+    All tables share one shuffle. Values keep their types, by going to one `<type>_value` column per type.
+    """
+    kinds = sorted({"string", *(kind for rows in tables.values() for _, kind in rows.dtypes)})
+    slots = [f"`{kind}_value`" for kind in kinds]
+    numbers = itertools.count()
+
+    def cells(rows: DataFrame) -> DataFrame:
+        stacked = (
+            ", ".join([str(next(numbers)), *(f"`{name}`" if kind == own else f"NULL::{kind}" for kind in kinds)])
+            for name, own in rows.dtypes
+        )
+        return rows.selectExpr(f"stack({len(rows.columns)}, {', '.join(stacked)}) AS (number, {', '.join(slots)})")
+
+    counts = union_all(map(cells, tables.values())).groupBy("number", *slots).count()
+    is_filled = F.coalesce(F.col("string_value") != "", F.expr(" OR ".join(f"{slot} IS NOT NULL" for slot in slots)))
+    return counts.select("number", "count", is_filled.alias("is_filled"), F.length("string_value").alias("length"))
+
+
+def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, filled values, distinct values and total text length.
+
+    Equal figures before and after a load show that it lost nothing. Empty text counts as not filled.
+    """
+    columns = [(dataset, name, kind == "string") for dataset, rows in tables.items() for name, kind in rows.dtypes]
+    numbered = [(number, *column) for number, column in enumerate(columns)]
+    figures = {
+        "row_count": F.sum("count"),
+        "filled_count": F.sum(F.when(F.col("is_filled"), F.col("count"))),
+        "distinct_count": F.count_if("is_filled"),
+        "text_length": F.sum(F.col("length") * F.col("count")),
+    }
+    measured = _value_counts(tables).groupBy("number").agg(*(value.alias(name) for name, value in figures.items()))
+    return (
+        small_frame(spark, numbered, "number int, dataset string, column_name string, is_text boolean")
+        .join(measured, "number", "left")
+        .fillna(0, list(figures))
+        .withColumn("text_length", F.when(F.col("is_text"), F.col("text_length")))
+        .drop("number", "is_text")
+    )
+
+
 def user_coverage(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct users of each table; `user_count` is null for a table without `user_id`."""
     anonymous = [name for name, rows in tables.items() if "user_id" not in rows.columns]
@@ -151,49 +195,3 @@ def user_coverage(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataF
         .agg(F.sum("rows").alias("row_count"), F.count_distinct("user_id").alias("user_count"))
         .withColumn("user_count", F.when(~F.col("table_name").isin(anonymous), F.col("user_count")))
     )
-
-
-def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and column: rows, filled values, distinct values and total text length.
-
-    Equal figures before and after a load show that it lost nothing. Empty text counts as not filled.
-    """
-    cells = [
-        rows.select(one_row_each(_cell(dataset, field) for field in rows.schema))
-        for dataset, rows in tables.items()
-    ]
-    # Cells that stand for no row keep the columns of empty tables in the result.
-    blanks = small_frame(
-        spark,
-        [
-            (dataset, field.name, field.dataType == StringType(), None, 0)
-            for dataset, rows in tables.items()
-            for field in rows.schema
-        ],
-        "dataset string, column_name string, is_text boolean, value string, rows int",
-    )
-    column = ["dataset", "column_name", "is_text"]
-    value, repeats = F.col("value"), F.col("rows")
-    per_value = union_all([blanks, *cells]).groupBy(*column, value).agg(F.sum(repeats).alias("rows"))
-    return (
-        per_value.groupBy(*column)
-        .agg(
-            F.sum(repeats).alias("row_count"),
-            F.zeroifnull(F.sum(F.when(value != "", repeats))).alias("filled_count"),
-            F.count_if(value != "").alias("distinct_count"),
-            F.when(F.col("is_text"), F.zeroifnull(F.sum(F.length(value) * repeats))).alias("text_length"),
-        )
-        .drop("is_text")
-    )
-
-
-def _cell(dataset: str, field: StructField) -> dict:
-    # Adding zero turns -0.0 into 0.0, which would otherwise differ as text.
-    value = F.col(field.name) + 0.0 if field.dataType == DoubleType() else F.col(field.name)
-    return {
-        "dataset": dataset,
-        "column_name": field.name,
-        "is_text": field.dataType == StringType(),
-        "value": value.cast("string"),
-        "rows": 1,
-    }
