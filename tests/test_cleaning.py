@@ -6,7 +6,7 @@ from tests.awkward import awkward_tables
 from tests.building import table, varying
 from tests.comparing import assert_same_rows, column
 from thinfile.operators import cleaning
-from thinfile.operators.frames import hot_key_test
+from thinfile.operators.frames import hot_key_condition
 
 
 def values(rows, name):
@@ -78,7 +78,7 @@ def test_the_running_count_folds_years_unless_asked_not_to(spark):
 @pytest.mark.parametrize("year_aware", [False, True])
 def test_hot_accounts_get_the_same_running_count_by_their_own_plan(spark, year_aware):
     bills = cleaning.classify_bills(table(spark, "bill_payments", awkward_tables()["bill_payments"]))
-    is_hot = hot_key_test(bills, ["user_id", "bill_type"], hot_rows=5)
+    is_hot = hot_key_condition(bills, ["user_id", "bill_type"], hot_rows=5)
     assert not bills.where(~is_hot).isEmpty()
     assert not bills.where(is_hot).where("user_id IS NULL").isEmpty()
     assert_same_rows(

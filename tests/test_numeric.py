@@ -1,10 +1,15 @@
 import math
 import random
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
+from tests.building import table
+from tests.comparing import assert_same_rows
 from thinfile.functions.numeric import paise, round_half_up, round_to_int
+from thinfile.operators.cleaning import clean_transactions
+from thinfile.operators.features.transactions import cashflow_habits
 from thinfile.session import small_frame
 
 
@@ -22,6 +27,33 @@ def test_ties_that_arithmetic_has_blurred_still_round_away_from_zero(spark):
     assert dict(blurred.collect()) == {n: exactly_rounded(Fraction(n, 20000), 4) for n in range(-2000, 2000)}
 
 
+def test_cash_flow_ratios_equal_exact_arithmetic_where_ties_are_common(spark):
+    rng = random.Random(8)
+    flows = {
+        f"U{user}": [
+            (Fraction(rng.choice([800, 1600, 3200])), Fraction(rng.randrange(1, 400_000), 100))
+            for _ in range(rng.randint(1, 5))
+        ]
+        for user in range(1500)
+    }
+    rows = [
+        {"user_id": user, "timestamp": datetime(2025, month, 1), "txn_type": kind, "amount": float(amount)}
+        for user, months in flows.items()
+        for month, sides in enumerate(months, 1)
+        for kind, amount in zip(("credit", "debit"), sides, strict=True)
+    ]
+    expected = []
+    for user, months in flows.items():
+        inflow, outflow = map(sum, zip(*months, strict=True))
+        offsets = [rank - Fraction(len(months) - 1, 2) for rank in range(len(months))]
+        covariance = sum(offset * (earned - spent) for offset, (earned, spent) in zip(offsets, months, strict=True))
+        slope = covariance / (sum(offset**2 for offset in offsets) or 1)
+        ratios = (exactly_rounded(1 - outflow / inflow, 4), exactly_rounded(outflow / inflow, 4))
+        expected.append((user, *ratios, exactly_rounded(slope, 2)))
+    habits = cashflow_habits(clean_transactions(table(spark, "upi_transactions", rows)))
+    assert_same_rows(habits.select("user_id", "savings_ratio", "expense_to_income_ratio", "cashflow_trend"), expected)
+
+
 def test_money_adds_up_exactly_in_any_order(spark):
     amounts = random.Random(1).choices(range(1, 10**9), k=5000)
     rupees = small_frame(spark, [(amount / 100,) for amount in amounts], "amount double")

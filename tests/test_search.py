@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tests.building import varying
 from tests.comparing import assert_same_rows, column
 from thinfile.functions.vectors import is_usable
 from thinfile.models import cells
-from thinfile.operators import search, tutoring
+from thinfile.operators import search, similarity, tutoring
 from thinfile.session import small_frame
 
 DIMENSION = 8
@@ -60,7 +61,7 @@ def test_only_complete_finite_non_zero_vectors_are_usable(spark):
     assert column(usable, "usable", order="vec_id") == [True, True] + [False] * 7
 
 
-@pytest.mark.parametrize("limit", [search.MATRIX_LIMIT, TINY_LIMIT], ids=["broadcast", "shards"])
+@pytest.mark.parametrize("limit", [similarity.MATRIX_LIMIT, TINY_LIMIT], ids=["broadcast", "shards"])
 class TestBothWays:
     def test_exact_search_equals_brute_force(self, spark, limit):
         found = search.with_hits(question_frame(spark, QUESTIONS * 4), passage_frame(spark), 3, matrix_limit=limit)
@@ -78,6 +79,13 @@ class TestBothWays:
         assert_same_rows(tutoring.ranked_hits(found), brute_force(5))
 
 
+def test_a_tile_may_lack_either_side(spark):
+    vectors, cells_searched = pa.array(QUESTIONS[:2].tolist()), pa.array([[0], [0]])
+    shard = passage_frame(spark).withColumn("cell_id", F.lit(0)).toArrow()
+    assert similarity.rank_passages(vectors, cells_searched, shard[:0], 3).to_pylist() == [[], []]
+    assert similarity.rank_passages(vectors[:0], cells_searched[:0], shard, 3).to_pylist() == []
+
+
 def test_too_few_passages_give_fewer_hits_and_no_padding(spark):
     for count in (0, 2):
         found = search.with_hits(question_frame(spark), passage_frame(spark, PASSAGES[:count]), k=3)

@@ -1,13 +1,15 @@
+import logging
+
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.building import table, write_tables
-from tests.comparing import assert_same_rows
+from tests.building import cleaned_tables, table, write_tables
+from tests.comparing import assert_same_rows, by_key
 from thinfile import cli
 from thinfile.models.meta import Boosting
 from thinfile.models.scorer import RELEASE
 from thinfile.operators import rescoring
-from thinfile.plans import layers, refresh, report, score_tables, tables
+from thinfile.plans import features, layers, refresh, report, score_tables, tables
 from thinfile.queries import training
 from thinfile.sources.schemas import UPLOADS
 from thinfile.sources.warehouse import Warehouse
@@ -52,8 +54,8 @@ def test_a_resumed_workflow_ends_like_an_unbroken_run(spark, uploads, warehouse,
 
 def test_exactly_the_learners_end_with_refreshed_scores(step_by_step):
     scores = step_by_step.versioned(tables.SCORES).read()
-    features = step_by_step.read(tables.FEATURES)
-    assert_same_rows(scores.select("user_id", "refreshed"), features.select("user_id", "has_literacy_data"))
+    borrowers = step_by_step.read(tables.FEATURES)
+    assert_same_rows(scores.select("user_id", "refreshed"), borrowers.select("user_id", "has_literacy_data"))
     refreshed = scores.where("refreshed")
     assert_same_rows(refreshed, refreshed.withColumns(rescoring.rescored_columns()))
 
@@ -72,6 +74,20 @@ def test_commands_show_the_report_the_models_and_the_history(step_by_step, capsy
         assert expected in capsys.readouterr().out
 
 
+def test_table_sizes_include_tables_that_are_not_published_yet(uploads, warehouse):
+    assert cli.main(["lessons", "--input", uploads, "--warehouse", warehouse.location]) == 0
+    stats = by_key(report.serving_table_stats(warehouse), "table_name")
+    assert tuple(stats[tables.QUIZ_BANK])[1:] == (True, 9, 5)
+    assert tuple(stats[tables.SCORES])[1:] == (False, None, None)
+
+
+def test_building_features_reports_the_confidence_levels(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "thinfile")
+    stored = features.build_feature_store(warehouse, cleaned_tables(spark, user_profiles=[{}]))
+    assert len(stored.columns) == 47
+    assert "{'Low': 1}" in caplog.text
+
+
 def test_the_report_names_the_sections_whose_table_is_absent(spark, warehouse, capsys):
     assert set(report.evaluate_warehouse(warehouse).skipped) == {"band", "confidence", "component", "cutoff"}
     score_tables.store_scores(warehouse, table(spark, "issued_scores", [{}]))

@@ -106,6 +106,12 @@ def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     workflow.run_scoring_workflow(Warehouse(spark, args.warehouse), args.input, boosting, not args.start_over)
 
 
+def _lessons(spark: SparkSession, args: argparse.Namespace) -> None:
+    """publish the lesson catalogue as passages and a question bank"""
+    lessons.publish_lesson_chunks(spark, args.input, args.warehouse)
+    lessons.publish_quiz_bank(spark, args.input, args.warehouse)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """evaluate the published scores"""
     report.evaluate_warehouse(Warehouse(spark, args.warehouse)).show()
@@ -117,6 +123,11 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> None:
     saved.orderBy(saved["is_latest"].desc(), "model_name", "model_version").show(_SHOWN_ROWS, truncate=False)
 
 
+def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """list the serving tables with their sizes"""
+    report.serving_table_stats(Warehouse(spark, args.warehouse)).orderBy("table_name").show(truncate=False)
+
+
 def _history(spark: SparkSession, args: argparse.Namespace) -> None:
     """list the versions of the score table"""
     versions = version_history(Warehouse(spark, args.warehouse).versioned(tables.SCORES).changes())
@@ -148,8 +159,10 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | No
     "score": (_score, ("--warehouse", "--release")),
     "refresh": (_refresh, ("--warehouse",)),
     "workflow": (_workflow, ("--input", "--warehouse", "--trees", "--start-over")),
+    "lessons": (_lessons, ("--input", "--warehouse")),
     "report": (_report, ("--warehouse",)),
     "models": (_models, ("--warehouse",)),
+    "tables": (_tables, ("--warehouse",)),
     "history": (_history, ("--warehouse",)),
     "stream": (_stream, ("job", "--input", "--warehouse", "--interval", "--files-per-batch")),
     "query": (_query, ("name", "--input", "--save")),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from thinfile.models.training_data import SEED, arrange_for_fitting
 
+# The features that describe behaviour: paying, earning, spending and studying.
 CLUSTER_FEATURES = (
     "bill_payment_timeliness_score",
     "income_stability_cv",

@@ -17,6 +17,7 @@ from thinfile.session import side_by_side
 
 ComponentModels = Mapping[Component, LogisticRegressionModel]
 
+# The iteration limit and ridge penalty of every component model.
 REGRESSION_SETTINGS = {"maxIter": 100, "regParam": 0.01}
 MODEL_INPUTS = tuple(feature for component in COMPONENTS for feature in component.features)
 

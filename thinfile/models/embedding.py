@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thinfile.functions.text import words
 from thinfile.operators.assistant import distinct_messages, english_text
 from thinfile.operators.search import with_hits
+from thinfile.session import small_frame
 
 DIMENSION = 384
 
@@ -26,9 +27,11 @@ class TextEncoder:
     def fit(cls, texts: DataFrame, dimension: int = DIMENSION) -> "TextEncoder":
         """Learn from the column `text` how rare each bucket is, in one pass."""
         counter = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimension)
-        counts = counter.transform(texts.select(words(F.col("text")).alias("words")))
+        # One blank text more changes little, and lets an empty collection be fitted too.
+        collection = texts.select("text").union(small_frame(texts.sparkSession, [("",)], "text string"))
+        counts = counter.transform(collection.select(words(F.col("text")).alias("words")))
         rarity = IDF(inputCol="counts", outputCol="weighted").fit(counts).idf.toArray()
-        # A word that every text has gets a rarity of 0. Adding 1 leaves a text of such words a direction.
+        # A word that every text has gets a rarity near 0. Adding 1 leaves a text of such words a direction.
         weigher = ElementwiseProduct(scalingVec=Vectors.dense(rarity + 1), inputCol="counts", outputCol="weighted")
         return cls(PipelineModel([counter, weigher, Normalizer(inputCol="weighted", outputCol="unit")]))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_below, label_from, label_up_to, lookup
 from thinfile.functions.numeric import count_true, round_half_up
-from thinfile.operators.frames import HOT_ROWS, broadcast_if_small, hot_key_test
+from thinfile.operators.frames import HOT_ROWS, broadcast_if_small, hot_key_condition
 from thinfile.operators.quality import is_kept
 from thinfile.session import checkpoint
 
@@ -94,7 +94,7 @@ def on_time_running_count(bills: DataFrame, year_aware: bool = False, hot_rows:
     account, period = ["user_id", "bill_type"], ["year", "month"] if year_aware else ["month"]
     so_far = Window.partitionBy(*account).orderBy(*period)
     on_time = count_true("is_on_time")
-    is_hot = hot_key_test(bills, account, hot_rows)
+    is_hot = hot_key_condition(bills, account, hot_rows)
     if is_hot is None:
         return bills.withColumn("on_time_cumsum", on_time.over(so_far))
     ordinary, hot = bills.where(~is_hot).withColumn("on_time_cumsum", on_time.over(so_far)), bills.where(is_hot)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import lookup
 
+# What a property of each value bucket counts for.
 PROPERTY_VALUE_SCORES = {"none": 0.0, "0-5L": 0.25, "5-15L": 0.5, "15-50L": 0.75, "50L+": 1.0}
 
 

@@ -13,6 +13,7 @@ from thinfile.functions.numeric import (
     steadiness_of,
 )
 
+# The bill types that count towards a streak.
 UTILITIES = ("electricity", "water", "gas")
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_up_to, lookup
 from thinfile.functions.numeric import count_true, round_half_up
-from thinfile.operators.frames import HOT_ROWS, hot_key_test, with_slice
+from thinfile.operators.frames import HOT_ROWS, hot_key_condition, with_slice
 from thinfile.session import checkpoint
 
+# The lesson topics that show whether a learner understands borrowing.
 CREDIT_TOPICS = ("credit", "loans", "interest_rates")
 
 # What a session of each score category adds to the performance index.
@@ -22,11 +23,11 @@ _STREAK_ORDER = ("user_id", "session_date", "engagement_id")
 def study_measures() -> dict[str, Column]:
     """The aggregates over one learner's sessions that an awareness score is made of."""
     quiz_score = F.col("quiz_score")
-    credit_score = F.when(F.col("topic_category").isin(*CREDIT_TOPICS), quiz_score)
+    on_credit_topic = F.when(F.col("topic_category").isin(*CREDIT_TOPICS), quiz_score)
     return {
         "modules_completed": count_true("completion_flag"),
         "avg_quiz_score": round_half_up(F.avg(quiz_score), 2),
-        "credit_topic_avg_score": round_half_up(F.avg(credit_score), 2),
+        "credit_topic_avg_score": round_half_up(F.avg(on_credit_topic), 2),
         "total_hours_spent": round_half_up(F.sum("time_spent_seconds") / 3600, 2),
         "performance_index": round_half_up(F.avg(lookup(F.col("score_category"), PERFORMANCE_POINTS)), 3),
     }
@@ -82,7 +83,7 @@ def learning_streak(sessions: DataFrame, max_gap_days: int = 2, hot_rows: int =
     Sessions are ordered by date, then id. A pause longer than `max_gap_days` starts a new streak.
     """
     dated = sessions.select(*_STREAK_ORDER).dropna()
-    is_hot = hot_key_test(dated, ["user_id"], hot_rows)
+    is_hot = hot_key_condition(dated, ["user_id"], hot_rows)
     ordinary = (dated if is_hot is None else dated.where(~is_hot)).distinct()
     streaks = _open_streaks(ordinary.withColumn("size", F.lit(1)), "engagement_id", max_gap_days)
     if is_hot is not None:

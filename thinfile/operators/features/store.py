@@ -18,6 +18,8 @@ from thinfile.operators.features.literacy import awareness_features
 from thinfile.operators.features.transactions import cashflow_habits, counterparty_mix, is_debit
 
 OUTCOME_COLUMNS = ("default_flag", "default_probability")
+
+# These three groups have a few descriptive columns besides the features that their models read.
 ASSET_COLUMNS = (
     "land_ownership_flag",
     "value_bucket",

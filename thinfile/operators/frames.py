@@ -25,7 +25,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def hot_key_test(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> Column | None:
+def hot_key_condition(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> Column | None:
     """A condition that holds for the keys with about `hot_rows` rows or more; None if there are none.
 
     Sizes are only estimated. That is harmless, as the condition chooses between plans that are both exact.
@@ -42,7 +42,7 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROW
 
     The rows of hot keys are not shuffled. Their entries, a thousand at most, are broadcast to them.
     """
-    is_hot = hot_key_test(rows, [key], hot_rows)
+    is_hot = hot_key_condition(rows, [key], hot_rows)
     if is_hot is None:
         return rows.join(table, key, "left")
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")

@@ -9,6 +9,7 @@ from thinfile.functions.rows import one_row_each
 from thinfile.functions.scores import confidence, is_high_confidence, score_band
 from thinfile.operators.changes import is_new_image
 
+# The portfolio's column for each band.
 BAND_COUNT_COLUMNS = {
     "Excellent": "excellent_count",
     "Good": "good_count",

@@ -26,6 +26,7 @@ class Rule:
         return F.expr(f"({self.condition}) IS NOT TRUE")
 
 
+# The column that identifies a row of each upload.
 KEYS = {
     "user_profiles": "user_id",
     "upi_transactions": "txn_id",
@@ -35,6 +36,7 @@ KEYS = {
     "literacy_engagement": "engagement_id",
 }
 
+# The values and ranges that each upload is expected to keep to.
 VALUE_RULES = {
     "user_profiles": (
         Rule("valid_segment", f"segment IN {SEGMENTS}", drops=False),

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The lowest quiz score, in percent, that completes a module.
 PASS_MARK = 60
+
 GRADED = "graded"
 UNKNOWN_MODULE = "unknown_module"
 

@@ -13,7 +13,10 @@ from thinfile.functions.numeric import count_true, percent, round_half_up
 from thinfile.functions.rows import one_row_each
 from thinfile.functions.scores import confidence, is_high_confidence, score_band
 
+# The cut-offs that a lender chooses among.
 CUTOFF_GRID = range(300, 776, 25)
+
+# More completed lessons than this are reported as this many.
 FULL_COURSE = 6
 
 

@@ -7,85 +7,31 @@ then visits the shards of the cells that it searches, and the best hits of all v
 """
 
 import math
-import sys
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thinfile.operators.similarity import MATRIX_LIMIT, rank_cells, rank_passages
 from thinfile.session import checkpoint
 
-# Tasks receive this module's code with the job, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most numbers in any one matrix that a task holds or the job broadcasts: 32 MB of doubles.
-MATRIX_LIMIT = 4_000_000
-
-# The two kinds of result, as Spark and as Arrow know them.
 _HITS = "array<struct<chunk_id: string, similarity_score: double>>"
-_HIT = pa.struct({"chunk_id": pa.string(), "similarity_score": pa.float64()})
 _CELLS = "array<struct<cell_id: int, similarity: double>>"
-_CELL = pa.struct({"cell_id": pa.int32(), "similarity": pa.float64()})
-
-
-def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors of equal length as the rows of a matrix, each scaled to length 1."""
-    numbers = pc.list_flatten(vectors).to_numpy().astype(np.float64)
-    matrix = numbers.reshape(len(vectors), len(numbers) // max(len(vectors), 1))
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _best_columns(scores: np.ndarray, labels: pa.Array, count: int, entry: pa.StructType) -> pa.ListArray:
-    """Per row, the (label, score) of its `count` best finite scores. Ties go to the earlier column."""
-    rows = np.arange(len(scores))
-    positions = np.empty((len(scores), min(count, scores.shape[1])), dtype=np.int64)
-    values = np.empty(positions.shape)
-    for rank in range(positions.shape[1]):
-        best = positions[:, rank] = scores.argmax(axis=1)
-        values[:, rank] = scores[rows, best]
-        scores[rows, best] = -np.inf
-    found = np.isfinite(values)
-    entries = pa.StructArray.from_arrays([labels.take(positions[found]), pa.array(values[found])], fields=list(entry))
-    return pa.ListArray.from_arrays(np.append(0, found.sum(axis=1).cumsum()).astype(np.int32), entries)
-
-
-class _PassageMatrix:
-    """Passages in order of id. Copies share one row of `vectors`, so that their scores tie exactly."""
-
-    def __init__(self, passages: pa.Table):
-        passages = passages.sort_by("chunk_id")
-        self.ids = passages["chunk_id"].combine_chunks().cast(pa.string())
-        self.cells = passages["cell_id"].to_numpy()
-        self.vectors, self.vector_of = np.unique(_unit_rows(passages["embedding"]), axis=0, return_inverse=True)
-
-    def search(self, questions: pa.Array, k: int, searched_cells: pa.Array | None = None) -> pa.Array:
-        """The `k` best hits of each question, among the passages of its `searched_cells` if those are given."""
-        if not len(self.ids) or not len(questions):
-            return pa.array([[]] * len(questions), pa.list_(_HIT))
-        step = max(MATRIX_LIMIT // len(self.ids), 1)
-        hits = []
-        for start in range(0, len(questions), step):
-            scores = (_unit_rows(questions[start : start + step]) @ self.vectors.T).take(self.vector_of.ravel(), 1)
-            if searched_cells is not None:
-                wanted = pc.list_flatten(searched_cells[start : start + step]).to_numpy().reshape(len(scores), -1)
-                scores[~np.logical_or.reduce([cell[:, None] == self.cells for cell in wanted.T])] = -np.inf
-            hits.append(_best_columns(scores, self.ids, k, _HIT))
-        return pa.concat_arrays(hits)
+_TILE = ("cell_id", "shard", "block")
+
+# A tile's work is the product of its two sides, so a block of questions is smaller than a shard.
+_BLOCKS_PER_SHARD_SIZE = 8
 
 
 def nearest_cells(vector: Column | str, centroids: np.ndarray, count: int = 1) -> Column:
     """The `count` unit `centroids` nearest to a usable vector, as (`cell_id`, `similarity`), best first."""
 
     @F.arrow_udf(_CELLS)
-    def rank_cells(vectors: pa.Array) -> pa.Array:
-        numbers = pa.array(range(len(centroids)), pa.int32())
-        return _best_columns(_unit_rows(vectors) @ centroids.T, numbers, count, _CELL)
+    def cells_of(vectors: pa.Array) -> pa.Array:
+        return rank_cells(vectors, centroids, count)
 
-    return rank_cells(vector)
+    return cells_of(vector)
 
 
 def with_hits(
@@ -111,25 +57,21 @@ def with_hits(
     filed = passages.select("chunk_id", "embedding", cell_id.alias("cell_id"))
     if passage_count * dimension <= matrix_limit:
         return _search_broadcast(questions, searched, filed, k)
-    return _search_shards(questions, searched, filed, k, rows_per_matrix=max(matrix_limit // dimension, 1))
+    return _search_shards(questions, searched, filed, k, shard_size=max(matrix_limit // dimension, 1))
 
 
 def _search_broadcast(questions: DataFrame, searched: Column, passages: DataFrame, k: int) -> DataFrame:
-    matrix = questions.sparkSession.sparkContext.broadcast(passages.toArrow())
+    collection = questions.sparkSession.sparkContext.broadcast(passages.toArrow())
 
     @F.arrow_udf(_HITS)
-    def search(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        collection = _PassageMatrix(matrix.value)
-        for vectors, cells in batches:
-            yield collection.search(vectors, k, cells)
+    def hits_of(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+        return rank_passages(vectors, cells, collection.value, k)
 
     # Marked so that a later filter on the hits is not pushed below the search, which would run it twice.
-    return questions.withColumn("hits", search.asNondeterministic()("embedding", searched))
+    return questions.withColumn("hits", hits_of.asNondeterministic()("embedding", searched))
 
 
-def _search_shards(
-    questions: DataFrame, searched: Column, passages: DataFrame, k: int, rows_per_matrix: int
-) -> DataFrame:
+def _search_shards(questions: DataFrame, searched: Column, passages: DataFrame, k: int, shard_size: int) -> DataFrame:
     """Search in tiles, each holding one shard of a cell's passages and one block of its visitors.
 
     Both are sized from counts per cell, so a crowded or popular cell is simply cut into more tiles.
@@ -137,47 +79,40 @@ def _search_shards(
     passages = checkpoint(passages)
     visits = checkpoint(questions.select("utterance_id", "embedding", F.explode(searched).alias("cell_id")))
 
-    def parts(rows: DataFrame, name: str, rows_per_part: int) -> DataFrame:
-        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / rows_per_part).alias(name))
+    def parts(rows: DataFrame, name: str, size: int) -> DataFrame:
+        return rows.groupBy("cell_id").agg(F.ceil(F.count("*") / size).alias(f"{name}_count"))
 
-    def own_part(key: str, count: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(count))
+    blocks = parts(visits, "block", math.ceil(shard_size / _BLOCKS_PER_SHARD_SIZE))
+    # There is at most one row per centroid.
+    tiling = F.broadcast(checkpoint(parts(passages, "shard", shard_size).join(blocks, "cell_id")))
 
-    def every_part(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
-
-    # Blocks are smaller than shards because a tile's work is the product of the two.
-    blocks = parts(visits, "blocks", math.ceil(rows_per_matrix / 8))
-    tiling = checkpoint(parts(passages, "shards", rows_per_matrix).join(blocks, "cell_id"))
-    tile = ["cell_id", "shard", "block"]
-    tiled_visits = (
-        visits.join(tiling, "cell_id")
-        .withColumn("block", own_part("utterance_id", "blocks"))
-        .withColumn("shard", every_part("shards"))
-        .select(*tile, "utterance_id", "embedding")
-    )
-    tiled_passages = (
-        passages.join(tiling, "cell_id")
-        .withColumn("shard", own_part("chunk_id", "shards"))
-        .withColumn("block", every_part("blocks"))
-        .select(*tile, "chunk_id", "embedding")
-    )
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Put each row in one part of its `own` side, and copy it for every part of the `other`."""
+        return (
+            rows.join(tiling, "cell_id")
+            .withColumn(own, F.pmod(F.xxhash64(key), F.col(f"{own}_count")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_count") - 1)))
+            .select(*_TILE, key, "embedding")
+        )
 
     def search_tile(visitors: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = _PassageMatrix(shard).search(visitors["embedding"].combine_chunks(), k)
+        hits = rank_passages(visitors["embedding"], visitors["cells"], shard, k)
         return pa.table({"utterance_id": visitors["utterance_id"], "hits": hits})
 
+    visitors = tiled(visits, "utterance_id", "block", "shard").withColumn("cells", F.array("cell_id"))
+    tiles = visitors.groupBy(*_TILE).cogroup(tiled(passages, "chunk_id", "shard", "block").groupBy(*_TILE))
+    merged = _best_hits(tiles.applyInArrow(search_tile, f"utterance_id bigint, hits {_HITS}"), k)
+    return questions.join(merged, "utterance_id", "left").withColumn("hits", F.coalesce("hits", F.array().cast(_HITS)))
+
+
+def _best_hits(visits: DataFrame, k: int) -> DataFrame:
+    """The `k` best of all the hits that each question's visits found."""
     best_first = Window.partitionBy("utterance_id").orderBy(F.desc("similarity_score"), "chunk_id")
     hit = F.struct("chunk_id", "similarity_score").alias("hit")
-    merged = (
-        tiled_visits.groupBy(*tile)
-        .cogroup(tiled_passages.groupBy(*tile))
-        .applyInArrow(search_tile, f"utterance_id bigint, hits {_HITS}")
-        .select("utterance_id", F.inline("hits"))
+    return (
+        visits.select("utterance_id", F.inline("hits"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
         .groupBy("utterance_id")
         .agg(F.sort_array(F.collect_list(F.struct("rank", hit)))["hit"].alias("hits"))
     )
-    no_hits = F.array().cast(_HITS)
-    return questions.join(merged, "utterance_id", "left").withColumn("hits", F.coalesce("hits", no_hits))

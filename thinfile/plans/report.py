@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import round_half_up
 from thinfile.functions.rows import one_row_each
-from thinfile.operators import portfolio, risk
+from thinfile.operators import portfolio, quality, risk
 from thinfile.operators.frames import union_all
 from thinfile.plans import tables
+from thinfile.plans.layers import SERVING_TABLES
 from thinfile.session import small_frame
 from thinfile.sources.warehouse import Warehouse
 
@@ -82,11 +83,19 @@ def evaluation_report(spark: SparkSession, scores: DataFrame | None, profiles: D
     return Report(union_all(parts), skipped)
 
 
+def _published(warehouse: Warehouse, name: str) -> DataFrame | None:
+    if name in tables.VERSIONED:
+        return warehouse.versioned(name).read() if warehouse.versioned(name).exists() else None
+    return warehouse.read(name) if warehouse.exists(name) else None
+
+
 def evaluate_warehouse(warehouse: Warehouse) -> Report:
     """The report on the score table and borrower dimension that are published in a warehouse."""
-    scores = warehouse.versioned(tables.SCORES)
-    return evaluation_report(
-        warehouse.spark,
-        scores.read() if scores.exists() else None,
-        warehouse.read(tables.PROFILE_DIMENSION) if warehouse.exists(tables.PROFILE_DIMENSION) else None,
-    )
+    scores, profiles = _published(warehouse, tables.SCORES), _published(warehouse, tables.PROFILE_DIMENSION)
+    return evaluation_report(warehouse.spark, scores, profiles)
+
+
+def serving_table_stats(warehouse: Warehouse) -> DataFrame:
+    """Rows and columns of the tables that a warehouse serves, naming those that are not there yet."""
+    names = (*SERVING_TABLES, tables.FEATURES, *tables.VERSIONED, tables.PORTFOLIO, tables.PASSAGES, tables.QUIZ_BANK)
+    return quality.table_stats(warehouse.spark, {name: _published(warehouse, name) for name in names})

@@ -14,6 +14,7 @@ QUIZ_BANK = "quiz_bank"
 SCORES = "credit_scores"
 COMPONENTS = "score_components"
 RECOMMENDATIONS = "recommendations"
+VERSIONED = (SCORES, COMPONENTS, RECOMMENDATIONS)
 
 
 def bronze(dataset: str) -> str:

@@ -18,6 +18,7 @@ class Component:
         return f"{self.name}_score"
 
 
+# The five components, with their maximum points and the features that their models read.
 PAYMENT = Component(
     "payment_discipline",
     250,
