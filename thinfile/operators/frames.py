@@ -1,8 +1,9 @@
 """General ways to combine and split DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,6 +50,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROW
     return hot.unionByName(rows.where(~is_hot).join(table, key, "left"))
 
 
+def first_sights(stream: DataFrame) -> DataFrame:
+    """Each different row of a stream, the first time that it occurs.
+
+    A streaming `distinct` shuffles every copy of a row to the same task, so copies are thinned out first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema.toNullable()).distinct()
+
+
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
     """Deal rows out to all cores, ahead of work that costs far more than their size would suggest to Spark."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

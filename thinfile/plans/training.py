@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 
 from thinfile import policy
 from thinfile.models import attribution, clusters, components, meta
+from thinfile.models.components import ComponentModels
 from thinfile.models.meta import DEFAULT_BOOSTING, Boosting, MetaModel
 from thinfile.models.scorer import RELEASE, SEGMENT_INDEX, Scorer
 from thinfile.models.training_data import SEED, with_label_and_split
 from thinfile.operators.evaluation import META_MODEL
 from thinfile.plans import score_tables, tables
 from thinfile.session import side_by_side, together
-from thinfile.sources.registry import ModelRegistry
+from thinfile.sources.registry import ModelCard, ModelRegistry
 from thinfile.sources.warehouse import Warehouse
 
 CLUSTERS = "borrower_clusters"
@@ -34,17 +35,15 @@ def train_clusters(registry: ModelRegistry, features: DataFrame, k: int = 5, see
     return model
 
 
-def train_components(registry: ModelRegistry, labelled: DataFrame) -> components.ComponentModels:
-    """Fit and save the five component models, recording their held-out AUC and accuracy."""
-    models = components.fit_component_models(labelled)
+def save_components(registry: ModelRegistry, labelled: DataFrame, models: ComponentModels) -> list[ModelCard]:
+    """Save the five component models, recording their AUC and accuracy on the held-out borrowers."""
     metrics = _metrics_by_model(components.component_quality(labelled, models))
 
-    def save(component: policy.Component) -> None:
+    def save(component: policy.Component) -> ModelCard:
         parameters = {"inputs": component.features, "max_score": component.max_score, **components.REGRESSION_SETTINGS}
-        registry.save("components", component.name, models[component], parameters, metrics.get(component.name))
+        return registry.save("components", component.name, models[component], parameters, metrics.get(component.name))
 
-    side_by_side(registry.spark, save, models)
-    return models
+    return side_by_side(registry.spark, save, models)
 
 
 def save_segment_index(registry: ModelRegistry, segments: StringIndexerModel) -> None:
@@ -84,16 +83,16 @@ def train_models(registry: ModelRegistry, features: DataFrame, boosting: Boostin
     The release that names the new versions is saved last, so scoring never picks up half a training run.
     """
     labelled = with_label_and_split(features)
-
-    def train_scorer() -> Scorer:
-        first_stage = train_components(registry, labelled)
-        _, second_stage = train_meta(registry, components.with_component_scores(labelled, first_stage), boosting)
-        return Scorer(first_stage, second_stage)
-
-    scorer, _ = together(registry.spark, train_scorer, lambda: train_clusters(registry, features))
+    first_stage = components.fit_component_models(labelled)
+    (_, second_stage), _, _ = together(
+        registry.spark,
+        lambda: train_meta(registry, components.with_component_scores(labelled, first_stage), boosting),
+        lambda: save_components(registry, labelled, first_stage),
+        lambda: train_clusters(registry, features),
+    )
     names = (CLUSTERS, *(component.name for component in policy.COMPONENTS), SEGMENT_INDEX, META_MODEL)
     registry.save("releases", RELEASE, None, {name: registry.versions(name)[-1] for name in names})
-    return scorer
+    return Scorer(first_stage, second_stage)
 
 
 def train_and_score(

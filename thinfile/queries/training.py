@@ -57,11 +57,12 @@ def _labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the five component models, and show their coefficients and held-out quality."""
-    registry = Warehouse(spark, output).models
+    labelled = _labelled_features(spark, data_dir)
+    models = components.fit_component_models(labelled)
+    cards = training.save_components(Warehouse(spark, output).models, labelled, models)
     rows = []
-    for component, model in training.train_components(registry, _labelled_features(spark, data_dir)).items():
-        metrics = registry.card(component.name).metrics
-        shared = (model.intercept, metrics.get("auc"), metrics.get("accuracy"))
+    for (component, model), card in zip(models.items(), cards, strict=True):
+        shared = (model.intercept, card.metrics.get("auc"), card.metrics.get("accuracy"))
         for feature, coefficient in zip(component.features, model.coefficients.toArray().tolist(), strict=True):
             rows.append((component.name, feature, component.max_score, coefficient, *shared))
     return small_frame(spark, rows, _COEFFICIENT_SCHEMA)
@@ -147,6 +148,6 @@ def run_scoring_workflow(
 
 def saved_model_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the component models, then list every version saved in `output` with its metrics."""
-    registry = Warehouse(spark, output).models
-    training.train_components(registry, _labelled_features(spark, data_dir))
+    registry, labelled = Warehouse(spark, output).models, _labelled_features(spark, data_dir)
+    training.save_components(registry, labelled, components.fit_component_models(labelled))
     return evaluation.compare_saved_models(registry.cards())
