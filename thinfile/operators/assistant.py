@@ -127,14 +127,8 @@ def with_reply(routed: DataFrame, replies: Mapping[str, str] = REPLIES) -> DataF
     is_lesson = intent.startswith(LESSON_PREFIX)
     kinds = [(intent == "", NO_INPUT), (is_lesson, LESSON), (intent.isin(*replies), intent)]
     topic = F.when(is_lesson, F.substr(intent, F.lit(len(LESSON_PREFIX) + 1)))
-    return routed.withColumns({"reply_kind": first_match(kinds, FALLBACK), "topic": topic}).withColumn(
-        "reply", fill_topic(lookup(F.col("reply_kind"), replies), F.col("topic"))
-    )
-
-
-def fill_topic(template: Column, topic: Column) -> Column:
-    """A reply template with the topic, if there is one, put in."""
-    return F.replace(template, F.lit(TOPIC_PLACEHOLDER), F.coalesce(topic, F.lit("")))
+    reply = F.replace(lookup(F.col("reply_kind"), replies), F.lit(TOPIC_PLACEHOLDER), F.coalesce("topic", F.lit("")))
+    return routed.withColumns({"reply_kind": first_match(kinds, FALLBACK), "topic": topic}).withColumn("reply", reply)
 
 
 def route_utterances(

@@ -6,13 +6,13 @@ The library ships no translation or speech model. Callers pass their own as load
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.functions.buckets import first_match, lookup
+from thinfile.functions.buckets import first_match
 from thinfile.functions.text import has_letter, words
-from thinfile.operators.assistant import ENGLISH, fill_topic, with_reply, with_routing
+from thinfile.operators.assistant import ENGLISH, LESSON, TOPIC_PLACEHOLDER, with_reply, with_routing
 from thinfile.operators.frames import look_up
 from thinfile.operators.inference import ModelLoader, model_result, with_model_result
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
-from thinfile.session import checkpoint
+from thinfile.session import checkpoint, small_frame
 
 UNTRANSLATED = "untranslated"
 
@@ -60,19 +60,24 @@ def with_english(messages: DataFrame, memory: DataFrame, translator: ModelLoader
     )
 
 
-def local_reply() -> Column:
-    """A routed message's `reply` in its `user_language`."""
-    phrases = {
-        language: fill_topic(lookup(F.col("reply_kind"), replies), lookup(F.col("topic"), LOCAL_TOPICS[language]))
+def with_local_reply(routed: DataFrame) -> DataFrame:
+    """Add `local_reply`: the `reply` in the `user_language`, or in English where the phrasebook lacks it."""
+    phrases = [
+        (language, kind, topic, reply.replace(TOPIC_PLACEHOLDER, local_topic))
         for language, replies in LOCAL_REPLIES.items()
-    }
-    return F.coalesce(lookup(F.col("user_language"), phrases), "reply").alias("local_reply")
+        for kind, reply in replies.items()
+        for topic, local_topic in (LOCAL_TOPICS[language] if kind == LESSON else {"": ""}).items()
+    ]
+    schema = "user_language string, reply_kind string, topic string, local_reply string"
+    phrasebook = F.broadcast(small_frame(routed.sparkSession, phrases, schema))
+    found = routed.fillna({"topic": ""}).join(phrasebook, ["user_language", "reply_kind", "topic"], "left")
+    return found.withColumns({"topic": F.nullif("topic", F.lit("")), "local_reply": F.coalesce("local_reply", "reply")})
 
 
 def translate_and_reply(messages: DataFrame, memory: DataFrame, translator: ModelLoader | None = None) -> DataFrame:
     """Each message in English, the intent found in that, and the reply in English and in its own language."""
-    return with_reply(with_routing(with_english(messages, memory, translator))).select(
-        "utterance_id", "user_language", "english_text", "translation_source", "intent", "reply", local_reply()
+    return with_local_reply(with_reply(with_routing(with_english(messages, memory, translator)))).select(
+        "utterance_id", "user_language", "english_text", "translation_source", "intent", "reply", "local_reply"
     )
 
 
