@@ -19,6 +19,7 @@ def rows(spark, **values):
 def test_scratch_space_is_inside_the_configured_checkpoint_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir")
     assert Path(urlparse(Warehouse(spark).location).path).is_relative_to(configured)
+    assert shared_folder(spark) == shared_folder(spark)
 
 
 def test_a_cluster_is_never_given_a_local_temporary_folder():

@@ -1,6 +1,7 @@
 """Every stream ends where the batch computation does, despite disorder, replays, a crash and a restart."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.building import arrow_table, table, varying
 from tests.comparing import assert_same_rows, by_key
-from thinfile.operators import assistant, changes, cleaning, history, portfolio, rescoring
+from thinfile.operators import assistant, changes, cleaning, history, portfolio, quizzes, rescoring
 from thinfile.operators.features.literacy import engagement_metrics
 from thinfile.operators.features.transactions import monthly_cashflow
 from thinfile.plans import refresh, score_tables, tables
 from thinfile.sources.folder import stream_table
 from thinfile.sources.warehouse import Warehouse
-from thinfile.streaming import activity, rescore, score_feed
+from thinfile.streaming import activity, grading, rescore, score_feed
 
 ROWS = awkward_tables()
 AUDIT_COLUMNS = ("score_timestamp", "component_timestamp", "generated_at", "batch_timestamp")
@@ -102,8 +103,24 @@ def check_rescore(spark, folder):
     assert versions_with_changes == {0, 1, 2, 4}, "version 3 is the replayed batch"
 
 
+def check_grading_and_rescoring_from_its_sessions(spark, folder):
+    sheets, modules, scores = (whole(spark, name) for name in ("quiz_sheets", "lesson_modules", "issued_scores"))
+    warehouse = run_with_a_crash(spark, folder, "quiz_sheets", partial(grading.stream_quiz_grading, modules=modules))
+    path = grading.graded_sessions_path(warehouse)
+    sessions = quizzes.as_sessions(quizzes.grade_quizzes(sheets, modules))
+    assert_same_rows(spark.read.parquet(path), sessions)
+    score_tables.store_scores(warehouse, scores)
+    rescore.stream_rescore(stream_table(spark, path, "literacy_engagement"), warehouse).awaitTermination()
+    cleaned = cleaning.clean_literacy(sessions)
+    assert_same_rows(
+        warehouse.versioned(tables.SCORES).read().where("refreshed").select("user_id", "credit_score"),
+        rescoring.score_effect(scores, cleaned.limit(0), cleaned).select("user_id", "new_score"),
+    )
+
+
 CHECKS = [
     check_rescore,
+    check_grading_and_rescoring_from_its_sessions,
     check_score_portfolio,
     check_engagement_metrics,
     check_monthly_cashflow,

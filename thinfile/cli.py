@@ -15,10 +15,10 @@ from thinfile.queries import assistant, changes, lessons, portfolio, scores, upl
 from thinfile.queries import features as feature_queries
 from thinfile.queries import training as training_queries
 from thinfile.session import build_session
-from thinfile.sources.folder import stream_table
+from thinfile.sources.folder import read_table, stream_table
 from thinfile.sources.schemas import UPLOAD_SCHEMAS
 from thinfile.sources.warehouse import Warehouse
-from thinfile.streaming import activity, rescore, score_feed
+from thinfile.streaming import activity, grading, rescore, score_feed
 
 QUERIES = {
     name: query
@@ -41,6 +41,7 @@ STREAMS = {
 _ARGUMENTS = {
     "--input": {"required": True, "help": "folder to read"},
     "--warehouse": {"required": True, "help": "folder of the stored tables and models"},
+    "--catalogue": {"required": True, "help": "folder that holds the table lesson_modules"},
     "--infer-types": {"action": "store_true", "help": "infer column types instead of using the declared ones"},
     "--single-line": {"action": "store_true", "help": "no value holds a line break, so files can be split"},
     "--year-aware": {"action": "store_true", "help": "keep the same month of different years apart"},
@@ -141,6 +142,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job(rows, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
+def _grade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """turn the quiz sheets that arrive in a folder into lesson sessions"""
+    sheets = stream_table(spark, args.input, "quiz_sheets", args.files_per_batch)
+    warehouse, modules = Warehouse(spark, args.warehouse), read_table(spark, args.catalogue, "lesson_modules")
+    grading.stream_quiz_grading(sheets, warehouse, args.interval, modules=modules).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query over a folder of input tables"""
     result = QUERIES[args.name](spark, args.input)
@@ -165,6 +173,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | No
     "tables": (_tables, ("--warehouse",)),
     "history": (_history, ("--warehouse",)),
     "stream": (_stream, ("job", "--input", "--warehouse", "--interval", "--files-per-batch")),
+    "grade": (_grade, ("--input", "--catalogue", "--warehouse", "--interval", "--files-per-batch")),
     "query": (_query, ("name", "--input", "--save")),
 }
 

@@ -33,6 +33,9 @@ MAX_INPUTS = 10
 # MLlib's boosted trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2
 
+# A tree's nodes by id, with the fields under which MLlib saves them. The root is node 0.
+Tree = dict[int, dict]
+
 
 @dataclass(frozen=True)
 class Leaves:
@@ -79,46 +82,65 @@ class Leaves:
         return total
 
 
-def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> Leaves:
-    """The leaves of a model. Only its saved form tells how many training rows reached each node."""
-    if model.numFeatures > MAX_INPUTS:
-        raise ValueError(f"Attribution handles up to {MAX_INPUTS} inputs, not {model.numFeatures}")
+def _read_trees(spark: SparkSession, model: GBTClassificationModel) -> list[Tree]:
+    """The nodes of each tree. Only a model's saved form tells how many training rows reached them."""
     folder = scratch_folder(spark)
     model.save(folder)
     saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
-    nodes = {(node["treeID"], node["id"]): node for node in saved.toArrow().to_pylist()}
-
-    cuts = [{np.inf} for _ in range(model.numFeatures)]
-    for node in nodes.values():
-        if node["leftChild"] >= 0:
-            by_category = node["numCategories"] >= 0
-            cuts[node["featureIndex"]].update(
-                range(node["numCategories"]) if by_category else node["leftCategoriesOrThreshold"]
-            )
-    edges = [np.array(sorted(cut), dtype=float) for cut in cuts]
-
-    def descend(tree: int, node: dict, passes: list[np.ndarray], shares: np.ndarray) -> Iterator[tuple]:
-        if node["leftChild"] < 0:
+    trees = [{} for _ in model.treeWeights]
+    for node in saved.toArrow().to_pylist():
+        trees[node["treeID"]][node["id"]] = node
+    return trees
+
+
+def _is_leaf(node: dict) -> bool:
+    return node["leftChild"] < 0
+
+
+def _splits_by_category(node: dict) -> bool:
+    return node["numCategories"] >= 0
+
+
+def _bin_edges(trees: list[Tree], width: int) -> list[np.ndarray]:
+    """For each input, the upper ends of the ranges of values that no split tells apart."""
+    edges = [{np.inf} for _ in range(width)]
+    for split in (node for tree in trees for node in tree.values() if not _is_leaf(node)):
+        ends = range(split["numCategories"]) if _splits_by_category(split) else split["leftCategoriesOrThreshold"]
+        edges[split["featureIndex"]].update(ends)
+    return [np.array(sorted(ends), dtype=float) for ends in edges]
+
+
+def _walk(tree: Tree, edges: list[np.ndarray]) -> Iterator[tuple[list[np.ndarray], np.ndarray, float]]:
+    """The passing bins, the shares and the prediction of each leaf of a tree."""
+    pending = [(tree[0], [np.ones(len(ends), dtype=bool) for ends in edges], np.ones(len(edges)))]
+    while pending:
+        node, passes, shares = pending.pop()
+        if _is_leaf(node):
             yield passes, shares, node["prediction"]
-            return
+            continue
         i, test = node["featureIndex"], node["leftCategoriesOrThreshold"]
-        goes_left = np.isin(edges[i], test) if node["numCategories"] >= 0 else edges[i] <= test[0]
-        for child_id, follows in ((node["leftChild"], goes_left), (node["rightChild"], ~goes_left)):
-            child, narrowed, reduced = nodes[tree, child_id], list(passes), shares.copy()
-            narrowed[i] = passes[i] & follows
-            reduced[i] *= child["rawCount"] / node["rawCount"]
-            yield from descend(tree, child, narrowed, reduced)
-
-    everything = [np.ones(len(edge), dtype=bool) for edge in edges]
-    passes, shares, values = zip(
-        *(
-            (leaf_passes, leaf_shares, prediction * weight * _LOG_ODDS_PER_MARGIN)
-            for tree, weight in enumerate(model.treeWeights)
-            for leaf_passes, leaf_shares, prediction in descend(tree, nodes[tree, 0], everything, np.ones(len(edges)))
-        ),
-        strict=True,
-    )
-    return Leaves(edges, [np.stack(rows) for rows in zip(*passes, strict=True)], np.stack(shares), np.array(values))
+        goes_left = np.isin(edges[i], test) if _splits_by_category(node) else edges[i] <= test[0]
+        for child, follows in ((tree[node["leftChild"]], goes_left), (tree[node["rightChild"]], ~goes_left)):
+            child_passes, child_shares = passes.copy(), shares.copy()
+            child_passes[i] = passes[i] & follows
+            child_shares[i] *= child["rawCount"] / node["rawCount"]
+            pending.append((child, child_passes, child_shares))
+
+
+def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> Leaves:
+    """The leaves of a fitted model."""
+    if model.numFeatures > MAX_INPUTS:
+        raise ValueError(f"Attribution handles up to {MAX_INPUTS} inputs, not {model.numFeatures}")
+    trees = _read_trees(spark, model)
+    edges = _bin_edges(trees, model.numFeatures)
+    passes, shares, values = [], [], []
+    for tree, weight in zip(trees, model.treeWeights, strict=True):
+        for leaf_passes, leaf_shares, prediction in _walk(tree, edges):
+            passes.append(leaf_passes)
+            shares.append(leaf_shares)
+            values.append(prediction * weight * _LOG_ODDS_PER_MARGIN)
+    passes_by_input = [np.stack(leaves) for leaves in zip(*passes, strict=True)]
+    return Leaves(edges, passes_by_input, np.stack(shares), np.array(values))
 
 
 def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:

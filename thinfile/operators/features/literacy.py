@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_up_to, lookup
 from thinfile.functions.numeric import count_true, round_half_up
-from thinfile.operators.frames import HOT_ROWS, first_sights, hot_key_condition, with_slice
+from thinfile.operators.frames import HOT_ROWS, distinct_rows, hot_key_condition, with_slice
 from thinfile.session import checkpoint
 
 # The lesson topics that show whether a learner understands borrowing.
@@ -60,7 +60,7 @@ def engagement_metrics(sessions: DataFrame) -> DataFrame:
     if sessions.isStreaming:
         # A stream cannot count distinct values, so each learner's first sight of a module becomes a row of
         # its own. All its other columns are null, and so it moves no other aggregate.
-        new_modules = first_sights(sessions.select("user_id", F.col("module_id").alias("new_module")).dropna())
+        new_modules = distinct_rows(sessions.select("user_id", F.col("module_id").alias("new_module")).dropna())
         sessions = sessions.unionByName(new_modules, allowMissingColumns=True)
         modules_attempted = F.count("new_module")
     else:

@@ -50,17 +50,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROW
     return hot.unionByName(rows.where(~is_hot).join(table, key, "left"))
 
 
-def first_sights(stream: DataFrame) -> DataFrame:
-    """Each different row of a stream, the first time that it occurs.
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each different row of a table or stream, once.
 
-    A streaming `distinct` shuffles every copy of a row to the same task, so copies are thinned out first.
+    On a stream, `distinct` would shuffle every copy of a row to the same task, so copies are thinned out first.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(thin_out, stream.schema.toNullable()).distinct()
+    return (rows.mapInArrow(thin_out, rows.schema.toNullable()) if rows.isStreaming else rows).distinct()
 
 
 def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:

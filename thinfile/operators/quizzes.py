@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.operators.frames import distinct_rows
+
 # The lowest quiz score, in percent, that completes a module.
 PASS_MARK = 60
 
@@ -49,7 +51,7 @@ def grade_quizzes(sheets: DataFrame, modules: DataFrame) -> DataFrame:
 
     A sheet for a module that the catalogue lacks is kept, with the status `unknown_module` and no score.
     """
-    return _grade(sheets, modules).distinct()
+    return distinct_rows(_grade(sheets, modules))
 
 
 def as_sessions(graded: DataFrame) -> DataFrame:

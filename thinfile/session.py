@@ -14,6 +14,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from thinfile.sources import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -57,11 +59,13 @@ def shared_folder(spark: SparkSession) -> str:
     A cluster must name it in `spark.checkpoint.dir`. Only a local session may leave that unset; it gets
     a temporary folder that lasts until the process ends.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _shared_folder_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+        in_use = context.getCheckpointDir() or ""
+        if configured and not in_use.startswith(f"{files.absolute(spark, configured).rstrip('/')}/"):
+            context.setCheckpointDir(configured)
+        elif not in_use:
+            context.setCheckpointDir(_temporary_folder(context.master))
         return context.getCheckpointDir()
 
 

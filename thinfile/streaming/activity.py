@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from thinfile.operators import assistant, cleaning
 from thinfile.operators.features.literacy import engagement_metrics
 from thinfile.operators.features.transactions import monthly_cashflow
-from thinfile.operators.frames import first_sights
+from thinfile.operators.frames import distinct_rows
 from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
 from thinfile.streaming.runner import start_updates
@@ -45,6 +45,6 @@ def stream_intent_counts(utterances: DataFrame, warehouse: Warehouse, interval:
     """Count messages per day, language and intent. The state holds every id, so a late copy never counts."""
     table = intent_table(warehouse)
     routed = assistant.with_routing(utterances).withColumn("received_date", F.col("received_at").cast("date"))
-    messages = first_sights(routed.select("utterance_id", *table.key))
+    messages = distinct_rows(routed.select("utterance_id", *table.key))
     counts = messages.groupBy(*table.key).agg(F.count("*").alias("message_count"))
     return start_updates(counts, warehouse, "intent_counts", table.upsert, interval)

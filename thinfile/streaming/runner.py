@@ -1,13 +1,19 @@
-"""Start a stream of updated rows towards a warehouse."""
+"""Start a stream towards a warehouse."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from thinfile.sources.warehouse import Warehouse
 
 
+def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None) -> StreamingQuery:
+    """Start or resume a stream, keeping its progress in the warehouse under `name`."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", warehouse.path("stream_progress", name)).trigger(**trigger).start()
+
+
 def start_updates(
     updates: DataFrame,
     warehouse: Warehouse,
@@ -15,16 +21,10 @@ def start_updates(
     apply_batch: Callable[[DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's updated rows to `apply_batch`, keeping the progress in the warehouse under `name`.
+    """Hand each batch's updated rows to `apply_batch`.
 
     Spark saves the state as the batch is read, so `apply_batch` must read all of it exactly once. One that
     does more than write the rows starts with a checkpoint.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        updates.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.path("stream_progress", name))
-        .trigger(**trigger)
-        .foreachBatch(lambda batch, _batch_id: apply_batch(batch))
-        .start()
-    )
+    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: apply_batch(batch))
+    return start(writer, warehouse, name, interval)
