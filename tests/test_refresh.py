@@ -95,4 +95,5 @@ def test_recommendations_follow_the_latest_score_and_can_all_be_withdrawn(spark,
     )
     published = score_tables.publish_recommendations(warehouse, changes.state_as_of(feed, 0))
     assert_same_rows(published.drop("generated_at"), [("u", "LIT_002,LIT_003,LIT_005", 29, 50, "high")])
+    assert_same_rows(score_tables.publish_recommendations(warehouse, changes.state_as_of(feed, 0)), published)
     assert score_tables.publish_recommendations(warehouse, changes.state_as_of(feed)).isEmpty()

@@ -12,19 +12,21 @@ from thinfile.models.training_data import is_held_out
 from thinfile.operators.assistant import distinct_messages, supported_language
 from thinfile.session import checkpoint
 
+# The model has a weight per tag and bucket. With very many tags the buckets get fewer, to keep it within 32 MB.
 HASH_BUCKETS = 2**16
+MOST_WEIGHTS = 2**22
 
 # Most buckets are empty for any one language, so a full count for each would drown what a rare one has seen.
 SMOOTHING = 0.01
 
 
-def _with_term_vector(messages: DataFrame) -> DataFrame:
+def _with_term_vector(messages: DataFrame, buckets: int) -> DataFrame:
     """Pairs of characters tell scripts apart, and whole words separate languages that share a script."""
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     terms = F.concat("words", character_ngrams(spaced, 2))
     tokenised = messages.withColumn("words", words(F.col("text"))).withColumn("terms", terms)
     # Each term counts once per message, so that one very long message cannot speak for its whole language.
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(tokenised)
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(tokenised)
 
 
 @dataclass(frozen=True)
@@ -39,10 +41,12 @@ class LanguageDetector:
         """Fit on the messages that have a `language_code` and a letter. Without any, nothing is detected."""
         tagged = messages.where(F.col("language_code").isNotNull() & has_letter(F.col("text")))
         numbering = StringIndexer(inputCol="language_code", outputCol="label").fit(tagged)
-        if not numbering.labels:
+        tags = list(numbering.labels)
+        if not tags:
             return cls([], None)
-        examples = _with_term_vector(numbering.transform(tagged.select("text", "language_code")))
-        return cls(list(numbering.labels), NaiveBayes(smoothing=SMOOTHING).fit(examples))
+        buckets = min(HASH_BUCKETS, MOST_WEIGHTS // len(tags))
+        examples = _with_term_vector(numbering.transform(tagged.select("text", "language_code")), buckets)
+        return cls(tags, NaiveBayes(smoothing=SMOOTHING).fit(examples))
 
     def with_language(self, messages: DataFrame) -> DataFrame:
         """Add `detected_code`, null for a text without a letter, and the `user_language` to serve it in."""
@@ -50,7 +54,7 @@ class LanguageDetector:
             detected = messages.withColumn("detected_code", F.lit(None).cast("string"))
         else:
             tag = F.when(has_letter(F.col("text")), F.get(F.lit(self.tags), F.col("prediction").cast("int")))
-            predicted = self.classifier.transform(_with_term_vector(messages))
+            predicted = self.classifier.transform(_with_term_vector(messages, self.classifier.numFeatures))
             detected = predicted.select(*messages.columns, tag.alias("detected_code"))
         return detected.withColumn("user_language", supported_language(F.col("detected_code")))
 

@@ -53,7 +53,8 @@ def state_as_of(changes: DataFrame, version: int | None = None, key: Sequence[st
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str] = USER_KEY) -> DataFrame:
     """`table` after the changes. It meets only the changed keys, so a small feed does not shuffle it."""
-    untouched = table.join(changes.select(*key).distinct(), list(key), "left_anti")
+    changed_keys = changes.where(F.col("change_type") != PREIMAGE).select(*key).distinct()
+    untouched = table.join(changed_keys, list(key), "left_anti")
     return untouched.select(table.columns).unionByName(state_as_of(changes, key=key).select(table.columns))
 
 

@@ -1,5 +1,5 @@
 """Per-borrower features, computed from the cleaned datasets.
 
-Every fact table is reduced by a partial aggregate before anything else happens to it. Windows and joins
-see only the reduced rows, so one account that holds much of a table slows no task down.
+Each summary starts with a partial aggregate, and its windows and joins see only the reduced rows. So one
+account that holds much of a table slows no task down.
 """

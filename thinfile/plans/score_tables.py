@@ -68,9 +68,12 @@ def merge_into_scores(warehouse: Warehouse, awareness: DataFrame) -> None:
 
 
 def publish_recommendations(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    """Overwrite the recommendation table from `scores`, emptying it if nobody needs lessons."""
+    """Overwrite the recommendation table from `scores`, emptying it if nobody needs lessons.
+
+    A recommendation that has not changed keeps its `generated_at`, so that nobody is sent it again.
+    """
     table = warehouse.versioned(tables.RECOMMENDATIONS)
-    table.overwrite(rescoring.recommend_modules(scores).withColumn("generated_at", audit_time()))
+    table.overwrite(rescoring.recommend_modules(scores).withColumn("generated_at", audit_time()), ["generated_at"])
     return table.read()
 
 

@@ -99,11 +99,14 @@ class VersionedTable:
             self._snapshots.write(version, self.read(version))
         return version
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Make `rows` the whole table, recording how they differ from the version before."""
+    def overwrite(self, rows: DataFrame, ignore: Sequence[str] = ()) -> int:
+        """Make `rows` the whole table, recording how they differ from the version before.
+
+        A row that differs only in the columns to `ignore` stays as it was.
+        """
         if not self.exists():
             return self.commit(rows.withColumn("change_type", F.lit(feed.INSERT)))
-        version = self.commit(feed.change_feed(self.read(), rows, self.key))
+        version = self.commit(feed.change_feed(self.read(), rows, self.key, ignore))
         if not self._snapshots.has(version):
             self._snapshots.write(version, self.read(version))
         return version
