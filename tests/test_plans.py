@@ -84,7 +84,13 @@ def test_no_task_gets_a_hot_keys_lookups(skewed):
     assert_same_rows(found.where("entry IS DISTINCT FROM user_id").select("user_id", "entry").distinct(), [("1", None)])
 
 
-def test_only_few_rows_are_broadcast(skewed):
-    for count, expected in [(frames.BROADCAST_ROWS, True), (frames.BROADCAST_ROWS + 1, False)]:
-        joined = skewed.join(frames.broadcast_if_small(skewed.select("id"), count), "id")
-        assert ("Broadcast" in physical_plan(joined)) == expected
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (frames.BROADCAST_BYTES // 1000, False)])
+def test_a_side_is_broadcast_by_its_measured_size(cluster_like, skewed, text_length, is_broadcast):
+    texts = cluster_like.range(1000).withColumn("text", F.repeat(F.lit("x"), text_length))
+    assert ("Broadcast" in physical_plan(skewed.join(frames.broadcast_if_small(texts), "id"))) == is_broadcast
+
+
+@pytest.mark.parametrize("name", ["grade_quizzes", "module_progress", "retrieve_top_chunks", "build_prompts"])
+def test_rows_are_never_shuffled_by_the_few_keys_of_a_small_catalogue(cluster_like, folder, name):
+    (only_shuffle,) = re.findall(r"hashpartitioning\((.*?)\)", physical_plan(QUERIES[name](cluster_like, folder)))
+    assert re.search("sheet_id|user_id|utterance_id", only_shuffle)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.text import strip, words
 from thinfile.operators import tutoring
+from thinfile.operators.frames import look_up
 from thinfile.operators.inference import ModelLoader, with_model_result
 from thinfile.session import checkpoint
 
@@ -49,10 +50,9 @@ def with_sentence_models(passages: DataFrame) -> DataFrame:
     catalogue = occurrences.groupBy("word").count().select("word", (F.col("count") / catalogue_size).alias("usual"))
     sentence = ["chunk_id", "text", "is_advice"]
     gain = F.log1p((1 - CATALOGUE_WEIGHT) * F.col("share") / (CATALOGUE_WEIGHT * F.col("usual")))
+    shares = occurrences.groupBy(*sentence, "word").agg((F.count("*") / F.max("length")).alias("share"))
     models = (
-        occurrences.groupBy(*sentence, "word")
-        .agg((F.count("*") / F.max("length")).alias("share"))
-        .join(catalogue, "word")
+        look_up(shares, catalogue, "word")
         .groupBy(*sentence)
         .agg(F.map_from_entries(F.collect_list(F.struct("word", gain))).alias("gains"))
         .groupBy("chunk_id")

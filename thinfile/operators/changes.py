@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import lookup
-from thinfile.operators.frames import broadcast_if_small
+from thinfile.operators.frames import broadcast_if_small, size_in_bytes
 
 INSERT = "insert"
 DELETE = "delete"
@@ -85,12 +85,13 @@ def matched_updates(
     updated = [name for name in updates.columns if name not in key]
     if unknown := {*updated, *(derive or {})} - set(values):
         raise ValueError(f"The target has no columns {sorted(unknown)}")
-    a_repeated_key = F.min(F.when(F.col("count") > 1, F.struct(*key)))
-    key_count, repeated = updates.groupBy(*key).count().agg(F.count("*"), a_repeated_key).first()
+    per_key = updates.groupBy(*key).agg(F.count("*").alias("updates"), size_in_bytes(updates).alias("size"))
+    a_repeated_key = F.min(F.when(F.col("updates") > 1, F.struct(*key)))
+    size, repeated = per_key.agg(F.zeroifnull(F.sum("size")), a_repeated_key).first()
     if repeated is not None:
         raise ValueError(f"The updates hold {repeated.asDict()} more than once")
     kept = target.withColumn("old", F.struct(*values)).drop(*updated)
-    merged = kept.join(broadcast_if_small(updates, key_count), list(key))
+    merged = kept.join(broadcast_if_small(updates, size), list(key))
     return _change_rows(merged.withColumns(dict(derive or {})).withColumn("new", F.struct(*values)), key)
 
 

@@ -102,7 +102,7 @@ def on_time_running_count(bills: DataFrame, year_aware: bool = False, hot_rows:
     key = F.struct(*account, *period).alias("account_month")
     months = hot.groupBy(*account, *period).agg(on_time.alias("on_time"))
     counts = checkpoint(months.select(key, F.sum("on_time").over(so_far).alias("on_time_cumsum")))
-    looked_up = hot.select("*", key).join(broadcast_if_small(counts, counts.count()), "account_month")
+    looked_up = hot.select("*", key).join(broadcast_if_small(counts), "account_month")
     return ordinary.unionByName(looked_up.drop("account_month"))
 
 

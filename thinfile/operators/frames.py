@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Some tens of megabytes, for rows of an id and a few numbers.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
 
 # A key with this many rows is worth a plan of its own. Beyond the largest thousand, none has over 0.1%.
 HOT_ROWS = 25_000
@@ -16,9 +15,19 @@ _MOST_HOT_KEYS = 1000
 _SIGHTINGS_OF_A_HOT_KEY = 50
 
 
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow, counted rows for broadcast if they are few. More are left to a shuffled join."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+def size_in_bytes(rows: DataFrame) -> Column:
+    """Aggregate: the size of the rows as JSON, a generous measure of the memory that they need."""
+    return F.sum(F.octet_length(F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})))
+
+
+def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark `rows` for broadcast if their `size_in_bytes`, measured here unless given, is within the limit.
+
+    Larger ones are left to a shuffled join.
+    """
+    if size is None:
+        size = rows.agg(size_in_bytes(rows)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

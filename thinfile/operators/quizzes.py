@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.operators.frames import distinct_rows
+from thinfile.operators.frames import broadcast_if_small, distinct_rows
 
 # The lowest quiz score, in percent, that completes a module.
 PASS_MARK = 60
@@ -26,7 +26,7 @@ def _grade(sheets: DataFrame, modules: DataFrame) -> DataFrame:
     correct = F.zeroifnull(F.array_size(F.filter(matches, lambda match: match)))
     score = F.expr("int(100 * correct_count DIV greatest(question_count, 1))")
     return (
-        sheets.join(answer_keys, "module_id", "left")
+        sheets.join(broadcast_if_small(answer_keys), "module_id", "left")
         .withColumn("correct_count", F.when(known, correct))
         .select(
             "sheet_id",
@@ -76,7 +76,7 @@ def module_progress(sheets: DataFrame, modules: DataFrame) -> DataFrame:
 
     Sheets are reduced to the set of modules that a learner passed, which the catalogue bounds. Modules are
     then hashed into as many slots as there are modules, and each learner looks up every slot. That is an
-    ordinary join, which Spark broadcasts only while the catalogue is small.
+    ordinary join on evenly spread keys, so it works for a catalogue of any size.
     """
     module_count = max(modules.count(), 1)
     learners = (
@@ -88,7 +88,7 @@ def module_progress(sheets: DataFrame, modules: DataFrame) -> DataFrame:
     completed = F.size("passed").cast("bigint")
     return (
         learners.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(module_count - 1))))
-        .join(slots, "slot")
+        .join(broadcast_if_small(slots), "slot")
         .select(
             "user_id",
             "module_id",

@@ -7,6 +7,7 @@ from thinfile.functions.buckets import lookup
 from thinfile.functions.text import strip
 from thinfile.functions.vectors import is_usable
 from thinfile.operators.assistant import distinct_messages, english_text
+from thinfile.operators.frames import broadcast_if_small
 from thinfile.operators.search import with_hits
 
 EMBEDDING_DIMENSION = 32
@@ -49,7 +50,7 @@ def described_hits(searched: DataFrame, passages: DataFrame) -> DataFrame:
     described = passages.select(
         "chunk_id", F.col("doc_id").alias("module_id"), "title", "topic", "difficulty", "chunk_index"
     )
-    hits = ranked_hits(searched).join(described, "chunk_id")
+    hits = ranked_hits(searched).join(broadcast_if_small(described), "chunk_id")
     return hits.select("utterance_id", "hit_rank", *described.columns, "similarity_score")
 
 
@@ -59,9 +60,10 @@ def with_found_passages(questions: DataFrame, passages: DataFrame, k: int, *also
     One lookup per rank keeps each question in a single row, so the texts never have to be regrouped.
     """
     rows, ranks = with_hits(questions, passages, k), [f"hit_{rank}" for rank in range(k)]
+    contents = broadcast_if_small(passages.select("chunk_id", F.struct("chunk_id", "text", *also).alias("content")))
     for rank, name in enumerate(ranks):
-        contents = passages.select("chunk_id", F.struct("chunk_id", "text", *also).alias(name))
-        rows = rows.withColumn("chunk_id", F.get("hits", rank)["chunk_id"]).join(contents, "chunk_id", "left")
+        wanted = rows.withColumn("chunk_id", F.get("hits", rank)["chunk_id"])
+        rows = wanted.join(contents.withColumnRenamed("content", name), "chunk_id", "left")
     return rows.select(*questions.columns, F.array_compact(F.array(*ranks)).alias("found"))
 
 

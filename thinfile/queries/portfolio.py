@@ -64,7 +64,7 @@ def component_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approval_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approvals against defaults at every score cut-off."""
-    return risk.approval_curve(_outcomes(spark, data_dir))
+    return risk.approval_curve(_outcomes(spark, data_dir)).orderBy("cutoff")
 
 
 def portfolio_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

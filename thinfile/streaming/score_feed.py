@@ -54,7 +54,7 @@ def stream_score_portfolio(feed: DataFrame, warehouse: Warehouse, interval: str
         batch = checkpoint(batch)
         current = batch.where(is_new_image()).select("user_id", *values)
         if counted.exists():
-            touched = broadcast_if_small(batch.select("user_id"), batch.count())
+            touched = broadcast_if_small(batch.select("user_id"))
             counted.commit(change_feed(counted.read().join(touched, "user_id", "left_semi"), current))
         else:
             counted.overwrite(current)
