@@ -110,6 +110,14 @@ def test_translation_keeps_every_message_and_every_supplied_translation(result,
     assert served.dropna().eval("english_text == supplied").all()
 
 
+@pytest.mark.parametrize(("defaulted", "band"), [(False, "Excellent"), (True, "Insufficient Data")])
+def test_a_lone_borrower_without_a_segment_or_any_activity_can_be_trained_on(spark, tmp_path, defaulted, band):
+    borrower = {"user_id": "a", "segment": None, "default_flag": defaulted}
+    lone = write_tables(tmp_path, {table: [] for table in SCHEMAS} | {"user_profiles": [borrower]})
+    (score,) = QUERIES["score_with_saved_models"](spark, lone, boosting=Boosting(trees=2)).collect()
+    assert (score["score_band"], score["confidence"]) == (band, "Low")
+
+
 @pytest.mark.parametrize("name", [*ON_TEXTS, "embed_texts"])
 def test_without_texts_there_is_nothing_to_return(spark, tmp_path, name):
     assert QUERIES[name](spark, write_tables(tmp_path, {table: [] for table in SCHEMAS})).collect() == []

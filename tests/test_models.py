@@ -114,6 +114,12 @@ def test_neither_held_out_labels_nor_row_order_change_a_model(features, scorer):
     assert_same_rows(Scorer(first_stage, second_stage).score(features), scorer.score(features))
 
 
+def test_the_meta_model_takes_more_segments_than_trees_usually_allow(component_scores):
+    misspelt = component_scores.withColumn("segment", F.pmod(F.hash("user_id"), F.lit(90)).cast("string"))
+    (model,) = meta.fit_meta_models(misspelt, [meta.WITHOUT_LITERACY], meta.Boosting(trees=1))
+    assert model.with_probability(component_scores).where("meta_probability > 0").count() == BORROWERS
+
+
 def test_fitting_without_outcomes_says_so(features):
     with pytest.raises(ValueError, match="no rows"):
         components.fit_component_models(with_label_and_split(features.where("default_flag IS NULL")))

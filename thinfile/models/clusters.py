@@ -25,7 +25,8 @@ def fit_clusters(features: DataFrame, k: int = 5, seed: int = SEED) -> PipelineM
     stages = [
         VectorAssembler(inputCols=list(CLUSTER_FEATURES), outputCol="behaviour"),
         StandardScaler(inputCol="behaviour", outputCol="standardised", withMean=True),
-        KMeans(k=k, seed=seed, featuresCol="standardised", predictionCol="cluster_id"),
+        # The default block solver fails where there are fewer different borrowers than clusters.
+        KMeans(k=k, seed=seed, solver="row", featuresCol="standardised", predictionCol="cluster_id"),
     ]
     return Pipeline(stages=stages).fit(arrange_for_fitting(features.select("user_id", *CLUSTER_FEATURES)))
 

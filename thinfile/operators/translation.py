@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import first_match
 from thinfile.functions.text import has_letter, words
-from thinfile.operators.assistant import ENGLISH, LESSON, TOPIC_PLACEHOLDER, with_reply, with_routing
+from thinfile.operators.assistant import ENGLISH, REPLIES, TOPIC_PLACEHOLDER, with_reply, with_routing
 from thinfile.operators.frames import look_up
 from thinfile.operators.inference import ModelLoader, model_result, with_model_result
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
@@ -62,16 +62,16 @@ def with_english(messages: DataFrame, memory: DataFrame, translator: ModelLoader
 
 def with_local_reply(routed: DataFrame) -> DataFrame:
     """Add `local_reply`: the `reply` in the `user_language`, or in English where the phrasebook lacks it."""
-    phrases = [
-        (language, kind, topic, reply.replace(TOPIC_PLACEHOLDER, local_topic))
+    phrases = {
+        (language, REPLIES[kind].replace(TOPIC_PLACEHOLDER, topic), reply.replace(TOPIC_PLACEHOLDER, local_topic))
         for language, replies in LOCAL_REPLIES.items()
         for kind, reply in replies.items()
-        for topic, local_topic in (LOCAL_TOPICS[language] if kind == LESSON else {"": ""}).items()
-    ]
-    schema = "user_language string, reply_kind string, topic string, local_reply string"
-    phrasebook = F.broadcast(small_frame(routed.sparkSession, phrases, schema))
-    found = routed.fillna({"topic": ""}).join(phrasebook, ["user_language", "reply_kind", "topic"], "left")
-    return found.withColumns({"topic": F.nullif("topic", F.lit("")), "local_reply": F.coalesce("local_reply", "reply")})
+        for topic, local_topic in LOCAL_TOPICS[language].items()
+    }
+    schema = "user_language string, reply string, local_reply string"
+    phrasebook = F.broadcast(small_frame(routed.sparkSession, sorted(phrases), schema))
+    found = routed.join(phrasebook, ["user_language", "reply"], "left")
+    return found.withColumn("local_reply", F.coalesce("local_reply", "reply"))
 
 
 def translate_and_reply(messages: DataFrame, memory: DataFrame, translator: ModelLoader | None = None) -> DataFrame:
