@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.building import table
 from tests.comparing import assert_same_rows
 from thinfile.functions.numeric import paise, round_half_up, round_to_int
-from thinfile.operators.cleaning import clean_transactions
+from thinfile.functions.scores import probability_score
+from thinfile.operators.cleaning import classify_bills, clean_transactions
+from thinfile.operators.features.bills import bill_habits
 from thinfile.operators.features.transactions import cashflow_habits
 from thinfile.session import small_frame
 
@@ -22,6 +24,19 @@ def test_every_thousandth_of_a_probability_rounds_like_the_decimal(spark):
     assert dict(scores.collect()) == {n: exactly_rounded(Fraction(900 * n, 1000), 0) for n in range(1001)}
 
 
+def test_a_probability_just_below_a_tie_rounds_down(spark):
+    chances = small_frame(spark, [(0.565,), (0.564999999999,), (0.0,), (1e-300,), (1.0,), (None,)], "chance double")
+    scores = chances.select(probability_score(F.col("chance"))).collect()
+    assert [row[0] for row in scores] == [509, 508, 0, 0, 900, None]
+
+
+def test_many_equal_large_rents_are_perfectly_steady(spark):
+    rent = {"bill_type": "rent", "bill_amount": 45_000.37}
+    rents = [{**rent, "is_on_time": number < 425, "month": number % 12 + 1} for number in range(800)]
+    habits = bill_habits(classify_bills(table(spark, "bill_payments", rents)))
+    assert habits.first()["rent_payment_consistency"] == 0.5313
+
+
 def test_ties_that_arithmetic_has_blurred_still_round_away_from_zero(spark):
     blurred = spark.range(-2000, 2000).select("id", round_half_up(1 - (1 - F.col("id") * 0.00005), 4))
     assert dict(blurred.collect()) == {n: exactly_rounded(Fraction(n, 20000), 4) for n in range(-2000, 2000)}

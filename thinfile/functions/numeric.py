@@ -48,12 +48,6 @@ def count_true(flag: Column | str) -> Column:
     return F.sum((F.col(flag) if isinstance(flag, str) else flag).cast("int"))
 
 
-def deviation_from_sums(count: Column, total: Column, squares: Column) -> Column:
-    """Sample standard deviation from sums, which can be carried through several levels of grouping."""
-    n = count.cast("double")
-    return F.sqrt(F.try_divide(F.greatest(n * squares - total * total, F.lit(0.0)), n * (n - 1)))
-
-
 def steadiness(deviation: Column, mean: Column, smallest_mean: float = 1) -> Column:
     """1 for values that never vary, falling to 0 where they vary by as much as their mean.
 

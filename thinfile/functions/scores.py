@@ -27,6 +27,19 @@ def is_high_confidence() -> Column:
     return F.col("data_completeness") >= policy.CONFIDENCE_FLOORS["High"]
 
 
+def weakest_component() -> Column:
+    """The name of the component with the lowest share of its maximum; ties go to the earlier one."""
+    shares = [
+        F.struct(
+            (F.col(component.column) / component.max_score).alias("share"),
+            F.lit(position).alias("position"),
+            F.lit(component.name).alias("name"),
+        )
+        for position, component in enumerate(policy.COMPONENTS)
+    ]
+    return F.least(*shares)["name"].alias("weakest_component")
+
+
 def weighted_total(weights: Sequence[float]) -> Column:
     """The five component columns on the 0-900 scale, each counting for its weight. Not rounded."""
     return sum(
@@ -51,8 +64,8 @@ def segment_weighted_total() -> Column:
 
 
 def probability_score(probability: Column, max_score: int = policy.MAX_SCORE) -> Column:
-    """A chance of repayment as whole points out of `max_score`."""
-    return round_to_int(probability * max_score)
+    """A chance of repayment as whole points out of `max_score`, rounded half up as the decimal that it prints as."""
+    return F.round(probability.cast("decimal(26, 25)") * max_score).cast("int")
 
 
 def blend(weighted: Column, refined: Column) -> Column:

@@ -3,15 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from thinfile.functions.numeric import (
-    PAISE_PER_RUPEE,
-    count_true,
-    deviation_from_sums,
-    paise,
-    round_half_up,
-    steadiness,
-    steadiness_of,
-)
+from thinfile.functions.numeric import PAISE_PER_RUPEE, count_true, paise, round_half_up, steadiness, steadiness_of
 
 # The bill types that count towards a streak.
 UTILITIES = ("electricity", "water", "gas")
@@ -39,7 +31,7 @@ def bill_habits(bills: DataFrame, year_aware: bool = False) -> DataFrame:
             F.sum(F.when(F.col("is_paid"), amount)).alias("paid"),
             F.count_if(is_rent).alias("rents"),
             F.sum(F.when(is_rent, amount)).alias("rent_total"),
-            F.sum(F.when(is_rent, amount * amount)).alias("rent_squares"),
+            F.var_pop(F.when(is_rent, amount)).alias("rent_variance"),
             *(
                 count_true(F.when(bill_type == kind, on_time)).alias(f"{kind}_on_time")
                 for kind in ("rent", *UTILITIES)
@@ -47,7 +39,11 @@ def bill_habits(bills: DataFrame, year_aware: bool = False) -> DataFrame:
         )
     )
     rents, rent_total = F.sum("rents"), F.sum("rent_total")
-    rent_deviation = deviation_from_sums(rents, rent_total, F.sum("rent_squares"))
+    # The spread within and between months adds up to the whole. A sum of squares would lose too many digits.
+    borrower = Window.partitionBy("user_id")
+    shift = F.try_divide("rent_total", "rents") - F.try_divide(rent_total.over(borrower), rents.over(borrower))
+    months = months.withColumn("rent_spread", F.col("rents") * (F.col("rent_variance") + shift * shift))
+    rent_deviation = F.sqrt(F.try_divide(F.sum("rent_spread"), rents - 1))
     rent_steadiness = steadiness(rent_deviation, F.try_divide(rent_total, rents), PAISE_PER_RUPEE)
     rent_timeliness = F.try_divide(F.sum("rent_on_time"), rents)
     regularity = F.when(F.count("paid") > 0, steadiness_of("paid", PAISE_PER_RUPEE))

@@ -9,7 +9,14 @@ from thinfile import policy
 from thinfile.functions.buckets import label_below, label_up_to, lookup
 from thinfile.functions.numeric import percent, round_half_up
 from thinfile.functions.rows import one_row_each
-from thinfile.functions.scores import blend, confidence, probability_score, score_band, segment_weighted_total
+from thinfile.functions.scores import (
+    blend,
+    confidence,
+    probability_score,
+    score_band,
+    segment_weighted_total,
+    weakest_component,
+)
 from thinfile.operators.changes import INSERT
 
 # The scorecard: each segment's chance of default, the factors that move it, and the range it is held to.
@@ -91,14 +98,6 @@ def component_breakdown(scores: DataFrame) -> DataFrame:
 
 def borrower_report_cards(scores: DataFrame, profiles: DataFrame, changes: DataFrame) -> DataFrame:
     """Per scored borrower: who they are, their score, their weakest component and their gain so far."""
-    shares = [
-        F.struct(
-            (F.col(component.column) / component.max_score).alias("share"),
-            F.lit(position).alias("position"),
-            F.lit(component.name).alias("name"),
-        )
-        for position, component in enumerate(policy.COMPONENTS)
-    ]
     first_scores = (
         changes.where(F.col("change_type") == INSERT)
         .groupBy("user_id")
@@ -115,7 +114,7 @@ def borrower_report_cards(scores: DataFrame, profiles: DataFrame, changes: DataF
             "credit_score",
             score_band(),
             confidence(),
-            F.least(*shares)["name"].alias("weakest_component"),
+            weakest_component(),
             "first_score",
             (F.col("credit_score") - F.col("first_score")).alias("score_gain"),
         )
