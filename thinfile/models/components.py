@@ -22,7 +22,7 @@ REGRESSION_SETTINGS = {"maxIter": 100, "regParam": 0.01}
 MODEL_INPUTS = tuple(feature for component in COMPONENTS for feature in component.features)
 
 
-def _model_input(feature: str) -> Column:
+def model_input(feature: str) -> Column:
     """A feature as a number. A missing one counts as 0, so that thin evidence leaves nobody unscored."""
     return F.zeroifnull(F.col(feature).cast("double"))
 
@@ -38,7 +38,7 @@ def fit_component_models(labelled: DataFrame) -> ComponentModels:
     MLlib standardises the inputs for its penalty, and reports coefficients for the unscaled features.
     """
     vectors = [
-        array_to_vector(F.array(*map(_model_input, component.features))).alias(component.name)
+        array_to_vector(F.array(*map(model_input, component.features))).alias(component.name)
         for component in COMPONENTS
     ]
     training = arrange_for_fitting(labelled.where(is_training()).select("user_id", "label", *vectors))
@@ -49,10 +49,16 @@ def fit_component_models(labelled: DataFrame) -> ComponentModels:
     return dict(zip(COMPONENTS, side_by_side(labelled.sparkSession, fit, COMPONENTS), strict=True))
 
 
+def training_means(labelled: DataFrame) -> dict[str, float]:
+    """Each model input's mean over the training borrowers."""
+    means = (F.avg(model_input(feature)).alias(feature) for feature in MODEL_INPUTS)
+    return labelled.where(is_training()).agg(*means).first().asDict()
+
+
 def repayment_log_odds(component: Component, model: LogisticRegressionModel) -> Column:
     """A model's prediction as plain arithmetic, so that scoring needs no vectors and stays in one stage."""
     terms = zip(component.features, model.coefficients.toArray().tolist(), strict=True)
-    return sum((_model_input(feature) * weight for feature, weight in terms), F.lit(model.intercept))
+    return sum((model_input(feature) * weight for feature, weight in terms), F.lit(model.intercept))
 
 
 def with_component_scores(features: DataFrame, models: ComponentModels) -> DataFrame:

@@ -2,60 +2,76 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile.functions.text import character_ngrams, has_letter, words
 from thinfile.models.training_data import is_held_out
 from thinfile.operators.assistant import distinct_messages, supported_language
+from thinfile.operators.frames import broadcast_if_small
 from thinfile.session import checkpoint
 
-# The model has a weight per tag and bucket. With very many tags the buckets get fewer, to keep it within 32 MB.
 HASH_BUCKETS = 2**16
-MOST_WEIGHTS = 2**22
 
 # Most buckets are empty for any one language, so a full count for each would drown what a rare one has seen.
 SMOOTHING = 0.01
 
+# Every message has this term, which holds a tag's prior. So each tag is in the running even if it shares no other.
+_PRIOR = -1
 
-def _with_term_vector(messages: DataFrame, buckets: int) -> DataFrame:
+
+def _with_terms(messages: DataFrame) -> DataFrame:
     """Pairs of characters tell scripts apart, and whole words separate languages that share a script."""
     spaced = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    terms = F.concat("words", character_ngrams(spaced, 2))
-    tokenised = messages.withColumn("words", words(F.col("text"))).withColumn("terms", terms)
+    buckets = F.transform(F.concat("words", character_ngrams(spaced, 2)), lambda it: F.pmod(F.hash(it), HASH_BUCKETS))
     # Each term counts once per message, so that one very long message cannot speak for its whole language.
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=buckets, binary=True).transform(tokenised)
+    terms = F.array_union(buckets, F.lit([_PRIOR]))
+    return messages.withColumn("words", words(F.col("text"))).withColumn("terms", terms)
+
+
+def _whole(logarithm: Column) -> Column:
+    """In millionths, which add up to the same in any order, so that equal texts always get the same tag."""
+    return F.round(logarithm * 1e6).cast("bigint")
 
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """Naive Bayes over hashed words and character pairs, and the tag that each of its classes stands for."""
+    """Naive Bayes over hashed words and character pairs, as a table with a row for each `tag` and `term` seen together.
 
-    tags: list[str]
-    classifier: NaiveBayesModel | None
+    A tag gives every term its `unseen` log probability, plus the row's `gain` if there is one. Tags are free text, and
+    however many there are, each costs only the terms of its own messages.
+    """
+
+    weights: DataFrame
 
     @classmethod
     def fit(cls, messages: DataFrame) -> "LanguageDetector":
         """Fit on the messages that have a `language_code` and a letter. Without any, nothing is detected."""
-        tagged = messages.where(F.col("language_code").isNotNull() & has_letter(F.col("text")))
-        numbering = StringIndexer(inputCol="language_code", outputCol="label").fit(tagged)
-        tags = list(numbering.labels)
-        if not tags:
-            return cls([], None)
-        buckets = min(HASH_BUCKETS, MOST_WEIGHTS // len(tags))
-        examples = _with_term_vector(numbering.transform(tagged.select("text", "language_code")), buckets)
-        return cls(tags, NaiveBayes(smoothing=SMOOTHING).fit(examples))
+        tagged = _with_terms(messages.where(F.col("language_code").isNotNull() & has_letter(F.col("text"))))
+        pairs = tagged.select(F.col("language_code").alias("tag"), F.explode_outer("terms").alias("term"))
+        counts = checkpoint(pairs.groupBy("tag", "term").count())
+        count, is_prior = F.col("count"), F.col("term") == _PRIOR
+        unseen = F.log(SMOOTHING / (F.sum(count) + SMOOTHING * HASH_BUCKETS))
+        tags = counts.where(~is_prior).groupBy("tag").agg(_whole(unseen).alias("unseen"))
+        gain = _whole(F.when(is_prior, F.log(count)).otherwise(F.log1p(count / SMOOTHING)))
+        return cls(checkpoint(counts.join(tags, "tag").select("tag", "term", "unseen", gain.alias("gain"))))
 
     def with_language(self, messages: DataFrame) -> DataFrame:
-        """Add `detected_code`, null for a text without a letter, and the `user_language` to serve it in."""
-        if self.classifier is None:
-            detected = messages.withColumn("detected_code", F.lit(None).cast("string"))
-        else:
-            tag = F.when(has_letter(F.col("text")), F.get(F.lit(self.tags), F.col("prediction").cast("int")))
-            predicted = self.classifier.transform(_with_term_vector(messages, self.classifier.numFeatures))
-            detected = predicted.select(*messages.columns, tag.alias("detected_code"))
+        """Add `detected_code`, null for a text without a letter, and the `user_language` to serve it in.
+
+        Each `utterance_id` must occur once.
+        """
+        worded = _with_terms(messages.where(has_letter(F.col("text"))).repartition("utterance_id"))
+        terms = worded.selectExpr("utterance_id", "size(terms) - 1 AS length", "explode_outer(terms) AS term")
+        likelihood = F.sum("gain") + F.max(F.col("length") * F.col("unseen"))
+        best = (
+            terms.join(broadcast_if_small(self.weights), "term")
+            .groupBy("utterance_id", "tag")
+            .agg((-likelihood).alias("cost"))
+            .groupBy("utterance_id")
+            .agg(F.min(F.struct("cost", "tag"))["tag"].alias("detected_code"))
+        )
+        detected = messages.join(best, "utterance_id", "left")
         return detected.withColumn("user_language", supported_language(F.col("detected_code")))
 
     def fill_missing_tags(self, messages: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thinfile import policy
@@ -18,9 +20,12 @@ from thinfile.session import side_by_side
 WITH_LITERACY = (*policy.COMPONENT_COLUMNS, "segment", "data_completeness")
 WITHOUT_LITERACY = tuple(name for name in WITH_LITERACY if name not in (policy.AWARENESS.column, "data_completeness"))
 
-# MLlib's usual number of split candidates per input. A category input needs at least one per category.
+# The most ranges that a numeric input is cut into.
 _BINS = 32
 
+# For each numeric input, the values between its ranges, ascending.
+Cuts = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -39,22 +44,49 @@ def fit_segment_index(borrowers: DataFrame) -> StringIndexerModel:
     return StringIndexer(inputCol="segment", outputCol="segment_idx", handleInvalid="keep").fit(borrowers)
 
 
-def _with_input_vector(scores: DataFrame, inputs: Sequence[str], segments: StringIndexerModel) -> DataFrame:
-    columns = [segments.getOutputCol() if name == "segment" else name for name in inputs]
-    return VectorAssembler(inputCols=columns, outputCol="features").transform(segments.transform(scores))
+def fit_cuts(borrowers: DataFrame, inputs: Sequence[str]) -> Cuts:
+    """Cut each numeric input into ranges with about equally many borrowers, from an exact histogram.
+
+    MLlib would sample cuts of its own, as many as there are segments if those are more. Given ranges, it finds every
+    one of them however it samples, as none has fewer than half its share of the borrowers.
+    """
+    values = one_row_each({"input": name, "value": F.round(F.col(name).cast("double"), 3)} for name in inputs)
+    histogram = sorted(borrowers.select(values).groupBy("input", "value").count().collect())
+    cuts = {name: [] for name in inputs}
+    for name in inputs:
+        entries = [(value, count) for owner, value, count in histogram if owner == name]
+        left, taken = sum(count for _, count in entries), 0
+        share = left / (_BINS - 1)
+        for (value, count), (following, _) in pairwise(entries):
+            left, taken = left - count, taken + count
+            if taken >= share and left >= share / 2:
+                cuts[name].append((value + following) / 2)
+                taken = 0
+    return cuts
+
+
+def _with_input_vector(scores: DataFrame, inputs: Sequence[str], segments: StringIndexerModel, cuts: Cuts) -> DataFrame:
+    def range_of(name: str) -> Column:
+        return F.size(F.filter(F.lit(np.array(cuts[name], float)), lambda cut: cut < F.col(name)))
+
+    ranges = {f"{name}_range": range_of(name) for name in inputs if name != "segment"}
+    columns = [segments.getOutputCol() if name == "segment" else f"{name}_range" for name in inputs]
+    numbered = segments.transform(scores.withColumns(ranges))
+    return VectorAssembler(inputCols=columns, outputCol="features").transform(numbered)
 
 
 @dataclass(frozen=True)
 class MetaModel:
-    """Fitted trees, the columns that they read, and the numbering under which they saw the segments."""
+    """Fitted trees, the columns that they read, and the numbering under which they saw segments and ranges."""
 
     inputs: tuple[str, ...]
     segments: StringIndexerModel
+    cuts: Cuts
     trees: GBTClassificationModel
 
     def predict(self, scores: DataFrame) -> DataFrame:
         """Add `model_inputs`, the numbers that the trees read, and `probability`, their chance of no default."""
-        return self.trees.transform(_with_input_vector(scores, self.inputs, self.segments)).select(
+        return self.trees.transform(_with_input_vector(scores, self.inputs, self.segments, self.cuts)).select(
             *scores.columns,
             vector_to_array("features").alias("model_inputs"),
             vector_to_array("probability")[1].alias("probability"),
@@ -72,11 +104,13 @@ def fit_meta_models(
     columns = dict.fromkeys(["user_id", "label", "segment", *(name for inputs in variants for name in inputs)])
     training = arrange_for_fitting(labelled.where(is_training()).select(*columns))
     segments = fit_segment_index(training)
+    cuts = fit_cuts(training, list(columns)[3:])
     bins = max(_BINS, len(segments.labels) + 1)
 
     def fit(inputs: Sequence[str]) -> MetaModel:
         booster = GBTClassifier(maxIter=boosting.trees, maxDepth=boosting.depth, seed=boosting.seed, maxBins=bins)
-        return MetaModel(tuple(inputs), segments, booster.fit(_with_input_vector(training, inputs, segments)))
+        trees = booster.fit(_with_input_vector(training, inputs, segments, cuts))
+        return MetaModel(tuple(inputs), segments, cuts, trees)
 
     return side_by_side(labelled.sparkSession, fit, variants)
 

@@ -39,18 +39,19 @@ class Scorer:
         }
         loaded = side_by_side(registry.spark, lambda name: registry.load(kinds[name], name, versions[name]), kinds)
         models = dict(zip(kinds, loaded, strict=True))
-        inputs = registry.card(META_MODEL, versions[META_MODEL]).parameters["inputs"]
+        recorded = registry.card(META_MODEL, versions[META_MODEL]).parameters
         return cls(
             {component: models[component.name] for component in policy.COMPONENTS},
-            MetaModel(tuple(inputs), models[SEGMENT_INDEX], models[META_MODEL]),
+            MetaModel(tuple(recorded["inputs"]), models[SEGMENT_INDEX], recorded["cuts"], models[META_MODEL]),
         )
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Score every row of a feature table on its own. Outcomes are never read, and nothing is shuffled."""
-        inputs = features.select("user_id", "segment", "data_completeness", *MODEL_INPUTS)
+    def score(self, features: DataFrame, *also: str) -> DataFrame:
+        """Score every row on its own, keeping the `also` columns. Outcomes are never read, and nothing is shuffled."""
+        inputs = features.select("user_id", *also, "segment", "data_completeness", *MODEL_INPUTS)
         blended = blend_scores(self.meta.with_probability(with_component_scores(inputs, self.components)))
         return blended.select(
             "user_id",
+            *also,
             F.col("blended_score").alias("credit_score"),
             score_band("blended_score"),
             confidence(),

@@ -12,8 +12,8 @@ SEED = 42
 HELD_OUT_SHARE = 0.2
 
 # Fitting makes hundreds of passes. Below the first size a task costs more to start than to run, and above
-# the second a pass waits too long for its slowest task.
-MIN_ROWS_PER_TASK = 20_000
+# the second a pass waits too long for its slowest task. In between, tasks grow in size and number alike.
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -41,11 +41,10 @@ def arrange_for_fitting(rows: DataFrame, key: str = "user_id") -> DataFrame:
     """Checkpoint `rows` in an order and partitioning that depend only on their keys.
 
     MLlib seeds its sampling per partition, so without this the same data and seed could give different
-    models. The checkpoint also keeps the query that made the rows out of every pass.
+    models on another cluster. The checkpoint also keeps the query that made the rows out of every pass.
     """
     count = rows.count()
     if count == 0:
         raise ValueError("There are no rows to fit a model on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(count / MIN_ROWS_PER_TASK), cores), math.ceil(count / MAX_ROWS_PER_TASK))
+    tasks = math.ceil(max(math.sqrt(count / MIN_ROWS_PER_TASK), count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
