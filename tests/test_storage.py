@@ -44,8 +44,9 @@ def test_a_catalog_that_never_saw_a_table_finds_it_in_its_folder(spark, tmp_path
         later.read("others")
 
 
-def test_every_version_stays_readable_across_snapshots(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path), ["user_id"], snapshot_every=2)
+@pytest.mark.parametrize("rows_per_bucket", [1, 100])
+def test_every_version_stays_readable_across_snapshots(spark, tmp_path, rows_per_bucket):
+    table = VersionedTable(spark, str(tmp_path), ["user_id"], snapshot_every=2, rows_per_bucket=rows_per_bucket)
     table.overwrite(rows(spark, a=1, b=2))
     table.update(rows(spark, a=None, stranger=9))
     table.upsert(rows(spark, b=3, c=4))
@@ -77,6 +78,46 @@ def test_an_update_writes_only_the_rows_that_it_changes(spark, warehouse):
     )
 
 
+def test_a_lookup_reads_only_the_bucket_of_its_key_in_every_version(spark, tmp_path):
+    everyone = spark.range(4000).selectExpr("concat('u', id) AS user_id", "0 AS value")
+    table = VersionedTable(spark, str(tmp_path), ["user_id"], rows_per_bucket=200)
+    table.overwrite(everyone)
+    table.update(everyone.withColumn("value", F.lit(1)))
+    table.update(rows(spark, u7=2))
+    around = table.read_around(rows(spark, u7=None))
+    assert (len(around.inputFiles()), len(table.read().inputFiles())) == (3, 41)
+    assert around.count() < 400 and dict(around.collect())["u7"] == 2
+
+
+def test_republishing_unchanged_rows_stores_their_new_times_and_no_change(spark, warehouse):
+    table = warehouse.versioned("things")
+    for time in (1, 2):
+        table.overwrite(rows(spark, a=1, b=None).withColumn("time", F.lit(time)), ignore=["time"])
+    assert table.changes(since=1).isEmpty()
+    assert_same_rows(table.read(), [("a", 1, 2), ("b", None, 2)])
+    assert_same_rows(table.read(0), [("a", 1, 1), ("b", None, 1)])
+
+
+def test_an_overwrite_may_add_drop_and_retype_columns(spark, warehouse):
+    table = warehouse.versioned("things")
+    table.overwrite(rows(spark, a=1, b=2).withColumn("old", F.lit("x")))
+    table.overwrite(rows(spark, a=1, b=3).selectExpr("user_id", "bigint(value) AS value", "true AS new"))
+    table.update(rows(spark, a=0).selectExpr("user_id", "false AS new"))
+    assert_same_rows(table.read(0).select("user_id", "value", "old"), [("a", 1, "x"), ("b", 2, "x")])
+    assert_same_rows(table.read(), [("a", 1, False), ("b", 3, True)])
+    recorded = table.changes(until=1).where("user_id = 'b' OR commit_version = 1").select("change_type", "value", "new")
+    assert_same_rows(recorded, [(changes.INSERT, 2, None), (changes.PREIMAGE, 2, None), (changes.POSTIMAGE, 3, True)])
+
+
+def test_the_snapshot_of_an_unfinished_overwrite_is_never_read(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), ["user_id"])
+    table.overwrite(rows(spark, a=1))
+    table.overwrite(rows(spark, lost=2))
+    (tmp_path / "changes" / "v1" / "_version.json").unlink()
+    table.upsert(rows(spark, b=3))
+    assert_same_rows(table.read(), [("a", 1), ("b", 3)])
+
+
 def test_ambiguous_updates_are_refused(spark, warehouse):
     table = warehouse.versioned("things")
     table.overwrite(rows(spark, a=1))
@@ -91,7 +132,7 @@ def test_an_unfinished_version_is_ignored_and_then_replaced(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["user_id"])
     table.overwrite(rows(spark, a=1))
     table.upsert(rows(spark, a=2, b=2))
-    (tmp_path / "changes" / "v1" / "_SUCCESS").unlink()
+    (tmp_path / "changes" / "v1" / "_version.json").unlink()
     assert_same_rows(table.read(), [("a", 1)])
     assert table.upsert(rows(spark, a=3)) == 1
     assert_same_rows(table.read(), [("a", 3)])

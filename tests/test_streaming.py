@@ -62,6 +62,7 @@ def check_monthly_cashflow(spark, folder):
     warehouse = run_with_a_crash(spark, folder, "upi_transactions", activity.stream_monthly_cashflow)
     expected = monthly_cashflow(cleaning.clean_transactions(whole(spark, "upi_transactions")), year_aware=True)
     assert_same_rows(activity.cashflow_table(warehouse).read(), expected.dropna())
+    assert activity.cashflow_table(warehouse).latest_version() == 2, "the replayed batch is not committed again"
 
 
 def check_intent_counts(spark, folder):
@@ -81,7 +82,9 @@ def check_score_table(spark, folder):
 def check_recommendations(spark, folder):
     warehouse = run_with_a_crash(spark, folder, "score_changes", score_feed.stream_recommendations)
     expected = rescoring.recommend_modules(changes.state_as_of(whole(spark, "score_changes")))
-    assert_same_rows(warehouse.versioned(tables.RECOMMENDATIONS).read().drop(*AUDIT_COLUMNS), expected)
+    advice = warehouse.versioned(tables.RECOMMENDATIONS)
+    assert_same_rows(advice.read().drop(*AUDIT_COLUMNS), expected)
+    assert advice.changes(2, 2).isEmpty(), "version 2 is the replayed batch"
 
 
 def check_score_portfolio(spark, folder):
@@ -103,24 +106,34 @@ def check_rescore(spark, folder):
     assert versions_with_changes == {0, 1, 2, 4}, "version 3 is the replayed batch"
 
 
-def check_grading_and_rescoring_from_its_sessions(spark, folder):
-    sheets, modules, scores = (whole(spark, name) for name in ("quiz_sheets", "lesson_modules", "issued_scores"))
+def check_grading(spark, folder):
+    sheets, modules = whole(spark, "quiz_sheets"), whole(spark, "lesson_modules")
     warehouse = run_with_a_crash(spark, folder, "quiz_sheets", partial(grading.stream_quiz_grading, modules=modules))
-    path = grading.graded_sessions_path(warehouse)
     sessions = quizzes.as_sessions(quizzes.grade_quizzes(sheets, modules))
-    assert_same_rows(spark.read.parquet(path), sessions)
-    score_tables.store_scores(warehouse, scores)
-    rescore.stream_rescore(stream_table(spark, path, "literacy_engagement"), warehouse).awaitTermination()
-    cleaned = cleaning.clean_literacy(sessions)
-    assert_same_rows(
-        warehouse.versioned(tables.SCORES).read().where("refreshed").select("user_id", "credit_score"),
-        rescoring.score_effect(scores, cleaned.limit(0), cleaned).select("user_id", "new_score"),
-    )
+    assert_same_rows(spark.read.parquet(grading.graded_sessions_path(warehouse)), sessions)
+
+
+def check_quiz_to_score(spark, folder):
+    names = ("quiz_sheets", "lesson_modules", "literacy_engagement", "issued_scores")
+    sheets, modules, lessons, scores = (whole(spark, name) for name in names)
+    score_tables.store_scores(Warehouse(spark, str(folder / "warehouse")), scores)
+    job = partial(rescore.stream_quiz_to_score, modules=modules, history=lessons)
+    warehouse = run_with_a_crash(spark, folder, "quiz_sheets", job)
+
+    sessions = quizzes.as_sessions(quizzes.grade_quizzes(sheets, modules))
+    assert_same_rows(spark.read.parquet(warehouse.path(tables.QUIZ_SESSIONS)).select(sessions.columns), sessions)
+    expected = rescoring.score_effect(scores, cleaning.clean_literacy(lessons), cleaning.clean_literacy(sessions))
+    assert_same_rows(rescore.quiz_effects(warehouse), expected)
+    stored, advice = warehouse.versioned(tables.SCORES), warehouse.versioned(tables.RECOMMENDATIONS).read()
+    assert stored.changes(3, 3).isEmpty(), "version 3 is the replayed batch"
+    assert_same_rows(advice.drop(*AUDIT_COLUMNS), rescoring.recommend_modules(stored.read()))
+    assert_same_rows(warehouse.read(tables.PORTFOLIO).drop(*AUDIT_COLUMNS), portfolio.score_portfolio(stored.read()))
 
 
 CHECKS = [
     check_rescore,
-    check_grading_and_rescoring_from_its_sessions,
+    check_quiz_to_score,
+    check_grading,
     check_score_portfolio,
     check_engagement_metrics,
     check_monthly_cashflow,
@@ -155,3 +168,42 @@ def test_tables_that_follow_the_scores_catch_up_after_a_failure_in_mid_batch(spa
     assert set(by_key(warehouse.versioned(tables.RECOMMENDATIONS).read())) == {"idle"}
     expected = portfolio.score_portfolio(warehouse.versioned(tables.SCORES).read())
     assert_same_rows(warehouse.read(tables.PORTFOLIO).drop(*AUDIT_COLUMNS), expected)
+
+
+def test_a_sheet_that_returns_after_its_answer_key_changed_is_not_graded_again(spark, tmp_path, warehouse):
+    score_tables.store_scores(warehouse, table(spark, "issued_scores", [{}]))
+    lessons = table(spark, "literacy_engagement", [{"quiz_score": 60}])
+    for right_answer in (0, 1):
+        modules = table(spark, "lesson_modules", [{"quiz": [{"answer": right_answer}]}])
+        deliver(tmp_path, "quiz_sheets", [{"answers": [0]}])
+        run(spark, tmp_path, "quiz_sheets", partial(rescore.stream_quiz_to_score, modules=modules, history=lessons))
+    # Awareness is 0.375 * 80 + 5 * 2 + 2.25 * 0.17 + 22.5 * 0.85, and the other components add 330.66.
+    assert_same_rows(rescore.quiz_effects(warehouse), [("u", 1, 1, 600, 60, 410, -190, "Needs Improvement")])
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "row"),
+    [
+        ("literacy_engagement", rescore.stream_rescore, {"quiz_score": 100}),
+        ("score_changes", score_feed.stream_score_portfolio, {"commit_version": 1, "credit_score": 900}),
+    ],
+)
+def test_a_batch_for_one_borrower_needs_no_other_bucket(spark, tmp_path, name, job, row):
+    session = spark.newSession()
+    warehouse = Warehouse(session, str(tmp_path / "warehouse"), rows_per_bucket=50)
+    users = ["u", *map(str, range(399))]
+    score_tables.store_scores(warehouse, varying(session, "issued_scores", user_id=users))
+
+    def highest_score_after(rows: list[dict]) -> int:
+        deliver(tmp_path, name, rows)
+        query = job(stream_table(session, str(tmp_path / "inbox"), name), warehouse)
+        query.awaitTermination()
+        assert "rocksdb" in query.lastProgress.json, "the state settings apply in a caller's own session"
+        return warehouse.read(tables.PORTFOLIO).first()["max_score"]
+
+    before = highest_score_after([{"user_id": user} for user in users])
+    own = warehouse.versioned(tables.SCORES).read_around(table(session, name, [row])).inputFiles()[0]
+    others = [path for path in tmp_path.rglob("key_bucket=*/*.parquet") if path.parent.name != Path(own).parent.name]
+    for path in others:
+        path.write_bytes(b"deliberately corrupted for the test, so that reading it would fail")
+    assert len(others) >= 21 and highest_score_after([row]) > before

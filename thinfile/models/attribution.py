@@ -16,12 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.numeric import round_half_up
 from thinfile.models.meta import MetaModel
-from thinfile.operators.frames import spread_over_cores
+from thinfile.operators.frames import spread
 from thinfile.session import scratch_folder
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
@@ -30,6 +30,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The tables have two to the power of this many rows per leaf.
 MAX_INPUTS = 10
 
+# Explaining this many borrowers with full-size trees takes a task a few seconds.
+ROWS_PER_TASK = 20_000
+
 # MLlib's boosted trees add up to half the log-odds.
 _LOG_ODDS_PER_MARGIN = 2
 
@@ -143,10 +146,10 @@ def read_leaves(spark: SparkSession, model: GBTClassificationModel) -> Leaves:
     return Leaves(edges, passes_by_input, np.stack(shares), np.array(values))
 
 
-def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:
+def explain_predictions(scores: DataFrame, model: MetaModel, *also: str) -> DataFrame:
     """Per borrower: the model's `probability`, its `base_value`, and `factors` of (feature, attribution).
 
-    The base value and the attributions add up to the log-odds of the probability.
+    The base value and the attributions add up to the log-odds of the probability. The `also` columns are kept.
     """
     leaves = read_leaves(scores.sparkSession, model.trees)
 
@@ -157,7 +160,7 @@ def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:
             values = leaves.explain(batch.flatten().to_numpy().reshape(len(batch), -1), tables)
             yield pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 
-    borrowers = spread_over_cores(scores.select("user_id", *model.inputs), "user_id")
+    borrowers = spread(scores.select(*dict.fromkeys(["user_id", *model.inputs, *also])), "user_id", ROWS_PER_TASK)
     return (
         model.predict(borrowers)
         .withColumns({"feature": F.lit(list(model.inputs)), "attribution": shapley_values("model_inputs")})
@@ -166,6 +169,7 @@ def explain_predictions(scores: DataFrame, model: MetaModel) -> DataFrame:
             F.arrays_zip("feature", "attribution").alias("factors"),
             F.lit(leaves.base_value).alias("base_value"),
             "probability",
+            *also,
         )
     )
 
@@ -186,12 +190,15 @@ def attribution_importance(explained: DataFrame) -> DataFrame:
     return ranked.select("ranked.*", (F.col("position") + 1).alias("importance_rank")).drop("order")
 
 
+def by_weight(factors: str) -> Column:
+    """An array of factors by absolute attribution, the largest first; ties go by their first field, the feature."""
+    keyed = F.transform(factors, lambda it: F.struct((-F.abs(it["attribution"])).alias("order"), it.alias("factor")))
+    return F.sort_array(keyed)["factor"]
+
+
 def top_factors(explained: DataFrame, k: int = 4) -> DataFrame:
     """Each borrower's `k` weightiest inputs, sorted within the row. Negative ones are areas to improve."""
-    by_weight = F.transform(
-        "factors", lambda factor: F.struct((-F.abs(factor["attribution"])).alias("order"), factor.alias("factor"))
-    )
-    strongest = F.slice(F.sort_array(by_weight)["factor"], 1, k)
+    strongest = F.slice(by_weight("factors"), 1, k)
     return explained.select("user_id", F.posexplode(strongest).alias("position", "factor")).select(
         "user_id",
         (F.col("position") + 1).alias("factor_rank"),

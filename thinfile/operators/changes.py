@@ -5,6 +5,8 @@ A feed has the table's columns plus `change_type` and, once committed, `commit_v
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,11 @@ def is_new_image() -> Column:
     return F.col("change_type").isin(INSERT, POSTIMAGE)
 
 
+def as_upserts(rows: DataFrame) -> DataFrame:
+    """Change rows that add or replace `rows`, without saying what they replace."""
+    return rows.withColumn("change_type", F.lit(POSTIMAGE))
+
+
 def last_changes(changes: DataFrame, key: Sequence[str] = USER_KEY) -> DataFrame:
     """The change that took effect last for each key, which may be a delete.
 
@@ -63,11 +70,16 @@ def change_feed(
 ) -> DataFrame:
     """The change rows that turn the snapshot `old` into `new`.
 
-    Null equals null. Columns in `ignore`, such as audit times, are carried along but not compared.
+    They have the columns of `new`. Null equals null. Columns that `old` lacks, and those in `ignore`, such as
+    audit times, are carried along but not compared.
     """
+    added = [name for name in new.columns if name not in old.columns]
+    retyped = {name: kind for name, kind in new.dtypes if (name, kind) not in old.dtypes}
+    old = old.withColumns({name: F.lit(None) for name in added})
+    old = old.withColumns({name: F.col(name).try_cast(kind) for name, kind in retyped.items()})
     values = F.struct(*(name for name in new.columns if name not in key))
     pairs = old.select(*key, values.alias("old")).join(new.select(*key, values.alias("new")), list(key), "full")
-    return _change_rows(pairs, key, ignore)
+    return _change_rows(pairs, key, [*ignore, *added])
 
 
 def matched_updates(
@@ -111,7 +123,8 @@ def _change_rows(pairs: DataFrame, key: Sequence[str], ignore: Sequence[str] = (
     def images(*tagged: tuple[str, Column]) -> Column:
         return F.array(*(F.struct(F.lit(kind).alias("change_type"), row.alias("row")) for kind, row in tagged))
 
-    same = old.dropFields(*ignore).eqNullSafe(new.dropFields(*ignore)) if ignore else old.eqNullSafe(new)
+    compared = (old[name].eqNullSafe(new[name]) for name in pairs.schema["new"].dataType.names if name not in ignore)
+    same = reduce(and_, compared, old.isNotNull() & new.isNotNull())
     emitted = (
         F.when(old.isNull(), images((INSERT, new)))
         .when(new.isNull(), images((DELETE, old)))

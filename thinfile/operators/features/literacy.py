@@ -1,18 +1,20 @@
 """What lesson sessions say about a borrower's financial awareness."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thinfile.functions.buckets import label_up_to, lookup
 from thinfile.functions.numeric import count_true, round_half_up
-from thinfile.operators.frames import HOT_ROWS, distinct_rows, hot_key_condition, with_slice
+from thinfile.operators.frames import HOT_ROWS, hot_key_condition, with_slice
 from thinfile.session import checkpoint
 
 # The lesson topics that show whether a learner understands borrowing.
 CREDIT_TOPICS = ("credit", "loans", "interest_rates")
 
-# What a session of each score category adds to the performance index.
-PERFORMANCE_POINTS = {"excellent": 1.0, "good": 0.7, "fair": 0.4, "needs_improvement": 0.1}
+# What a session of each score category adds to the performance index, in tenths.
+PERFORMANCE_TENTHS = {"excellent": 10, "good": 7, "fair": 4, "needs_improvement": 1}
 
 # The widest range of quiz scores for each trajectory value; a wider range gets 1.
 TRAJECTORY_RANGES = {0.0: 10, 0.5: 20}
@@ -20,16 +22,29 @@ TRAJECTORY_RANGES = {0.0: 10, 0.5: 20}
 _STREAK_ORDER = ("user_id", "session_date", "engagement_id")
 
 
-def study_measures() -> dict[str, Column]:
-    """The aggregates over one learner's sessions that an awareness score is made of."""
-    quiz_score = F.col("quiz_score")
-    on_credit_topic = F.when(F.col("topic_category").isin(*CREDIT_TOPICS), quiz_score)
+def study_totals() -> dict[str, Column]:
+    """Aggregates over one learner's sessions, to which those over further sessions can simply be added."""
+    on_credit_topic = F.when(F.col("topic_category").isin(*CREDIT_TOPICS), F.col("quiz_score"))
+    return {
+        "quizzes": F.count("quiz_score"),
+        "quiz_points": F.sum("quiz_score"),
+        "credit_quizzes": F.count(on_credit_topic),
+        "credit_points": F.sum(on_credit_topic),
+        "completions": count_true("completion_flag"),
+        "seconds": F.sum("time_spent_seconds"),
+        "performance_tenths": F.sum(lookup(F.col("score_category"), PERFORMANCE_TENTHS)),
+    }
+
+
+def study_measures(totals: Mapping[str, Column] | None = None) -> dict[str, Column]:
+    """What an awareness score is made of: from a learner's `totals`, or else as aggregates over their sessions."""
+    totals = totals or study_totals()
     return {
-        "modules_completed": count_true("completion_flag"),
-        "avg_quiz_score": round_half_up(F.avg(quiz_score), 2),
-        "credit_topic_avg_score": round_half_up(F.avg(on_credit_topic), 2),
-        "total_hours_spent": round_half_up(F.sum("time_spent_seconds") / 3600, 2),
-        "performance_index": round_half_up(F.avg(lookup(F.col("score_category"), PERFORMANCE_POINTS)), 3),
+        "modules_completed": totals["completions"],
+        "avg_quiz_score": round_half_up(F.try_divide(totals["quiz_points"], totals["quizzes"]), 2),
+        "credit_topic_avg_score": round_half_up(F.try_divide(totals["credit_points"], totals["credit_quizzes"]), 2),
+        "total_hours_spent": round_half_up(totals["seconds"] / 3600, 2),
+        "performance_index": round_half_up(F.try_divide(totals["performance_tenths"], 10 * totals["quizzes"]), 3),
     }
 
 
@@ -60,7 +75,7 @@ def engagement_metrics(sessions: DataFrame) -> DataFrame:
     if sessions.isStreaming:
         # A stream cannot count distinct values, so each learner's first sight of a module becomes a row of
         # its own. All its other columns are null, and so it moves no other aggregate.
-        new_modules = distinct_rows(sessions.select("user_id", F.col("module_id").alias("new_module")).dropna())
+        new_modules = sessions.select("user_id", F.col("module_id").alias("new_module")).dropna().distinct()
         sessions = sessions.unionByName(new_modules, allowMissingColumns=True)
         modules_attempted = F.count("new_module")
     else:

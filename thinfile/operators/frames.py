@@ -1,9 +1,9 @@
 """General ways to combine and split DataFrames."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +30,9 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of all frames, with columns matched by name. With `fill_missing`, those that a frame lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def hot_key_condition(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_ROWS) -> Column | None:
@@ -50,31 +50,19 @@ def hot_key_condition(rows: DataFrame, key: Sequence[str], hot_rows: int = HOT_R
 def look_up(rows: DataFrame, table: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Left-join `rows` to a `table` of any size that has one row per key.
 
-    The rows of hot keys are not shuffled. Their entries, a thousand at most, are broadcast to them.
+    The rows of hot keys are not shuffled. Their entries, a thousand at most, are broadcast to them if small enough.
     """
     is_hot = hot_key_condition(rows, [key], hot_rows)
     if is_hot is None:
         return rows.join(table, key, "left")
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, "left")
+    hot = rows.where(is_hot).join(broadcast_if_small(table.where(is_hot)), key, "left")
     return hot.unionByName(rows.where(~is_hot).join(table, key, "left"))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Each different row of a table or stream, once.
-
-    On a stream, `distinct` would shuffle every copy of a row to the same task, so copies are thinned out first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return (rows.mapInArrow(thin_out, rows.schema.toNullable()) if rows.isStreaming else rows).distinct()
-
-
-def spread_over_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows out to all cores, ahead of work that costs far more than their size would suggest to Spark."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def spread(rows: DataFrame, key: str, rows_per_task: int) -> DataFrame:
+    """Deal rows out ahead of work that costs far more than their size suggests to Spark. Tasks never get fewer."""
+    tasks = math.ceil(rows.count() / rows_per_task)
+    return rows.repartition(tasks, key) if tasks > rows.rdd.getNumPartitions() else rows
 
 
 def with_slice(rows: DataFrame, *order: str) -> DataFrame:

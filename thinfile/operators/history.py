@@ -130,3 +130,10 @@ def band_migration(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
     ).agg(F.count("*").alias("user_count"), F.avg(new - old).alias("avg_score_change"))
     share = F.col("user_count") / F.sum("user_count").over(Window.partitionBy("from_band"))
     return moves.select("from_band", "to_band", "user_count", share.alias("share_of_from_band"), "avg_score_change")
+
+
+def labelled_version(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """A version's `rows`, and the borrowers that it deleted, each with the `change` that its change rows record."""
+    kind = F.when(F.col("change_type") == POSTIMAGE, "update").otherwise(F.col("change_type"))
+    recorded = changes.where(F.col("change_type") != PREIMAGE).select("user_id", kind.alias("change"))
+    return recorded.join(rows, "user_id", "full").fillna({"change": "unchanged"})

@@ -18,6 +18,7 @@ BAND_COUNT_COLUMNS = {
     policy.LOWEST_BAND: "insufficient_count",
 }
 _HISTOGRAM_KEY = ("segment", "credit_score", "high_confidence")
+HISTOGRAM_SCHEMA = "segment string, credit_score int, high_confidence boolean, users bigint"
 
 
 def segment_portfolio(profiles: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.operators.frames import broadcast_if_small, distinct_rows
+from thinfile.operators.frames import broadcast_if_small
 
 # The lowest quiz score, in percent, that completes a module.
 PASS_MARK = 60
@@ -51,7 +51,7 @@ def grade_quizzes(sheets: DataFrame, modules: DataFrame) -> DataFrame:
 
     A sheet for a module that the catalogue lacks is kept, with the status `unknown_module` and no score.
     """
-    return distinct_rows(_grade(sheets, modules))
+    return _grade(sheets.dropDuplicates(["sheet_id"]), modules)
 
 
 def as_sessions(graded: DataFrame) -> DataFrame:

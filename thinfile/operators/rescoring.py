@@ -11,7 +11,6 @@ from thinfile import policy
 from thinfile.functions.buckets import lookup
 from thinfile.functions.numeric import round_to_int
 from thinfile.functions.scores import score_band, weighted_total
-from thinfile.operators.changes import DELETE, POSTIMAGE, is_new_image
 from thinfile.operators.features.literacy import per_learner, study_measures
 
 AWARENESS = policy.AWARENESS.column
@@ -97,29 +96,16 @@ def needs_lessons() -> Column:
     return F.col(AWARENESS) < LOW_AWARENESS
 
 
-def _recommendation() -> list[Column]:
+def recommend_modules(scores: DataFrame) -> DataFrame:
+    """Three lessons for every score row whose awareness is low."""
     awareness = F.col(AWARENESS)
     segment = F.coalesce(F.nullif("segment", F.lit("")), F.lit(policy.DEFAULT_SEGMENT))
     lessons = {name: ",".join(modules) for name, modules in SEGMENT_LESSONS.items()}
     gain = F.least(policy.AWARENESS.max_score - awareness, F.lit(LARGEST_PROMISED_GAIN))
-    return [
-        F.col("user_id"),
+    return scores.where(needs_lessons()).select(
+        "user_id",
         lookup(segment, lessons, ",".join(GENERAL_LESSONS)).alias("recommended_modules"),
         awareness.alias("current_awareness_score"),
         gain.alias("estimated_improvement"),
         F.when(awareness < VERY_LOW_AWARENESS, "high").otherwise("medium").alias("priority"),
-    ]
-
-
-def recommend_modules(scores: DataFrame) -> DataFrame:
-    """Three lessons for every score row whose awareness is low."""
-    return scores.where(needs_lessons()).select(*_recommendation())
-
-
-def recommendation_changes(last_score_changes: DataFrame) -> DataFrame:
-    """Change rows for the recommendation table, from each borrower's last score change.
-
-    Low awareness issues or renews a recommendation. Any other change, a delete included, withdraws it.
-    """
-    change_type = F.when(is_new_image() & needs_lessons(), POSTIMAGE).otherwise(DELETE)
-    return last_score_changes.select(*_recommendation(), change_type.alias("change_type"))
+    )

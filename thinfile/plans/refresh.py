@@ -35,7 +35,7 @@ def refresh_scores(warehouse: Warehouse, metrics: DataFrame, now: datetime | Non
     awareness = checkpoint(due.select("user_id", rescoring.awareness_score(), audit_time(now).alias("rescored_at")))
     score_tables.merge_into_components(warehouse, awareness)
     score_tables.merge_into_scores(warehouse, awareness)
-    scores = warehouse.versioned(tables.SCORES).read()
+    scores = checkpoint(warehouse.versioned(tables.SCORES).read())
     together(
         warehouse.spark,
         lambda: score_tables.publish_recommendations(warehouse, scores),

@@ -1,5 +1,7 @@
 """Write the score table, the component table and the two tables that follow from the scores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from thinfile.plans import tables
 from thinfile.sources.warehouse import Warehouse
 
 
-def store_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
-    """Overwrite the score and component tables, and return the stored scores.
+def store_scores(warehouse: Warehouse, scores: DataFrame, release: int | None = None) -> DataFrame:
+    """Overwrite the score and component tables, noting the `release` that made the scores, and return these.
 
     Scores that come from elsewhere keep their `score_timestamp` and have no `meta_probability`.
-    `refreshed` stays false until a refresh has moved the row.
+    `refreshed` stays false until a refresh has moved the row. A new timestamp alone is recorded as no change.
     """
     defaults = {"meta_probability": F.lit(None).cast("double"), "score_timestamp": audit_time()}
     complete = scores.withColumns({name: value for name, value in defaults.items() if name not in scores.columns})
@@ -32,7 +34,9 @@ def store_scores(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
             "meta_probability",
             F.lit(False).alias("refreshed"),
             "score_timestamp",
-        )
+        ),
+        ignore=["score_timestamp"],
+        origin={"release": release},
     )
     stored = table.read()
     store_components(warehouse, stored)
@@ -47,7 +51,8 @@ def store_components(warehouse: Warehouse, scores: DataFrame) -> None:
             *policy.COMPONENT_COLUMNS,
             F.col("score_timestamp").alias("component_timestamp"),
             F.lit(False).alias("refreshed"),
-        )
+        ),
+        ignore=["component_timestamp"],
     )
 
 
@@ -67,16 +72,31 @@ def merge_into_scores(warehouse: Warehouse, awareness: DataFrame) -> None:
     warehouse.versioned(tables.SCORES).update(_updates(awareness, "score_timestamp"), rescoring.rescored_columns())
 
 
-def publish_recommendations(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
+def publish_recommendations(warehouse: Warehouse, scores: DataFrame, without: Sequence[str] = ()) -> DataFrame:
     """Overwrite the recommendation table from `scores`, emptying it if nobody needs lessons.
 
     A recommendation that has not changed keeps its `generated_at`, so that nobody is sent it again.
+    The columns named in `without` are left out.
     """
     table = warehouse.versioned(tables.RECOMMENDATIONS)
-    table.overwrite(rescoring.recommend_modules(scores).withColumn("generated_at", audit_time()), ["generated_at"])
+    advice, generated_at = rescoring.recommend_modules(scores).drop(*without), audit_time()
+    columns = advice.columns
+    if table.exists():
+        earlier = table.read()
+        advice = advice.join(earlier, [name for name in columns if name in earlier.columns], "left")
+        generated_at = F.coalesce("generated_at", generated_at)
+    table.overwrite(advice.select(*columns, generated_at.alias("generated_at")))
     return table.read()
 
 
+def republish_scores(warehouse: Warehouse, scores: DataFrame, advice_without: Sequence[str] = ()) -> int:
+    """Publish `scores` with whatever columns they have, and their recommendations. Returns the score version."""
+    table = warehouse.versioned(tables.SCORES)
+    version = table.overwrite(scores, ignore=["score_timestamp"])
+    publish_recommendations(warehouse, table.read(), advice_without)
+    return version
+
+
 def publish_portfolio(warehouse: Warehouse, scores: DataFrame) -> DataFrame:
     """Overwrite the portfolio summary from `scores`."""
     return warehouse.publish(tables.PORTFOLIO, portfolio.score_portfolio(scores), "batch_timestamp")

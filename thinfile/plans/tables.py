@@ -9,12 +9,18 @@ PORTFOLIO = "score_portfolio"
 REFRESHED_ENGAGEMENT = "refreshed_engagement"
 PASSAGES = "lesson_chunks"
 QUIZ_BANK = "quiz_bank"
+QUIZ_SESSIONS = "quiz_sessions"
+
+# Partitioned by `as_of_date`.
+FEATURE_HISTORY = "feature_history"
+SCORE_HISTORY = "score_history"
 
 # Versioned tables, keyed by user.
 SCORES = "credit_scores"
 COMPONENTS = "score_components"
 RECOMMENDATIONS = "recommendations"
 VERSIONED = (SCORES, COMPONENTS, RECOMMENDATIONS)
+STUDY_TOTALS = "study_totals"
 
 
 def bronze(dataset: str) -> str:

@@ -37,10 +37,15 @@ def train_clusters(registry: ModelRegistry, features: DataFrame, k: int = 5, see
 
 def save_components(registry: ModelRegistry, labelled: DataFrame, models: ComponentModels) -> list[ModelCard]:
     """Save the five component models, recording their AUC and accuracy on the held-out borrowers."""
-    metrics = _metrics_by_model(components.component_quality(labelled, models))
+    metrics, means = together(
+        registry.spark,
+        lambda: _metrics_by_model(components.component_quality(labelled, models)),
+        lambda: components.training_means(labelled),
+    )
 
     def save(component: policy.Component) -> ModelCard:
         parameters = {"inputs": component.features, "max_score": component.max_score, **components.REGRESSION_SETTINGS}
+        parameters["training_means"] = {feature: means[feature] for feature in component.features}
         return registry.save("components", component.name, models[component], parameters, metrics.get(component.name))
 
     return side_by_side(registry.spark, save, models)
@@ -68,7 +73,8 @@ def train_meta(
     before, after = metrics.get("basic", {}), metrics.get("full", {})
     gain = None if after.get("auc") is None else round(after["auc"] - before["auc"], 4)
     for model, recorded in ((basic, before), (full, {**after, "auc_gain": gain, **importance})):
-        registry.save("meta", META_MODEL, model.trees, {"inputs": model.inputs, **asdict(boosting)}, recorded)
+        parameters = {"inputs": model.inputs, "cuts": model.cuts, **asdict(boosting)}
+        registry.save("meta", META_MODEL, model.trees, parameters, recorded)
     return basic, full
 
 
@@ -106,9 +112,10 @@ def train_and_score(
     if complete_only:
         features = components.with_complete_inputs(features)
     scorer = train_models(warehouse.models, features, boosting)
-    return score_tables.store_scores(warehouse, scorer.score(features))
+    return score_tables.store_scores(warehouse, scorer.score(features), warehouse.models.versions(RELEASE)[-1])
 
 
 def score_with_saved_models(warehouse: Warehouse, features: DataFrame, release: int | None = None) -> DataFrame:
     """Score a feature table with a saved release, the latest by default, and return the stored score table."""
-    return score_tables.store_scores(warehouse, Scorer.load(warehouse.models, release).score(features))
+    release = warehouse.models.card(RELEASE, release).model_version
+    return score_tables.store_scores(warehouse, Scorer.load(warehouse.models, release).score(features), release)

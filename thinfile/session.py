@@ -27,12 +27,14 @@ _START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-# These apply only where the cluster's own configuration says nothing.
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams keep state per borrower, which outgrows the executors' heaps.
+}
+
+# The streams keep state per borrower, which outgrows the executors' heaps.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -46,13 +48,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("thinfile").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for name, value in _SQL_DEFAULTS.items():
-        if not configured.contains(name) and name not in (settings or {}):
-            spark.conf.set(name, value)
+    apply_defaults(spark, _SQL_DEFAULTS)
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> None:
+    """Apply the settings on which neither the session nor the cluster's configuration says anything."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, for checkpoints and scratch tables.
 

@@ -27,11 +27,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has written `folder` to the end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that fit a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [match.getPath().toString() for match in file_system.globStatus(location) or []]
+
+
 def finished_versions(spark: SparkSession, folder: str, marker: str) -> list[int]:
     """The numbers n, ascending, for which `folder/v<n>/<marker>` exists."""
-    file_system, pattern = _resolve(spark, f"{folder}/v[0-9]*/{marker}")
-    matches = file_system.globStatus(pattern) or []
-    return sorted(int(match.getPath().getParent().getName()[1:]) for match in matches)
+    return sorted(int(path.split("/")[-2][1:]) for path in matching(spark, f"{folder}/v[0-9]*/{marker}"))
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:

@@ -2,11 +2,16 @@
 
 A merge writes only the rows that it changes, never the whole table, and nothing that was finished is ever
 rewritten. So earlier versions stay readable, and a job that stops half-way leaves the table as it was.
+A large table is partitioned by a hash of its key, so a merge also reads only the buckets that it touches.
 A table has one writer at a time.
 """
 
+import math
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import groupby
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,122 +19,197 @@ from pyspark.sql.types import StructType
 
 from thinfile.functions.rows import audit_time
 from thinfile.operators import changes as feed
+from thinfile.operators.frames import broadcast_if_small, union_all
+from thinfile.session import small_frame
 from thinfile.sources import files
 
+ROWS_PER_BUCKET = 100_000
 
-class VersionFolders:
-    """Parquet folders `v0`, `v1`, ... of one schema. They are never listed, as a stream makes very many."""
+_NOTE = "_version.json"
+_BUCKET = "key_bucket"
+_FEED_TYPES = ("string", "bigint", "timestamp_ntz")
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._schema: StructType | None = None
-        self.path = path
-
-    def has(self, version: int) -> bool:
-        """Whether a version was written to the end."""
-        return files.exists(self._spark, f"{self.path}/v{version}/{files.SUCCESS_MARKER}")
-
-    def newest_up_to(self, version: int) -> int | None:
-        """The newest finished version that is not after `version`."""
-        return next(filter(self.has, range(version, -1, -1)), None)
 
-    def write(self, version: int, rows: DataFrame) -> None:
-        """Write a version, replacing whatever an interrupted attempt left of it."""
-        rows.write.parquet(f"{self.path}/v{version}", mode="overwrite")
-        self._schema = rows.schema
+@dataclass(frozen=True)
+class Version:
+    """The note that is written last into a version's folder, and makes it count."""
 
-    def read(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of all the given versions."""
-        if self._schema is None:
-            self._schema = self._spark.read.parquet(f"{self.path}/v{max(versions, default=0)}").schema
-        return self._spark.read.schema(self._schema).parquet(*(f"{self.path}/v{version}" for version in versions))
+    number: int
+    columns: dict[str, Any]  # the table's schema, as JSON
+    buckets: int
+    snapshot: int  # the version whose whole table the later changes apply to
+    overwrite: int  # the last version that replaced the whole table
+    origin: Mapping[str, Any] | None  # what the writer said about where the rows came from
 
 
 class VersionedTable:
     """A table with one row per `key`. Key columns must not be null.
 
     Every `snapshot_every` versions the whole table is saved too, so a read never replays more than that
-    many versions. The first version fixes the columns.
+    many versions. Each snapshot sets the number of buckets anew, and each overwrite the columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        snapshot_every: int = 20,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
+    ):
         self.path = path
         self.key = list(key)
+        self._spark = spark
         self._snapshot_every = snapshot_every
-        self._changes = VersionFolders(spark, f"{path}/changes")
-        self._snapshots = VersionFolders(spark, f"{path}/snapshots")
+        self._rows_per_bucket = rows_per_bucket
 
     def latest_version(self) -> int | None:
         """The newest version, or None if nothing was ever committed."""
         # Versions have no gaps, so the first unused number is found by doubling and bisecting.
         beyond = 1
-        while self._changes.has(beyond):
+        while self._has(beyond):
             beyond *= 2
-        count = bisect_left(range(beyond), True, key=lambda version: not self._changes.has(version))
+        count = bisect_left(range(beyond), True, key=lambda version: not self._has(version))
         return count - 1 if count else None
 
     def exists(self) -> bool:
         """Whether the table has a version."""
-        return self._changes.has(0)
+        return self._has(0)
+
+    def describe(self, version: int | None = None) -> Version:
+        """What is known about `version`, the latest by default."""
+        latest = self.latest_version()
+        if latest is None:
+            raise FileNotFoundError(f"{self.path} has no versions")
+        if version is not None and not 0 <= version <= latest:
+            raise ValueError(f"{self.path} has versions 0 to {latest}, not {version}")
+        return self._note(latest if version is None else version)
 
     def changes(self, since: int = 0, until: int | None = None) -> DataFrame:
-        """The change rows of the versions from `since` to `until`, the latest by default."""
-        return self._changes.read(range(since, self._resolve(until) + 1))
+        """The change rows of the versions from `since` to `until`, the latest by default.
+
+        A column is null in the versions that lack it.
+        """
+        last = self.describe(until)
+        parts = [self._scan([], last, with_feed=True)]
+        for _, alike in groupby(map(self._note, range(since, last.number + 1)), lambda version: version.columns):
+            versions = list(alike)
+            parts.append(self._scan([self._folder(it.number) for it in versions], versions[0], with_feed=True))
+        return union_all(parts, fill_missing=True)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at `version`, the latest by default."""
-        version = self._resolve(version)
-        start = self._last_snapshot(version)
-        base = self._snapshots.read([start]) if start else self._changes.read([0]).where(feed.is_new_image())
-        rows = base.drop(*feed.FEED_COLUMNS)
-        if start == version:
-            return rows
-        return feed.apply_changes(rows, self._changes.read(range(start + 1, version + 1)), self.key)
-
-    def commit(self, changes: DataFrame) -> int:
+        return self._read(self.describe(version))
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of only those buckets in which any of `keys` would lie."""
+        current = self.describe()
+        if current.buckets == 1:
+            return self._read(current)
+        return self._read(current, {row[0] for row in keys.select(self._bucket(current)).distinct().collect()})
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows that have one of `keys`."""
+        keys = keys.select(*self.key)
+        return self.read_around(keys).join(broadcast_if_small(keys), self.key, "left_semi")
+
+    def commit(self, changes: DataFrame, origin: Mapping[str, Any] | None = None) -> int:
         """Store rows tagged with a `change_type` as the next version, and return its number.
 
         They may hold one change per key, where an update's two images are one change.
         """
-        latest = self.latest_version()
-        version = 0 if latest is None else latest + 1
-        stamps = {"commit_version": F.lit(version).cast("bigint"), "commit_timestamp": audit_time()}
-        self._changes.write(version, changes.withColumns(stamps))
-        if version - self._last_snapshot(version) >= self._snapshot_every:
-            self._snapshots.write(version, self.read(version))
-        return version
-
-    def overwrite(self, rows: DataFrame, ignore: Sequence[str] = ()) -> int:
-        """Make `rows` the whole table, recording how they differ from the version before.
-
-        A row that differs only in the columns to `ignore` stays as it was.
+        if self.exists():
+            latest = self.describe()
+            version = replace(latest, number=latest.number + 1, origin=origin)
+        else:
+            version = Version(0, changes.drop(*feed.FEED_COLUMNS).schema.jsonValue(), 1, 0, 0, origin)
+        self._write_changes(changes, version)
+        if version.number - version.snapshot >= self._snapshot_every:
+            rows = self._read(version)
+            version = replace(version, snapshot=version.number, buckets=self._buckets_for(rows))
+            self._write(rows, self._folder(version.number, "snapshots"), version)
+        return self._finish(version)
+
+    def overwrite(self, rows: DataFrame, ignore: Sequence[str] = (), origin: Mapping[str, Any] | None = None) -> int:
+        """Make `rows` the whole table, columns included, recording how they differ from the version before.
+
+        Only columns that both versions have are compared, and not those to `ignore`, such as audit times.
         """
-        if not self.exists():
-            return self.commit(rows.withColumn("change_type", F.lit(feed.INSERT)))
-        version = self.commit(feed.change_feed(self.read(), rows, self.key, ignore))
-        if not self._snapshots.has(version):
-            self._snapshots.write(version, self.read(version))
-        return version
+        latest = self.latest_version()
+        number = 0 if latest is None else latest + 1
+        version = Version(number, rows.schema.jsonValue(), self._buckets_for(rows), number, number, origin)
+        if latest is None:
+            changes = rows.withColumn("change_type", F.lit(feed.INSERT))
+        else:
+            self._write(rows, self._folder(number, "snapshots"), version)
+            changes = feed.change_feed(self.read(latest), self._read(version), self.key, ignore)
+        self._write_changes(changes, version)
+        return self._finish(version)
 
     def update(self, updates: DataFrame, derive: Mapping[str, Column] | None = None) -> int:
         """Give matched rows the columns that `updates` has, and recompute those in `derive` from them.
 
         Nothing is inserted or deleted, and updates that hold a key twice are refused.
         """
-        return self.commit(feed.matched_updates(self.read(), updates, self.key, derive))
+        return self.commit(feed.matched_updates(self.read_around(updates), updates, self.key, derive))
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame, ignore: Sequence[str] = ()) -> int:
+        """Make `rows` all that the table holds for `keys`. One that differs only in the columns to `ignore` stays."""
+        if not self.exists():
+            return self.overwrite(rows)
+        return self.commit(feed.change_feed(self.look_up(keys), rows, self.key, ignore))
 
     def upsert(self, rows: DataFrame) -> int:
         """Add or replace whole rows without reading the table, so no preimages are recorded."""
-        return self.commit(rows.withColumn("change_type", F.lit(feed.POSTIMAGE)))
-
-    def _last_snapshot(self, version: int) -> int:
-        """The version from which to replay. The changes of version 0 are a whole table too."""
-        return self._snapshots.newest_up_to(version) or 0
-
-    def _resolve(self, version: int | None) -> int:
-        latest = self.latest_version()
-        if latest is None:
-            raise FileNotFoundError(f"{self.path} has no versions")
-        if version is not None and not 0 <= version <= latest:
-            raise ValueError(f"{self.path} has versions 0 to {latest}, not {version}")
-        return latest if version is None else version
+        return self.commit(feed.as_upserts(rows))
+
+    def _folder(self, version: int, kind: str = "changes") -> str:
+        """The changes of version 0 are a whole table, and so serve as its snapshot too."""
+        return f"{self.path}/{kind if version else 'changes'}/v{version}"
+
+    def _has(self, version: int) -> bool:
+        return files.exists(self._spark, f"{self._folder(version)}/{_NOTE}")
+
+    def _note(self, version: int) -> Version:
+        return Version(**files.read_json(self._spark, f"{self._folder(version)}/{_NOTE}"))
+
+    def _finish(self, version: Version) -> int:
+        files.write_json(self._spark, f"{self._folder(version.number)}/{_NOTE}", asdict(version))
+        return version.number
+
+    def _buckets_for(self, rows: DataFrame) -> int:
+        return max(math.ceil(rows.count() / self._rows_per_bucket), 1)
+
+    def _bucket(self, version: Version) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(name).cast("string") for name in self.key)), F.lit(version.buckets))
+
+    def _write_changes(self, changes: DataFrame, version: Version) -> None:
+        stamps = {"commit_version": F.lit(version.number).cast("bigint"), "commit_timestamp": audit_time()}
+        self._write(changes.withColumns(stamps), self._folder(version.number), version)
+
+    def _write(self, rows: DataFrame, folder: str, version: Version) -> None:
+        """Write a folder, replacing whatever an interrupted attempt left of it."""
+        writer = rows.write
+        if version.buckets > 1:
+            writer = rows.withColumn(_BUCKET, self._bucket(version)).repartition(_BUCKET).write.partitionBy(_BUCKET)
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+
+    def _read(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
+        def parts(folder: str) -> list[str]:
+            if buckets is None:
+                return [folder]
+            stored = files.matching(self._spark, f"{folder}/{_BUCKET}=*")
+            return [path for path in stored if int(path.rpartition("=")[2]) in buckets]
+
+        rows = self._scan(parts(self._folder(version.snapshot, "snapshots")), version, with_feed=not version.snapshot)
+        if not version.snapshot:
+            rows = rows.where(feed.is_new_image()).drop(*feed.FEED_COLUMNS)
+        later = [path for it in range(version.snapshot + 1, version.number + 1) for path in parts(self._folder(it))]
+        return feed.apply_changes(rows, self._scan(later, version, with_feed=True), self.key) if later else rows
+
+    def _scan(self, folders: Sequence[str], version: Version, with_feed: bool) -> DataFrame:
+        feed_columns = map(" ".join, zip(feed.FEED_COLUMNS, _FEED_TYPES, strict=True)) if with_feed else ()
+        schema = ", ".join([StructType.fromJson(version.columns).toNullable().toDDL(), *feed_columns])
+        if not folders:
+            return small_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)

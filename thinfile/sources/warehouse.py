@@ -4,12 +4,13 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thinfile.functions.rows import audit_time
 from thinfile.session import scratch_folder
 from thinfile.sources import files
 from thinfile.sources.registry import ModelRegistry
-from thinfile.sources.versioned import VersionedTable
+from thinfile.sources.versioned import ROWS_PER_BUCKET, VersionedTable
 
 
 class Warehouse:
@@ -25,12 +26,13 @@ class Warehouse:
         location: str | None = None,
         database: str | None = None,
         table_format: str = "parquet",
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         self.spark = spark
         self.location = files.absolute(spark, location or scratch_folder(spark))
         self.database = database or f"thinfile_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self.table_format = table_format
-        self._versioned: dict[str, VersionedTable] = {}
+        self.rows_per_bucket = rows_per_bucket
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""
@@ -38,7 +40,7 @@ class Warehouse:
 
     def exists(self, name: str) -> bool:
         """Whether the table was written to the end."""
-        return files.exists(self.spark, self.path(name, files.SUCCESS_MARKER))
+        return files.is_finished(self.spark, self.path(name))
 
     def publish(self, name: str, rows: DataFrame, stamp: str | None = None) -> DataFrame:
         """Replace the table's rows and schema, and return the stored table.
@@ -50,6 +52,12 @@ class Warehouse:
         stamped.write.saveAsTable(table, self.table_format, mode="overwrite", path=self.path(name))
         return self._current(table)
 
+    def replace_partitions(self, name: str, rows: DataFrame, column: str, values: Sequence) -> DataFrame:
+        """Store `rows` as the partitions for `values` of a table that is partitioned by `column`, and return those."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(name), self.table_format, mode="overwrite", partitionBy=column)
+        return self.spark.read.load(self.path(name), self.table_format, rows.schema).where(F.col(column).isin(*values))
+
     def read(self, name: str) -> DataFrame:
         """The stored table of that name."""
         if not self.exists(name):
@@ -70,7 +78,7 @@ class Warehouse:
 
     def versioned(self, name: str, key: Sequence[str] = ("user_id",)) -> VersionedTable:
         """A table that is changed row by row and keeps its earlier versions."""
-        return self._versioned.setdefault(name, VersionedTable(self.spark, self.path(name), key))
+        return VersionedTable(self.spark, self.path(name), key, rows_per_bucket=self.rows_per_bucket)
 
     @property
     def models(self) -> ModelRegistry:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep stored tables current.
 
 Each job keeps what it has seen in Spark's state store and, after every batch, writes the current values of
-only the keys that the batch touched. Values, unlike increments, can be written twice without harm, so a
-batch that is replayed after a stop changes nothing. There are no watermarks: a row counts however late it is.
+only the keys that the batch touched. A batch that is replayed after a stop is either recognised, or
+finds nothing left to change, so no change is recorded twice. There are no watermarks: late rows count too.
 
 Every job takes a streaming DataFrame and returns the started query. It ends once the available input is
 done, unless an `interval` such as "5 minutes" keeps it running.

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.operators import assistant, cleaning
+from thinfile.operators.changes import as_upserts
 from thinfile.operators.features.literacy import engagement_metrics
 from thinfile.operators.features.transactions import monthly_cashflow
-from thinfile.operators.frames import distinct_rows
 from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
-from thinfile.streaming.runner import start_updates
+from thinfile.streaming.runner import start_commits
 
 
 def engagement_table(warehouse: Warehouse) -> VersionedTable:
@@ -31,20 +31,20 @@ def intent_table(warehouse: Warehouse) -> VersionedTable:
 def stream_engagement_metrics(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each learner's engagement metrics current as raw lesson sessions arrive."""
     metrics = engagement_metrics(cleaning.clean_literacy(sessions))
-    return start_updates(metrics, warehouse, "engagement_metrics", engagement_table(warehouse).upsert, interval)
+    return start_commits(as_upserts(metrics), warehouse, "engagement_metrics", engagement_table(warehouse), interval)
 
 
 def stream_monthly_cashflow(payments: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each borrower's cash flow per calendar month current. A payment without a time has no month."""
     dated = cleaning.clean_transactions(payments).where(F.col("timestamp").isNotNull())
     months = monthly_cashflow(dated, year_aware=True)
-    return start_updates(months, warehouse, "monthly_cashflow", cashflow_table(warehouse).upsert, interval)
+    return start_commits(as_upserts(months), warehouse, "monthly_cashflow", cashflow_table(warehouse), interval)
 
 
 def stream_intent_counts(utterances: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Count messages per day, language and intent. The state holds every id, so a late copy never counts."""
     table = intent_table(warehouse)
     routed = assistant.with_routing(utterances).withColumn("received_date", F.col("received_at").cast("date"))
-    messages = distinct_rows(routed.select("utterance_id", *table.key))
+    messages = routed.select("utterance_id", *table.key).dropDuplicates(["utterance_id"])
     counts = messages.groupBy(*table.key).agg(F.count("*").alias("message_count"))
-    return start_updates(counts, warehouse, "intent_counts", table.upsert, interval)
+    return start_commits(as_upserts(counts), warehouse, "intent_counts", table, interval)

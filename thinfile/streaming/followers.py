@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 
 from thinfile.functions.rows import audit_time
 from thinfile.operators import portfolio, rescoring
+from thinfile.operators.changes import is_new_image
 from thinfile.plans import tables
-from thinfile.sources.versioned import VersionedTable, VersionFolders
+from thinfile.session import checkpoint
+from thinfile.sources import files
+from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
 
 
 def update_recommendations(warehouse: Warehouse, last_score_changes: DataFrame) -> None:
-    """Issue, renew or withdraw the recommendation of each borrower whose score changed."""
-    changes = rescoring.recommendation_changes(last_score_changes).withColumn("generated_at", audit_time())
-    warehouse.versioned(tables.RECOMMENDATIONS).commit(changes)
+    """Issue, renew or withdraw the recommendation of each borrower whose score changed.
+
+    One that is still the same keeps its `generated_at` and records no change, so seeing changes twice does no harm.
+    """
+    changed = checkpoint(last_score_changes)
+    advice = rescoring.recommend_modules(changed.where(is_new_image())).withColumn("generated_at", audit_time())
+    warehouse.versioned(tables.RECOMMENDATIONS).replace_rows(changed, advice, ignore=["generated_at"])
 
 
 def catch_up_portfolio(
@@ -26,14 +33,18 @@ def catch_up_portfolio(
     exactly once, whoever wrote it and wherever an earlier attempt stopped. `on_changes` is given the same
     changes first, and so sees each at least once.
     """
-    histograms = VersionFolders(warehouse.spark, f"{scores.path}/histograms")
-    latest = scores.latest_version()
-    counted = histograms.newest_up_to(latest)
+    spark, latest = warehouse.spark, scores.latest_version()
+    histograms = spark.read.schema(portfolio.HISTOGRAM_SCHEMA)
+
+    def folder(version: int) -> str:
+        return f"{scores.path}/histograms/v{version}"
+
+    counted = next((version for version in range(latest, -1, -1) if files.is_finished(spark, folder(version))), None)
     if counted != latest:
         changes = scores.changes(0 if counted is None else counted + 1, latest)
         if on_changes is not None:
             on_changes(changes)
-        earlier = None if counted is None else histograms.read([counted])
-        histograms.write(latest, portfolio.score_histogram(changes, earlier))
-    summary = portfolio.portfolio_from_histogram(histograms.read([latest]))
+        earlier = None if counted is None else histograms.parquet(folder(counted))
+        portfolio.score_histogram(changes, earlier).write.parquet(folder(latest), mode="overwrite")
+    summary = portfolio.portfolio_from_histogram(histograms.parquet(folder(latest)))
     warehouse.publish(tables.PORTFOLIO, summary, "batch_timestamp")

@@ -18,7 +18,8 @@ def stream_quiz_grading(
 ) -> StreamingQuery:
     """Append one lesson session for each sheet of a module in `modules`, however often the sheet arrives.
 
-    The sessions have the columns of uploaded ones, so `stream_rescore` can read a union of both.
+    The sessions have the columns of uploaded ones, so they can be loaded like these. To rescore their learners at
+    once, use `stream_quiz_to_score` instead.
     """
     sessions = quizzes.as_sessions(quizzes.grade_quizzes(sheets, modules))
     writer = sessions.writeStream.format("parquet").option("path", graded_sessions_path(warehouse))

@@ -1,18 +1,21 @@
-"""Rescore borrowers as their lesson sessions arrive."""
+"""Rescore borrowers as their lesson sessions or quiz sheets arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from thinfile.functions.rows import audit_time
-from thinfile.operators.changes import last_changes
+from thinfile.operators import quizzes
+from thinfile.operators.changes import as_upserts, last_changes
 from thinfile.operators.cleaning import clean_literacy
-from thinfile.operators.features.literacy import per_learner, study_measures
-from thinfile.operators.rescoring import awareness_score
+from thinfile.operators.features.literacy import per_learner, study_measures, study_totals
+from thinfile.operators.rescoring import AWARENESS, awareness_score
 from thinfile.plans import score_tables, tables
 from thinfile.session import checkpoint, together
+from thinfile.sources import files
 from thinfile.sources.warehouse import Warehouse
 from thinfile.streaming.followers import catch_up_portfolio, update_recommendations
-from thinfile.streaming.runner import start_updates
+from thinfile.streaming.runner import Origin, discard, start_updates, was_committed
 
 
 def stream_rescore(sessions: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -22,20 +25,87 @@ def stream_rescore(sessions: DataFrame, warehouse: Warehouse, interval: str | No
     state is a handful of sums per learner. `rescored_at` is the time that Spark logs for the batch, so a
     replayed batch has the very same rows, and its merges find nothing to change.
     """
-    scores = warehouse.versioned(tables.SCORES)
-    if not scores.exists():
-        raise FileNotFoundError(f"{warehouse.location} has no scores to keep current")
+    _require_scores(warehouse)
     awareness = per_learner(clean_literacy(sessions), **study_measures()).select(
         "user_id", awareness_score(), audit_time().alias("rescored_at")
     )
+    return start_updates(awareness, warehouse, "rescore", lambda batch, _: _merge(warehouse, batch), interval)
+
+
+def stream_quiz_to_score(
+    sheets: DataFrame, warehouse: Warehouse, interval: str | None = None, *, modules: DataFrame, history: DataFrame
+) -> StreamingQuery:
+    """The live loop: grade each sheet once, store it as a lesson session, and rescore its learner.
+
+    The warehouse must hold scores already. Its first run sums up the raw sessions in `history` per learner. Each batch
+    then adds its sheets to the sums of their learners, and merges these learners as `stream_rescore` does. The state
+    holds every sheet id, so a sheet that returns is not graded again, even under a changed answer key.
+    """
+    _require_scores(warehouse)
+    spark, totals = warehouse.spark, warehouse.versioned(tables.STUDY_TOTALS)
+    if not totals.exists():
+        totals.overwrite(_totals(history, are_sheets=False))
+
+    def learn(batch: DataFrame, origin: Origin) -> None:
+        folder = warehouse.path(tables.QUIZ_SESSIONS, *(f"{name}={value}" for name, value in origin.items()))
+        if files.is_finished(spark, folder):
+            discard(batch)
+        else:
+            batch.write.parquet(folder, mode="overwrite")
+        if not was_committed(totals, origin):
+            added = checkpoint(_totals(spark.read.schema(batch.schema).parquet(folder), are_sheets=True))
+            earlier = totals.look_up(added)
+            sums = {name: F.sum(name) for name in added.columns[1:]}
+            totals.commit(as_upserts(per_learner(earlier.unionByName(added), **sums)), origin)
+        learners = totals.changes(since=totals.latest_version())
+        measured = learners.withColumns(study_measures({name: F.col(name) for name in study_totals()}))
+        _merge(warehouse, measured.select("user_id", awareness_score(), F.col("commit_timestamp").alias("rescored_at")))
+
+    sessions = quizzes.as_sessions(quizzes.grade_quizzes(sheets, modules))
+    return start_updates(sessions, warehouse, "quiz_to_score", learn, interval)
 
-    def merge(batch: DataFrame) -> None:
-        batch = checkpoint(batch)
-        together(
-            warehouse.spark,
-            lambda: score_tables.merge_into_components(warehouse, batch),
-            lambda: score_tables.merge_into_scores(warehouse, batch),
+
+def quiz_effects(warehouse: Warehouse) -> DataFrame:
+    """For each scored learner whose sheets the live loop has graded, how the score moved since it was published."""
+    scores = warehouse.versioned(tables.SCORES)
+    published = scores.read(scores.describe().overwrite).select("user_id", F.col("credit_score").alias("old_score"))
+    learners = warehouse.versioned(tables.STUDY_TOTALS).read().where("sheets_graded > 0")
+    return (
+        learners.join(published, "user_id")
+        .join(scores.read(), "user_id")
+        .select(
+            "user_id",
+            "sheets_graded",
+            "sheets_passed",
+            "old_score",
+            F.col(AWARENESS).alias("new_awareness_score"),
+            F.col("credit_score").alias("new_score"),
+            (F.col("credit_score") - F.col("old_score")).alias("score_change"),
+            "score_band",
         )
-        catch_up_portfolio(warehouse, scores, lambda changes: update_recommendations(warehouse, last_changes(changes)))
+    )
+
+
+def _require_scores(warehouse: Warehouse) -> None:
+    if not warehouse.versioned(tables.SCORES).exists():
+        raise FileNotFoundError(f"{warehouse.location} has no scores to keep current")
+
 
-    return start_updates(awareness, warehouse, "rescore", merge, interval)
+def _totals(sessions: DataFrame, are_sheets: bool) -> DataFrame:
+    return per_learner(
+        clean_literacy(sessions),
+        **study_totals(),
+        sheets_graded=F.count_if(F.lit(are_sheets)),
+        sheets_passed=F.count_if(F.col("completion_flag") & are_sheets),
+    )
+
+
+def _merge(warehouse: Warehouse, awareness: DataFrame) -> None:
+    awareness = checkpoint(awareness)
+    together(
+        warehouse.spark,
+        lambda: score_tables.merge_into_components(warehouse, awareness),
+        lambda: score_tables.merge_into_scores(warehouse, awareness),
+    )
+    scores = warehouse.versioned(tables.SCORES)
+    catch_up_portfolio(warehouse, scores, lambda changes: update_recommendations(warehouse, last_changes(changes)))

@@ -1,30 +1,73 @@
 """Start a stream towards a warehouse."""
 
 from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from thinfile.session import STATE_DEFAULTS, apply_defaults
+from thinfile.sources import files
+from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
 
+# Names one batch of one stream, and is the same when that batch is replayed.
+Origin = dict[str, Any]
+
 
 def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, interval: str | None = None) -> StreamingQuery:
-    """Start or resume a stream, keeping its progress in the warehouse under `name`."""
+    """Start or resume a stream, keeping its progress in the warehouse under `name`.
+
+    Unless the session says otherwise, the state is kept in RocksDB instead of on the executors' heaps.
+    """
+    apply_defaults(warehouse.spark, STATE_DEFAULTS)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", warehouse.path("stream_progress", name)).trigger(**trigger).start()
+    return writer.option("checkpointLocation", _progress(warehouse, name)).trigger(**trigger).start()
 
 
 def start_updates(
     updates: DataFrame,
     warehouse: Warehouse,
     name: str,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[DataFrame, Origin], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Hand each batch's updated rows to `apply_batch`.
+    """Hand each batch's updated rows, and its origin, to `apply_batch`.
 
     Spark saves the state as the batch is read, so `apply_batch` must read all of it exactly once. One that
     does more than write the rows starts with a checkpoint.
     """
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda batch, _batch_id: apply_batch(batch))
-    return start(writer, warehouse, name, interval)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stream = files.read_json(warehouse.spark, f"{_progress(warehouse, name)}/metadata")["id"]
+        apply_batch(batch, {"stream": stream, "batch": batch_id})
+
+    return start(updates.writeStream.outputMode("update").foreachBatch(run), warehouse, name, interval)
+
+
+def start_commits(
+    changes: DataFrame, warehouse: Warehouse, name: str, table: VersionedTable, interval: str | None = None
+) -> StreamingQuery:
+    """Commit each batch's change rows to `table`, once even if the batch is replayed."""
+
+    def commit(batch: DataFrame, origin: Origin) -> None:
+        if was_committed(table, origin):
+            discard(batch)
+        else:
+            table.commit(batch, origin)
+
+    return start_updates(changes, warehouse, name, commit, interval)
+
+
+def was_committed(table: VersionedTable, origin: Origin) -> bool:
+    """Whether the table has this batch already. Only a stream's last batch is ever replayed."""
+    return table.exists() and table.describe().origin == origin
+
+
+def discard(batch: DataFrame) -> None:
+    """Read a batch only so that Spark saves its state."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
+def _progress(warehouse: Warehouse, name: str) -> str:
+    return warehouse.path("stream_progress", name)

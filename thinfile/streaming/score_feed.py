@@ -4,20 +4,17 @@ The state is each borrower's last change, deletes included. A late or replayed r
 neither overwrite a newer score nor bring back a borrower who was deleted.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from thinfile.operators.changes import change_feed, is_new_image, last_changes
-from thinfile.operators.frames import broadcast_if_small
+from thinfile.operators.changes import is_new_image, last_changes
 from thinfile.operators.history import SCORE_VALUES
 from thinfile.operators.rescoring import AWARENESS
 from thinfile.session import checkpoint
 from thinfile.sources.versioned import VersionedTable
 from thinfile.sources.warehouse import Warehouse
 from thinfile.streaming.followers import catch_up_portfolio, update_recommendations
-from thinfile.streaming.runner import start_updates
+from thinfile.streaming.runner import Origin, start_commits, start_updates
 
 
 def _last_values(feed: DataFrame, *columns: str) -> DataFrame:
@@ -32,13 +29,16 @@ def score_copy(warehouse: Warehouse) -> VersionedTable:
 def stream_score_table(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep a copy of the score table by applying its feed as upserts and deletes."""
     latest = _last_values(feed, *SCORE_VALUES).withColumnRenamed("commit_version", "source_version")
-    return start_updates(latest, warehouse, "score_table", score_copy(warehouse).commit, interval)
+    return start_commits(latest, warehouse, "score_table", score_copy(warehouse), interval)
 
 
 def stream_recommendations(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Issue lesson recommendations as scores change, and withdraw them when a borrower improves or leaves."""
-    latest = _last_values(feed, AWARENESS, "segment")
-    return start_updates(latest, warehouse, "recommendations", partial(update_recommendations, warehouse), interval)
+
+    def advise(batch: DataFrame, _: Origin) -> None:
+        update_recommendations(warehouse, batch)
+
+    return start_updates(_last_values(feed, AWARENESS, "segment"), warehouse, "recommendations", advise, interval)
 
 
 def stream_score_portfolio(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -50,14 +50,9 @@ def stream_score_portfolio(feed: DataFrame, warehouse: Warehouse, interval: str
     counted = warehouse.versioned("portfolio_members")
     values = ("segment", "credit_score", "data_completeness")
 
-    def recount(batch: DataFrame) -> None:
+    def recount(batch: DataFrame, _: Origin) -> None:
         batch = checkpoint(batch)
-        current = batch.where(is_new_image()).select("user_id", *values)
-        if counted.exists():
-            touched = broadcast_if_small(batch.select("user_id"))
-            counted.commit(change_feed(counted.read().join(touched, "user_id", "left_semi"), current))
-        else:
-            counted.overwrite(current)
+        counted.replace_rows(batch, batch.where(is_new_image()).select("user_id", *values))
         catch_up_portfolio(warehouse, counted)
 
     return start_updates(_last_values(feed, *values), warehouse, "score_portfolio", recount, interval)
