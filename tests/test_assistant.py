@@ -1,16 +1,16 @@
-"""All messages and recordings here are made up for the tests."""
+"""All messages here are made up for the tests."""
 
 import random
 
 import pytest
 
 from tests.building import table, varying
-from tests.comparing import by_key, column
+from tests.comparing import assert_same_rows, by_key, column
 from thinfile.models import language
-from thinfile.operators import assistant, translation
+from thinfile.operators import assistant
+from thinfile.operators.catalogue import lesson_chunks
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
 from thinfile.plans import conversations
-from thinfile.sources.folder import read_recordings
 
 
 def messages(spark, **columns):
@@ -83,6 +83,15 @@ def test_languages_that_share_a_script_are_told_apart_despite_wrong_tags(spark):
     assert [tuple(found[number])[2:] for number in (-1, -2)] == [(None, "en")] * 2
 
 
+def test_junk_tags_change_nothing_that_a_real_language_has_learned(spark):
+    real = {"text": ["my score please", "मेरा स्कोर"], "language_code": ["en", "hi"]}
+    junk = {"text": ["score"] * 400, "language_code": [f"tag {number}" for number in range(400)]}
+    clean = language.LanguageDetector.fit(messages(spark, **real)).weights
+    dirty = language.LanguageDetector.fit(messages(spark, **{name: real[name] + junk[name] for name in real})).weights
+    assert_same_rows(dirty.where("tag IN ('en', 'hi')"), clean)
+    assert dirty.select("tag").distinct().count() == 402
+
+
 def test_without_tagged_messages_no_language_is_detected(spark):
     assert tuple(language.detect_language(messages(spark, text=["hello"])).first())[2:] == (None, "en")
 
@@ -100,57 +109,39 @@ def test_the_phrasebook_covers_every_reply_topic_and_language():
         assert set(LOCAL_TOPICS[code]) == topics
 
 
-def test_each_message_is_translated_by_the_cheapest_source_and_the_model_is_asked_once(spark):
+def test_each_message_gets_the_first_translation_known_and_a_reply_in_its_language(spark):
     rows = messages(
         spark,
-        text=["ऋण सिखाओ", "ऋण  सिखाओ?", "my score", "मदद", "मदद", None],
-        english_text=["teach loans", None, None, None, None, None],
-        language_code=["hi", "hi", "en", "mr", "mr", "hi"],
+        text=["ऋण सिखाओ", "ऋण  सिखाओ?", "my score", "मदद", None],
+        english_text=["teach loans", None, None, None, None],
+        language_code=["hi", None, "en", "mr", "hi"],
     )
-    asked = spark.sparkContext.accumulator(0)
-
-    def load_translator():
-        def translate(requests):
-            asked.add(len(requests))
-            return "help from " + requests["source_language"]
-
-        return translate
-
-    memory = translation.translation_memory(rows)
-    served = sorted(translation.translate_and_reply(rows, memory, load_translator).collect())
+    served = sorted(conversations.localize_replies(rows).collect())
     assert [(row["translation_source"], row["english_text"], row["intent"]) for row in served] == [
         ("supplied", "teach loans", "literacy_loans"),
         ("memory", "teach loans", "literacy_loans"),
         ("original", "my score", "score_check"),
-        ("model", "help from mr", "help"),
-        ("model", "help from mr", "help"),
+        ("untranslated", None, "unknown"),
         ("original", "", ""),
     ]
-    assert asked.value == 1
-    assert served[0]["local_reply"] == LOCAL_REPLIES["hi"]["lesson"].format(topic=LOCAL_TOPICS["hi"]["loans"])
+    assert served[1]["local_reply"] == LOCAL_REPLIES["hi"]["lesson"].format(topic=LOCAL_TOPICS["hi"]["loans"])
     assert served[2]["local_reply"] == served[2]["reply"]
-
-    unaided = sorted(translation.translate_and_reply(rows, memory).collect())[3]
-    assert (unaided["translation_source"], unaided["english_text"]) == ("untranslated", "मदद")
-    assert unaided["local_reply"] == LOCAL_REPLIES["mr"]["fallback"]
+    assert served[3]["local_reply"] == LOCAL_REPLIES["mr"]["fallback"]
 
 
-def test_recordings_are_answered_in_speech(spark, tmp_path):
-    def load_transcriber():
-        return lambda requests: [audio.decode() for audio in requests["audio"]]
-
-    def load_speaker():
-        return lambda requests: [f"{row.language}:{row.text}".encode() for row in requests.itertuples()]
-
-    for name, audio in {"1": "मेरा स्कोर".encode(), "2": b"help please", "3": b"\xff\xfe"}.items():
-        (tmp_path / f"{name}.wav").write_bytes(audio)
-    history = messages(
-        spark, text=["मेरा स्कोर", "please help"], english_text=["my score", None], language_code=["hi", "en"]
+def test_messages_are_answered_from_the_senders_own_score_or_from_a_lesson(spark):
+    rows = messages(
+        spark,
+        text=["my score", "why is my score low", "my score", "my score", "teach me", "teach me", "help"],
+        user_id=["u", "u", "U", None, None, "u", "u"],
+        embedding=[None, None, None, None, [1.0], [0.0], [1.0]],
     )
-    recordings = read_recordings(spark, str(tmp_path))
-    replies = conversations.answer_recordings(recordings, history, load_transcriber, load_speaker)
-    assert [audio.decode() for audio in column(replies, "reply_audio", order="utterance_id")] == [
-        f"hi:{LOCAL_REPLIES['hi']['score_check']}",
-        f"en:{assistant.REPLIES['help']}",
-        f"en:{assistant.REPLIES[assistant.NO_INPUT]}",
-    ]
+    modules = table(spark, "lesson_modules", [{"chunks": [{"text": "Save.", "embedding": [1.0]}]}])
+    answered = conversations.answer_messages(rows, table(spark, "issued_scores", [{}]), lesson_chunks(modules), 1)
+    answered = sorted(answered.collect())
+    own, standard = ("score", 600, "Fair", "financial_awareness", None), ("standard", None, None, None, None)
+    lesson = ("lesson", None, None, None, "M_chunk_00")
+    assert [row[4:9] for row in answered] == [own, own, standard, standard, lesson, standard, standard]
+    assert answered[0]["reply"] == "Your credit score is 600 (Fair)."
+    assert "600" in answered[1]["reply"] and "financial awareness" in answered[1]["reply"]
+    assert answered[2]["reply"] == assistant.REPLIES["score_check"] and "Save." in answered[4]["reply"]

@@ -1,11 +1,13 @@
 import json
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.building import table, varying
 from tests.comparing import assert_same_rows, by_key, column
-from thinfile.models import answers, embedding
+from thinfile.models import answers, embedding, word_search
 from thinfile.operators import catalogue, quizzes, tutoring
 
 # Lesson texts and questions here are made up for the tests.
@@ -81,28 +83,12 @@ def test_extractive_answers(questions, chunks):
     assert tuple(found[3])[1:] == ([], None, None, tutoring.NO_ANSWER)
 
 
-def test_without_a_generator_the_likeliest_sentences_and_a_piece_of_advice_make_the_answer(questions, chunks):
-    written = by_key(answers.generate_answers(questions, chunks, dimension=2), "utterance_id")
+def test_the_likeliest_sentences_and_a_piece_of_advice_make_the_answer(questions, chunks):
+    written = by_key(answers.compose_answers(questions, chunks, dimension=2), "utterance_id")
     body, tip = written[1]["answer"].split(tutoring.ANSWER_TIP)
     assert body == "Interest is the price of a loan. A loan has a tenure."
     assert tip == "Compare the interest of two lenders."
     assert written[2]["answer"].startswith("A budget lists spending. Savings cover bad months.")
-    assert {row["written_by"] for row in written.values()} == {"lesson_sentences"}
-
-
-def test_a_generator_writes_the_answers_except_where_it_fails(questions, chunks):
-    def load_generator():
-        def generate(requests):
-            if requests["prompt"].str.contains("%s").any():
-                raise ValueError("a prompt that this stand-in cannot take")
-            return [f"{len(prompt)} characters" for prompt in requests["prompt"]]
-
-        return generate
-
-    written = by_key(answers.generate_answers(questions, chunks, load_generator, dimension=2), "utterance_id")
-    prompt = by_key(tutoring.build_prompts(questions, chunks, dimension=2), "utterance_id")[1]["prompt"]
-    assert (written[1]["answer"], written[1]["written_by"]) == (f"{len(prompt)} characters", "generator")
-    assert written[2]["written_by"] == "lesson_sentences"
 
 
 def test_embeddings_have_length_one_and_read_the_whole_text(spark, chunks):
@@ -122,7 +108,21 @@ def test_a_lone_text_still_gets_a_direction(spark):
     assert max(embedding.TextEncoder.fit(texts).with_vector(texts).first()["vector"]) == 1
 
 
-def test_search_by_text_finds_the_passage_that_shares_rare_words(spark, chunks):
-    requests = varying(spark, "utterances", utterance_id=[1, 2, 3], text=["teach me a budget", "explain interest", "?"])
-    found = embedding.search_by_text(requests.select("utterance_id", "text"), chunks, k=1)
-    assert column(tutoring.ranked_hits(found), "chunk_id", order="utterance_id") == ["M_chunk_02", "M_chunk_00"]
+def test_search_by_text_ranks_by_the_cosine_of_unhashed_tf_idf(spark, chunks):
+    texts = ["teach me a budget", "explain interest, INTEREST and savings", "a loan every week", "?", "unheard", None]
+    passages = [Counter(re.findall(r"\w+", text.lower())) for text in TEXTS]
+    vocabulary = Counter(word for passage in passages for word in passage)
+
+    def direction(counts: Counter) -> np.ndarray:
+        weights = np.array([counts[word] * np.log((1 + len(passages)) / held) for word, held in vocabulary.items()])
+        return weights / (np.linalg.norm(weights) or 1)
+
+    expected = []
+    for number, text in enumerate(texts):
+        asked = direction(Counter(re.findall(r"\w+", (text or "").lower())))
+        cosines = {f"M_chunk_0{place}": float(asked @ direction(passage)) for place, passage in enumerate(passages)}
+        best = sorted(filter(cosines.get, cosines), key=cosines.get, reverse=True)[:2]
+        expected += [(number, rank, chunk, cosines[chunk]) for rank, chunk in enumerate(best, 1)]
+    requests = varying(spark, "utterances", utterance_id=list(range(len(texts))), text=texts)
+    assert len(expected) == 6
+    assert_same_rows(word_search.search_by_text(requests, chunks, k=2), expected)

@@ -99,6 +99,13 @@ def test_probing_half_the_cells_finds_nearly_all_the_best_passages(result, folde
     assert (probed["similarity_score"] >= probed["utterance_id"].map(third_best) - 1e-6).sum() >= 0.9 * len(exact)
 
 
+def test_search_by_text_mostly_finds_the_module_that_the_stored_vectors_do(result, folder):
+    by_vector = run_sql(folder, lessons_sql.RETRIEVE_TOP_CHUNKS).df()
+    both = result("retrieve_by_text").query("hit_rank == 1").merge(by_vector, on=["utterance_id", "hit_rank"])
+    assert len(both) > 3000
+    assert (both["chunk_id_x"].str.split("_chunk_").str[0] == both["module_id"]).mean() >= 0.7
+
+
 def test_passages_of_one_topic_lie_closer_together(result, folder):
     passages = run_sql(folder, lessons_sql.PUBLISH_LESSON_CHUNKS).df()
     embedded = result("embed_texts").merge(passages, left_on="source_id", right_on="chunk_id").dropna(subset="vector")

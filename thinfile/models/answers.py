@@ -1,7 +1,6 @@
-"""Write a short, grounded answer with one practical tip for each lesson question.
+"""Put together a short answer with one practical tip for each lesson question.
 
-A generative model that the caller supplies writes the answer from the question's prompt. Without one, or
-where it fails, the answer is put together from the sentences of the passages found. Each sentence is then
+Nothing is generated: the answer is made of sentences from the passages found. Each sentence is
 a unigram language model, smoothed with that of the whole catalogue, and those most likely to produce the
 question are chosen (Zhai and Lafferty, 2001, "A study of smoothing methods for language models").
 """
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.text import strip, words
 from thinfile.operators import tutoring
+from thinfile.operators.assistant import english_text
 from thinfile.operators.frames import look_up
-from thinfile.operators.inference import ModelLoader, with_model_result
 from thinfile.session import checkpoint
 
 SENTENCES_PER_ANSWER = 2
@@ -75,36 +74,21 @@ def _ranked_sentences() -> Column:
     return F.sort_array(F.array_distinct(F.transform(F.flatten(F.array_compact("found.sentences")), scored)))
 
 
-def generate_answers(
-    utterances: DataFrame,
-    chunks: DataFrame,
-    generator: ModelLoader | None = None,
-    k: int = 3,
-    dimension: int = tutoring.EMBEDDING_DIMENSION,
+def compose_answers(
+    utterances: DataFrame, chunks: DataFrame, k: int = 3, dimension: int = tutoring.EMBEDDING_DIMENSION
 ) -> DataFrame:
-    """Each searchable question's `answer`, the passages it rests on, and what it was `written_by`.
-
-    The generator is asked with `prompt`, and only about questions for which passages were found.
-    """
+    """Each searchable question's `answer`, and the passages that its sentences come from."""
     questions = tutoring.searchable_questions(utterances, dimension)
     passages = checkpoint(with_sentence_models(tutoring.searchable_passages(chunks, dimension)))
     body = F.slice("ranked.text", 1, SENTENCES_PER_ANSWER)
     other_advice = F.filter("ranked", lambda sentence, rank: sentence["is_advice"] & (rank >= SENTENCES_PER_ANSWER))
     tip = F.coalesce(F.get(other_advice, 0)["text"], F.lit(GENERAL_TIP))
     composed = F.when(F.size("ranked") > 0, F.concat(F.array_join(body, " "), F.lit(tutoring.ANSWER_TIP), tip))
-    drafts = (
+    answer = F.coalesce(composed, F.lit(tutoring.NO_ANSWER))
+    return (
         tutoring.with_found_passages(questions, passages, k, "sentences")
-        .withColumns(tutoring.prompt_columns())
+        .withColumn("question", F.coalesce(english_text(), F.lit("")))
         .withColumn("question_words", words(F.col("question")))
         .withColumn("ranked", _ranked_sentences())
-        .withColumns({"chunk_ids": F.col("found.chunk_id"), "draft": composed})
-        .select("utterance_id", "question", "chunk_ids", "prompt", "draft")
-    )
-    request = F.when(F.size("chunk_ids") > 0, F.struct("prompt"))
-    return with_model_result(drafts, generator, request, "generated").select(
-        "utterance_id",
-        "question",
-        "chunk_ids",
-        F.coalesce("generated", "draft", F.lit(tutoring.NO_ANSWER)).alias("answer"),
-        F.when(F.col("generated").isNotNull(), "generator").otherwise("lesson_sentences").alias("written_by"),
+        .select("utterance_id", "question", F.col("found.chunk_id").alias("chunk_ids"), answer.alias("answer"))
     )

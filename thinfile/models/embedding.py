@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from thinfile.functions.text import words
 from thinfile.operators.assistant import distinct_messages, english_text
-from thinfile.operators.search import with_hits
 from thinfile.session import small_frame
 
 DIMENSION = 384
@@ -52,12 +51,3 @@ def embed_texts(chunks: DataFrame, utterances: DataFrame, dimension: int = DIMEN
     )
     texts = passages.unionByName(messages)
     return TextEncoder.fit(texts, dimension).with_vector(texts).drop("text")
-
-
-def search_by_text(questions: DataFrame, chunks: DataFrame, k: int = 3, dimension: int = DIMENSION) -> DataFrame:
-    """Add `hits` to the questions that have words in `text`, with an encoder fitted on the passages."""
-    has_words = F.size(words(F.col("text"))) > 0
-    passages = chunks.where(has_words).select("chunk_id", "text")
-    encoder = TextEncoder.fit(passages, dimension)
-    embedded = encoder.with_vector(questions.where(has_words), "embedding")
-    return with_hits(embedded, encoder.with_vector(passages, "embedding"), k).drop("embedding")

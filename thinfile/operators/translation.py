@@ -1,7 +1,4 @@
-"""Serve messages in bulk across languages: into English, through routing, and back, in text or speech.
-
-The library ships no translation or speech model. Callers pass their own as loaders (see `inference`).
-"""
+"""Serve messages across languages, from the translations that are already known and a phrasebook of replies."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +7,8 @@ from thinfile.functions.buckets import first_match
 from thinfile.functions.text import has_letter, words
 from thinfile.operators.assistant import ENGLISH, REPLIES, TOPIC_PLACEHOLDER, with_reply, with_routing
 from thinfile.operators.frames import look_up
-from thinfile.operators.inference import ModelLoader, model_result, with_model_result
 from thinfile.operators.phrasebook import LOCAL_REPLIES, LOCAL_TOPICS
-from thinfile.session import checkpoint, small_frame
+from thinfile.session import small_frame
 
 UNTRANSLATED = "untranslated"
 
@@ -33,29 +29,26 @@ def translation_memory(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_english(messages: DataFrame, memory: DataFrame, translator: ModelLoader | None = None) -> DataFrame:
-    """Fill `english_text` from the cheapest source that has it, and name that in `translation_source`.
+def with_english(messages: DataFrame, memory: DataFrame) -> DataFrame:
+    """Fill `english_text` from the first source that has it, and name that in `translation_source`.
 
-    The sources are a `supplied` translation, an `original` that needs none, the `memory`, and the `model`,
-    which is asked with `text` and `source_language`. A message that none covers stays `untranslated`.
+    The sources are a `supplied` translation, an `original` that needs none, and the `memory`. A message that
+    none covers is `untranslated`, and its `english_text` stays null.
     """
     text, language = F.col("text"), F.col("language_code")
     foreign = has_letter(text) & ~language.eqNullSafe(ENGLISH)
     pending = foreign & F.col("english_text").isNull()
     # Only pending messages meet the memory, so the rest are not shuffled.
     recalled = look_up(messages.where(pending).withColumn("wording", _wording()), memory, "wording")
-    request = F.when(F.col("remembered").isNull(), F.struct(text, language.alias("source_language")))
-    attempted = with_model_result(recalled, translator, request, "translated")
     sources = {
         "supplied": F.col("english_text"),
         "original": F.when(~foreign, F.coalesce(text, F.lit(""))),
         "memory": F.col("remembered"),
-        "model": F.col("translated"),
     }
     source = first_match(((value.isNotNull(), name) for name, value in sources.items()), UNTRANSLATED)
     return (
-        attempted.unionByName(messages.where(~pending), allowMissingColumns=True)
-        .withColumns({"translation_source": source, "english_text": F.coalesce(*sources.values(), text)})
+        recalled.unionByName(messages.where(~pending), allowMissingColumns=True)
+        .withColumns({"translation_source": source, "english_text": F.coalesce(*sources.values())})
         .select(*messages.columns, "translation_source")
     )
 
@@ -74,21 +67,8 @@ def with_local_reply(routed: DataFrame) -> DataFrame:
     return found.withColumn("local_reply", F.coalesce("local_reply", "reply"))
 
 
-def translate_and_reply(messages: DataFrame, memory: DataFrame, translator: ModelLoader | None = None) -> DataFrame:
-    """Each message in English, the intent found in that, and the reply in English and in its own language."""
-    return with_local_reply(with_reply(with_routing(with_english(messages, memory, translator)))).select(
+def local_replies(messages: DataFrame, memory: DataFrame) -> DataFrame:
+    """Each message in English where that is known, its intent, and the reply in English and in its own language."""
+    return with_local_reply(with_reply(with_routing(with_english(messages, memory)))).select(
         "utterance_id", "user_language", "english_text", "translation_source", "intent", "reply", "local_reply"
     )
-
-
-def transcribe(recordings: DataFrame, transcriber: ModelLoader) -> DataFrame:
-    """Recordings as untagged messages. The model is asked with `audio` where it is read, so none is shuffled."""
-    unknown = F.lit(None).cast("string")
-    texts = recordings.select("utterance_id", model_result(transcriber, F.struct("audio")).alias("text"))
-    return checkpoint(texts).withColumns({"language_code": unknown, "english_text": unknown})
-
-
-def with_speech(replies: DataFrame, speaker: ModelLoader) -> DataFrame:
-    """Add `reply_audio`. The model is asked with `text` and `language`, once for each different reply."""
-    request = F.struct(F.col("local_reply").alias("text"), F.col("user_language").alias("language"))
-    return with_model_result(replies, speaker, request, "reply_audio", "binary")

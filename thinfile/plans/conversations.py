@@ -1,40 +1,66 @@
-"""Work off a backlog of messages or voice recordings, replying to each in its sender's language."""
+"""Work off a backlog of assistant messages: from the sender's own data, or in their own language."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from thinfile.functions.buckets import first_match, lookup
+from thinfile.functions.scores import score_band, weakest_component
 from thinfile.models.language import LanguageDetector
-from thinfile.operators import assistant, translation
-from thinfile.operators.inference import ModelLoader
+from thinfile.operators import assistant, translation, tutoring
+from thinfile.operators.frames import look_up
 from thinfile.session import checkpoint
 
+# What to tell a borrower for whom this component is the weakest.
+COMPONENT_ADVICE = {
+    "payment_discipline": "Pay each bill by its due date.",
+    "financial_stability": "Keep a little of every month's income.",
+    "asset_verification": "Link your IDs and declare any property.",
+    "digital_trust": "Use the app regularly, from your own phone.",
+    "financial_awareness": "Finish a few lessons and their quizzes.",
+}
 
-def _messages(utterances: DataFrame) -> DataFrame:
-    columns = ("utterance_id", "text", "language_code", "english_text")
-    return checkpoint(assistant.distinct_messages(utterances).select(*columns))
 
+def localize_replies(utterances: DataFrame) -> DataFrame:
+    """Route each message and word its reply in the sender's language, detecting that where the message has no tag."""
+    columns = ("utterance_id", "text", "language_code", "english_text")
+    messages = checkpoint(assistant.distinct_messages(utterances).select(*columns))
+    tagged = LanguageDetector.fit(messages).fill_missing_tags(messages)
+    return translation.local_replies(tagged, translation.translation_memory(messages))
 
-def _answer(messages: DataFrame, history: DataFrame, translator: ModelLoader | None) -> DataFrame:
-    """The `history` teaches the language detector and fills the translation memory."""
-    tagged = LanguageDetector.fit(history).fill_missing_tags(messages)
-    return translation.translate_and_reply(tagged, translation.translation_memory(history), translator)
 
+def answer_messages(
+    utterances: DataFrame, scores: DataFrame, chunks: DataFrame, dimension: int = tutoring.EMBEDDING_DIMENSION
+) -> DataFrame:
+    """Each message once, with its `reply` and the `source` of that.
 
-def answer_messages(utterances: DataFrame, translator: ModelLoader | None = None) -> DataFrame:
-    """Translate and route each message, detecting its language where it has no tag."""
-    messages = _messages(utterances)
-    return _answer(messages, messages, translator)
+    A question about the `score` is answered from the sender's own, and a request for a `lesson` from the best passage.
+    Guests, unscored senders, questions without a hit and all other messages get the `standard` reply.
+    """
+    intent = F.col("intent")
+    routed = assistant.with_routing(utterances)
+    decisions = checkpoint(routed.select("utterance_id", "user_id", "user_language", "intent").distinct())
 
+    asks_for_score = intent.startswith("score_") & F.col("user_id").isNotNull()
+    cards = scores.select("user_id", "credit_score", score_band(), weakest_component())
+    with_scores = look_up(decisions.where(asks_for_score), cards, "user_id")
 
-def answer_recordings(
-    recordings: DataFrame,
-    utterances: DataFrame,
-    transcriber: ModelLoader,
-    speaker: ModelLoader,
-    translator: ModelLoader | None = None,
-) -> DataFrame:
-    """Transcribe each recording, answer it with the help of earlier `utterances`, and speak the reply.
+    requests = routed.where(intent.startswith(assistant.LESSON_PREFIX))
+    lessons = tutoring.extractive_answers(requests, chunks, dimension=dimension)
+    lessons = lessons.select("utterance_id", F.get("chunk_ids", 0).alias("chunk_id"), "answer")
+    with_lessons = decisions.where(~asks_for_score).join(lessons, "utterance_id", "left")
 
-    A recording that cannot be transcribed is answered as an empty message.
-    """
-    replies = _answer(translation.transcribe(recordings, transcriber), _messages(utterances), translator)
-    return translation.with_speech(replies, speaker)
+    weakest = F.col("weakest_component")
+    score_reply = F.concat_ws(
+        " ",
+        F.format_string("Your credit score is %d (%s).", "credit_score", "score_band"),
+        F.when(intent != "score_check", F.format_string("Its weakest part is %s.", F.translate(weakest, "_", " "))),
+        F.when(intent != "score_check", lookup(weakest, COMPONENT_ADVICE)),
+    )
+    has_score, has_lesson = F.col("credit_score").isNotNull(), F.col("chunk_id").isNotNull()
+    return assistant.with_reply(with_scores.unionByName(with_lessons, allowMissingColumns=True)).select(
+        *decisions.columns,
+        first_match([(has_score, "score"), (has_lesson, "lesson")], "standard").alias("source"),
+        *cards.columns[1:],
+        "chunk_id",
+        first_match([(has_score, score_reply), (has_lesson, F.col("answer"))], F.col("reply")).alias("reply"),
+    )

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models import language
-from thinfile.operators import assistant
-from thinfile.operators.inference import ModelLoader
+from thinfile.operators import assistant, catalogue
 from thinfile.plans import conversations
 from thinfile.sources.folder import read_table
 
@@ -24,6 +23,15 @@ def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.detect_language(read_table(spark, data_dir, "utterances"))
 
 
-def translate_utterances(spark: SparkSession, data_dir: str, translator: ModelLoader | None = None) -> DataFrame:
-    """Each message in English and its reply in the sender's language. Untagged languages are detected."""
-    return conversations.answer_messages(read_table(spark, data_dir, "utterances"), translator)
+def localize_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's reply in the sender's language, from a phrasebook. Untagged languages are detected."""
+    return conversations.localize_replies(read_table(spark, data_dir, "utterances"))
+
+
+def answer_assistant_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer score questions from the sender's issued score, and lesson requests from the catalogue."""
+    return conversations.answer_messages(
+        read_table(spark, data_dir, "utterances"),
+        read_table(spark, data_dir, "issued_scores"),
+        catalogue.lesson_chunks(read_table(spark, data_dir, "lesson_modules")),
+    )

@@ -1,7 +1,10 @@
 """What the queries in `assistant` that fit no model return, in DuckDB's SQL."""
 
 from thinfile.operators.assistant import REPLIES, TOPIC_PLACEHOLDER
-from thinfile.queries.common_sql import literal
+from thinfile.plans.conversations import COMPONENT_ADVICE
+from thinfile.queries.common_sql import band, literal
+from thinfile.queries.lessons_sql import ANSWER_LESSON_QUESTIONS
+from thinfile.queries.scores_sql import WEAKEST_COMPONENT
 
 _CLASSIFIED = """(
     SELECT *, CASE
@@ -38,3 +41,22 @@ SELECT utterance_id,
     if(reply_kind = 'lesson', intent[10:], NULL) AS topic,
     replace(CASE reply_kind {_REPLIES} END, '{TOPIC_PLACEHOLDER}', coalesce(topic, '')) AS reply
 FROM {_CLASSIFIED}"""
+
+_ADVICE = " ".join(f"WHEN '{component}' THEN {literal(advice)}" for component, advice in COMPONENT_ADVICE.items())
+
+ANSWER_ASSISTANT_MESSAGES = f"""
+WITH messages AS (
+    FROM ({ROUTE_UTTERANCES}) JOIN (SELECT DISTINCT utterance_id, user_id FROM utterances) USING (utterance_id)),
+cards AS (
+    SELECT user_id, credit_score, {band()} AS score_band, {WEAKEST_COMPONENT} AS weakest_component FROM issued_scores)
+SELECT m.utterance_id, m.user_id, user_language, intent,
+    CASE WHEN credit_score IS NOT NULL THEN 'score' WHEN len(chunk_ids) > 0 THEN 'lesson' ELSE 'standard' END AS source,
+    credit_score, score_band, weakest_component, chunk_ids[1] AS chunk_id,
+    CASE source WHEN 'standard' THEN m.reply WHEN 'lesson' THEN answer
+        ELSE 'Your credit score is ' || credit_score || ' (' || score_band || ').' || if(intent = 'score_check', '',
+            ' Its weakest part is ' || replace(weakest_component, '_', ' ') || '. '
+            || CASE weakest_component {_ADVICE} END) END AS reply
+FROM messages m
+    LEFT JOIN cards c ON c.user_id = if(starts_with(intent, 'score_'), m.user_id, NULL)
+    LEFT JOIN ({ANSWER_LESSON_QUESTIONS}) a
+        ON a.utterance_id = if(starts_with(intent, 'literacy_'), m.utterance_id, NULL)"""

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.vectors import is_usable
-from thinfile.models import answers, cells, embedding
+from thinfile.models import answers, cells, embedding, word_search
 from thinfile.operators import assistant, catalogue, quizzes, search, tutoring
-from thinfile.operators.inference import ModelLoader
 from thinfile.plans import lessons
 from thinfile.sources.folder import read_table
 from thinfile.sources.warehouse import Warehouse
@@ -65,7 +64,7 @@ def retrieve_top_chunks_probed(
 def retrieve_by_text(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The `k` passages closest in wording to each message that asks for a lesson. No stored vector is used."""
     requests = assistant.lesson_requests(_utterances(spark, data_dir))
-    return tutoring.ranked_hits(embedding.search_by_text(requests, _chunks(spark, data_dir), k))
+    return word_search.search_by_text(requests, _chunks(spark, data_dir), k)
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +79,9 @@ def answer_lesson_questions(spark: SparkSession, data_dir: str, output: str | No
     )
 
 
-def generate_lesson_answers(spark: SparkSession, data_dir: str, generator: ModelLoader | None = None) -> DataFrame:
-    """A short answer with one tip for each lesson question, by `generator` or else from lesson sentences."""
-    return answers.generate_answers(_utterances(spark, data_dir), _chunks(spark, data_dir), generator)
+def compose_lesson_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short answer with one tip for each lesson question, from the lesson sentences that fit it best."""
+    return answers.compose_answers(_utterances(spark, data_dir), _chunks(spark, data_dir))
 
 
 def grade_quizzes(spark: SparkSession, data_dir: str) -> DataFrame:

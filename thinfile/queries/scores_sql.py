@@ -55,13 +55,14 @@ COMPONENT_BREAKDOWN = " UNION ALL ".join(
 )
 
 _SHARES = "[" + ", ".join(f"{name}_score * {1500 // maximum}" for name, maximum in COMPONENT_MAXIMA.items()) + "]"
+WEAKEST_COMPONENT = f"{list(COMPONENT_MAXIMA)}[list_position({_SHARES}, list_min({_SHARES}))]"
 
 BORROWER_REPORT_CARDS = f"""
 WITH first_inserts AS (
     SELECT user_id, credit_score AS first_score FROM score_changes WHERE change_type = 'insert'
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY commit_version) = 1)
 SELECT user_id, name, occupation, state, credit_score, {band()} AS score_band, {CONFIDENCE} AS confidence,
-    {list(COMPONENT_MAXIMA)}[list_position({_SHARES}, list_min({_SHARES}))] AS weakest_component,
+    {WEAKEST_COMPONENT} AS weakest_component,
     first_score, credit_score - first_score AS score_gain
 FROM issued_scores JOIN {PROFILES} USING (user_id) LEFT JOIN first_inserts USING (user_id)"""
 
