@@ -5,12 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.building import varying, write_tables
 from tests.comparing import assert_same_rows, physical_plan
 from thinfile.cli import QUERIES
 from thinfile.operators import cleaning, frames
 from thinfile.operators.features.literacy import learning_streak
 from thinfile.operators.features.store import feature_store
+from thinfile.plans import layers
 from thinfile.queries.inputs import cleaned_uploads
+from thinfile.sources.folder import read_table, read_uploads, write_csv
+from thinfile.sources.schemas import UPLOADS
+from thinfile.sources.warehouse import Warehouse
 
 ROWS = 120_000
 
@@ -51,6 +56,24 @@ def test_the_feature_store_scans_payments_twice_and_its_joins_add_no_shuffle(clu
     assert set(below_shuffles) <= {"HashAggregate", "SortAggregate"}
 
 
+def test_the_evaluation_report_scans_each_table_once_and_joins_once(cluster_like, folder):
+    plan = physical_plan(QUERIES["evaluation_report"](cluster_like, folder))
+    assert (plan.count("FileScan"), plan.count("Join")) == (2, 1)
+
+
+@pytest.mark.parametrize(("name", "is_split"), [('a "quoted", name', True), ("two\nlines", False), ("a\rb", False)])
+def test_one_large_csv_file_is_split_unless_a_value_spans_lines(spark, tmp_path, name, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    profiles = varying(session, "user_profiles", user_id=list(map(str, range(1000))), state=["plain"] * 999 + [name])
+    uploads = write_tables(tmp_path, {dataset: [{}] for dataset in UPLOADS if dataset != "user_profiles"})
+    write_csv(profiles.coalesce(1), f"{uploads}/user_profiles.csv")
+    assert (read_table(session, uploads, "user_profiles").rdd.getNumPartitions() > 1) == is_split
+    raw = layers.load_raw_tables(Warehouse(session), read_uploads(session, uploads))["user_profiles"]
+    assert (len(raw.inputFiles()) > 1) == is_split
+    assert_same_rows(raw.drop("ingested_at"), profiles)
+
+
 def test_filters_and_columns_reach_the_scan(cluster_like, folder):
     plan = physical_plan(QUERIES["monthly_cashflow"](cluster_like, folder))
     assert "GreaterThan(amount,0.0)" in plan

@@ -35,7 +35,7 @@ def load_raw_tables(warehouse: Warehouse, uploads: Mapping[str, DataFrame]) -> d
 
 
 def ingest_csv_uploads(
-    warehouse: Warehouse, folder: str, schemas: Mapping[str, str] | None = UPLOAD_SCHEMAS, multiline: bool = True
+    warehouse: Warehouse, folder: str, schemas: Mapping[str, str] | None = UPLOAD_SCHEMAS, multiline: bool | None = None
 ) -> dict[str, DataFrame]:
     """Load `<dataset>.csv` of all six uploads into the raw tables. Without a schema, types are inferred."""
     uploads = {
@@ -45,13 +45,16 @@ def ingest_csv_uploads(
     return load_raw_tables(warehouse, uploads)
 
 
-def build_layers(warehouse: Warehouse, folder: str) -> None:
+def build_layers(warehouse: Warehouse, folder: str, multiline: bool | None = None) -> None:
     """Rebuild all three layers from the uploads in `folder`. Failed expectations are counted and stop nothing."""
-    raw = load_raw_tables(warehouse, read_uploads(warehouse.spark, folder))
-    cleaned = {tables.silver(dataset): cleaning.CLEANERS[dataset](rows) for dataset, rows in raw.items()}
+    raw = load_raw_tables(warehouse, read_uploads(warehouse.spark, folder, multiline))
+
+    def clean(dataset: str) -> None:
+        warehouse.publish(tables.silver(dataset), cleaning.CLEANERS[dataset](raw[dataset]), "updated_at")
+
     together(
         warehouse.spark,
-        lambda: _publish_all(warehouse, cleaned, "updated_at"),
+        lambda: side_by_side(warehouse.spark, clean, raw),
         lambda: warehouse.publish(tables.EXPECTATIONS, quality.expectation_report(raw), "checked_at"),
     )
     serving = {name: build(warehouse.read(tables.silver(dataset))) for name, (dataset, build) in SERVING_TABLES.items()}

@@ -1,14 +1,16 @@
 """The evaluation report on the published scores, as one value per section, item and metric."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thinfile import policy
 from thinfile.functions.numeric import round_half_up
 from thinfile.functions.rows import one_row_each
-from thinfile.operators import portfolio, quality, risk
+from thinfile.functions.scores import confidence, score_band
+from thinfile.operators import quality
 from thinfile.operators.frames import union_all
 from thinfile.plans import tables
 from thinfile.plans.layers import SERVING_TABLES
@@ -19,6 +21,14 @@ REPORT_CUTOFFS = range(400, 751, 50)
 _SCHEMA = "section string, item string, metric string, value double"
 _MOST_ROWS = 100
 
+# Each section's inputs and metrics.
+_SECTIONS = {
+    "band": (("scores", "profiles"), ("users", "avg_score", "min_score", "max_score", "default_rate")),
+    "confidence": (("scores",), ("users", "avg_score")),
+    "component": (("scores", "profiles"), ("avg_score", "avg_repaid", "avg_defaulted")),
+    "cutoff": (("scores", "profiles"), ("users", "default_rate")),
+}
+
 
 @dataclass(frozen=True)
 class Report:
@@ -34,53 +44,61 @@ class Report:
             print(f"The section {section} is left out, because there is no table of {' or '.join(absent)}.")
 
 
-def _values(rows: DataFrame, item: Column, *metrics: str) -> DataFrame:
-    cells = one_row_each({"metric": name, "value": F.col(name).cast("double")} for name in metrics)
-    return rows.select(item.cast("string").alias("item"), cells)
-
-
-def _bands(scores: DataFrame, profiles: DataFrame) -> DataFrame:
-    rates = risk.band_default_rate(risk.scores_with_outcome(scores, profiles))
-    bands = portfolio.band_distribution(scores).join(rates, "score_band", "left")
-    return _values(bands, F.col("score_band"), "users", "avg_score", "min_score", "max_score", "default_rate")
-
-
-def _confidence(scores: DataFrame) -> DataFrame:
-    return _values(portfolio.confidence_distribution(scores), F.col("confidence"), "users", "avg_score")
-
-
-def _components(scores: DataFrame, profiles: DataFrame) -> DataFrame:
-    column = F.concat("component", F.lit("_score"))
-    by_outcome = risk.component_separation(risk.scores_with_outcome(scores, profiles))
-    overall = _values(portfolio.component_averages(scores), column, "avg_score")
-    return overall.unionByName(_values(by_outcome, column, "avg_repaid", "avg_defaulted"))
-
-
-def _cutoffs(scores: DataFrame, profiles: DataFrame) -> DataFrame:
-    curve = risk.approval_curve(risk.scores_with_outcome(scores, profiles), REPORT_CUTOFFS).withColumns(
-        {"users": F.col("approved_count"), "default_rate": round_half_up(F.col("default_pct") / 100, 4)}
-    )
-    return _values(curve, F.col("cutoff"), "users", "default_rate")
-
-
-_SECTIONS: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    "band": (_bands, ("scores", "profiles")),
-    "confidence": (_confidence, ("scores",)),
-    "component": (_components, ("scores", "profiles")),
-    "cutoff": (_cutoffs, ("scores", "profiles")),
-}
+def _cells(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Borrowers and component sums per score, confidence and outcome: at most some ten thousand rows."""
+    outcomes = profiles.select("user_id", "default_flag", F.lit(True).alias("has_profile"))
+    joined = scores.join(outcomes, "user_id", "left")
+    cells = joined.groupBy("credit_score", confidence(), "has_profile", "default_flag")
+    return cells.agg(F.count("*").alias("users"), *(F.sum(name).alias(name) for name in policy.COMPONENT_COLUMNS))
+
+
+def _entries(cells: DataFrame) -> DataFrame:
+    """Each cell under every item that it may count towards, with the `users` and `points` that it adds there."""
+    score, users = F.col("credit_score"), F.col("users")
+    approved = {cutoff: F.when(F.col("has_profile") & (score >= cutoff), users) for cutoff in REPORT_CUTOFFS}
+    entries = [
+        ("band", F.when(users > 0, score_band()), users, score * users),
+        ("confidence", F.col("confidence"), users, score * users),
+        *(("component", name, users, F.col(name)) for name in policy.COMPONENT_COLUMNS),
+        *(("cutoff", str(cutoff), counted, score * counted) for cutoff, counted in approved.items()),
+    ]
+    rows = one_row_each(dict(zip(("section", "item", "users", "points"), entry, strict=True)) for entry in entries)
+    # A cell for nobody gives every component and cut-off its row even if there are no borrowers.
+    nobody = cells.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("users"))
+    return union_all([cells, nobody], fill_missing=True).select(score, "default_flag", rows).dropna(subset=["item"])
+
+
+def _values(entries: DataFrame, sections: Sequence[str]) -> DataFrame:
+    users, points, defaulted = F.col("users"), F.col("points"), F.col("default_flag")
+
+    def mean(total: Column, among: Column, places: int) -> Column:
+        return round_half_up(F.try_divide(F.sum(F.when(among, total)), F.sum(F.when(among, users))), places)
+
+    default_rate = mean(users * defaulted.cast("int"), defaulted.isNotNull(), 4)
+    metrics = {
+        "users": F.zeroifnull(F.sum(users)),
+        "avg_score": mean(points, F.lit(True), 1),
+        "min_score": F.min("credit_score"),
+        "max_score": F.max("credit_score"),
+        "default_rate": F.coalesce(default_rate, F.when(F.col("section") == "cutoff", 0.0)),
+        "avg_repaid": mean(points, ~defaulted, 1),
+        "avg_defaulted": mean(points, defaulted, 1),
+    }
+    values = one_row_each({"metric": name, "value": value.cast("double")} for name, value in metrics.items())
+    shown = [f"{section} {metric}" for section in sections for metric in _SECTIONS[section][1]]
+    return entries.groupBy("section", "item").agg(values).where(F.concat_ws(" ", "section", "metric").isin(shown))
 
 
 def evaluation_report(spark: SparkSession, scores: DataFrame | None, profiles: DataFrame | None) -> Report:
-    """Evaluate `scores` against the cleaned `profiles`. An input that is None costs only its sections."""
+    """Evaluate `scores` against the cleaned `profiles`, in one join. An input that is None costs only its sections."""
     inputs = {"scores": scores, "profiles": profiles}
-    parts, skipped = [small_frame(spark, [], _SCHEMA)], {}
-    for section, (build, needs) in _SECTIONS.items():
-        if absent := [name for name in needs if inputs[name] is None]:
-            skipped[section] = absent
-        else:
-            parts.append(build(*(inputs[name] for name in needs)).withColumn("section", F.lit(section)))
-    return Report(union_all(parts), skipped)
+    absent = {section: [name for name in needs if inputs[name] is None] for section, (needs, _) in _SECTIONS.items()}
+    skipped = {section: names for section, names in absent.items() if names}
+    if scores is None:
+        return Report(small_frame(spark, [], _SCHEMA), skipped)
+    if profiles is None:
+        profiles = small_frame(spark, [], "user_id string, default_flag boolean")
+    return Report(_values(_entries(_cells(scores, profiles)), [it for it in _SECTIONS if it not in skipped]), skipped)
 
 
 def _published(warehouse: Warehouse, name: str) -> DataFrame | None:

@@ -29,7 +29,7 @@ class Validation:
     report: DataFrame
 
 
-def validate_uploads(spark: SparkSession, folder: str) -> Validation:
+def validate_uploads(spark: SparkSession, folder: str, multiline: bool | None = None) -> Validation:
     """Check every upload in `folder` without changing it.
 
     Each dataset is a Spark job of its own, so one that is absent or unreadable is reported as missing and
@@ -38,7 +38,7 @@ def validate_uploads(spark: SparkSession, folder: str) -> Validation:
 
     def count_violations(dataset: str) -> dict[str, int] | None:
         try:
-            rows, lacking = read_table(spark, folder, dataset), missing_columns(spark, folder, dataset)
+            rows, lacking = read_table(spark, folder, dataset, multiline), missing_columns(spark, folder, dataset)
             if not lacking:
                 return gate_violations(dataset, rows).first().asDict()
             logger.warning("The upload %s lacks the columns %s", dataset, ", ".join(lacking))

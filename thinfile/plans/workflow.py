@@ -15,7 +15,11 @@ _STARTED, _FINISHED = "started.json", "finished.json"
 
 
 def run_scoring_workflow(
-    warehouse: Warehouse, folder: str, boosting: Boosting = DEFAULT_BOOSTING, resume: bool = True
+    warehouse: Warehouse,
+    folder: str,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    resume: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Clean the uploads in `folder`, then build features, train and refresh. Returns the score table.
 
@@ -24,7 +28,7 @@ def run_scoring_workflow(
     its first task without a note, unless `resume` is false.
     """
     tasks = {
-        "layers": lambda: layers.build_layers(warehouse, folder),
+        "layers": lambda: layers.build_layers(warehouse, folder, multiline),
         "features": lambda: features.build_feature_store(warehouse, layers.read_cleaned(warehouse)),
         "training": lambda: training.train_and_score(warehouse, boosting),
         "refresh": lambda: refresh.refresh_scores(warehouse, warehouse.read(tables.ENGAGEMENT_METRICS)),

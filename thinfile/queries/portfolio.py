@@ -52,6 +52,11 @@ def score_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.score_statistics(_scores(spark, data_dir))
 
 
+def component_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean of each component score."""
+    return portfolio.component_averages(_scores(spark, data_dir))
+
+
 def band_default_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each band's default rate, beside the chance of default estimated at sign-up."""
     return risk.band_default_rate(_outcomes(spark, data_dir))

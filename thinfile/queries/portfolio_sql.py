@@ -50,6 +50,11 @@ SCORE_STATISTICS = " UNION ALL ".join(
     for name in ("credit", *COMPONENT_MAXIMA)
 )
 
+COMPONENT_AVERAGES = " UNION ALL ".join(
+    f"SELECT '{name}' AS component, {rounded(f'avg({name}_score)', 1)} AS avg_score FROM issued_scores"
+    for name in COMPONENT_MAXIMA
+)
+
 BAND_DEFAULT_RATE = f"""
 SELECT {band()} AS score_band, count(*) AS total, sum(default_flag::INT)::BIGINT AS defaults,
     {_DEFAULT_RATE} AS default_rate, {rounded("avg(default_probability)", 4)} AS avg_default_probability

@@ -17,14 +17,24 @@ CSV_DIALECT = {
 
 NOT_AN_INTEGER = "A CSV value is no integer"
 
+_FIELD = '(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool = True) -> DataFrame:
+
+def spans_lines(spark: SparkSession, path: str) -> bool:
+    """Whether any value in the CSV files may hold a line break. Unlike parsing such files, asking this splits them."""
+    line = F.col("value")
+    return not spark.read.text(path).where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None, multiline: bool | None = None) -> DataFrame:
     """Read CSV files with a header, inferring the types if no schema is given.
 
     A header that differs from the schema, or a value that does not fit its type, raises an error instead
-    of turning into null. Spark cannot split a file whose values may hold line breaks, so a large upload
-    should come as many files, or be read with `multiline=False`.
+    of turning into null. A large file is read by many tasks unless it is `multiline`, that is, a value holds a
+    line break. If the caller does not say, a quick pass over the lines finds out.
     """
+    multiline = spans_lines(spark, path) if multiline is None else multiline
     reader = spark.read.options(enforceSchema=False, mode="FAILFAST", multiLine=multiline, **CSV_DIALECT)
     if schema is None:
         return reader.csv(path, inferSchema=True)
@@ -51,19 +61,21 @@ def _locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def find_table(spark: SparkSession, folder: str, name: str, schema: str | None = None) -> DataFrame | None:
+def find_table(
+    spark: SparkSession, folder: str, name: str, schema: str | None = None, multiline: bool | None = None
+) -> DataFrame | None:
     """The table `name`, or None if the folder lacks it. Without a schema, the files decide the columns."""
     path = _locate(spark, folder, name)
     if path is None:
         return None
     if path.endswith(".csv"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multiline)
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str, multiline: bool | None = None) -> DataFrame:
     """The input table `name` with its declared schema."""
-    table = find_table(spark, folder, name, SCHEMAS[name])
+    table = find_table(spark, folder, name, SCHEMAS[name], multiline)
     if table is None:
         raise FileNotFoundError(f"{folder} holds neither {name}.parquet nor {name}.csv")
     return table
@@ -79,14 +91,9 @@ def missing_columns(spark: SparkSession, folder: str, name: str) -> list[str]:
     return [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in stored]
 
 
-def read_uploads(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_uploads(spark: SparkSession, folder: str, multiline: bool | None = None) -> dict[str, DataFrame]:
     """The six uploaded datasets by name."""
-    return {name: read_table(spark, folder, name) for name in UPLOADS}
-
-
-def read_recordings(spark: SparkSession, path: str) -> DataFrame:
-    """One row per audio file in `path`: its location as `utterance_id`, and its bytes as `audio`."""
-    return spark.read.format("binaryFile").load(path).selectExpr("path AS utterance_id", "content AS audio")
+    return {name: read_table(spark, folder, name, multiline) for name in UPLOADS}
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
