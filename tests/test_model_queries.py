@@ -17,8 +17,9 @@ from thinfile.queries import assistant_sql, features_sql, lessons_sql, portfolio
 from thinfile.sources.schemas import SCHEMAS
 
 BOOSTED = ("meta_model_predictions", "score_attributions", "attribution_importance", "top_factors")
-ON_TEXTS = ("retrieve_top_chunks_probed", "retrieve_by_text", "generate_lesson_answers", "translate_utterances")
-ON_FEATURES = ("cluster_profile", "component_models", "component_scores", "improvement_actions", "saved_model_summary")
+RELEASED = ("saved_model_summary",)
+ON_TEXTS = ("retrieve_top_chunks_probed", "retrieve_by_text", "compose_lesson_answers", "localize_replies")
+ON_FEATURES = ("cluster_profile", "component_models", "component_scores", "improvement_actions", "behaviour_factors")
 
 
 @pytest.fixture(scope="module")
@@ -31,13 +32,13 @@ def result(spark, folder):
     """A query's result as a pandas frame. All run side by side, as each alone leaves most cores idle."""
 
     def run(name: str) -> pd.DataFrame:
-        query = partial(QUERIES[name], boosting=Boosting(trees=3)) if name in BOOSTED else QUERIES[name]
+        query = partial(QUERIES[name], boosting=Boosting(trees=3)) if name in BOOSTED + RELEASED else QUERIES[name]
         rows = query(spark, folder)
         assert_scalable_plan(rows)
         return rows.toArrow().to_pandas()
 
     with ThreadPoolExecutor(max_workers=5) as pool:
-        results = {name: pool.submit(run, name) for name in (*ON_FEATURES, *BOOSTED, *ON_TEXTS)}
+        results = {name: pool.submit(run, name) for name in (*RELEASED, *ON_FEATURES, *BOOSTED, *ON_TEXTS)}
     return lambda name: results[name].result()
 
 
@@ -59,7 +60,25 @@ def test_component_scores_follow_from_the_shown_coefficients(result, folder):
 
 def test_the_saved_models_carry_the_shown_quality(result):
     shown = result("component_models").groupby("component")["accuracy"].first()
-    assert result("saved_model_summary").set_index("model_name")["accuracy"].to_dict() == shown.to_dict()
+    listed = result("saved_model_summary").set_index("model_name")
+    assert listed.query("experiment == 'components'")["accuracy"].to_dict() == shown.to_dict()
+    assert listed.loc["meta"].set_index("model_version")["is_latest"].to_dict() == {1: False, 2: True}
+    assert listed.loc["borrower_clusters", "is_latest"]
+
+
+def test_behaviour_factors_add_up_to_the_component_scores(result):
+    factors = result("behaviour_factors").merge(result("component_models"), on=["component", "feature"])
+    scores = result("component_scores").set_index("user_id")
+    assert factors.groupby("user_id").size().to_dict() == dict.fromkeys(scores.index, 30)
+    assert np.allclose(factors["attribution"], factors.eval("coefficient * (feature_value - training_mean)"))
+    for (user, component), own in factors.groupby(["user_id", "component"]):
+        chance = 1 / (1 + np.exp(-own["base_value"].iloc[0] - own["attribution"].sum()))
+        points = np.floor(chance * own["max_score"].iloc[0] + 0.5)
+        assert {points, *own["component_score"]} == {scores.loc[user, f"{component}_score"]}
+    training = factors[factors["user_id"].isin(scores.dropna().query("not held_out").index)]
+    assert np.allclose(training.groupby("feature")["attribution"].mean(), 0)
+    ranked = factors.assign(order=-factors["attribution"].abs()).sort_values(["order", "feature"])
+    assert (ranked.groupby("user_id").cumcount() + 1 == ranked["factor_rank"]).all()
 
 
 def test_nobody_is_told_to_link_an_id_that_is_linked_or_does_not_count(result, folder):
@@ -88,15 +107,17 @@ def test_probing_answers_every_question_and_never_beats_the_exact_search(result,
     assert (both["similarity_score_y"] <= both["similarity_score_x"] + 1e-12).all()
 
 
-def test_search_by_text_serves_exactly_the_requests_for_a_lesson(result, folder):
+def test_search_by_text_serves_only_requests_for_a_lesson(result, folder):
     intents = run_sql(folder, assistant_sql.CLASSIFY_INTENT).df()
     requests = intents[intents["intent"].str.startswith("literacy_")]["utterance_id"]
-    assert result("retrieve_by_text").groupby("utterance_id").size().to_dict() == dict.fromkeys(requests, 3)
+    hits = result("retrieve_by_text")
+    assert set() < set(hits["utterance_id"]) <= set(requests)
+    assert hits["hit_rank"].max() == 3 and hits["similarity_score"].between(0, 1, "right").all()
 
 
 def test_answers_use_only_words_of_the_passages_found(result, folder):
     prompts = run_sql(folder, lessons_sql.BUILD_PROMPTS).df()
-    answers = result("generate_lesson_answers").merge(prompts, on=["utterance_id", "question"])
+    answers = result("compose_lesson_answers").merge(prompts, on=["utterance_id", "question"])
     assert len(answers) == len(prompts)
     for answer, context in zip(answers["answer"], answers["context"], strict=True):
         body = "" if answer == tutoring.NO_ANSWER else answer.split(tutoring.ANSWER_TIP)[0]
@@ -105,8 +126,9 @@ def test_answers_use_only_words_of_the_passages_found(result, folder):
 
 def test_translation_keeps_every_message_and_every_supplied_translation(result, folder):
     messages = run_sql(folder, "SELECT DISTINCT utterance_id, english_text AS supplied FROM utterances").df()
-    served = result("translate_utterances").merge(messages, on="utterance_id", how="outer", validate="one_to_one")
-    assert served[["english_text", "local_reply"]].notna().all(axis=None)
+    served = result("localize_replies").merge(messages, on="utterance_id", how="outer", validate="one_to_one")
+    assert served["local_reply"].notna().all()
+    assert (served["english_text"].isna() == (served["translation_source"] == "untranslated")).all()
     assert served.dropna().eval("english_text == supplied").all()
 
 

@@ -5,12 +5,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from tests.building import varying
 from tests.comparing import assert_same_rows, by_key, column, pairwise_auc
 from thinfile import policy
-from thinfile.models import actions, attribution, clusters, components, meta
+from thinfile.models import actions, attribution, cells, clusters, components, meta
 from thinfile.models.scorer import RELEASE, Scorer
 from thinfile.models.training_data import is_held_out, is_training, with_label_and_split
 from thinfile.operators.evaluation import compare_saved_models
@@ -120,6 +121,43 @@ def test_the_meta_model_takes_more_segments_than_trees_usually_allow(component_s
     assert model.with_probability(component_scores).where("meta_probability > 0").count() == BORROWERS
 
 
+@pytest.fixture(scope="module")
+def crowd(spark):
+    """Made-up borrowers, so many that fitting spans several partitions and MLlib samples them."""
+
+    def draw(name: str):
+        return F.pmod(F.xxhash64("id", F.lit(name)), F.lit(100))
+
+    columns = {name: draw(name) for name in (*policy.COMPONENT_COLUMNS, *clusters.CLUSTER_FEATURES)}
+    columns |= {
+        "user_id": F.col("id").cast("string"),
+        "segment": (draw("segment") % 5).cast("string"),
+        "embedding": F.array(*(draw(axis) - 49.5 for axis in "xyz")),
+        "default_flag": draw(policy.PAYMENT.column) + draw(policy.ASSETS.column) < draw("luck"),
+    }
+    return checkpoint(with_label_and_split(spark.range(80_000).withColumns(columns)))
+
+
+def test_the_size_of_the_cluster_changes_no_model(crowd, monkeypatch):
+    def fitted_on(cores: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        borrowers = crowd.repartition(cores)
+        (model,) = meta.fit_meta_models(borrowers, [meta.WITHOUT_LITERACY], meta.Boosting(trees=2))
+        chances = column(model.with_probability(crowd.where("id < 500")), "meta_probability", order="id")
+        centres = clusters.fit_clusters(borrowers).stages[-1].clusterCenters()
+        return np.concatenate([chances, *centres, *cells.fit_centroids(borrowers, "user_id")])
+
+    assert fitted_on(2) == pytest.approx(fitted_on(7), abs=1e-9)
+
+
+def test_junk_segments_move_no_numeric_cut(crowd):
+    junk = crowd.withColumn("segment", F.when(F.col("id") < 200, F.col("user_id")).otherwise(F.col("segment")))
+    fits = (meta.fit_meta_models(rows, [policy.COMPONENT_COLUMNS], meta.Boosting(trees=2)) for rows in (crowd, junk))
+    (clean,), (dirty,) = fits
+    assert len(dirty.segments.labels) > 100 and dirty.cuts == clean.cuts
+    assert_same_rows(*(model.with_probability(crowd.where("id < 500")).drop("embedding") for model in (clean, dirty)))
+
+
 def test_fitting_without_outcomes_says_so(features):
     with pytest.raises(ValueError, match="no rows"):
         components.fit_component_models(with_label_and_split(features.where("default_flag IS NULL")))
@@ -164,14 +202,14 @@ def test_an_actions_points_are_what_taking_it_adds_to_the_weighted_score(feature
     advice = actions.improvement_actions(features, scorer.components).toArrow().to_pandas()
     linking = advice[advice["action"] == "link_tax_id"]
     assert len(linking) > 100
-    for user, points in zip(linking["user_id"], linking["points"], strict=True):
+    for user, points in zip(linking["user_id"], linking["weighted_score_gain"], strict=True):
         assert not before[user]["pan_verified_flag"]
         # Component scores are whole numbers, and one asset point is worth up to 1.8 points of the score.
         assert points == pytest.approx(after[user]["weighted_score"] - before[user]["weighted_score"], abs=2.3)
-    ranked = advice.sort_values("action_rank").groupby("user_id")["points"]
+    ranked = advice.sort_values("action_rank").groupby("user_id")["weighted_score_gain"]
     assert ranked.size().max() == 3
     assert ranked.is_monotonic_decreasing.all()
-    assert advice["points"].min() >= 1
+    assert advice["weighted_score_gain"].min() >= 1
 
 
 def test_clusters_recover_planted_groups_whatever_the_scales_and_row_order(spark):
@@ -223,7 +261,8 @@ def test_attributions_equal_shapley_values_over_all_coalitions(spark, explained,
     coalitions = [frozenset(members) for size in range(width + 1) for members in combinations(range(width), size)]
     found = by_key(explained)
     for borrower in component_scores.dropDuplicates(["segment"]).collect():
-        values = {**borrower.asDict(), "segment": [*segments, None].index(borrower["segment"])}
+        values = {name: np.searchsorted(cuts, borrower[name]) for name, cuts in scorer.meta.cuts.items()}
+        values["segment"] = [*segments, None].index(borrower["segment"])
         inputs = [values[name] for name in scorer.meta.inputs]
         worth = {
             members: sum(
@@ -244,6 +283,13 @@ def test_attributions_equal_shapley_values_over_all_coalitions(spark, explained,
         assert dict(found[borrower["user_id"]]["factors"])["segment"] != 0
 
 
+def test_attribution_tasks_grow_with_the_borrowers_and_never_get_fewer(component_scores, scorer, monkeypatch):
+    monkeypatch.setattr(attribution, "ROWS_PER_TASK", 100)
+    for partitions, tasks in [(2, 15), (40, 40)]:
+        scores = component_scores.repartition(partitions)
+        assert attribution.explain_predictions(scores, scorer.meta).rdd.getNumPartitions() == tasks
+
+
 def test_importance_and_top_factors_follow_from_the_attributions(explained):
     long = attribution.attributions(explained).toArrow().to_pandas().assign(size=lambda rows: rows["attribution"].abs())
     means = long.groupby("feature")["size"].mean().round(6).sort_values(ascending=False)

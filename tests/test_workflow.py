@@ -1,5 +1,8 @@
 import logging
+from datetime import date, datetime
+from functools import partial
 
+import numpy as np
 import pytest
 
 from tests.awkward import awkward_tables
@@ -9,7 +12,7 @@ from thinfile import cli
 from thinfile.models.meta import Boosting
 from thinfile.models.scorer import RELEASE
 from thinfile.operators import rescoring
-from thinfile.plans import features, layers, refresh, report, score_tables, tables
+from thinfile.plans import backfill, features, layers, refresh, report, score_tables, tables
 from thinfile.queries import training
 from thinfile.sources.schemas import UPLOADS
 from thinfile.sources.warehouse import Warehouse
@@ -68,8 +71,57 @@ def test_saved_models_reproduce_the_trained_scores_without_training(spark, uploa
     assert step_by_step.models.versions(RELEASE) == [1]
 
 
+def test_the_published_scores_are_explained_as_they_were_before_the_refresh(spark, uploads, step_by_step):
+    scores, cards = step_by_step.versioned(tables.SCORES), step_by_step.models.cards().count()
+    factors = training.explain_published_scores(spark, uploads, step_by_step.location).toArrow().to_pandas()
+    published = by_key(scores.read(0))
+    assert set(factors["user_id"]) == set(published)
+    for user, own in factors.sort_values("factor_rank").groupby("user_id"):
+        chance, score = published[user]["meta_probability"], published[user]["credit_score"]
+        assert list(own["factor_rank"]) == [1, 2, 3, 4, 5, 6, 7] and own["attribution"].abs().is_monotonic_decreasing
+        assert own["base_value"].iloc[0] + own["attribution"].sum() == pytest.approx(np.log(chance / (1 - chance)))
+        assert own["weighted_points"].sum() + 0.4 * round(900 * chance) == pytest.approx(score, abs=0.5001)
+    assert training.saved_model_summary(spark, uploads, step_by_step.location).count() == cards
+    assert scores.latest_version() == 1
+
+
+def test_a_backfill_replaces_its_dates_and_ends_at_the_trained_scores(spark, uploads, step_by_step):
+    dates = ["--first", "2025-07-15", "--last", "2025-08-15"]
+    assert cli.main(["backfill", "--warehouse", step_by_step.location, *dates]) == 0
+    rerun = partial(training.backfill_score_history, spark, uploads, step_by_step.location)
+    past = rerun(first=date(2025, 8, 1), last=date(2025, 9, 1)).toArrow().to_pandas().sort_values("as_of_date")
+    assert past.groupby("user_id")["credit_score"].diff().equals(past["score_change"])
+
+    trained = step_by_step.versioned(tables.SCORES).read(0).select("user_id", "credit_score", "meta_probability")
+    assert_same_rows(rerun(first=date(2099, 12, 1), last=date(2099, 12, 1)).select(trained.columns), trained)
+    days = [date(2025, 7, 31), date(2025, 8, 31), date(2025, 9, 30), date(2099, 12, 31)]
+    for name in (tables.FEATURE_HISTORY, tables.SCORE_HISTORY):
+        stored = spark.read.parquet(step_by_step.path(name)).groupBy("as_of_date").count()
+        assert dict(stored.collect()) == dict.fromkeys(days, trained.count())
+
+
+def test_past_features_know_nothing_of_later_records_or_payments(spark):
+    times = [datetime(2025, 1, 31, 23, 59), datetime(2025, 2, 1), None]
+    cleaned = cleaned_tables(
+        spark,
+        user_profiles=[{}],
+        bill_payments=[{"payment_date": date(2025, 2, 2)}, {"due_date": date(2025, 2, 10), "is_on_time": False}],
+        literacy_engagement=[{"session_timestamp": time, "quiz_score": 10 * 2**n} for n, time in enumerate(times)],
+    )
+    past = backfill.features_as_of(cleaned, backfill.month_ends(date(2024, 12, 5), date(2025, 2, 1)))
+    assert_same_rows(
+        past.select("as_of_date", "bill_payment_timeliness_score", "has_bill_data", "overall_literacy_score"),
+        [
+            (date(2024, 12, 31), 0.0, False, 40.0),
+            (date(2025, 1, 31), 0.0, False, 25.0),
+            (date(2025, 2, 28), 0.5, True, 23.33),
+        ],
+    )
+
+
 def test_commands_show_the_report_the_models_and_the_history(step_by_step, capsys):
-    for command, expected in [("report", "cutoff"), ("models", "payment_discipline"), ("history", "MERGE")]:
+    shown = {"report": "cutoff", "models": "payment_discipline", "history": "MERGE", "explain": "factor_rank"}
+    for command, expected in shown.items():
         assert cli.main([command, "--warehouse", step_by_step.location]) == 0
         assert expected in capsys.readouterr().out
 

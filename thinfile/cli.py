@@ -4,13 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from thinfile.models.meta import DEFAULT_BOOSTING, Boosting
 from thinfile.operators.evaluation import compare_saved_models
 from thinfile.operators.history import version_history
-from thinfile.plans import features, layers, refresh, report, tables, training, validation, workflow
+from thinfile.plans import (
+    backfill,
+    explanations,
+    features,
+    layers,
+    refresh,
+    report,
+    tables,
+    training,
+    validation,
+    workflow,
+)
 from thinfile.queries import assistant, changes, lessons, portfolio, scores, uploads
 from thinfile.queries import features as feature_queries
 from thinfile.queries import training as training_queries
@@ -43,11 +55,14 @@ _ARGUMENTS = {
     "--warehouse": {"required": True, "help": "folder of the stored tables and models"},
     "--catalogue": {"required": True, "help": "folder that holds the table lesson_modules"},
     "--infer-types": {"action": "store_true", "help": "infer column types instead of using the declared ones"},
-    "--single-line": {"action": "store_true", "help": "no value holds a line break, so files can be split"},
+    "--single-line": {"dest": "multiline", "action": "store_const", "const": False, "help": "no value spans lines"},
     "--year-aware": {"action": "store_true", "help": "keep the same month of different years apart"},
     "--trees": {"type": int, "default": DEFAULT_BOOSTING.trees, "help": "trees of the meta-model"},
     "--complete-only": {"action": "store_true", "help": "leave out borrowers who lack a model input"},
     "--release": {"type": int, "help": "release of the models; the latest by default"},
+    "--by-feature": {"action": "store_true", "help": "explain the components by features, not the score by components"},
+    "--first": {"required": True, "type": date.fromisoformat, "help": "a day in the first month, such as 2025-07-01"},
+    "--last": {"required": True, "type": date.fromisoformat, "help": "a day in the last month"},
     "--start-over": {"action": "store_true", "help": "do not resume an unfinished run"},
     "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "most input files in one batch"},
@@ -60,7 +75,7 @@ _SHOWN_ROWS = 100
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """check the six uploads; the exit code is 1 unless all are valid"""
-    result = validation.validate_uploads(spark, args.input)
+    result = validation.validate_uploads(spark, args.input, args.multiline)
     result.report.show(_SHOWN_ROWS, truncate=False)
     return 0 if result.all_valid else 1
 
@@ -68,13 +83,13 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """load the CSV uploads into the raw tables"""
     schemas = None if args.infer_types else UPLOAD_SCHEMAS
-    layers.ingest_csv_uploads(Warehouse(spark, args.warehouse), args.input, schemas, not args.single_line)
+    layers.ingest_csv_uploads(Warehouse(spark, args.warehouse), args.input, schemas, args.multiline)
 
 
 def _layers(spark: SparkSession, args: argparse.Namespace) -> None:
     """rebuild the raw, cleaned and serving tables"""
     warehouse = Warehouse(spark, args.warehouse)
-    layers.build_layers(warehouse, args.input)
+    layers.build_layers(warehouse, args.input, args.multiline)
     layers.layer_summary(warehouse).orderBy("table_name").show(_SHOWN_ROWS, truncate=False)
 
 
@@ -95,6 +110,21 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     training.score_with_saved_models(warehouse, warehouse.read(tables.FEATURES), args.release)
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """explain every published score from the saved models that made it"""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.by_feature:
+        _deliver(explanations.explain_behaviour(warehouse, warehouse.read(tables.FEATURES)), args.save)
+    else:
+        _deliver(explanations.explain_published_scores(warehouse), args.save)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """store features and scores as they stood at past month ends"""
+    warehouse = Warehouse(spark, args.warehouse)
+    backfill.backfill_scores(warehouse, layers.read_cleaned(warehouse), args.first, args.last, args.release)
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """rescore borrowers whose lesson activity changed"""
     warehouse = Warehouse(spark, args.warehouse)
@@ -103,8 +133,8 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _workflow(spark: SparkSession, args: argparse.Namespace) -> None:
     """run or resume layers, features, train and refresh"""
-    boosting = Boosting(trees=args.trees)
-    workflow.run_scoring_workflow(Warehouse(spark, args.warehouse), args.input, boosting, not args.start_over)
+    warehouse, boosting = Warehouse(spark, args.warehouse), Boosting(trees=args.trees)
+    workflow.run_scoring_workflow(warehouse, args.input, boosting, not args.start_over, args.multiline)
 
 
 def _lessons(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -149,24 +179,37 @@ def _grade(spark: SparkSession, args: argparse.Namespace) -> None:
     grading.stream_quiz_grading(sheets, warehouse, args.interval, modules=modules).awaitTermination()
 
 
+def _quiz_to_score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """grade the quiz sheets that arrive in a folder, and rescore their learners over all their lessons"""
+    sheets = stream_table(spark, args.input, "quiz_sheets", args.files_per_batch)
+    warehouse, modules = Warehouse(spark, args.warehouse), read_table(spark, args.catalogue, "lesson_modules")
+    history = warehouse.read(tables.bronze("literacy_engagement"))
+    rescore.stream_quiz_to_score(sheets, warehouse, args.interval, modules=modules, history=history).awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """run a ready-made query over a folder of input tables"""
-    result = QUERIES[args.name](spark, args.input)
-    if args.save:
-        result.write.parquet(args.save)
+    _deliver(QUERIES[args.name](spark, args.input), args.save)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
     else:
         result.show(_SHOWN_ROWS)
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | None], tuple[str, ...]]] = {
-    "validate": (_validate, ("--input",)),
+    "validate": (_validate, ("--input", "--single-line")),
     "ingest": (_ingest, ("--input", "--warehouse", "--infer-types", "--single-line")),
-    "layers": (_layers, ("--input", "--warehouse")),
+    "layers": (_layers, ("--input", "--warehouse", "--single-line")),
     "features": (_features, ("--warehouse", "--year-aware")),
     "train": (_train, ("--warehouse", "--trees", "--complete-only")),
     "score": (_score, ("--warehouse", "--release")),
+    "explain": (_explain, ("--warehouse", "--by-feature", "--save")),
+    "backfill": (_backfill, ("--warehouse", "--first", "--last", "--release")),
     "refresh": (_refresh, ("--warehouse",)),
-    "workflow": (_workflow, ("--input", "--warehouse", "--trees", "--start-over")),
+    "workflow": (_workflow, ("--input", "--warehouse", "--trees", "--start-over", "--single-line")),
     "lessons": (_lessons, ("--input", "--warehouse")),
     "report": (_report, ("--warehouse",)),
     "models": (_models, ("--warehouse",)),
@@ -174,6 +217,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], int | No
     "history": (_history, ("--warehouse",)),
     "stream": (_stream, ("job", "--input", "--warehouse", "--interval", "--files-per-batch")),
     "grade": (_grade, ("--input", "--catalogue", "--warehouse", "--interval", "--files-per-batch")),
+    "quiz-to-score": (_quiz_to_score, ("--input", "--catalogue", "--warehouse", "--interval", "--files-per-batch")),
     "query": (_query, ("name", "--input", "--save")),
 }
 

@@ -39,10 +39,10 @@ ACTIONS = (
 def improvement_actions(
     features: DataFrame, models: ComponentModels, k: int = 3, actions: Sequence[Action] = ACTIONS
 ) -> DataFrame:
-    """Each borrower's `k` most rewarding actions, with the `points` that each would add on its own.
+    """Each borrower's `k` most rewarding actions, with the `weighted_score_gain` that each would add on its own.
 
-    Points are those of the segment-weighted score, under the component models. Those learned what goes
-    together with repayment, not what causes it. Actions that would add no point are left out.
+    The gain is in points of the segment-weighted score, which makes up 60% of the credit score. The component
+    models learned what goes together with repayment, not what causes it. Actions that would add no point are left out.
     """
 
     def outcome(action: Action) -> Column:
@@ -65,6 +65,6 @@ def improvement_actions(
             (F.col("position") + 1).alias("action_rank"),
             "entry.action",
             "entry.component",
-            (-F.col("entry.order")).alias("points"),
+            (-F.col("entry.order")).alias("weighted_score_gain"),
         )
     )

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.functions.rows import audit_time
+from thinfile.functions.scores import confidence, score_band
 from thinfile.operators import changes, cleaning, history, quizzes, rescoring
 from thinfile.operators.features.literacy import engagement_metrics
+from thinfile.operators.frames import union_all
 from thinfile.plans import refresh, score_tables, tables
 from thinfile.queries.inputs import cleaned
 from thinfile.sources.folder import read_table
@@ -63,6 +65,44 @@ def recommend_modules(spark: SparkSession, data_dir: str, output: str | None = N
     return score_tables.publish_recommendations(Warehouse(spark, output), latest).drop("generated_at")
 
 
+def republish_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, restamped_at: datetime = datetime(2026, 1, 1)
+) -> DataFrame:
+    """Move the score and recommendation tables to new columns, and read every version back with what it changed.
+
+    The feed's last state is published first, then the issued scores with band and confidence, and then these again
+    with only a new timestamp.
+    """
+    warehouse = Warehouse(spark, output)
+    legacy = changes.state_as_of(read_table(spark, data_dir, "score_changes"))
+    issued = read_table(spark, data_dir, "issued_scores").select("*", score_band(), confidence())
+    editions = [
+        (legacy.select("user_id", *history.SCORE_VALUES, F.col("commit_version").alias("source_version")), ["priority"]),
+        (issued, []),
+        (issued.withColumn("score_timestamp", audit_time(restamped_at)), []),
+    ]
+    scores, stored = warehouse.versioned(tables.SCORES), []
+    for rows, left_out in editions:
+        version = score_tables.republish_scores(warehouse, rows, left_out)
+        advice = warehouse.versioned(tables.RECOMMENDATIONS).read()
+        labelled = history.labelled_version(scores.read(version), scores.changes(version, version))
+        facts = {"version": F.lit(version), "column_count": F.lit(len(scores.read(version).columns))}
+        stored.append(labelled.join(advice, "user_id", "left").withColumns(facts))
+    return union_all(stored, fill_missing=True).select(
+        "version",
+        "user_id",
+        "change",
+        "column_count",
+        *history.SCORE_VALUES,
+        F.col("source_version").alias("commit_version"),
+        "score_timestamp",
+        "score_band",
+        "confidence",
+        "recommended_modules",
+        "priority",
+    )
+
+
 def score_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The issued scores as change rows against the last version in the feed."""
     return history.score_snapshot_diff(

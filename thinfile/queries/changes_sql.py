@@ -72,8 +72,7 @@ ENGAGEMENT_CHANGE_FEED = f"""
 SELECT user_id, change_type, 1::BIGINT AS commit_version, * EXCLUDE (user_id, change_type)
 FROM {_differences(_METRICS_BEFORE_DECEMBER, ENGAGEMENT_METRICS)}"""
 
-RECOMMEND_MODULES = f"""
-SELECT user_id,
+_RECOMMENDATION = """
     CASE WHEN coalesce(segment, '') IN ('', 'salaried_urban') THEN 'LIT_001,LIT_006,LIT_002'
         WHEN segment = 'gig_worker' THEN 'LIT_002,LIT_003,LIT_005'
         WHEN segment = 'rural_farmer' THEN 'LIT_003,LIT_001,LIT_004'
@@ -82,8 +81,24 @@ SELECT user_id,
         ELSE 'LIT_001,LIT_002,LIT_003' END AS recommended_modules,
     financial_awareness_score AS current_awareness_score,
     least(50, 150 - financial_awareness_score) AS estimated_improvement,
-    if(financial_awareness_score < 30, 'high', 'medium') AS priority
-FROM {scores_up_to()} WHERE financial_awareness_score < 60"""
+    if(financial_awareness_score < 30, 'high', 'medium') AS priority"""
+
+RECOMMEND_MODULES = f"SELECT user_id, {_RECOMMENDATION} FROM {scores_up_to()} WHERE financial_awareness_score < 60"
+
+REPUBLISH_SCORES = f"""
+WITH issued AS (SELECT *, {band()} AS score_band, {CONFIDENCE} AS confidence FROM issued_scores),
+stored AS (
+    SELECT 0 AS version, user_id, {SCORE_VALUES}, commit_version FROM {scores_up_to()}
+    UNION ALL BY NAME SELECT 1 AS version, * FROM issued
+    UNION ALL BY NAME SELECT 2 AS version, * REPLACE (TIMESTAMP '2026-01-01' AS score_timestamp) FROM issued),
+earlier AS (SELECT version + 1 AS version, user_id, ({SCORE_VALUES}) AS old FROM stored WHERE version < 2),
+advice AS (SELECT version, user_id, {_RECOMMENDATION} FROM stored WHERE financial_awareness_score < 60)
+SELECT version, user_id,
+    CASE WHEN old IS NULL THEN 'insert' WHEN credit_score IS NULL THEN 'delete'
+        WHEN old IS DISTINCT FROM ({SCORE_VALUES}) THEN 'update' ELSE 'unchanged' END AS change,
+    if(version = 0, 10, 12) AS column_count, {SCORE_VALUES}, commit_version, score_timestamp, score_band, confidence,
+    recommended_modules, if(version > 0, priority, NULL) AS priority
+FROM stored FULL JOIN earlier USING (version, user_id) LEFT JOIN advice USING (version, user_id)"""
 
 _LAST_IN_FEED = f"SELECT user_id, {SCORE_VALUES} FROM {scores_up_to()}"
 

@@ -1,5 +1,7 @@
 """Fit, apply and explain the models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from thinfile.models.scorer import RELEASE
 from thinfile.models.training_data import is_held_out, with_label_and_split
 from thinfile.operators import evaluation
 from thinfile.operators.features.store import OUTCOME_COLUMNS, feature_store
-from thinfile.plans import features, training, workflow
+from thinfile.plans import backfill, explanations, features, training, workflow
 from thinfile.queries.inputs import cleaned, cleaned_uploads
 from thinfile.session import checkpoint, small_frame
 from thinfile.sources.folder import read_table
@@ -146,8 +148,57 @@ def run_scoring_workflow(
     return scores.drop("meta_probability", "score_timestamp")
 
 
-def saved_model_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit and save the component models, then list every version saved in `output` with its metrics."""
-    registry, labelled = Warehouse(spark, output).models, _labelled_features(spark, data_dir)
-    training.save_components(registry, labelled, components.fit_component_models(labelled))
-    return evaluation.compare_saved_models(registry.cards())
+def _with_release(spark: SparkSession, data_dir: str, output: str | None, boosting: Boosting) -> Warehouse:
+    """The warehouse at `output`, in which a whole release is trained first only if it has none."""
+    warehouse = Warehouse(spark, output)
+    if not warehouse.models.versions(RELEASE):
+        training.train_models(warehouse.models, checkpoint(feature_store(cleaned_uploads(spark, data_dir))), boosting)
+    return warehouse
+
+
+def saved_model_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Every model version saved in `output`, clusters, components and meta-models alike, with its metrics."""
+    return evaluation.compare_saved_models(_with_release(spark, data_dir, output, boosting).models.cards())
+
+
+def explain_published_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None, boosting: Boosting = DEFAULT_BOOSTING
+) -> DataFrame:
+    """The seven factors of each score published in `output`, which are trained and published first only if absent."""
+    warehouse = Warehouse(spark, output)
+    if explanations.published_release(warehouse) is None:
+        train_and_score(spark, data_dir, warehouse.location, boosting)
+    return explanations.explain_published_scores(warehouse)
+
+
+def behaviour_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How each of a borrower's 30 features moves its component, by the component models saved in `output`."""
+    warehouse, labelled = Warehouse(spark, output), _labelled_features(spark, data_dir)
+    if not all(warehouse.models.versions(component.name) for component in policy.COMPONENTS):
+        training.save_components(warehouse.models, labelled, components.fit_component_models(labelled))
+    return explanations.explain_behaviour(warehouse, labelled)
+
+
+def backfill_score_history(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    boosting: Boosting = DEFAULT_BOOSTING,
+    first: date = date(2025, 7, 1),
+    last: date = date(2025, 12, 1),
+) -> DataFrame:
+    """Every borrower's features and score at each month end from `first` to `last`, by the models saved in `output`."""
+    warehouse = _with_release(spark, data_dir, output, boosting)
+    return backfill.backfill_scores(warehouse, cleaned_uploads(spark, data_dir), first, last).select(
+        "user_id",
+        "as_of_date",
+        "segment",
+        *backfill.HEADLINE_FEATURES,
+        "data_completeness",
+        *policy.COMPONENT_COLUMNS,
+        "meta_probability",
+        "credit_score",
+        "score_change",
+    )
