@@ -5,6 +5,7 @@ as the stage left it and `n_chars` brought up to date, so any extra column passe
 table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from thinfile.llm.queries import END_OF_DOCUMENT, SEQUENCE_TOKENS, read_document
 from thinfile.llm.scratch import Scratch, stored
 from thinfile.llm.secret_scan import learn_grammar, scan_secrets
 from thinfile.llm.vocabulary import load_vocabulary
+from thinfile.session import build_session
 
 
 def _rewrite(docs: DataFrame, clean: Callable[[DataFrame], DataFrame], *inputs: str) -> DataFrame:
@@ -62,11 +64,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet to the shared folder and reread."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet to the shared folder and reread; the last goes to `output` if that is given.
+    """
     docs = read_documents(spark, sf_dir)
     *cleaning, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in cleaning:
             docs = scratch.keep(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), output)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Clean, deduplicate and pack a corpus.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input, arguments.output)
