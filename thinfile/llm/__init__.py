@@ -1,7 +1,10 @@
 """Prepare text corpora for training language models: filter, deduplicate, score, tokenize and pack.
 
 Unless an operator says otherwise, it takes a table with an integer `doc_id` and a `text`, reads a null text as an
-empty one, and gives an empty table for an empty table. A word is a run of anything but ASCII white space.
+empty one, and gives an empty table for an empty table. An id names one text: rows may repeat, but where two different
+texts share an id, the operators that compare documents take them for one.
+
+A word is a run of anything but ASCII white space.
 """
 
 import sys

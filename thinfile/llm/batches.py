@@ -56,6 +56,12 @@ def as_lists(values, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """Runs of numbers as an Arrow column of their bytes, which Spark moves far faster than lists."""
+    offsets = pa.array(values.itemsize * bounds, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+
+
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
     """The bounds of the lists within `lists.flatten()`. A null list is empty."""
     return bounds_of(lists.value_lengths().fill_null(0).to_numpy())

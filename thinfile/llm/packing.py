@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.llm.batches import Batches, bounds_of, list_bounds, owners_of, ranges, run_starts, slices
+from thinfile.llm.batches import Batches, as_binary, bounds_of, list_bounds, owners_of, ranges, run_starts, slices
 from thinfile.llm.bpe import encode_texts, index_bytes
 from thinfile.llm.vocabulary import Vocabulary
 
@@ -66,9 +66,7 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) ->
     owners = owners_of(bounds_of(counts))
     starts = ranges(np.zeros_like(counts), counts) * capacity
     lengths = np.minimum(totals[owners] - starts, capacity)
-    offsets = pa.array(4 * bounds_of(lengths), pa.int32()).buffers()[1]
-    packed = pa.Array.from_buffers(pa.binary(), len(owners), [None, offsets, pa.py_buffer(tokens)])
-    columns = [doc_ids.take(owners), starts, lengths, totals[owners], packed]
+    columns = [doc_ids.take(owners), starts, lengths, totals[owners], as_binary(tokens, bounds_of(lengths))]
     return pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
