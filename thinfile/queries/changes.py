@@ -77,7 +77,7 @@ def republish_scores(
     legacy = changes.state_as_of(read_table(spark, data_dir, "score_changes"))
     issued = read_table(spark, data_dir, "issued_scores").select("*", score_band(), confidence())
     editions = [
-        (legacy.select("user_id", *history.SCORE_VALUES, F.col("commit_version").alias("source_version")), ["priority"]),
+        (legacy.select("user_id", *history.SCORE_VALUES, "commit_version"), ["priority"]),
         (issued, []),
         (issued.withColumn("score_timestamp", audit_time(restamped_at)), []),
     ]
@@ -94,7 +94,7 @@ def republish_scores(
         "change",
         "column_count",
         *history.SCORE_VALUES,
-        F.col("source_version").alias("commit_version"),
+        "commit_version",
         "score_timestamp",
         "score_band",
         "confidence",

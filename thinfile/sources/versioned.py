@@ -29,6 +29,9 @@ _NOTE = "_version.json"
 _BUCKET = "key_bucket"
 _FEED_TYPES = ("string", "bigint", "timestamp_ntz")
 
+# The names under which a table's own columns are stored, and shown in its change rows, if they equal the feed's.
+_STORED_AS = {name: f"row_{name}" for name in feed.FEED_COLUMNS}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -99,7 +102,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood at `version`, the latest by default."""
-        return self._read(self.describe(version))
+        return self._read(self.describe(version)).withColumnsRenamed({new: old for old, new in _STORED_AS.items()})
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The current rows of only those buckets in which any of `keys` would lie."""
@@ -135,14 +138,14 @@ class VersionedTable:
 
         Only columns that both versions have are compared, and not those to `ignore`, such as audit times.
         """
-        latest = self.latest_version()
+        rows, latest = rows.withColumnsRenamed(_STORED_AS), self.latest_version()
         number = 0 if latest is None else latest + 1
         version = Version(number, rows.schema.jsonValue(), self._buckets_for(rows), number, number, origin)
         if latest is None:
             changes = rows.withColumn("change_type", F.lit(feed.INSERT))
         else:
             self._write(rows, self._folder(number, "snapshots"), version)
-            changes = feed.change_feed(self.read(latest), self._read(version), self.key, ignore)
+            changes = feed.change_feed(self._read(self._note(latest)), self._read(version), self.key, ignore)
         self._write_changes(changes, version)
         return self._finish(version)
 
