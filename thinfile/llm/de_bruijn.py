@@ -4,14 +4,12 @@ Every run of `window` words is an edge, from the node that its first `window - 1
 ones, and a document is a walk through this graph. An edge is named by its source coordinates: the smallest document
 that has it, and its first position there. Node n of a source is then where its edge n starts.
 
-There are as many edges as words, far too many to shuffle as rows. They travel in compressed parcels, and each slice of
+There are as many edges as words, so they travel in parcels instead of one row each. Every slice of
 documents sends an edge only once, so a passage that a third of the corpus repeats overloads no task.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thinfile.llm.batches import Batches, occurs_twice, owners_of, run_starts, run_sums, slices
+from thinfile.llm.parcels import pack, unpack
 from thinfile.llm.words import MIX_A, split_words, window_hashes
 
 # This much text makes one slice on the way out, and one bucket of edges on arrival.
@@ -28,7 +27,7 @@ BUCKET_BYTES = 6 * 2**20
 # Walks and paths are cut at every multiple of this in their source, which bounds the rows that describe them.
 PAGE_EDGES = 256
 
-_PARCELS = "bucket long, sender long, local boolean, parcel binary"
+_PARCELS = "address long, entries long, parcel binary, sender long, local boolean"
 _WALK_COLUMNS = ["doc_id", "start", "edges", "source_id", "source_start"]
 
 
@@ -42,13 +41,13 @@ def shared_walks(docs: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES)
     send = partial(_send_edges, window, buckets, bucket_bytes)
     # Sorted input makes the slices, and so the parcels, the same when a lost task runs again.
     edges = docs.sortWithinPartitions("doc_id").mapInArrow(send, _PARCELS)
-    replies = edges.groupBy("bucket").applyInArrow(_name_edges, _PARCELS)
+    replies = edges.groupBy("address").applyInArrow(_name_edges, _PARCELS)
     walks = ", ".join(f"{name} long" for name in _WALK_COLUMNS)
 
     def trace(parcels: pa.Table) -> pa.Table:
         return _trace_walks(parcels, window)
 
-    return replies.groupBy("sender").applyInArrow(trace, walks)
+    return replies.groupBy("address").applyInArrow(trace, walks)
 
 
 def compact_paths(walks: DataFrame) -> DataFrame:
@@ -69,34 +68,10 @@ def compact_paths(walks: DataFrame) -> DataFrame:
     return paths.where("walks > 0")
 
 
-def _pack(columns: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers, byte plane by byte plane, in which ids and positions shrink to about a byte each."""
-    planes = np.ascontiguousarray(columns).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
-    return np.array(columns.shape, np.int64).tobytes() + pa.compress(planes, "zstd", asbytes=True)
-
-
-def _unpack(parcels: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The content of all parcels side by side, and how many entries each held."""
-    parts = [np.empty((width, 0), np.int64)]
-    for parcel in parcels.to_pylist():
-        count = int(np.frombuffer(parcel, np.int64, 2)[1])
-        planes = np.frombuffer(pa.decompress(parcel[16:], 8 * width * count, "zstd"), np.uint8).reshape(width, 8, count)
-        octets = np.empty((width, count, 8), np.uint8)
-        for plane in range(8):
-            octets[:, :, plane] = planes[:, plane]
-        parts.append(octets.view(np.int64)[:, :, 0])
-    return np.hstack(parts), np.array([part.shape[1] for part in parts[1:]], np.int64)
-
-
-def _parcels(addresses: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """One parcel for each run of equal addresses."""
-    for start, end in pairwise([*run_starts(addresses), len(addresses)]):
-        yield int(addresses[start]), _pack(columns[:, start:end])
-
-
-def _parcel_table(rows: list[tuple[int, int, bool, bytes]]) -> pa.Table:
-    fields = [("bucket", pa.int64()), ("sender", pa.int64()), ("local", pa.bool_()), ("parcel", pa.binary())]
-    return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
+def _addressed(addresses: np.ndarray, entries: np.ndarray, sender: int, local: bool = False) -> pa.Table:
+    parcels = pack(addresses, entries)
+    parcels = parcels.append_column("sender", [np.full(len(parcels), sender)])
+    return parcels.append_column("local", [np.full(len(parcels), local)])
 
 
 def _repeats(*keys: np.ndarray, by: tuple[np.ndarray, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
@@ -129,28 +104,27 @@ def _slice_edges(doc_ids: np.ndarray, texts: pa.Array, window: int, buckets: int
     homes = (window_hashes(hashes, window, MIX_A)[starts] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
 
     later, earliest = _repeats(edges[0], homes)
-    rows = [(sender % buckets, sender, True, _pack(np.vstack([edges[1:, later], edges[1:, earliest]])))]
+    repeats = np.vstack([edges[1:, later], edges[1:, earliest]])
+    local = _addressed(np.full(len(later), sender % buckets), repeats, sender, local=True)
     homes[later] = buckets
     order = np.argsort(homes, kind="stable")[: len(homes) - len(later)]
-    rows += [(home, sender, False, parcel) for home, parcel in _parcels(homes[order], edges.take(order, axis=1))]
-    return _parcel_table(rows)
+    return pa.concat_tables([local, _addressed(homes[order], edges.take(order, axis=1), sender)])
 
 
 def _name_edges(parcels: pa.Table) -> pa.Table:
-    """Tell each sender which of its edges have their source in another slice, and where."""
-    sent = parcels.filter(pc.invert(parcels["local"]))
-    edges, counts = _unpack(sent["parcel"], 3)
+    """Tell each sender which of its edges in this bucket have their source in another slice, and where."""
+    sent, local = parcels.filter(pc.invert(parcels["local"])), parcels.filter(parcels["local"])
+    edges, rows = unpack(sent, 3)
     later, earliest = _repeats(edges[0], by=(edges[1], edges[2]))
-    senders = np.repeat(sent["sender"].to_numpy(), counts)[later]
-    replies = _parcels(senders, np.vstack([edges[1:, later], edges[1:, earliest]]))
-    replies = _parcel_table([(parcels["bucket"][0].as_py(), sender, False, parcel) for sender, parcel in replies])
-    return pa.concat_tables([replies, parcels.filter(parcels["local"]).cast(replies.schema)])
+    repeats = np.vstack([edges[1:, later], edges[1:, earliest]])
+    replies = _addressed(sent["sender"].to_numpy()[rows[later]], repeats, sender=parcels["address"][0].as_py())
+    return pa.concat_tables([replies, local.set_column(0, "address", local["sender"]).cast(replies.schema)])
 
 
 def _trace_walks(parcels: pa.Table, window: int) -> pa.Table:
     """Name one slice's repeated edges by their sources, and chain those that follow each other in both."""
-    named, _ = _unpack(parcels.filter(pc.invert(parcels["local"]))["parcel"], 4)
-    local, _ = _unpack(parcels.filter(parcels["local"])["parcel"], 4)
+    named, _ = unpack(parcels.filter(pc.invert(parcels["local"])), 4)
+    local, _ = unpack(parcels.filter(parcels["local"]), 4)
     doc_ids = np.sort(pc.unique(pa.array(np.concatenate([named[0], local[0], local[2]]))).to_numpy())
 
     def place(coordinates: np.ndarray) -> np.ndarray:
