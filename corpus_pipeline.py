@@ -8,7 +8,7 @@ table stays empty.
 import argparse
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thinfile.llm.boilerplate import host_of, remove_boilerplate
@@ -22,22 +22,27 @@ from thinfile.llm.vocabulary import load_vocabulary
 from thinfile.session import build_session
 
 
-def _rewrite(docs: DataFrame, clean: Callable[[DataFrame], DataFrame], *inputs: str) -> DataFrame:
-    """The rows that `clean` keeps, with its `clean_text`. It sees only `text` and `inputs`, so nothing clashes."""
+def _rewrite(docs: DataFrame, clean: Callable[[DataFrame], DataFrame], stays: Column, *inputs: str) -> DataFrame:
+    """The rows for which `stays` holds after `clean`, with its `clean_text`.
+
+    `clean` sees only `text` and `inputs`, so the columns that it adds replace none of the documents' own.
+    """
     cleaned = clean(docs.select("text", *inputs, F.struct("*").alias("document")))
-    updates = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return cleaned.select([updates.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
+    # Spark would push a filter below the cleaning, and so clean every text twice.
+    kept = cleaned.select("document", F.explode(F.when(stays, F.array("clean_text"))).alias("text"))
+    updates = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select([updates.get(name, F.col("document")[name]).alias(name) for name in docs.columns])
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and the documents that the rules reject. Null and empty texts are among those."""
-    return _rewrite(docs, lambda rows: judge_documents(rows).where("kept"))
+    return _rewrite(docs, judge_documents, F.col("kept"))
 
 
 def remove_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and the documents that held nothing else. A null text becomes empty."""
     has_content = (F.col("n_removed") == 0) | F.col("clean_text").rlike(r"\S")
-    return _rewrite(docs, lambda rows: remove_boilerplate(rows, host_of(F.col("source"))).where(has_content), "source")
+    return _rewrite(docs, lambda rows: remove_boilerplate(rows, host_of(F.col("source"))), has_content, "source")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret with a placeholder. All rows stay, and a null text becomes empty."""
-    return _rewrite(docs, lambda rows: scan_secrets(rows, learn_grammar(rows)))
+    return _rewrite(docs, lambda rows: scan_secrets(rows, learn_grammar(rows)), F.lit(True))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
