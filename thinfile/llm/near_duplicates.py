@@ -29,6 +29,9 @@ from thinfile.operators.frames import look_up
 TILE_WEIGHT = 2**19
 _NODE_WEIGHT = 512
 
+# A pivot's tiles are this many times lighter, as each further one costs only one more copy of the pivot.
+_PIVOT_SPLIT = 16
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = TILE_WEIGHT) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` (it is that id).
@@ -81,7 +84,7 @@ def _chunks(weight: Column, tile_weight: int) -> Column:
 def _bucket_members(nodes: DataFrame, tile_weight: int) -> DataFrame:
     """The nodes of every bucket that has several, each with the bucket's pivot and its size in chunks."""
     seats = nodes.selectExpr("node", f"n_shingles + {_NODE_WEIGHT} AS weight", "explode(buckets) AS bucket")
-    chunks = _chunks(F.sum("weight"), tile_weight).alias("chunks")
+    chunks = _chunks(_PIVOT_SPLIT * F.sum("weight"), tile_weight).alias("chunks")
     totals = F.min("node").alias("pivot"), F.max("node").alias("last"), chunks
     return with_group_totals(seats, "bucket", "node", *totals, having=F.col("pivot") < F.col("last")).drop("last")
 
