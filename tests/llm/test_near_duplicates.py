@@ -8,7 +8,7 @@ import pytest
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, texts_of, with_extras
-from thinfile.llm import queries
+from thinfile.llm import near_duplicates, queries
 from thinfile.llm.components import connected_components
 from thinfile.llm.minhash import MinHash
 from thinfile.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -38,6 +38,21 @@ def test_a_pair_is_linked_although_every_pivot_is_a_stranger(spark):
     assert_same_rows(groups.where("NOT kept"), [(21, 90, 20, False)])
 
 
+def test_filled_in_forms_meet_their_template_but_not_each_other(spark, monkeypatch):
+    template, compare, seats = prose(6, 150), near_duplicates._compare, []
+    texts = [*(template + "".join(f" field{n}={key}" for n in range(6)) for key in range(1500)), template]
+
+    def counting(seated, *rest):
+        seats.append(seated.count())
+        return compare(seated, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting)
+    minhash = MinHash(shingle_words=1, similarity=0.95)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), minhash, tile_weight=10_000)
+    assert_same_rows(groups.groupBy("component_id").count(), [(0, len(texts))])
+    assert len(seats) == 2 and max(seats) < 2 * minhash.bands * len(texts)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose(1, 40)
     rows = [(5, text), (5, text), (9, text.upper()), (None, text), (None, None), (7, None), (8, "")]

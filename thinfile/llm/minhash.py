@@ -33,6 +33,11 @@ class MinHash:
         if not (0 < self.similarity <= 1 and 0 < self.miss_rate < 1 and min(self.shingle_words, self.band_rows) > 0):
             raise ValueError(f"Out of range: {self}")
 
+    @property
+    def threshold(self) -> Fraction:
+        """`similarity` as the fraction that it stands for, so that a pair right at it is linked."""
+        return Fraction(self.similarity).limit_denominator(10**6)
+
     @property
     def bands(self) -> int:
         """How many bands a signature has."""
@@ -104,7 +109,7 @@ class MinHash:
 
         Returns just enough pairs of `component` labels to join all that are linked, so fewer than there are members.
         """
-        threshold = Fraction(self.similarity).limit_denominator(10**6)
+        threshold = self.threshold
         labels, asks, answers = (np.array([row[name] for row in members]) for name in ("component", "ask", "answer"))
         signatures = np.stack([np.frombuffer(row["signature"], np.uint32) for row in members])
         sizes = np.array([len(row["shingles"]) // 8 for row in members])

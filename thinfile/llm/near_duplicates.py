@@ -5,11 +5,11 @@ No bucket is capped, and none is expanded into pairs:
 1. Documents with equal sets collapse into one node, so a group of copies costs as much as one document.
 2. The members of a bucket are compared with its smallest node, the pivot. That joins nearly every group.
 3. Where the other members still lie in several components, these are compared with each other in tiles of bounded
-   size. The bucket's largest component is never compared with itself, and nodes with too many shingles of their own
-   to match anything, such as pages that merely share a passage, are ruled out first.
+   size. The bucket's heaviest component is never compared with itself. Nor are nodes whose own, private shingles rule
+   a link out, such as pages that merely share a passage or fill in the same form.
 """
 
-from itertools import batched, groupby
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -32,6 +32,10 @@ _NODE_WEIGHT = 512
 # A pivot's tiles are this many times lighter, as each further one costs only one more copy of the pivot.
 _PIVOT_SPLIT = 16
 
+# A bucket's chunks come in four kinds: far and near outsiders, then near and far members of its heaviest component.
+# Each kind must meet those from its first partner up to, but not including, its last.
+_FIRST_PARTNER, _LAST_PARTNER = [1, 0, 0, 1], [3, 4, 2, 2]
+
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = TILE_WEIGHT) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead to) and `kept` (it is that id).
@@ -126,7 +130,8 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, joined: DataFrame, sets: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The bucket members that might be linked with a member from another component.
 
-    A link needs `similarity` of either set to be shared, and a shingle that no other such node has cannot be.
+    A shingle that no other such node has is private. A link can bear only so many unshared shingles: a node with more
+    is left out, and one with over half as many is `far`, and cannot be linked with another that is.
     """
     others = members.where("node != pivot").join(joined, "node", "left")
     others = others.select("bucket", "node", "weight", F.coalesce("component", "node").alias("component"))
@@ -137,9 +142,10 @@ def _unsettled(members: DataFrame, joined: DataFrame, sets: DataFrame, minhash:
     holders = shingles.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     private = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
     counted = others.join(private.groupBy("node").agg(F.count("*").alias("private")), "node", "left")
-    size = F.col("weight") - _NODE_WEIGHT
-    hopeful = counted.where(size - F.coalesce("private", F.lit(0)) >= F.floor(minhash.similarity * size))
-    return scratch.keep(hopeful.drop("private"))
+    needed, whole = minhash.threshold.as_integer_ratio()
+    burden = needed * F.zeroifnull("private")
+    bearable = (whole - needed) * (F.col("weight") - _NODE_WEIGHT - F.zeroifnull("private"))
+    return scratch.keep(counted.where(burden <= bearable).withColumn("far", 2 * burden > bearable).drop("private"))
 
 
 def _as_numbers(packed: pa.Array) -> pa.Array:
@@ -147,26 +153,24 @@ def _as_numbers(packed: pa.Array) -> pa.Array:
 
 
 def _cross_tiles(members: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame:
-    """Seat the members so that any two of a bucket meet, unless both lie in its heaviest component.
-
-    The outsiders fill the first chunks, and that component the others. Each chunk of outsiders asks itself and every
-    later chunk.
-    """
-    weights = members.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
-    layouts = weights.groupBy("bucket").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
-        _chunks(F.sum("weight") - F.max("weight"), tile_weight).alias("outer"),
-        _chunks(F.max("weight"), tile_weight).alias("inner"),
+    """Deal each bucket's members into chunks, and seat every two chunks together that could hold a link."""
+    far, starts = F.col("far"), F.col("starts")
+    weights = members.groupBy("bucket", "component").agg(
+        F.sum(F.col("weight") * (~far).cast("int")).alias("near"), F.sum(F.col("weight") * far.cast("int")).alias("far")
     )
-    outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
-    placed = look_up(members, scratch.keep(layouts.where(outer > 0)), "bucket").where(outer.isNotNull())
-    inside = F.col("component") == F.col("heaviest")
-    meetings = placed.select(
+    heaviest = F.max(F.struct("near", "far", "component"))
+    kinds = [F.sum("far") - heaviest["far"], F.sum("near") - heaviest["near"], heaviest["near"], heaviest["far"]]
+    first_chunks = F.array(*accumulate((_chunks(weight, tile_weight) for weight in kinds), initial=F.lit(0)))
+    layouts = weights.groupBy("bucket").agg(heaviest["component"].alias("heaviest"), first_chunks.alias("starts"))
+
+    kind = F.when(F.col("component") == F.col("heaviest"), 2 + far.cast("int")).otherwise(1 - far.cast("int"))
+    first, last = starts[F.lit(_FIRST_PARTNER)[kind]], starts[F.lit(_LAST_PARTNER)[kind]]
+    meetings = look_up(members, scratch.keep(layouts), "bucket").select(
         "bucket",
         "node",
         "component",
-        F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)).alias("own"),
-        F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1)).alias("other"),
+        (starts[kind] + F.pmod(F.xxhash64("node"), starts[kind + 1] - starts[kind])).alias("own"),
+        F.explode(F.when(first < last, F.sequence(first, last - 1))).alias("other"),
     )
     return meetings.select(
         F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
