@@ -1,12 +1,13 @@
 """Count the events of a corpus, such as words or byte n-grams, and add up a model's values for each document's events.
 
 A model has a row for every different event, so it grows with the corpus and cannot be broadcast. Only its most
-frequent rows are, a fixed number. The events that these miss are joined with the whole table, where none of them is
+frequent rows are, up to a fixed number. The events that these miss are joined with the whole table, where none is
 frequent enough to skew the join. Nothing is pruned, and how many rows are broadcast does not change a result.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,40 +24,52 @@ FREQUENT_EVENTS = 2**20
 
 # A task merges its counts whenever it holds this many, and hands them on if half as many are left.
 _HELD_COUNTS = 2**21
+_COUNTS = ["key", "count", "uses"]
 
 
 def count_events(docs: DataFrame, trains: Column, events: Events) -> DataFrame:
-    """Each different `key` of all texts, with its `count` in the documents for which `trains` holds; that may be 0."""
-    counts = docs.select("text", trains.alias("trains")).mapInArrow(partial(_count, events), "key long, count long")
-    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+    """Each different `key`, with its `uses` in all texts and its `count`, maybe 0, in those where `trains` holds."""
+    counts = docs.select("text", trains.alias("trains"))
+    counts = counts.mapInArrow(partial(_count, events), ", ".join(f"{name} long" for name in _COUNTS))
+    return counts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("uses").alias("uses"))
 
 
-def _count(events: Events, batches: Batches) -> Batches:
-    def tally(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        encoded = pa.array(keys).dictionary_encode()
-        sums = np.bincount(encoded.indices.to_numpy(), weights)
-        return np.stack([encoded.dictionary.to_numpy(), sums.astype(np.int64)])
+def _tally(keys: np.ndarray, counts: np.ndarray, uses: np.ndarray | None = None) -> np.ndarray:
+    encoded = pa.array(keys).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.intp)
+    sums = (np.bincount(codes, weights).astype(np.int64) for weights in (counts, uses))
+    return np.stack([encoded.dictionary.to_numpy(), *sums])
+
 
+def _count(events: Events, batches: Batches) -> Batches:
     held = []
     for batch in batches:
         for part in slices(batch["text"], 2 * SLICE_BYTES):
             keys, bounds = events(batch["text"][part])
-            held.append(tally(keys, np.repeat(batch["trains"][part].to_numpy(zero_copy_only=False), np.diff(bounds))))
+            held.append(_tally(keys, np.repeat(batch["trains"][part].to_numpy(zero_copy_only=False), np.diff(bounds))))
             if sum(counts.shape[1] for counts in held) > _HELD_COUNTS:
-                held = [tally(*np.hstack(held))]
+                held = [_tally(*np.hstack(held))]
                 if 2 * held[0].shape[1] > _HELD_COUNTS:
-                    yield pa.record_batch(list(held.pop()), names=["key", "count"])
+                    yield pa.record_batch(list(held.pop()), names=_COUNTS)
     if held:
-        yield pa.record_batch(list(tally(*np.hstack(held))), names=["key", "count"])
+        yield pa.record_batch(list(_tally(*np.hstack(held))), names=_COUNTS)
     pa.default_memory_pool().release_unused()
 
 
+def _most_used(model: DataFrame, most: int) -> DataFrame:
+    """At most so many rows, those with the most `uses`. A histogram finds the limit, so no task sorts them all."""
+    level = F.floor(4 * F.log2("uses"))
+    histogram = sorted(model.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(rows for _, rows in histogram)
+    return model.where(level > next((it[0] for it, total in zip(histogram, totals, strict=True) if total > most), -1))
+
+
 def frequent_sums(text: Column, model: DataFrame, values: Sequence[str], events: Events, frequent: int) -> Column:
     """A struct of the number of `events`, each value's sum over the frequent ones, and the keys of the `rare` ones."""
-    head = model.orderBy(F.desc("count"), "key").limit(frequent).select("key", *values).toArrow().sort_by("key")
+    head = _most_used(model, frequent).select("key", *values).toArrow().sort_by("key")
     table = model.sparkSession.sparkContext.broadcast({name: head[name].to_numpy() for name in head.column_names})
     returns = ", ".join(["events long", *(f"{name} double" for name in values), "rare array<long>"])
-    return sliced_udf(partial(_add_up, events, table), returns, 2 * SLICE_BYTES)(text)
+    return sliced_udf(partial(_add_up, events, table), returns)(text)
 
 
 def _add_up(events: Events, table: Broadcast, texts: pa.Array) -> pa.StructArray:

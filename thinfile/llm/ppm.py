@@ -57,7 +57,7 @@ def code_lengths(counts: DataFrame, order: int) -> DataFrame:
         trie = level.withColumn("after_escape", _offer(F.col("parent.count"), *left, F.col("parent.after_escape")))
         trie = trie.drop("parent")
     log_chance = _offer(F.col("count"), F.col("total"), F.col("kinds"), F.col("after_escape"))
-    return trie.select("key", "count", log_chance.alias("log_chance"))
+    return trie.select(*counts.columns, log_chance.alias("log_chance"))
 
 
 def _shortened(length: int) -> Column:
