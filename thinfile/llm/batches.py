@@ -62,6 +62,14 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string or binary column end to end, and each value's bounds among them. A null has none."""
+    filled = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, data = filled.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(filled) + 1, 4 * filled.offset).astype(np.int64)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 def list_bounds(lists: pa.ListArray) -> np.ndarray:
     """The bounds of the lists within `lists.flatten()`. A null list is empty."""
     return bounds_of(lists.value_lengths().fill_null(0).to_numpy())

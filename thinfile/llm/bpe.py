@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from thinfile.llm.batches import as_lists, bounds_of, list_bounds, run_starts, run_sums, sliced_udf
-from thinfile.llm.vocabulary import ADDED_TOKEN, END_OF_TEXT, PLAIN_WORD, Vocabulary, split_plain_words
+from thinfile.llm.batches import as_lists, bounds_of, bytes_of, list_bounds, run_starts, run_sums, sliced_udf
+from thinfile.llm.vocabulary import ADDED_TOKEN, PLAIN_WORD, Vocabulary, split_plain_words
 from thinfile.llm.words import split_words
 
 INDEX_BYTES = 12 * 2**20
@@ -105,16 +105,13 @@ class PairIndex:
 
 
 def _encode_pieces(vocabulary: Vocabulary, pieces: pa.Array) -> pa.ListArray:
-    """The ids of each piece. `END_OF_TEXT` has none, and an added token has its own."""
-    bounds = bounds_of(pc.binary_length(pieces).to_numpy())
-    spelled = b"".join(pieces.to_numpy(zero_copy_only=False))
-    octets, lasts = np.frombuffer(spelled, np.uint8), bounds[1:] - 1
-    symbols = vocabulary.byte_ids[0][octets]
+    """The ids of each piece. An added token has just its own."""
+    octets, bounds = bytes_of(pieces)
+    symbols, lasts = vocabulary.byte_ids[0][octets], bounds[1:] - 1
     symbols[lasts] = vocabulary.byte_ids[1][octets[lasts]]
-    for marked in np.flatnonzero(octets[bounds[:-1]] >= ord(ADDED_TOKEN)):
+    for marked in np.flatnonzero(octets[bounds[:-1]] == ord(ADDED_TOKEN)):
         start, end = bounds[marked : marked + 2]
-        symbols[start:end] = _GONE
-        symbols[start] = int(spelled[start + 1 : end] or _GONE)
+        symbols[start], symbols[start + 1 : end] = int(octets[start + 1 : end].tobytes()), _GONE
     symbols = PairIndex(symbols, bounds, vocabulary.merges).merge_all()
     return as_lists(symbols[symbols != _GONE], bounds_of(run_sums(symbols != _GONE, bounds)))
 
@@ -125,17 +122,14 @@ def _spell_out(ids: pa.ListArray, codes, bounds: np.ndarray) -> pa.ListArray:
     return as_lists(taken.flatten(), taken.offsets.to_numpy()[bounds])
 
 
-def _encode_cut(vocabulary: Vocabulary, pieces: list[bytes]) -> pa.ListArray:
-    """The ids of texts that are given as their pieces, each text's followed by `END_OF_TEXT`."""
-    pieces = pa.array(pieces, pa.binary())
-    ends = pc.indices_nonzero(pc.equal(pieces, END_OF_TEXT)).to_numpy().astype(np.int64) + 1
-    folded = pieces.dictionary_encode()
-    return _spell_out(_encode_pieces(vocabulary, folded.dictionary), folded.indices, np.append(0, ends))
+def _encode_cut(vocabulary: Vocabulary, pieces: pa.ListArray) -> pa.ListArray:
+    """The ids of texts that are given as lists of their pieces."""
+    folded = pieces.flatten().dictionary_encode()
+    return _spell_out(_encode_pieces(vocabulary, folded.dictionary), folded.indices, list_bounds(pieces))
 
 
-def _cut(vocabulary: Vocabulary, texts: pa.Array) -> list[bytes]:
-    split = vocabulary.splitter()
-    return [piece for text in texts.to_pylist() for piece in (*split(text or ""), END_OF_TEXT)]
+def _cut(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
+    return pa.array(map(vocabulary.splitter(), texts.fill_null("").to_pylist()), pa.list_(pa.binary()))
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
@@ -147,8 +141,8 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
     for token in vocabulary.added:
         plain = pc.and_not(plain, pc.match_substring(words.distinct, token))
     plain = plain.to_numpy(zero_copy_only=False)
-    plain_words = words.distinct.filter(plain).to_numpy(zero_copy_only=False)
-    ids = _encode_cut(vocabulary, split_plain_words(plain_words) + _cut(vocabulary, words.distinct.filter(~plain)))
+    pieces = [split_plain_words(words.distinct.filter(plain)), _cut(vocabulary, words.distinct.filter(~plain))]
+    ids = _encode_cut(vocabulary, pa.concat_arrays(pieces))
     places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)).astype(np.int32) - 1
     return _spell_out(ids, places[words.codes], words.bounds)
 

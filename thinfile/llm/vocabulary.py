@@ -3,18 +3,22 @@
 import json
 import os
 import re
+import unicodedata
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from thinfile.llm.batches import as_binary, as_lists, bytes_of
+
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# No UTF-8 text holds these bytes. The first ends the pieces of a text; the second starts the id of an added token.
-END_OF_TEXT, ADDED_TOKEN = b"\xff", b"\xfe"
+# No UTF-8 text holds this byte. In a piece, it starts the id of an added token.
+ADDED_TOKEN = b"\xff"
 
 # The steps of a tokenizer that works on lower-case words and drops the white space between them.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -29,7 +33,8 @@ _WORD_SPLITTERS = [
 ]
 
 # Latin, basic Cyrillic, dashes and quotes: already normalised, and cased and classed alike in every Unicode version.
-PLAIN_WORD = r"^[!-\x{02FF}\x{0400}-\x{0481}\x{2010}-\x{2027}]*$"
+# Left out are the apostrophe of contractions, two kinds of space, and the dotted I, which lowers to two characters.
+PLAIN_WORD = r"^[!-&(-~\x{A1}-\x{012F}\x{0131}-\x{02FF}\x{0400}-\x{0481}\x{2010}-\x{2027}]*$"
 
 
 def byte_symbols() -> list[str]:
@@ -71,10 +76,17 @@ class Vocabulary:
         return split
 
 
-def split_plain_words(words: list[str]) -> list[bytes]:
-    """The pieces of words that match `PLAIN_WORD`, each word's followed by `END_OF_TEXT`, in one regex pass."""
-    pieces = regex.findall(f"{_WORD_PATTERN}|\n", "\n".join([*words, ""]).lower())
-    return " ".join(pieces).encode().replace(b"\n", END_OF_TEXT).split()
+def split_plain_words(words: pa.Array) -> pa.ListArray:
+    """The pieces of all words that match `PLAIN_WORD` at once: runs of letters, single digits, and runs of the rest."""
+    octets, bounds = bytes_of(pc.utf8_lower(words))
+    characters = np.frombuffer(octets.tobytes().decode().encode("utf-16-le"), "<u2")
+    categories = "".join(unicodedata.category(chr(code))[0] for code in range(characters.max(initial=0) + 1))
+    kinds = np.frombuffer(re.sub("[^LN]", " ", categories).encode(), np.uint8)[characters]
+    opens = np.zeros(len(octets) + 1, bool)
+    opens[np.flatnonzero(octets >> 6 != 0b10)] = (kinds != np.roll(kinds, 1)) | (kinds == ord("N"))
+    opens[bounds] = True
+    cuts = np.flatnonzero(opens)
+    return as_lists(as_binary(octets, cuts), cuts.searchsorted(bounds))
 
 
 def load_vocabulary(path: str | None = None) -> Vocabulary:
