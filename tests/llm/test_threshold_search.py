@@ -43,6 +43,12 @@ def test_odd_rows_take_no_part_and_repeated_rows_count_once(spark):
     assert_same_rows(top_k(rows, rows, 5), [(1, 1, 2, 3), (2, 1, 1, 3)])
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_an_id_with_different_vectors_takes_the_smallest_in_any_order(spark, step):
+    rows = vectors(spark, [(1, [5, 0]), (1, [2, 9]), (1, [2, 7]), (2, [1, 1])][::step]).coalesce(1)
+    assert_same_rows(top_k(rows, rows, 5), [(1, 1, 2, 9), (2, 1, 1, 9)])
+
+
 def test_an_empty_side_gives_no_hits(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_k(some, none, 1).collect() == top_k(none, some, 1).collect() == []

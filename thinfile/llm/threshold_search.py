@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thinfile.llm.batches import list_bounds
+from thinfile.llm.batches import list_bounds, occurs_twice, run_starts
 
 # How many vector components a shard holds. A block of queries holds as many at most.
 SHARD_VALUES = 2**21
@@ -35,7 +35,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, shard_values: int =
 
     Both tables have `vec_id` and an integer array `vector`; other columns are ignored. A query never finds its own id,
     and ties go to the smaller id. Rows with a null id, vector or component take no part, and repeated rows count once.
-    A shorter vector is padded with zeros. Scores are exact, and stop at the limits of a long.
+    A shorter vector is padded with zeros, and of different vectors with one id, only the lexicographically smallest
+    counts. Scores are exact, and stop at the limits of a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -70,12 +71,14 @@ def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: i
 
 
 def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The different ids in ascending order, and a vector for each."""
+    """The different ids in ascending order, and the smallest vector of each, in whatever order the rows came."""
     vectors = rows["vector"].combine_chunks()
     matrix = np.zeros((len(vectors), width), np.int64)
     matrix[np.arange(width) < np.diff(list_bounds(vectors))[:, None]] = vectors.flatten().to_numpy()
-    ids, firsts = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return ids, matrix[firsts]
+    ids = rows["vec_id"].to_numpy()
+    order = np.lexsort([*matrix.T[::-1], ids]) if occurs_twice(ids).any() else ids.argsort()
+    firsts = order[run_starts(ids[order])]
+    return ids[firsts], matrix[firsts]
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
