@@ -34,11 +34,16 @@ def _key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
-def boilerplate_lines(docs: DataFrame, host: Column, max_share: float, min_pages: int, scratch: Scratch) -> DataFrame:
-    """`host`, `line` (its hash), `pages` and `share` of every line that is boilerplate on its host."""
+def _page_lines(docs: DataFrame, host: Column) -> DataFrame:
+    """Per page, its `host` and the hashes of its different `lines`."""
     # A null entry per page counts the host's pages in the same pass as its lines.
-    entries = F.array_union(F.transform(_lines(), _key), F.array(F.lit(None).cast("long")))
-    counts = docs.select(host.alias("host"), entries.alias("lines")).select("host", F.explode("lines").alias("line"))
+    entries = F.array_union(F.array(F.lit(None).cast("long")), F.transform(_lines(), _key))
+    return docs.select(host.alias("host"), entries.alias("lines"))
+
+
+def _boilerplate_lines(pages: DataFrame, max_share: float, min_pages: int, scratch: Scratch) -> DataFrame:
+    """`host`, `line` (its hash), `pages` and `share` of every line that is boilerplate on its host."""
+    counts = pages.select("host", F.explode("lines").alias("line"))
     counts = counts.groupBy("host", "line").agg(F.count("*").alias("pages"))
     counts = scratch.keep(counts.where(F.col("pages") >= min_pages))
     totals = counts.where("line IS NULL").select("host", F.col("pages").alias("host_pages"))
@@ -47,20 +52,25 @@ def boilerplate_lines(docs: DataFrame, host: Column, max_share: float, min_pages
 
 
 def remove_boilerplate(
-    docs: DataFrame, host: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
+    docs: DataFrame, host: Column, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES, count_copies: bool = True
 ) -> DataFrame:
     """Add `clean_text`, `n_lines` and `n_removed`. Lines end at a line feed.
 
     A line goes, from every page of its host, if more than `max_share` of that host's pages hold it, and at least
     `min_pages`, which protects the content of small sites. A share exactly at the limit stays, as do blank lines.
 
-    Every row is a page, repeated or not, and needs no id. A null text is one empty line. Pages with a null host form
-    a site of their own. Other columns stay, except those with the name of a new one.
+    Every row is a page, repeated or not, and needs no id. An article that a site serves often enough therefore loses
+    all its lines, in every copy. Without `count_copies`, a host's pages with the same lines count as one, which leaves
+    such an article whole for a later step that keeps one copy.
+
+    A null text is one empty line. Pages with a null host form a site of their own. Other columns stay, except those
+    with the name of a new one.
     """
     host = F.coalesce(host.cast("string"), F.lit(""))
     site, banned = spare_name(docs, "site"), spare_name(docs, "banned")
+    hashed = _page_lines(docs, host)
     with Scratch(docs.sparkSession) as scratch:
-        lines = boilerplate_lines(docs, host, max_share, min_pages, scratch)
+        lines = _boilerplate_lines(hashed if count_copies else hashed.distinct(), max_share, min_pages, scratch)
         lists = stored(lines.groupBy("host").agg(F.collect_list("line")).toDF(site, banned))
 
     pages = docs.withColumn(site, host)
