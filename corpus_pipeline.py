@@ -7,6 +7,7 @@ table stays empty.
 
 import argparse
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_site_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats, and the documents that held nothing else. A null text becomes empty."""
+    """Remove the lines that a source repeats, and the documents that held nothing else. A null text becomes empty.
+
+    Copies of a document count once, or a much copied one would vanish before the next stage could keep one of them.
+    """
     has_content = (F.col("n_removed") == 0) | F.col("clean_text").rlike(r"\S")
-    return _rewrite(docs, lambda rows: remove_boilerplate(rows, host_of(F.col("source"))), has_content, "source")
+    clean = partial(remove_boilerplate, host=host_of(F.col("source")), count_copies=False)
+    return _rewrite(docs, clean, has_content, "source")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
