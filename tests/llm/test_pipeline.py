@@ -51,6 +51,13 @@ def test_each_stage_keeps_the_columns_and_copes_with_odd_rows(spark):
     assert survivors == [([1, 2, 3, 4, 4, 5, 7], 0), ([1, 2, 3, 4, 4, 5], 8), ([1, 3, 4, 5], 8), ([1, 3, 4, 5], 8)]
 
 
+def test_one_copy_stays_of_a_document_that_fills_most_of_its_source(spark):
+    copies = [(key, *ROWS[0][1:]) for key in range(100, 130)]
+    docs = corpus_pipeline.remove_site_boilerplate(spark, small_frame(spark, ROWS + copies, SCHEMA), "")
+    kept = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert [row["doc_id"] for row in kept if row["text"] == PAGES[1]] == [1]
+
+
 def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     small_frame(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
