@@ -8,12 +8,14 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose, texts_of, with_extras
 from thinfile.llm import queries
-from thinfile.llm.packing import difference, fit_windows, pack_documents
+from thinfile.llm.packing import MAX_PADDING, cut_to_fit, difference, fit_windows, pack_documents
 from thinfile.llm.vocabulary import DEFAULT_FILE
 
 
@@ -37,6 +39,18 @@ def test_every_id_of_the_corpus_lies_in_exactly_one_place(spark, corpus):
     assert gapless_totals(pieces, "doc_id", "start") == {key: len(own) for key, own in ids.items()}
     lengths = gapless_totals(pieces, "sequence_id", "offset").values()
     assert max(lengths) <= 4096 and sum(lengths) > 0.97 * 4096 * len(lengths)
+    assert 4096 * len(lengths) - sum(lengths) < 4096
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_unless_padding_is_allowed(spark, vocabulary):
+    docs = documents(spark, [(key, "a b c " * 11) for key in range(64)])
+    tight = pack_documents(docs, vocabulary, 2, capacity=64).orderBy("start").collect()
+    assert list(gapless_totals(tight, "sequence_id", "offset").values()) == [64] * 34
+    assert gapless_totals(tight, "doc_id", "start") == dict.fromkeys(range(64), 34)
+    loose = pack_documents(docs, vocabulary, 2, capacity=64, max_padding=0.5).collect()
+    assert len(loose) == 64
+    for whole in loose:
+        assert b"".join(piece["ids"] for piece in tight if piece["doc_id"] == whole["doc_id"]) == whole["ids"]
 
 
 def test_the_result_does_not_depend_on_partitions(spark, vocabulary):
@@ -71,3 +85,13 @@ def test_the_window_count_rises_until_all_windows_fit():
     lengths = np.array([8, 7, 6, 5, 4])
     assert sorted(np.bincount(fit_windows(lengths, 16), lengths)) == [14, 16]
     assert sorted(np.bincount(fit_windows(lengths, 15), lengths)) == [8, 11, 11]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 50), min_size=1, max_size=200), st.sampled_from([0, MAX_PADDING, 0.1]))
+def test_padding_is_bounded_whatever_the_lengths(lengths, max_padding):
+    parts, windows = cut_to_fit(np.array(lengths), 50, max_padding)
+    assert parts.min() > 0 and parts.sum() == sum(lengths) and set(np.cumsum(lengths)) <= set(np.cumsum(parts))
+    padding = 50 - np.bincount(windows, parts)
+    assert 0 <= padding.min() and padding.max() < 50
+    assert padding.sum() < 50 or padding.sum() <= max_padding * 50 * len(padding)

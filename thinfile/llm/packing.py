@@ -1,8 +1,9 @@
 """Pack tokenized documents into training sequences by multiway differencing (Karmarkar and Karp, 1982).
 
-Documents are cut only where they exceed a sequence. Their pieces are dealt into blocks by a hash, which mixes the
+Documents are first cut where they exceed a sequence. Their pieces are dealt into blocks by a hash, which mixes the
 corpus and makes the result independent of how the input is partitioned. Each block is then split into windows of
-nearly equal length, with more windows for as long as the longest exceeds the capacity.
+nearly equal length, with more windows for as long as the longest exceeds the capacity. Where that would take too much
+padding, a few pieces are cut again, which gives the differencing smaller ones to even the windows out with.
 """
 
 import heapq
@@ -13,11 +14,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.llm.batches import Batches, as_binary, bounds_of, list_bounds, owners_of, ranges, run_starts, slices
+from thinfile.llm.batches import (
+    Batches,
+    as_binary,
+    bounds_of,
+    bytes_of,
+    list_bounds,
+    owners_of,
+    ranges,
+    run_starts,
+    slices,
+)
 from thinfile.llm.bpe import encode_texts, index_bytes
 from thinfile.llm.vocabulary import Vocabulary
 
 BLOCK_BYTES = 4 * 2**20
+MAX_PADDING = 0.005
 
 # What a document counts towards its block besides its text, which bounds the number of very short pieces in one.
 _DOCUMENT_BYTES = 256
@@ -26,7 +38,12 @@ _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: Vocabulary, end_id: int, capacity: int = 4096, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    end_id: int,
+    capacity: int = 4096,
+    block_bytes: int = BLOCK_BYTES,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """One row per piece of a document's ids, which end with `end_id`.
 
@@ -34,11 +51,16 @@ def pack_documents(
     (little-endian unsigned 32-bit numbers), `sequence_id` and `offset`. A sequence's pieces follow each other from
     offset 0 without gaps and hold at most `capacity` ids. Sequence ids are unique, but not consecutive.
 
+    Padding takes at most the share `max_padding` of a block's sequences, or else less than one of them. A larger share
+    leaves more documents in one piece.
+
     A null or empty text gives a piece with only `end_id`. Repeated rows, and rows with a null id, are packed like any
     other. Pieces of equal length are placed in a fixed order. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
+    if not 0 <= max_padding < 1:
+        raise ValueError("The share of padding must be at least 0 and below 1")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _DOCUMENT_BYTES)).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
@@ -50,7 +72,7 @@ def pack_documents(
         pa.default_memory_pool().release_unused()
 
     def place(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
-        return _place(pieces.drop_columns("block"), key[0].as_py(), blocks, capacity)
+        return _place(pieces.drop_columns("block"), key[0].as_py(), blocks, capacity, max_padding)
 
     pieces = docs.mapInArrow(cut, _PIECES)
     lot = F.xxhash64(F.coalesce("doc_id", F.crc32("ids")), "start")
@@ -70,28 +92,79 @@ def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, capacity: int) ->
     return pa.record_batch(columns, names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
 
-def _place(pieces: pa.Table, block: int, blocks: int, capacity: int) -> pa.Table:
+def _place(pieces: pa.Table, block: int, blocks: int, capacity: int, max_padding: float) -> pa.Table:
     """Give the pieces of one block their sequences. Sorting first makes a repeated task repeat its result."""
     pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "ids")])
-    windows = fit_windows(pieces["length"].to_numpy(), capacity)
+    lengths, windows = cut_to_fit(pieces["length"].to_numpy(), capacity, max_padding)
     order = np.argsort(windows, kind="stable")
-    pieces, windows = pieces.take(order), windows[order]
-    before = bounds_of(pieces["length"].to_numpy())[:-1]
+    pieces, windows = _recut(pieces, lengths).take(order), windows[order]
+    before = bounds_of(lengths[order])[:-1]
     offsets = before - before[run_starts(windows)][windows]
     return pieces.append_column("sequence_id", [windows * blocks + block]).append_column("offset", [offsets])
 
 
-def fit_windows(lengths: np.ndarray, capacity: int) -> np.ndarray:
-    """A window for each length, numbered from 0 without gaps, such that none holds more than `capacity`."""
+def _recut(pieces: pa.Table, lengths: np.ndarray) -> pa.Table:
+    """The same ids in the same order, in parts of `lengths`. No part may reach from one piece into the next."""
+    whole, parts = bounds_of(pieces["length"].to_numpy()), bounds_of(lengths)
+    owners = whole.searchsorted(parts[:-1], "right") - 1
+    octets, _ = bytes_of(pieces["ids"].combine_chunks())
+    return pa.table(
+        {
+            "doc_id": pieces["doc_id"].take(owners),
+            "start": pieces["start"].to_numpy()[owners] + parts[:-1] - whole[owners],
+            "length": lengths,
+            "doc_tokens": pieces["doc_tokens"].take(owners),
+            "ids": as_binary(octets.view("<u4"), parts),
+        }
+    )
+
+
+def cut_to_fit(lengths: np.ndarray, capacity: int, max_padding: float) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths, some of them cut into consecutive parts, and a window for each that keeps within `max_padding`.
+
+    Once no further window is allowed, what overhangs is cut off, and all parts are differenced anew.
+    """
+    full = lengths.sum() / capacity
+    most = max(math.ceil(full), math.floor(full / (1 - max_padding)))
+    windows = fit_windows(lengths, capacity, most)
+    while (overhangs := _overhangs(lengths, windows, capacity)).any():
+        lengths = _cut_off(lengths, windows, overhangs)
+        windows = difference(lengths, most)
+    return lengths, windows
+
+
+def _cut_off(lengths: np.ndarray, windows: np.ndarray, overhangs: np.ndarray) -> np.ndarray:
+    """Take each window's overhang, as a part of its own, from the shortest member that is longer.
+
+    The short members are merged last and so decide how even the windows get. Cutting long ones takes many more passes.
+    """
+    longest, tails = np.zeros_like(overhangs), np.zeros_like(lengths)
+    np.maximum.at(longest, windows, lengths)
+    cuts = np.minimum(overhangs, longest - 1)
+    order = np.lexsort((lengths, lengths <= cuts[windows], windows))
+    tails[order[run_starts(windows[order])]] = cuts
+    parts = np.column_stack([lengths - tails, tails]).ravel()
+    return parts[parts > 0]
+
+
+def fit_windows(lengths: np.ndarray, capacity: int, most: float = math.inf) -> np.ndarray:
+    """A window for each length, numbered from 0 without gaps.
+
+    Their count rises until none holds more than `capacity`, or until there are `most`.
+    """
     count = max(math.ceil(lengths.sum() / capacity), int((2 * lengths > capacity).sum()))
     while True:
-        windows = difference(lengths, count)
-        excess = np.maximum(np.bincount(windows, lengths) - capacity, 0).sum()
-        if not excess:
+        windows = difference(lengths, min(count, most))
+        excess = _overhangs(lengths, windows, capacity).sum()
+        if not excess or count >= most:
             return windows
         count += math.ceil(excess / capacity)
 
 
+def _overhangs(lengths: np.ndarray, windows: np.ndarray, capacity: int) -> np.ndarray:
+    return np.maximum(np.bincount(windows, lengths).astype(np.int64) - capacity, 0)
+
+
 def difference(lengths: np.ndarray, count: int) -> np.ndarray:
     """Split positive `lengths` over at most `count` windows of nearly equal sums; returns each one's window.
 
