@@ -50,7 +50,7 @@ def test_very_long_repeated_pages_without_a_site(spark):
 
 
 def test_a_much_copied_article_loses_only_the_menu_if_copies_count_once(spark):
-    docs = pages(spark, [("site", "menu\narticle")] * 8 + [("site", "menu\none"), ("site", "menu\ntwo"), ("site", None)])
+    docs = pages(spark, [("site", text) for text in ["menu\narticle"] * 8 + ["menu\none", "menu\ntwo", None]])
     for count_copies, left in ((True, ""), (False, "article")):
         cleaned = remove_boilerplate(docs, F.col("source"), max_share=0.5, min_pages=2, count_copies=count_copies)
         assert_same_rows(cleaned.select("clean_text"), [(left,)] * 8 + [("one",), ("two",), ("",)])
