@@ -1,11 +1,13 @@
 """Near-duplicate groups against comparing every pair, and their parts on worked cases."""
 
 import random
+import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, prose, texts_of, with_extras
 from thinfile.llm import near_duplicates, queries
@@ -13,6 +15,7 @@ from thinfile.llm.components import connected_components
 from thinfile.llm.minhash import MinHash
 from thinfile.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from thinfile.llm.scratch import Scratch
+from thinfile.llm.words import hash_words
 from thinfile.session import small_frame
 
 
@@ -62,6 +65,15 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_same_rows(survivors.select("doc_id", "kept"), [(key, "extra") for key in (5, None, None, 7, 8)])
 
 
+def test_dropping_shuffles_only_the_texts_of_repeated_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(key, prose(key % 30, 40)) for key in [*range(40), 7, 35]]
+    survivors = drop_near_duplicates(documents(session, rows))
+    assert set(re.findall(r"\w+Join", physical_plan(survivors))) == {"BroadcastHashJoin"}
+    assert_same_rows(survivors, rows[:30])
+
+
 def test_an_empty_table_has_no_groups(spark):
     groups = near_duplicate_groups(documents(spark, []))
     assert (groups.columns, groups.count()) == (["doc_id", "n_shingles", "component_id", "kept"], 0)
@@ -82,6 +94,27 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert (first == second).mean() == pytest.approx(1 / 3, abs=0.03)
 
 
+def test_a_signature_does_not_depend_on_the_sets_around_it():
+    minhash = MinHash()
+    sets = minhash.shingle_sets(pa.array([None, prose(1, 30), prose(2, 70_000), "", prose(3, 2), None]))
+    assert minhash.signatures(sets).tolist() == [minhash.signatures([own])[0].tolist() for own in sets]
+
+
+def test_the_bands_of_pairs_at_the_threshold_meet_independently():
+    minhash = MinHash()
+    shingles = np.random.default_rng(0).integers(0, 2**64, (4000, 100), np.uint64)
+    agree = minhash.signatures(list(shingles[:, :90])) == minhash.signatures(list(shingles[:, 10:]))
+    met, chance = agree.reshape(len(agree), minhash.bands, -1).all(axis=2).sum(axis=1), 0.8**minhash.band_rows
+    assert met.mean() == pytest.approx(minhash.bands * chance, rel=0.02)
+    assert met.var() == pytest.approx(minhash.bands * chance * (1 - chance), rel=0.1)
+
+
+def test_words_share_a_hash_only_if_every_byte_is_equal():
+    words = [f"{'a' * before}{mark}{'a' * after}" for before in range(40) for after in range(12) for mark in "ab\0é"]
+    hashes = hash_words(pa.array(words + words[::-1])).tolist()
+    assert len(set(zip(words + words[::-1], hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.85, 1.0])
 def test_there_are_enough_bands_for_the_miss_rate(similarity):
     minhash = MinHash(similarity=similarity)

@@ -8,7 +8,7 @@ divided by `max_share`, so each page can be handed its site's whole list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from thinfile.llm.columns import once, spare_name, with_fields
+from thinfile.llm.columns import ends_with_any, once, spare_name, with_fields
 from thinfile.llm.scratch import Scratch, stored
 from thinfile.operators.frames import BROADCAST_BYTES, look_up, size_in_bytes
 
@@ -30,7 +30,8 @@ def _lines() -> Column:
 
 def _key(line: Column) -> Column:
     """Equal for lines that differ only in the white space around them; null for a blank line."""
-    bare = F.btrim(line, F.lit(_SPACES))
+    spaces = F.lit(_SPACES)
+    bare = F.ltrim(F.when(ends_with_any(line, _SPACES), F.rtrim(line, spaces)).otherwise(line), spaces)
     return F.when(bare != "", F.xxhash64(bare))
 
 
@@ -43,7 +44,8 @@ def _page_lines(docs: DataFrame, host: Column) -> DataFrame:
 
 def _boilerplate_lines(pages: DataFrame, max_share: float, min_pages: int, scratch: Scratch) -> DataFrame:
     """`host`, `line` (its hash), `pages` and `share` of every line that is boilerplate on its host."""
-    counts = pages.select("host", F.explode("lines").alias("line"))
+    # No page is without entries, but a plain explode would have Spark hash all lines once more to make sure.
+    counts = pages.select("host", F.explode_outer("lines").alias("line"))
     counts = counts.groupBy("host", "line").agg(F.count("*").alias("pages"))
     counts = scratch.keep(counts.where(F.col("pages") >= min_pages))
     totals = counts.where("line IS NULL").select("host", F.col("pages").alias("host_pages"))

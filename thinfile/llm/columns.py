@@ -1,6 +1,8 @@
 """Add columns to tables that may hold any other columns."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +26,8 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once per row even if `use` reads it inside a loop over an array."""
     return F.transform(F.array(value), use)[0]
+
+
+def ends_with_any(text: Column, characters: str) -> Column:
+    """Whether `text` ends in one of the characters. Unlike a pattern or a trim, this does not read all of it."""
+    return reduce(or_, map(text.endswith, characters))

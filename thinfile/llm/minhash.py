@@ -10,8 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from thinfile.llm.batches import as_lists, as_struct, bounds_of
-from thinfile.llm.words import GOLDEN, mix, split_words, window_hashes
+from thinfile.llm.batches import as_lists, as_struct, bounds_of, owners_of, run_starts
+from thinfile.llm.words import GOLDEN, all_words, hash_words, mix, window_hashes
+
+# So many shingles stay in the processor's cache while one permutation after the other passes over them.
+_STRETCH = 2**15
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,11 @@ class MinHash:
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set, sorted."""
-        words = split_words(pc.ascii_lower(texts))
-        hashes = words.hashes()
+        words, bounds = all_words(pc.ascii_lower(texts))
+        hashes = hash_words(words)
         shingles = window_hashes(hashes, self.shingle_words)
         sets = []
-        for start, end in pairwise(words.bounds.tolist()):
+        for start, end in pairwise(bounds.tolist()):
             if end - start >= self.shingle_words:
                 own = np.sort(shingles[start : end - self.shingle_words + 1])
                 sets.append(own[np.append(True, own[1:] != own[:-1])])
@@ -72,17 +75,18 @@ class MinHash:
         return sets
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """A row per set with its minima under multiply-add-shift hashing, a strongly universal family."""
+        """A row per set with its minima. Shingles are hashes already, so an odd factor is enough to permute them."""
         count = self.bands * self.band_rows
-        factors, addends = mix(np.arange(1, 2 * count + 1, dtype=np.uint64) * GOLDEN).reshape(2, count, 1)
-        minima = np.full((len(sets), count), np.iinfo(np.uint64).max, np.uint64)
-        for least, shingles in zip(minima, sets, strict=True):
-            keys = shingles >> np.uint64(32)
-            for start in range(0, len(keys), 512):
-                hashed = factors * keys[start : start + 512]
-                hashed += addends
-                np.minimum(least, hashed.min(axis=1), out=least)
-        return (minima >> np.uint64(32)).astype(np.uint32)
+        factors = mix(np.arange(1, count + 1, dtype=np.uint64) * GOLDEN).astype(np.uint32) | np.uint32(1)
+        keys = np.concatenate([np.empty(0, np.uint64), *sets]).astype(np.uint32) | np.uint32(1)
+        owners = owners_of(bounds_of([len(shingles) for shingles in sets]))
+        minima = np.full((len(sets), count), np.iinfo(np.uint32).max, np.uint32)
+        for start in range(0, len(keys), _STRETCH):
+            stretch, firsts = keys[start : start + _STRETCH], run_starts(owners[start : start + _STRETCH])
+            least = np.array([np.minimum.reduceat(stretch * factor, firsts) for factor in factors])
+            rows = owners[start + firsts]
+            minima[rows] = np.minimum(minima[rows], least.T)
+        return minima
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """Each text's set size, a digest that is equal for equal sets, and the bucket of each of its bands."""

@@ -23,7 +23,7 @@ from thinfile.llm.components import connected_components
 from thinfile.llm.minhash import MinHash
 from thinfile.llm.salting import with_group_totals
 from thinfile.llm.scratch import Scratch, stored
-from thinfile.operators.frames import look_up
+from thinfile.operators.frames import broadcast_if_small, look_up
 
 # One side of a tile weighs about this many shingles. A node weighs its own, plus a charge that bounds their number.
 TILE_WEIGHT = 2**19
@@ -52,9 +52,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_we
         sketches = scratch.keep(docs.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
         copies = with_group_totals(sketches.where(linkable), "digest", "doc_id", F.min("doc_id").alias("node"))
         copies = scratch.keep(copies.drop("digest"))
-        members = scratch.keep(_bucket_members(copies.where("doc_id = node"), tile_weight))
+        members = scratch.keep(_bucket_members(copies.where("doc_id = node"), tile_weight, scratch))
 
-        texts = docs.toDF("node", "text").join(members.select("node").distinct(), "node", "semi")
+        texts = docs.toDF("node", "text").join(broadcast_if_small(members.select("node").distinct()), "node", "semi")
         sets = texts.dropDuplicates(["node"]).select("node", evidence("text").alias("evidence"))
         sets = scratch.keep(sets.select("node", "evidence.*"))
 
@@ -73,24 +73,33 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_we
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """`docs` with all its columns, and of each group only the document with the smallest id.
 
-    Of repeated rows, one stays. Rows with a null id, and documents without words, all stay.
+    Of repeated rows, one stays. Rows with a null id, and documents without words, all stay. While the ids that lose a
+    row fit a broadcast, only the texts of repeated rows are shuffled.
     """
-    key = spare_name(docs, "kept_id")
-    kept = near_duplicate_groups(docs, minhash).where("kept").select(F.col("doc_id").alias(key))
-    survivors = docs.join(kept, F.col("doc_id") == F.col(key), "semi").dropDuplicates(["doc_id"])
-    return survivors.union(docs.where(F.col("doc_id").isNull()))
+    key = spare_name(docs, "listed_id")
+    rows = near_duplicate_groups(docs, minhash).where("doc_id IS NOT NULL")
+    ids = rows.groupBy(F.col("doc_id").alias(key)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
+
+    def matched(condition: str, how: str) -> DataFrame:
+        listed = broadcast_if_small(ids.where(condition).select(key))
+        return docs.where("doc_id IS NOT NULL").join(listed, F.col("doc_id") == F.col(key), how)
+
+    repeated = matched("kept AND copies > 1", "semi").dropDuplicates(["doc_id"])
+    return matched("NOT kept OR copies > 1", "anti").union(repeated).union(docs.where("doc_id IS NULL"))
 
 
 def _chunks(weight: Column, tile_weight: int) -> Column:
     return F.ceil(weight / tile_weight)
 
 
-def _bucket_members(nodes: DataFrame, tile_weight: int) -> DataFrame:
+def _bucket_members(nodes: DataFrame, tile_weight: int, scratch: Scratch) -> DataFrame:
     """The nodes of every bucket that has several, each with the bucket's pivot and its size in chunks."""
     seats = nodes.selectExpr("node", f"n_shingles + {_NODE_WEIGHT} AS weight", "explode(buckets) AS bucket")
     chunks = _chunks(_PIVOT_SPLIT * F.sum("weight"), tile_weight).alias("chunks")
     totals = F.min("node").alias("pivot"), F.max("node").alias("last"), chunks
-    return with_group_totals(seats, "bucket", "node", *totals, having=F.col("pivot") < F.col("last")).drop("last")
+    # Nearly all buckets have one node, so only plain numbers are summed. Stored, they let Spark split a crowded bucket.
+    shared = scratch.keep(seats.groupBy("bucket").agg(*totals).where(F.col("pivot") < F.col("last")).drop("last"))
+    return seats.join(shared, "bucket")
 
 
 def _pivot_tiles(members: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Line-first cleaning: remove the lines that fail a rule, then reject the documents that lost too much.
 
-Everything here is one pass over the rows, without a shuffle.
+Everything here is one pass over the rows, without a shuffle. Each line rule starts with a cheap test that spares most
+lines its pattern.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thinfile.functions.text import contains_any
 from thinfile.llm.batches import as_struct, list_bounds, occurs_twice, owners_of, run_sums, sliced_udf
-from thinfile.llm.columns import once, with_fields
-from thinfile.llm.words import GOLDEN, Words, split_words, window_hashes
+from thinfile.llm.columns import ends_with_any, once, with_fields
+from thinfile.llm.words import GOLDEN, all_words, hash_words, window_hashes, windows_of
 
 SYMBOLS = "[#*$%&|<>]"
 
@@ -44,18 +46,22 @@ NOTICE_CHARS = 200
 
 def lacks_punctuation(line: Column) -> Column:
     """Most of the line lies after its last sentence end. A few stray words after whole sentences do no harm."""
-    return 2 * F.length(F.regexp_extract(line, f"(?s)^.*[{SENTENCE_ENDS}]", 0)) < F.length(F.rtrim(line))
+    sentences = F.regexp_extract(line, f"(?s)^.*[{SENTENCE_ENDS}]", 0)
+    return ~ends_with_any(line, SENTENCE_ENDS) & (2 * F.length(sentences) < F.length(F.rtrim(line)))
 
 
 def overuses_punctuation(line: Column) -> Column:
     """Over a tenth of the line is runs of symbols, exclamation marks or question marks."""
-    return 10 * (F.length(line) - F.length(F.regexp_replace(line, "[#*$%&|<>!?~^=+@_]{2,}", ""))) > F.length(line)
+    mark = "[#*$%&|<>!?~^=+@_]"
+    in_runs = F.length(line) - F.length(F.regexp_replace(line, mark + "{2,}", ""))
+    return line.rlike(mark * 2) & (10 * in_runs > F.length(line))
 
 
 def is_navigation(line: Column) -> Column:
     """The line is three or more entries, of under 30 characters on average, with separators between them."""
     separators = F.regexp_count(line, F.lit(f" [{MENU_SEPARATORS}] "))
-    return once(separators, lambda count: (count >= 2) & (F.length(line) < 30 * (count + 1)))
+    is_menu = once(separators, lambda count: (count >= 2) & (F.length(line) < 30 * (count + 1)))
+    return contains_any(line, MENU_SEPARATORS) & is_menu
 
 
 def is_notice(line: Column) -> Column:
@@ -132,13 +138,13 @@ def judge_documents(
 def measure_texts(texts: pa.Array, window: int) -> pa.StructArray:
     """Per text: its words, their code points, its `SYMBOLS`, its lines with a word that equal an earlier line, and the
     words that lie in any run of `window` words that the text holds more than once."""
-    words = split_words(texts)
+    words, bounds = all_words(texts)
     return as_struct(
-        n_words=np.diff(words.bounds),
-        word_chars=run_sums(pc.utf8_length(words.distinct).to_numpy()[words.codes], words.bounds),
-        n_symbols=run_sums(pc.count_substring_regex(words.distinct, SYMBOLS).to_numpy()[words.codes], words.bounds),
+        n_words=np.diff(bounds),
+        word_chars=run_sums(pc.utf8_length(words).to_numpy(), bounds),
+        n_symbols=pc.count_substring_regex(texts, SYMBOLS).fill_null(0).cast(pa.int64()),
         n_dup_lines=_repeated_lines(texts),
-        n_repeat_words=_repeated_words(words, window),
+        n_repeat_words=_repeated_words(hash_words(words), bounds, window),
     )
 
 
@@ -150,11 +156,11 @@ def _repeated_lines(texts: pa.Array) -> np.ndarray:
     return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 32, minlength=len(texts))
 
 
-def _repeated_words(words: Words, window: int) -> np.ndarray:
-    starts, bounds = words.windows(window)
-    keys = window_hashes(words.hashes(), window)[starts] + owners_of(bounds).astype(np.uint64) * GOLDEN
+def _repeated_words(hashes: np.ndarray, bounds: np.ndarray, window: int) -> np.ndarray:
+    starts, window_bounds = windows_of(bounds, window)
+    keys = window_hashes(hashes, window)[starts] + owners_of(window_bounds).astype(np.uint64) * GOLDEN
     starts = starts[occurs_twice(keys)]
-    covered = np.zeros(len(words.codes), bool)
+    covered = np.zeros(len(hashes), bool)
     for step in range(window):
         covered[starts + step] = True
-    return run_sums(covered, words.bounds)
+    return run_sums(covered, bounds)

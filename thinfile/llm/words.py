@@ -7,11 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from thinfile.llm.batches import bounds_of, list_bounds, ranges
+from thinfile.llm.batches import bounds_of, bytes_of, list_bounds, ranges
 
 # Odd 64-bit multipliers: the increment and the two mixing constants of SplitMix64.
 GOLDEN, MIX_A, MIX_B = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
+# Words of up to this many bytes are hashed all at once, eight bytes at a time. The masks keep 0 to 8 of those.
+_SHORT_WORD = 32
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of consecutive texts: text i has `distinct[codes[bounds[i]:bounds[i + 1]]]`."""
@@ -27,16 +31,42 @@ class Words(NamedTuple):
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word of every `width` consecutive words of one text, and each text's bounds among these."""
-        counts = np.maximum(np.diff(self.bounds) - width + 1, 0)
-        return ranges(self.bounds[:-1], counts), bounds_of(counts)
+        return windows_of(self.bounds, width)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space. A null text has no words."""
+def windows_of(bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first element of every `width` consecutive ones of one run, and each run's bounds among these."""
+    counts = np.maximum(np.diff(bounds) - width + 1, 0)
+    return ranges(bounds[:-1], counts), bounds_of(counts)
+
+
+def all_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Split at ASCII white space: the words in order, and each text's bounds among them. A null text has none."""
     trimmed = pc.ascii_trim_whitespace(texts)
     lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-    encoded = lists.flatten().dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), list_bounds(lists))
+    return lists.flatten(), list_bounds(lists)
+
+
+def split_words(texts: pa.Array) -> Words:
+    """`all_words`, with each different word spelled once."""
+    words, bounds = all_words(texts)
+    encoded = words.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of every word. Where nothing else is needed, this is far cheaper than `split_words`."""
+    octets, bounds = bytes_of(words)
+    starts, lengths = bounds[:-1], np.diff(bounds)
+    eights = np.ndarray(len(octets) + 1, "<u8", np.append(octets, np.zeros(8, np.uint8)), strides=1)
+    hashes, pending = lengths.astype(np.uint64) * GOLDEN, slice(None)
+    for done in range(0, _SHORT_WORD, 8):
+        part = eights[starts[pending] + done] & _BYTE_MASKS.take(lengths[pending] - done, mode="clip")
+        hashes[pending] = mix(hashes[pending] ^ part)
+        pending = np.flatnonzero(lengths > done + 8)
+    spelled = words.take(pending).cast(pa.binary()).to_numpy(zero_copy_only=False)
+    hashes[pending] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+    return hashes
 
 
 def mix(values: np.ndarray) -> np.ndarray:
