@@ -71,7 +71,7 @@ def text_measures(text: str | None) -> tuple:
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *it.span(2)) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
+    spans = [("assign", *it.span()) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
     spans += [("access", *it.span()) for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 20]
     spans += [("hex", *it.span()) for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])

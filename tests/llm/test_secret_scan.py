@@ -38,6 +38,17 @@ def test_the_corpus_has_the_spans_of_the_patterns_and_no_false_alarm(spark, corp
     assert_same_rows(queries.secret_spans(spark, corpus), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    cases = {
+        "🙂 Password = 'abc123' token=12345": (1, 0, 0, "assign:2:20"),
+        f'"API_KEY": "AKIA{"Z" * 16}"': (1, 1, 0, "assign:1:32,access:12:32"),
+        f"{'0' * 23}apikey={'f' * 24}": (1, 0, 2, "hex:0:24,assign:23:54,hex:30:54"),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(key, *counts, sha256(listed), listed) for key, (*counts, listed) in enumerate(cases.values())]
+    assert_same_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_patterns_at_their_edges(spark, no_formats):
     draw = random.Random(0)
     parts = ["token", "API_key", "toKen", "to\N{KELVIN SIGN}en", "ſecret", "=", ": ", " ", '"', "\n", "🙂"]
@@ -76,7 +87,7 @@ def test_merging_recovers_a_fixed_prefix_and_a_loop():
 def test_overlapping_spans_are_redacted_once(spark, no_formats):
     text = f"é token = '{'ab' * 15}X' and {'0' * 24}"
     row = by_key(scan_secrets(documents(spark, [(1, text)]), no_formats, placeholder="?"), "doc_id")[1]
-    assert row["secrets"] == [("assign", 11, 42), ("hex", 11, 41), ("hex", 48, 72)]
+    assert row["secrets"] == [("assign", 2, 42), ("hex", 11, 41), ("hex", 48, 72)]
     assert row["clean_text"] == "é token = '?' and ?"
 
 

@@ -10,7 +10,7 @@ import math
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, filterfalse
@@ -26,7 +26,7 @@ from thinfile.llm.columns import with_fields
 from thinfile.llm.scratch import Scratch
 from thinfile.operators.frames import union_all
 
-# Per kind: a pattern whose last group is the secret, and the least length of that group.
+# Per kind: a pattern whose whole match is the span and whose group is the secret value, and that value's least length.
 _ASSIGNED_NAMES = "(?i:password|passwd|secret|token|api_?key)"
 PATTERNS = {
     "assign": (rf"""{_ASSIGNED_NAMES}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -112,11 +112,12 @@ def learn_grammar(docs: DataFrame, credentials: DataFrame | None = None, sample_
 
 
 def scan_secrets(docs: DataFrame, grammar: Grammar, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Add `secrets`, the spans found, and `clean_text`, which has `placeholder` for each stretch that they cover.
+    """Add `secrets`, the spans found, and `clean_text`, which has `placeholder` for each stretch of secret values.
 
-    A span is a `kind`, a `start` and an exclusive `end` in code points. Spans come by start, and at equal starts in the
-    order of `PATTERNS`; different kinds may overlap. A null text is empty. Each row is scanned on its own, whatever
-    its id. Other columns stay, except those with the name of a new one.
+    A span is a `kind`, a `start` and an exclusive `end` in code points. That of an assignment begins with the assigned
+    name, which is no secret and stays in `clean_text`. Spans come by start, and at equal starts in the order of
+    `PATTERNS`; different kinds may overlap. A null text is empty. Each row is scanned on its own, whatever its id.
+    Other columns stay, except those with the name of a new one.
     """
     returns = "secrets array<struct<kind: string, start: long, end: long>>, clean_text string"
     scan = sliced_udf(partial(_scan, grammar, placeholder), returns)
@@ -130,8 +131,8 @@ def _format(examples: list[str]) -> Format:
     return Format(automaton, min(map(len, examples)), min(fits))
 
 
-def _findings(texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[re.Match]]]:
-    """For each text that has any: its position, the text, the patterns' spans, and the candidates they leave open."""
+def _findings(texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[Span], list[re.Match]]]:
+    """For each text that has any: its position, the text, the patterns' spans and values, and the other candidates."""
     # Arrow's regex engine picks out the texts worth a closer look far faster than Python's could.
     searches = {kind: pattern for kind, (pattern, _) in PATTERNS.items()} | {LEARNED: CANDIDATE}
     present = {kind: pc.match_substring_regex(texts, pattern).to_pylist() for kind, pattern in searches.items()}
@@ -139,37 +140,42 @@ def _findings(texts: pa.Array) -> Iterator[tuple[int, str, list[Span], list[re.M
         if not any(flags):
             continue
         text = texts[position].as_py()
-        spans = [
-            (kind, *match.span(1))
+        matches = [
+            (kind, match)
             for kind, (pattern, shortest) in PATTERNS.items()
             if present[kind][position]
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= shortest
         ]
-        spans.sort(key=lambda span: span[1])
-        starts, reach = [span[1] for span in spans], [0, *accumulate((span[2] for span in spans), max)]
+        spans, values = (_by_start((kind, *match.span(group)) for kind, match in matches) for group in (0, 1))
+        starts, reach = [value[1] for value in values], [0, *accumulate((value[2] for value in values), max)]
         candidates = re.finditer(CANDIDATE, text) if present[LEARNED][position] else ()
-        yield position, text, spans, [it for it in candidates if reach[bisect_left(starts, it.start() + 1)] < it.end()]
+        others = [it for it in candidates if reach[bisect_left(starts, it.start() + 1)] < it.end()]
+        yield position, text, spans, values, others
+
+
+def _by_start(spans: Iterable[Span]) -> list[Span]:
+    return sorted(spans, key=lambda span: span[1])
 
 
 def _labelled_tokens(texts: pa.Array) -> pa.Array:
     """Per text, its secrets with their kind, and without one the candidates in which no pattern finds anything."""
     tokens = [[]] * len(texts)
     suspect = re.compile("|".join(pattern for pattern, _ in PATTERNS.values()))
-    for position, text, spans, candidates in _findings(texts):
+    for position, text, _, values, candidates in _findings(texts):
         ordinary = [(None, match[0]) for match in candidates if not suspect.search(match[0])]
-        tokens[position] = [(kind, text[start:end]) for kind, start, end in spans] + ordinary
+        tokens[position] = [(kind, text[start:end]) for kind, start, end in values] + ordinary
     return pa.array(tokens, pa.list_(_EXAMPLE))
 
 
 def _scan(grammar: Grammar, placeholder: str, texts: pa.Array) -> pa.StructArray:
-    """Each text's spans and, only where there are any, the text without them."""
+    """Each text's spans and, only where there are any, the text without their values."""
     found, cleaned = [[]] * len(texts), [None] * len(texts)
-    for position, text, spans, candidates in _findings(texts):
-        spans += [(LEARNED, *match.span()) for match in candidates if grammar.is_secret(match[0])]
-        if spans:
-            found[position] = sorted(spans, key=lambda span: span[1])
-            cleaned[position] = _redact(text, found[position], placeholder)
+    for position, text, spans, values, candidates in _findings(texts):
+        learned = [(LEARNED, *match.span()) for match in candidates if grammar.is_secret(match[0])]
+        if spans or learned:
+            found[position] = _by_start(spans + learned)
+            cleaned[position] = _redact(text, _by_start(values + learned), placeholder)
     return as_struct(secrets=pa.array(found, pa.list_(_SPAN)), clean_text=pa.array(cleaned, pa.string()))
 
 
