@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.building import table, varying
-from tests.comparing import assert_same_rows, by_key, column
+from tests.comparing import assert_same_rows, by_key, column, physical_plan
 from thinfile.models import answers, embedding, word_search
 from thinfile.operators import catalogue, quizzes, tutoring
 
@@ -126,3 +126,24 @@ def test_search_by_text_ranks_by_the_cosine_of_unhashed_tf_idf(spark, chunks):
     requests = varying(spark, "utterances", utterance_id=list(range(len(texts))), text=texts)
     assert len(expected) == 6
     assert_same_rows(word_search.search_by_text(requests, chunks, k=2), expected)
+
+
+@pytest.mark.parametrize("tile_words", [25, word_search.TILE_WORDS])
+def test_search_by_text_makes_no_row_per_pair_that_shares_a_common_word(spark, tile_words):
+    passages = spark.range(40).selectExpr("format_string('c%02d', id) AS chunk_id", "concat('the w', id % 20) AS text")
+    requests = varying(spark, "utterances", utterance_id=list(range(20)), text=[f"the w{n}" for n in range(20)])
+    common, rare = np.log(41 / 40) ** 2, np.log(41 / 2) ** 2
+    expected = [
+        (n, rank, f"c{place:02d}", cosine)
+        for n in range(20)
+        for rank, place, cosine in ((1, n, 1.0), (2, n + 20, 1.0), (3, int(n == 0), float(common / (common + rare))))
+    ]
+    hits = word_search.search_by_text(requests, passages, tile_words=tile_words)
+    assert not re.search(r"keys=\[utterance_id\S* chunk_id", physical_plan(hits))
+    assert_same_rows(hits, expected)
+
+
+def test_search_by_text_finds_nothing_without_questions_or_passages(spark, chunks):
+    requests = varying(spark, "utterances", utterance_id=[1], text=["teach me a budget"])
+    assert word_search.search_by_text(requests.limit(0), chunks).collect() == []
+    assert word_search.search_by_text(requests, chunks.limit(0)).collect() == []

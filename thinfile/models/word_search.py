@@ -1,43 +1,66 @@
-"""Find the passages closest in wording to a question, by the cosine of their TF-IDF vectors over unhashed words."""
+"""Find the passages closest in wording to a question, by the cosine of their TF-IDF vectors over unhashed words.
 
-from pyspark.sql import DataFrame, Window
+Common words lead a question to most passages, so no row is made for such a pair. Instead every block of questions meets
+every shard of the passages in a task, which adds up their products and returns only each question's best.
+"""
+
+import math
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from thinfile.functions.text import words
 from thinfile.operators.frames import broadcast_if_small, look_up
+from thinfile.operators.similarity import rank_by_words
 from thinfile.session import checkpoint
 
+# A block of questions, and a shard of passages, holds about this many words.
+TILE_WORDS = 250_000
+
+_HITS = "utterance_id bigint, chunk_id string, similarity_score double"
+
 
 def _word_counts(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, F.explode(words(F.col("text"))).alias("word")).groupBy(key, "word").count()
 
 
-def search_by_text(questions: DataFrame, chunks: DataFrame, k: int = 3) -> DataFrame:
+def _tiled(vectors: DataFrame, key: str, own: str, other: str, parts: dict[str, int]) -> GroupedData:
+    """Put each vector in one part of its `own` side, and copy it for every part of the `other`."""
+    return (
+        vectors.withColumn(own, F.pmod(F.xxhash64(key), F.lit(parts[own])).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
+        .groupBy("block", "shard")
+    )
+
+
+def search_by_text(questions: DataFrame, chunks: DataFrame, k: int = 3, tile_words: int = TILE_WORDS) -> DataFrame:
     """Each question's `k` closest passages, ranked from 1, with ties going to the smaller `chunk_id`.
 
     A word weighs its count times ln((1 + passages) / passages that have it). Words that no passage has are ignored,
-    and a passage that shares no word with a question is never a hit. Questions meet only the passages that their words
-    lead to; while that index is small enough to broadcast, they are shuffled just once.
+    and a passage that shares no word with a question is never a hit. The search is exact for any `tile_words`.
     """
     counts = checkpoint(_word_counts(chunks, "chunk_id"))
     passage_count = counts.select("chunk_id").distinct().count()
     rarities = checkpoint(counts.groupBy("word").agg(F.log((1 + passage_count) / F.count("*")).alias("rarity")))
 
-    def unit_weights(weighed: DataFrame, key: str, name: str) -> DataFrame:
+    def unit_weights(weighed: DataFrame, key: str) -> DataFrame:
         weight = F.col("count") * F.col("rarity")
         length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(key)))
-        return weighed.select(key, "word", (weight / length).alias(name))
+        return weighed.select(key, "word", (weight / length).alias("weight"))
+
+    def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return rank_by_words(block, shard, k)
 
-    index = checkpoint(unit_weights(look_up(counts, rarities, "word"), "chunk_id", "in_passage"))
+    index = checkpoint(unit_weights(look_up(counts, rarities, "word"), "chunk_id"))
     asked = _word_counts(questions.repartition("utterance_id"), "utterance_id")
-    asked = unit_weights(asked.join(broadcast_if_small(rarities), "word"), "utterance_id", "in_question")
-    # Rounding makes equal passages tie whatever the order in which their words were added up.
-    cosine = F.rint(F.sum(F.col("in_question") * F.col("in_passage")) * 1e12) / 1e12
+    asked = checkpoint(unit_weights(asked.join(broadcast_if_small(rarities), "word"), "utterance_id"))
+    parts = {side: math.ceil(rows.count() / tile_words) or 1 for side, rows in (("block", asked), ("shard", index))}
+    blocks = _tiled(asked, "utterance_id", "block", "shard", parts)
     rank = F.row_number().over(Window.partitionBy("utterance_id").orderBy(F.desc("similarity_score"), "chunk_id"))
     return (
-        asked.join(broadcast_if_small(index), "word")
-        .groupBy("utterance_id", "chunk_id")
-        .agg(cosine.alias("similarity_score"))
+        blocks.cogroup(_tiled(index, "chunk_id", "shard", "block", parts))
+        .applyInArrow(search_tile, _HITS)
         .select("utterance_id", rank.alias("hit_rank"), "chunk_id", "similarity_score")
         .where(F.col("hit_rank") <= k)
     )

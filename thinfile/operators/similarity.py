@@ -1,6 +1,7 @@
-"""The matrix arithmetic that a task of `search` does on its batch of vectors."""
+"""The matrix arithmetic that a task of a search does on its batch of vectors."""
 
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -76,3 +77,47 @@ def rank_passages(vectors: Lists, searched_cells: Lists, passages: pa.Table, k:
     found = np.isfinite(cosines)
     ids = passages["chunk_id"].take(positions[found]).combine_chunks()
     return _lists_of(found.sum(axis=1), chunk_id=ids, similarity_score=cosines[found])
+
+
+def _numbered(ids: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    """The different ids in Spark's ascending order, and each row's position among them."""
+    different = ids.unique()
+    different = pa.concat_arrays([different.filter(different.is_null()), different.drop_null().sort()])
+    return different, pc.index_in(ids, different).to_numpy().astype(np.int64)
+
+
+def rank_by_words(asked: pa.Table, index: pa.Table, k: int) -> pa.Table:
+    """`utterance_id`, `chunk_id` and `similarity_score` of each question's `k` best passages that share a word with it.
+
+    Both tables hold sparse unit vectors, as an id, a `word` and its positive `weight`. Ties go to the smaller id.
+    """
+    asked, index = asked.sort_by("word"), index.sort_by("word")
+    (question_ids, questions), (chunk_ids, passages) = _numbered(asked["utterance_id"]), _numbered(index["chunk_id"])
+    by_question = np.argsort(questions, kind="stable")
+    asked, questions = asked.take(by_question), questions[by_question]
+    in_question, in_passage = asked["weight"].to_numpy(), index["weight"].to_numpy()
+
+    # Where each asked word's entries begin in the index, and how many there are.
+    words = index["word"].combine_chunks()
+    firsts = pc.index_in(asked["word"], words).fill_null(len(words)).to_numpy()
+    sizes = np.bincount(pc.index_in(words, words).to_numpy(), minlength=len(words) + 1)[firsts]
+
+    width = len(chunk_ids)
+    best = np.zeros((len(question_ids), max(min(k, width), 0)), dtype=np.int64)
+    cosines = np.empty(best.shape)
+    steps = (np.bincount(questions, sizes) + width).cumsum() // MATRIX_LIMIT
+    for start, end in pairwise([*np.unique(steps, return_index=True)[1], len(steps)]):
+        rows = np.arange(*questions.searchsorted([start, end]))
+        counts = sizes[rows]
+        entries = np.arange(counts.sum()) + np.repeat(firsts[rows] + counts - counts.cumsum(), counts)
+        cells = np.repeat((questions[rows] - start) * width, counts) + passages[entries]
+        sums = np.bincount(cells, np.repeat(in_question[rows], counts) * in_passage[entries], (end - start) * width)
+        # Rounding makes equally close passages tie whatever the order in which their words were added up.
+        products = np.where(sums > 0, np.rint(sums * 1e12) / 1e12, -np.inf).reshape(end - start, width)
+        for rank in range(best.shape[1]):
+            best[start:end, rank] = products.argmax(axis=1)
+            taken = (np.arange(end - start), best[start:end, rank])
+            cosines[start:end, rank], products[taken] = products[taken], -np.inf
+    found = np.isfinite(cosines)
+    columns = [question_ids.take(found.nonzero()[0]), chunk_ids.take(best[found]), cosines[found]]
+    return pa.table(columns, names=["utterance_id", "chunk_id", "similarity_score"])
