@@ -283,6 +283,17 @@ def test_attributions_equal_shapley_values_over_all_coalitions(spark, explained,
         assert dict(found[borrower["user_id"]]["factors"])["segment"] != 0
 
 
+def test_runs_of_leaves_give_the_values_of_single_leaves_in_far_fewer_lookups(spark, scorer):
+    leaves, draw = attribution.read_leaves(spark, scorer.meta.trees), np.random.default_rng(0)
+    bins = [draw.integers(len(edges), size=500) for edges in leaves.edges]
+    patterns = sum(passes[:, at] * 2**i for i, (passes, at) in enumerate(zip(leaves.passes, bins, strict=True)))
+    expected = sum(table[pattern] for table, pattern in zip(leaves.shapley_tables(), patterns, strict=True))
+    inputs = np.column_stack([edges[at] for edges, at in zip(leaves.edges, bins, strict=True)])
+    lookups = leaves.lookups(leaves.runs())
+    assert len(lookups) < len(leaves.values) / 5
+    assert leaves.explain(inputs, lookups) == pytest.approx(expected, abs=1e-12)
+
+
 def test_attribution_tasks_grow_with_the_borrowers_and_never_get_fewer(component_scores, scorer, monkeypatch):
     monkeypatch.setattr(attribution, "ROWS_PER_TASK", 100)
     for partitions, tasks in [(2, 15), (40, 40)]:

@@ -5,9 +5,11 @@ understanding with explainable AI for trees": where an input is withheld, each s
 branches in proportion to their training rows. A leaf then adds its value times one factor per input, which
 is the `share` of training rows that pass the leaf's splits on that input if it is withheld, and whether the
 borrower passes them if it is known. So all that a leaf needs of a borrower is one bit per input, and its
-Shapley values can be tabulated for every pattern of bits. Explaining a borrower takes a lookup per leaf.
+Shapley values can be tabulated for every pattern of bits. Neighbouring leaves share most of their splits, so
+their tables are added up beforehand, and explaining a borrower takes one lookup per run of leaves.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The tables have two to the power of this many rows per leaf.
 MAX_INPUTS = 10
 
+# The most rows in the table of a run of leaves, which is enough for any single leaf.
+_RUN_ROWS = 2**MAX_INPUTS
+
 # Explaining this many borrowers with full-size trees takes a task a few seconds.
 ROWS_PER_TASK = 20_000
 
@@ -39,6 +44,12 @@ _LOG_ODDS_PER_MARGIN = 2
 # A tree's nodes by id, with the fields under which MLlib saves them. The root is node 0.
 Tree = dict[int, dict]
 
+# Consecutive leaves, and per input the kind of each bin. Bins are of one kind if none of the leaves tells them apart.
+Run = tuple[range, list[np.ndarray]]
+
+# Per input, what each bin adds to a row number, and the Shapley values that a run of leaves gives for each row number.
+Lookup = tuple[list[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Leaves:
@@ -75,13 +86,40 @@ class Leaves:
             others += weight * factors.prod(axis=2, keepdims=True) / factors
         return self.values[:, None, None] * (bits - withheld) * others
 
-    def explain(self, inputs: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    def runs(self) -> list[Run]:
+        """Cut the leaves into runs that are as long as the size of their tables allows."""
+
+        def refined(kinds: list, leaf: int) -> list[np.ndarray]:
+            marks = (2 * kind + passes[leaf] for kind, passes in zip(kinds, self.passes, strict=True))
+            return [np.unique(mark, return_inverse=True)[1] for mark in marks]
+
+        alike = [0] * len(self.edges)
+        runs = [(range(0), alike)]
+        for leaf in range(len(self.values)):
+            members, kinds = runs[-1][0], refined(runs[-1][1], leaf)
+            if math.prod(int(kind.max()) + 1 for kind in kinds) <= _RUN_ROWS:
+                runs[-1] = (range(members.start, leaf + 1), kinds)
+            else:
+                runs.append((range(leaf, leaf + 1), refined(alike, leaf)))
+        return runs
+
+    def lookups(self, runs: list[Run]) -> list[Lookup]:
+        """For each run, the sum of its leaves' Shapley values at every combination of kinds."""
+        tables, lookups = self.shapley_tables(), []
+        bit_values = [passes.astype(np.uint16) << i for i, passes in enumerate(self.passes)]
+        for members, kinds in runs:
+            grid = np.ix_(*(np.unique(kind, return_index=True)[1] for kind in kinds))
+            patterns = sum(bit[members][:, bins] for bit, bins in zip(bit_values, grid, strict=True))
+            table = tables[np.array(members)[:, None], patterns.reshape(len(members), -1)].sum(axis=0)
+            lookups.append(([kind * math.prod(patterns.shape[i + 2 :]) for i, kind in enumerate(kinds)], table))
+        return lookups
+
+    def explain(self, inputs: np.ndarray, lookups: list[Lookup]) -> np.ndarray:
         """The Shapley values of each row of `inputs`."""
         bins = [np.searchsorted(edges, inputs[:, i]) for i, edges in enumerate(self.edges)]
-        bit_values = [passes.astype(np.uint16) << i for i, passes in enumerate(self.passes)]
         total = np.zeros(inputs.shape)
-        for leaf, table in enumerate(tables):
-            total += table.take(sum(bit[leaf].take(at) for bit, at in zip(bit_values, bins, strict=True)), axis=0)
+        for steps, table in lookups:
+            total += table.take(sum(step.take(at) for step, at in zip(steps, bins, strict=True)), axis=0)
         return total
 
 
@@ -152,12 +190,13 @@ def explain_predictions(scores: DataFrame, model: MetaModel, *also: str) -> Data
     The base value and the attributions add up to the log-odds of the probability. The `also` columns are kept.
     """
     leaves = read_leaves(scores.sparkSession, model.trees)
+    runs = leaves.runs()
 
     @F.arrow_udf("array<double>")
     def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tables = leaves.shapley_tables()
+        lookups = leaves.lookups(runs)
         for batch in batches:
-            values = leaves.explain(batch.flatten().to_numpy().reshape(len(batch), -1), tables)
+            values = leaves.explain(batch.flatten().to_numpy().reshape(len(batch), -1), lookups)
             yield pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1]).cast(pa.list_(pa.float64()))
 
     borrowers = spread(scores.select(*dict.fromkeys(["user_id", *model.inputs, *also])), "user_id", ROWS_PER_TASK)
